@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from circulation.functions.text import utf16_width
-from circulation.schema import DIGEST, DIGEST_BYTES, EMAIL_SHAPE, MONEY_RANGES, Field
+from circulation.schema import DIGEST, DIGEST_BYTES, EMAIL_SHAPE, MONEY_RANGES, Field, Table
 
 
 class Bound(NamedTuple):
@@ -43,12 +43,13 @@ def fits(amount: Column, money_type: str) -> Column:
     return amount.between(*MONEY_RANGES[money_type])
 
 
-def breaks_bounds(fields: Iterable[Field]) -> Column:
-    return any_of(bound.broken for bound in bounds(fields))
-
-
-def lacks_required(fields: Iterable[Field]) -> Column:
-    return any_of(F.isnull(field.name) for field in fields if field.required)
+def row_faults(table: Table) -> dict[str, Column]:
+    """Whether a row breaks the table's 'required', 'bounds' and 'email' rules, in that order."""
+    faults = {
+        "required": any_of(F.isnull(field.name) for field in table.fields if field.required),
+        "bounds": any_of(bound.broken for bound in bounds(table.fields)),
+    }
+    return faults | ({"email": bad_email()} if "email" in table.columns else {})
 
 
 def bad_email(column: str = "email") -> Column:

@@ -29,10 +29,9 @@ def utf16_width(text: Column | str) -> Column:
     return F.shiftright(F.octet_length(F.encode(text, "UTF-16LE")), 1)
 
 
-def character_runs(text: Column | str, length: Column) -> Column:
-    """Every run of `length` consecutive code points, in order and with repeats."""
-    overlapping = F.concat(F.lit("(?s)(?=(.{"), length.cast("string"), F.lit("}))."))
-    return F.regexp_extract_all(text, overlapping, 1)
+def trigrams(text: Column | str) -> Column:
+    """The distinct runs of three consecutive code points in the whole text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
 def term_regex_sql(term: str) -> str:

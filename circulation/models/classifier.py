@@ -1,28 +1,55 @@
 """The logistic regression that the yes-or-no predictions share."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import json
+from dataclasses import asdict, dataclass
+from typing import Self
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from circulation.sources.scratch import materialise
+from circulation.sources.folders import Folder
+from circulation.sources.scratch import materialise_and_count
+
+_FILE = "classifier.json"
+
+
+def as_features(features: dict[str, Column]) -> Column:
+    """The struct `features`. A null becomes 0, so every feature should make 0 a neutral value."""
+    values = [F.zeroifnull(value.cast("double")).alias(name) for name, value in features.items()]
+    return F.struct(*values).alias("features")
+
 
+@dataclass(frozen=True)
+class Classifier:
+    """Fitted weights by feature name, so that a person can read them and plain SQL can score."""
 
-def feature_vector(features: list[Column]) -> Column:
-    """The column `features`. A null becomes 0, so features should make 0 a neutral value."""
-    values = [F.zeroifnull(feature.cast("double")) for feature in features]
-    return array_to_vector(F.array(*values)).alias("features")
+    intercept: float
+    weights: dict[str, float]
 
+    @classmethod
+    def fit(cls, examples: DataFrame, label: str) -> Self:
+        """Fit the boolean column `label` to the struct `features`."""
+        names = examples.schema["features"].dataType.names
+        rows, count = materialise_and_count(examples.select("features.*", label))
+        if not count:
+            raise ValueError(f"there are no examples before the cutoff to learn {label} from")
+        vectors = rows.select(
+            array_to_vector(F.array(*names)).alias("features"),
+            F.col(label).cast("double").alias("label"),
+        )
+        model = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4).fit(vectors)
+        return cls(model.intercept, dict(zip(names, model.coefficients.toArray().tolist())))
 
-def fit_classifier(examples: DataFrame, label: str) -> LogisticRegressionModel:
-    """Fit the boolean column `label` to `features`."""
-    labelled = materialise(examples.select("features", F.col(label).cast("double").alias("label")))
-    if labelled.isEmpty():
-        raise ValueError(f"there are no examples before the cutoff to learn {label} from")
-    learner = LogisticRegression(family="binomial", regParam=0.001, maxIter=30, tol=1e-4)
-    return learner.fit(labelled)
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        return cls(**json.loads(folder.read_text(_FILE)))
 
+    def save(self, folder: Folder) -> None:
+        folder.write_text(_FILE, json.dumps(asdict(self), indent=1))
 
-def with_probability(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
-    """Add the column `name`: the probability that the label is true."""
-    return model.transform(rows).withColumn(name, vector_to_array("probability")[1])
+    def probability(self) -> Column:
+        """The chance that the label is true, given the struct `features`."""
+        terms = (F.col(f"features.{name}") * weight for name, weight in self.weights.items())
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))

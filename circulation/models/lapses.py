@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.functions.lending import days_between, is_open
-from circulation.models.classifier import feature_vector, fit_classifier, with_probability
+from circulation.models.classifier import Classifier, as_features
 from circulation.policy import TRAINING_CUTOFF
 from circulation.sources.scratch import materialise
 from circulation.sources.tables import load_tables
@@ -23,9 +23,9 @@ def predict_member_lapse(loans: DataFrame, members: DataFrame, cutoff: date) ->
     """
     earlier = [cutoff - timedelta(days=LAPSE_DAYS * periods) for periods in (1, 2)]
     examples = materialise(_examples(loans, members, [cutoff, *earlier]))
-    model = fit_classifier(examples.where(F.col("day") < cutoff), "lapsed")
-    scored = with_probability(model, examples.where(F.col("day") == cutoff), "lapse_probability")
-    return scored.select("member_id", "lapsed", "lapse_probability")
+    model = Classifier.fit(examples.where(F.col("day") < cutoff), "lapsed")
+    current = examples.where(F.col("day") == cutoff)
+    return current.select("member_id", "lapsed", model.probability().alias("lapse_probability"))
 
 
 def _examples(loans: DataFrame, members: DataFrame, days: list[date]) -> DataFrame:
@@ -50,9 +50,10 @@ def _examples(loans: DataFrame, members: DataFrame, days: list[date]) -> DataFra
     counts = ["idle_days", "borrowing_days", "all_loans", "open_loans"]
     counts += [f"loans_in_{span}" for span in spans]
     loans_missed = F.col("idle_days") * F.col("all_loans") / F.col("borrowing_days")
-    features = [*map(F.log1p, counts), F.log1p(loans_missed), F.col("date_left") < day]
+    features = {f"log_{count}": F.log1p(count) for count in counts}
+    features |= {"log_loans_missed": F.log1p(loans_missed), "has_left": F.col("date_left") < day}
     return activity.join(members, "member_id").select(
-        "member_id", "day", "lapsed", feature_vector(features)
+        "member_id", "day", "lapsed", as_features(features)
     )
 
 

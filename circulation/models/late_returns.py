@@ -2,18 +2,19 @@
 
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import Self
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.functions.lending import days_between, is_open, returned_late, today
 from circulation.functions.text import is_one_of
-from circulation.models.classifier import feature_vector, fit_classifier, with_probability
+from circulation.models.classifier import Classifier, as_features
 from circulation.operators.joins import skew_join
 from circulation.policy import CLOSING_TIME, ITEM_TYPES, TRAINING_CUTOFF
 from circulation.sources.folders import Folder
 from circulation.sources.outputs import publish
+from circulation.sources.scratch import materialise
 from circulation.sources.tables import load_tables
 
 # A member's record is smoothed as if it began with this many late and punctual loans.
@@ -24,19 +25,16 @@ _PRIOR_LATE, _PRIOR_PUNCTUAL = 1, 4
 class LateReturnModel:
     """A fitted classifier, with each member's record of `loans` and `late_loans` that it reads."""
 
-    classifier: LogisticRegressionModel
+    classifier: Classifier
     records: DataFrame
 
     @classmethod
-    def fit(
-        cls, loans: DataFrame, members: DataFrame, catalogue: DataFrame, cutoff: date
-    ) -> "LateReturnModel":
+    def fit(cls, loans: DataFrame, members: DataFrame, catalogue: DataFrame, cutoff: date) -> Self:
         """Learn from the loans made and due before `cutoff`, whose outcome was then known."""
         known = loans.where((F.col("loan_date") < cutoff) & (F.col("loan_due_date") < cutoff))
         known = known.withColumn("was_late", was_late())
-        records = known.groupBy("member_id").agg(
-            F.count("*").alias("loans"), F.count_if("was_late").alias("late_loans")
-        )
+        tally = [F.count("*").alias("loans"), F.count_if("was_late").alias("late_loans")]
+        records = materialise(known.groupBy("member_id").agg(*tally))
         # A loan is taken out of its member's record, or its outcome would leak into its features.
         others = _with_context(known, members, catalogue, records).withColumns(
             {
@@ -44,23 +42,21 @@ class LateReturnModel:
                 "late_loans": F.col("late_loans") - F.col("was_late").cast("int"),
             }
         )
-        return cls(fit_classifier(others.select("was_late", _features()), "was_late"), records)
+        return cls(Classifier.fit(others.select("was_late", _features()), "was_late"), records)
 
     @classmethod
-    def load(cls, folder: Folder) -> "LateReturnModel":
-        return cls(LogisticRegressionModel.load((folder / "classifier").path), folder.read("records"))
+    def load(cls, folder: Folder) -> Self:
+        return cls(Classifier.load(folder), folder.read("records"))
 
     def save(self, folder: Folder) -> None:
-        self.classifier.save((folder / "classifier").path)
+        self.classifier.save(folder)
         folder.write("records", self.records)
 
     def score(self, loans: DataFrame, members: DataFrame, catalogue: DataFrame) -> DataFrame:
         """Add `late_probability` to loans, including those of new or unknown members and items."""
-        described = _with_context(loans, members, catalogue, self.records)
-        scored = with_probability(
-            self.classifier, described.select(*loans.columns, _features()), "late_probability"
-        )
-        return scored.select(*loans.columns, "late_probability")
+        described = _with_context(loans, members, catalogue, self.records).select("*", _features())
+        probability = self.classifier.probability()
+        return described.select(*loans.columns, probability.alias("late_probability"))
 
 
 def was_late() -> Column:
@@ -80,15 +76,16 @@ def _features() -> Column:
     late = F.zeroifnull("late_loans")
     punctual = F.zeroifnull("loans") - late
     age = F.year("loan_date") - F.year("dob")
-    return feature_vector(
-        [
-            F.log((late + _PRIOR_LATE) / (punctual + _PRIOR_PUNCTUAL)),
-            F.log1p(F.greatest(days_between("loan_date", "loan_due_date"), F.lit(0))),
-            F.col("loan_due_date") < F.col("loan_date"),
-            age < 25,
-            age >= 65,
-            *[is_one_of("item_type", item_type) for item_type in ITEM_TYPES],
-        ]
+    days_allowed = days_between("loan_date", "loan_due_date")
+    return as_features(
+        {
+            "log_odds_of_member": F.log((late + _PRIOR_LATE) / (punctual + _PRIOR_PUNCTUAL)),
+            "log_days_allowed": F.log1p(F.greatest(days_allowed, F.lit(0))),
+            "due_before_loan": days_allowed < 0,
+            "under_25": age < 25,
+            "over_64": age > 64,
+        }
+        | {f"is_{t.lower().replace(' ', '_')}": is_one_of("item_type", t) for t in ITEM_TYPES}
     )
 
 

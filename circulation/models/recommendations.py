@@ -35,7 +35,8 @@ def recommend_items(
     )
     charts = _charts(links, readers, in_stock.select("item_id"))
     wanted = _ranks_to_try(readers.join(members.select("member_id"), "member_id"), count)
-    suggested = skew_join(wanted, charts, [*_CHART, "rank"])
+    # Spark's size estimate ignores the explode, and might otherwise broadcast its output.
+    suggested = skew_join(wanted, charts.hint("shuffle_hash"), [*_CHART, "rank"])
     # Ranks stay far below 2^62, so one number orders by chart and then by rank.
     preference = F.shiftleft(F.col("is_overall").cast("bigint"), 62) + F.col("rank")
     unread = (

@@ -3,11 +3,11 @@
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.functions.lending import days_between, returned_late, today
-from circulation.models.classifier import feature_vector
 from circulation.policy import CLOSING_TIME
 from circulation.sources.scratch import materialise_and_count
 from circulation.sources.tables import load_tables
@@ -32,7 +32,7 @@ def segment_members(
     axes = [F.log1p("loan_count"), F.log1p("idle_days"), F.col("late_share")]
     moments = habits.agg(*[F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
     standardised = [(axis - mean) / (spread or 1) for axis, (mean, spread) in zip(axes, moments)]
-    points = habits.select("*", feature_vector(standardised))
+    points = habits.withColumn("features", array_to_vector(F.array(*standardised)))
     model = KMeans(k=segments, predictionCol="segment", seed=1, maxIter=40, tol=0.01).fit(points)
     return model.transform(points).drop("features")
 

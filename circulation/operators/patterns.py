@@ -5,41 +5,71 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from circulation.functions.text import character_runs, term_regex_sql
+from circulation.functions.text import term_regex_sql
 from circulation.operators.joins import skew_join, tiled_join
 from circulation.operators.rows import spread
-from circulation.sources.scratch import materialise
+from circulation.sources.scratch import (
+    materialise,
+    materialise_and_count,
+    materialise_and_measure,
+)
 
 # The lengths that an anchor may have, longest first. A term of only wildcards has the empty one.
 ANCHOR_LENGTHS = (8, 5, 3, 2, 1, 0)
 
+# Trying this many terms on a text costs about as much as cutting it into anchors.
+FEW_TERMS = 500
+
 
 def containment_join(
-    terms: DataFrame, texts: DataFrame, on: Sequence[str] = (), wildcards: bool = False
+    terms: DataFrame,
+    texts: DataFrame,
+    on: Sequence[str] = (),
+    wildcards: bool = False,
+    few_terms: int = FEW_TERMS,
 ) -> DataFrame:
     """Pair each row of `terms` with the rows of `texts` of equal `on` whose `text` has its `term`.
 
-    With `wildcards`, % in a term stands for any text and _ for one code point. A text can only
-    match if it holds every literal run of the term. So each term is anchored on its run that the
-    fewest texts hold, joined to just those texts, and then checked in full.
+    With `wildcards`, % in a term stands for any text and _ for one code point. The rows of
+    `terms` must be distinct. A group of at most `few_terms` terms simply tries them all.
+    """
+    on = list(on)
+    if not on:
+        return _anchored_join(terms, texts, on, wildcards)
+    crowded, count = materialise_and_count(
+        terms.groupBy(on).count().where(F.col("count") > few_terms).select(on)
+    )
+    if not count:
+        return skew_join(texts, terms, on).where(_matches(wildcards))
+    texts = materialise(texts)
+    tried = skew_join(texts, skew_join(terms, crowded, on, "left_anti"), on)
+    many = [skew_join(rows, crowded, on, "left_semi") for rows in (terms, texts)]
+    return tried.where(_matches(wildcards)).unionByName(_anchored_join(*many, on, wildcards))
+
+
+def _anchored_join(terms: DataFrame, texts: DataFrame, on: list[str], wildcards: bool) -> DataFrame:
+    """Join each term only to the texts that hold its rarest run of literal characters.
+
+    A text can only match if it holds every such run, so nothing is lost.
     """
     key = [*on, "anchor"]
-    choices = materialise(_possible_anchors(terms, wildcards))
-    lengths = choices.agg(F.collect_set("anchor_length")).first()[0]
-    runs = (
-        spread(texts)
-        .withColumn("anchor_length", F.explode(F.lit(lengths).cast("array<int>")))
-        .withColumn("anchor", _each_run("text"))
-        .select(*texts.columns, "anchor")
+    choices, lengths = materialise_and_measure(
+        _possible_anchors(terms, wildcards), F.collect_set("anchor_length")
     )
-    counts = skew_join(runs, choices.select(key).distinct(), key).groupBy(key).count()
+    each_length = F.explode(F.lit(list(lengths or [])).cast("array<int>"))
+    runs = _with_runs(materialise(spread(texts)).withColumn("anchor_length", each_length), "text")
+    counts = skew_join(runs, choices.select(key).distinct(), key, "left_semi").groupBy(key).count()
     anchored = materialise(
         skew_join(choices, counts, key, "left")
         .groupBy(terms.columns)
         .agg(F.min_by("anchor", F.zeroifnull("count")).alias("anchor"))
     )
-    holders = materialise(skew_join(runs, anchored.select(key).distinct(), key))
-    return tiled_join(holders, anchored, key).where(_matches(wildcards)).drop("anchor")
+    holders = materialise(
+        skew_join(runs, anchored.select(key).distinct(), key, "left_semi")
+        .where(F.col("start") == F.position("anchor", "text"))
+        .select(*texts.columns, "anchor")
+    )
+    return tiled_join(anchored, holders, key).where(_matches(wildcards)).drop("anchor")
 
 
 def _possible_anchors(terms: DataFrame, wildcards: bool) -> DataFrame:
@@ -47,18 +77,21 @@ def _possible_anchors(terms: DataFrame, wildcards: bool) -> DataFrame:
     literals = F.split("term", "[%_]") if wildcards else F.array("term")
     longest = F.array_max(F.transform(literals, F.length))
     length = F.coalesce(*[F.when(F.col("longest") >= n, n) for n in ANCHOR_LENGTHS])
-    return (
-        terms.withColumn("longest", longest)
-        .select(*terms.columns, length.alias("anchor_length"), F.explode(literals).alias("literal"))
-        .withColumn("anchor", _each_run("literal"))
-        .drop("literal")
+    pieces = terms.withColumn("longest", longest).select(
+        *terms.columns, length.alias("anchor_length"), F.explode(literals).alias("literal")
     )
+    return _with_runs(pieces, "literal").drop("literal", "start")
 
 
-def _each_run(text: str) -> Column:
+def _with_runs(rows: DataFrame, text: str) -> DataFrame:
+    """One row for each run of `anchor_length` characters, as `anchor`, with its `start`."""
     length = F.col("anchor_length")
-    runs = F.when(length == 0, F.array(F.lit(""))).otherwise(character_runs(text, length))
-    return F.explode(F.array_distinct(runs))
+    last_start = F.when(length == 0, 1).otherwise(F.length(text) - length + 1)
+    return (
+        rows.where(F.length(text) >= length)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        .withColumn("anchor", F.substr(text, "start", length))
+    )
 
 
 def _matches(wildcards: bool) -> Column:

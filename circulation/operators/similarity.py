@@ -4,10 +4,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from circulation.functions.text import character_runs
+from circulation.functions.text import trigrams
 from circulation.operators.constraints import repeated_values
 from circulation.operators.joins import skew_join, tiled_join
 from circulation.operators.rows import spread
@@ -15,11 +15,8 @@ from circulation.sources.scratch import materialise
 
 # The chance that one band proposes a pair that lies exactly at the threshold.
 _BAND_CHANCE = 1 / 6
-
-
-def trigrams(text: Column | str) -> Column:
-    """The distinct runs of three code points in the whole text."""
-    return F.array_distinct(character_runs(text, F.lit(3)))
+# 2^64 divided by the golden ratio, the usual multiplier for scattering integers.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def similar_texts(texts: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
@@ -36,8 +33,7 @@ def similar_texts(texts: DataFrame, threshold: float, miss_rate: float) -> DataF
             F.monotonically_increasing_id().alias("id"), F.struct("text", *others).alias("row")
         )
     )
-    hashes = F.transform(trigrams("row.text"), lambda trigram: F.xxhash64(trigram))
-    buckets = _buckets(bands, rows_per_band)(hashes)
+    buckets = _buckets(bands, rows_per_band)("row.text")
     placed = materialise(spread(numbered).select("id", F.explode(buckets).alias("bucket")))
     shared = materialise(skew_join(placed, repeated_values(placed, ["bucket"]), "bucket"))
     left, right = (shared.select("bucket", F.col("id").alias(f"id_{side}")) for side in "ab")
@@ -59,19 +55,30 @@ def similar_texts(texts: DataFrame, threshold: float, miss_rate: float) -> DataF
 
 
 def _buckets(bands: int, rows_per_band: int):
-    """A function from a non-empty array of hashes to its bucket in each band."""
+    """A function from a text of at least three code points to its bucket in each band."""
     random = np.random.default_rng(0)
     multipliers = random.integers(2**64, size=(bands, rows_per_band), dtype=np.uint64) | 1
 
-    def buckets(sets: pa.Array) -> pa.Array:
-        values = sets.flatten().to_numpy().view(np.uint64)
-        starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
-        keys = np.zeros((bands, len(sets)), np.uint64)
+    def buckets(texts: pa.Array) -> pa.Array:
+        hashes, starts = _trigram_hashes(texts.to_pylist())
+        keys = np.zeros((bands, len(texts)), np.uint64)
         for key, band in zip(keys, multipliers):
             for multiplier in band:
                 key *= multiplier
-                key += np.minimum.reduceat(values * multiplier, starts)
-        offsets = np.arange(len(sets) + 1, dtype=np.int32) * bands
+                key += np.minimum.reduceat(hashes * multiplier, starts)
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * bands
         return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
 
     return F.arrow_udf(buckets, "array<bigint>")
+
+
+def _trigram_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every trigram of every text, end to end, and where each text's hashes start."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+    in_one_text = owner[:-2] == owner[2:]
+    hashes = ((points[:-2] << 42) | (points[1:-1] << 21) | points[2:])[in_one_text]
+    for _ in range(2):
+        hashes *= _MIXER
+        hashes ^= hashes >> 32
+    return hashes, np.searchsorted(owner[:-2][in_one_text], np.arange(len(texts)))

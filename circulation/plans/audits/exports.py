@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from circulation.functions.conversions import to_date, to_money, to_time
 from circulation.functions.rules import any_of
 from circulation.operators.constraints import check_not_null, check_primary_key
-from circulation.operators.rows import one_row_per_case
-from circulation.schema import DATE, MONEY, SMALL_MONEY, STORED, TIME
-from circulation.sources.dumps import DUMP_FIELDS, belongs_to_line, line_key, parse_lines
+from circulation.operators.rows import one_row_per_case, union_all
+from circulation.schema import DATE, MONEY, SMALL_MONEY, STORED, TIME, Table
+from circulation.sources.dumps import parse_lines
 from circulation.sources.scratch import materialise
 from circulation.sources.tables import load_table
 
@@ -24,41 +24,47 @@ _CONVERT = {"date_value": to_date, "time_value": to_time, "money_value": to_mone
 
 def faulty_keys(dump: DataFrame) -> DataFrame:
     """The lines whose key is missing, is no number, or is repeated within their table."""
-    lines = parse_lines(dump, [table.fields[0] for table in STORED.values()]).where("well_formed")
-    keys = materialise(lines.select("seq", "target_table", line_key().alias("key_text")))
-    return check_primary_key(keys, "key_text", within=["target_table"])
+    keys = union_all(
+        parse_lines(dump, table, table.fields[:1])
+        .where("well_formed")
+        .select("seq", "target_table", F.col(table.key).alias("key_text"))
+        for table in STORED.values()
+    )
+    return check_primary_key(materialise(keys), "key_text", within=["target_table"])
 
 
 def missing_values(dump: DataFrame) -> DataFrame:
     """One row for each required column of its table that a line leaves out or sets to null."""
-    required = [field for field in DUMP_FIELDS if field.required]
-    lines = parse_lines(dump, required).where("well_formed")
-    nulls = check_not_null(lines, [field.name for field in required], ["seq", "target_table"])
-    return nulls.where(
-        any_of(
-            (F.col("target_table") == name) & F.col("column_name").isin(table.columns)
-            for name, table in STORED.items()
-        )
-    )
+
+    def missing(table: Table) -> DataFrame:
+        required = [field for field in table.fields if field.required]
+        lines = parse_lines(dump, table, required).where("well_formed")
+        return check_not_null(lines, [field.name for field in required], ["seq", "target_table"])
+
+    return union_all(map(missing, STORED.values()))
 
 
 def coerce_types(dump: DataFrame) -> DataFrame:
     """Every date, time and amount of the export: its text, and its value if it converts."""
-    fields = [field for field in DUMP_FIELDS if field.type in _SHOWN_AS]
-    cases = [
-        (
-            belongs_to_line(f.name) & F.isnotnull(f.name),
-            {"column_name": f.name, "raw_text": F.col(f.name), "shown_as": _SHOWN_AS[f.type]},
-        )
-        for f in fields
-    ]
+
+    def texts(table: Table) -> DataFrame:
+        fields = [field for field in table.fields if field.type in _SHOWN_AS]
+        cases = [
+            (
+                F.isnotnull(f.name),
+                {"column_name": f.name, "raw_text": F.col(f.name), "shown_as": _SHOWN_AS[f.type]},
+            )
+            for f in fields
+        ]
+        return one_row_per_case(parse_lines(dump, table, fields), ["seq"], cases)
+
     values = {
         name: F.when(F.col("shown_as") == name, convert(F.col("raw_text")))
         for name, convert in _CONVERT.items()
     }
     converted = any_of(F.isnotnull(name) for name in values)
     return (
-        one_row_per_case(parse_lines(dump, fields), ["seq"], cases)
+        union_all(map(texts, STORED.values()))
         .withColumns(values)
         .select("seq", "column_name", "raw_text", converted.alias("converted"), *values)
     )

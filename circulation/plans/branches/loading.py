@@ -1,27 +1,27 @@
 """Turning a branch's export into five typed tables that break no rule.
 
-The export is parsed once, into one table that has the columns of all five. The rules that span
+Each line is parsed once, into one table that has the columns of all five. The rules that span
 lines then work on narrow lists of rejected lines, and the wide rows are only touched again to be
 written.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.functions.conversions import from_text
-from circulation.functions.rules import any_of, bad_email, breaks_bounds, first_reason
+from circulation.functions.rules import any_of, first_reason, row_faults
 from circulation.operators.claims import VALUE
 from circulation.operators.constraints import repeated_values
 from circulation.operators.joins import skew_join
 from circulation.operators.rows import one_row_per_case, union_all, unique_values
 from circulation.schema import STORED, TEXT, Table
-from circulation.sources.dumps import DUMP_FIELDS, belongs_to_line, line_key, parse_lines
+from circulation.sources.dumps import parse_lines
 from circulation.sources.folders import Folder
 from circulation.sources.outputs import publish
 from circulation.sources.scratch import materialise
 from circulation.sources.tables import load_table
 
-UNIQUE_COLUMNS = [field.name for field in DUMP_FIELDS if field.unique]
+UNIQUE_COLUMNS = [column for table in STORED.values() for column in table.unique_columns]
 
 # Tables with foreign keys, grouped so that each group's parents are settled before it.
 _GENERATIONS = (("loans", "overdue_fines"), ("repayments",))
@@ -34,12 +34,14 @@ def load_branch_dump(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
     'duplicate' (an earlier sound line has the same key or unique value) and 'orphan' (a parent
     is not loaded, wherever in the export it stands).
     """
-    lines = materialise(_typed_lines(dump))
+    lines = materialise(union_all(_typed_lines(dump, table) for table in STORED.values()))
     sound = lines.where(F.isnull("reason")).drop("reason")
     duplicates = materialise(_duplicates(sound).withColumn("reason", F.lit("duplicate")))
     rejected = reject_with_descendants(sound, duplicates, "orphan")
     faulty = lines.where(F.isnotnull("reason")).select("seq", "reason")
-    return sound.join(rejected, "seq", "left_anti"), faulty.union(rejected)
+    unaddressed = dump.where(F.isnull("target_table") | ~F.col("target_table").isin(*STORED))
+    malformed = unaddressed.select("seq", F.lit("malformed").alias("reason"))
+    return sound.join(rejected, "seq", "left_anti"), union_all([malformed, faulty, rejected])
 
 
 def parent_links(lines: DataFrame) -> DataFrame:
@@ -75,28 +77,22 @@ def rows_of(lines: DataFrame, table: Table) -> DataFrame:
     return addressed.select(*[F.col(field.name).cast(field.type) for field in table.fields])
 
 
-def _typed_lines(dump: DataFrame) -> DataFrame:
-    def given(column: str) -> Column:
-        return F.col(f"given.{column}")
-
-    owned = {field.name: belongs_to_line(field.name) for field in DUMP_FIELDS}
-    reason = first_reason(
-        {
-            "malformed": ~F.col("well_formed"),
-            "type": any_of(
-                given(f.name).isNotNull() & F.isnull(f.name) for f in DUMP_FIELDS if f.type != TEXT
-            ),
-            "required": any_of(owned[f.name] & F.isnull(f.name) for f in DUMP_FIELDS if f.required),
-            "bounds": breaks_bounds(DUMP_FIELDS),
-            "email": bad_email(),
-        }
-    )
-    converted = {f.name: from_text(f) for f in DUMP_FIELDS if f.type != TEXT}
+def _typed_lines(dump: DataFrame, table: Table) -> DataFrame:
+    converted = {field.name: from_text(field) for field in table.fields if field.type != TEXT}
+    unreadable = {
+        "malformed": ~F.col("well_formed"),
+        "type": any_of(F.isnotnull(f"given.{column}") & F.isnull(column) for column in converted),
+    }
     return (
-        parse_lines(dump)
-        .withColumns({column: F.when(owns, F.col(column)) for column, owns in owned.items()})
+        parse_lines(dump, table)
         .withColumns(converted | {"given": F.struct(*converted)})
-        .select("seq", "target_table", line_key().alias("row_id"), *owned, reason.alias("reason"))
+        .select(
+            "seq",
+            "target_table",
+            F.col(table.key).alias("row_id"),
+            *table.columns,
+            first_reason(unreadable | row_faults(table)).alias("reason"),
+        )
     )
 
 

@@ -101,14 +101,14 @@ def run_append_catalogue_batches(
     batches as `out/catalogue_batches`.
     """
     tables = load_stored(spark, root, "catalogue")
-    lines = load_table(spark, root, "branch_dump").where(F.col("target_table") == CATALOGUE.name)
+    dump = load_table(spark, root, "branch_dump")
 
     def write(folder: Folder) -> None:
         # A malformed line has no values at all, so it fails for lack of the required ones.
-        items = parse_lines(lines, CATALOGUE.fields[1:])
+        items = parse_lines(dump, CATALOGUE, CATALOGUE.fields[1:])
         appended, failed = append_batches(tables, CATALOGUE, items)
         catalogue = tables["catalogue"].unionByName(appended.select(CATALOGUE.columns))
-        quarantine = failed.select(*lines.columns, "well_formed", "reasons", "outcome")
+        quarantine = failed.select(*dump.columns, "well_formed", "reasons", "outcome")
         folder.write_all(catalogue=catalogue, appended=appended, quarantine=quarantine)
 
     written = publish(spark, out, "catalogue_batches", write, root=root)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.functions.credentials import hex_text, password_digest
-from circulation.functions.rules import bad_email, breaks_bounds, first_reason
+from circulation.functions.rules import first_reason, row_faults
 from circulation.operators.claims import VALUE
 from circulation.operators.joins import flag_matches, skew_join
 from circulation.operators.rows import union_all, unique_values
@@ -22,18 +22,16 @@ def screen_patches(members: DataFrame, patches: DataFrame) -> DataFrame:
 
     Adds `reason`: 'no_member', 'bounds', 'email', 'no_salt' or null.
     """
-    fields = MEMBER_PATCHES.fields
     salts = members.select("member_id", "salt", F.lit(True).alias("is_member"))
     reason = first_reason(
         {
             "no_member": F.isnull("is_member"),
-            "bounds": breaks_bounds(fields),
-            "email": bad_email(),
+            **row_faults(MEMBER_PATCHES),
             "no_salt": F.isnotnull("plain_password") & F.isnull("salt"),
         }
     )
     return (
-        skew_join(with_all_columns(patches, fields), salts, "member_id", "left")
+        skew_join(with_all_columns(patches, MEMBER_PATCHES.fields), salts, "member_id", "left")
         .withColumn("password_hash", password_digest("plain_password", "salt"))
         .select("seq", "member_id", *EDITABLE, reason.alias("reason"))
     )

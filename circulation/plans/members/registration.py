@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.functions.credentials import hex_text, new_guid
-from circulation.functions.rules import bad_email, breaks_bounds, first_reason, lacks_required
+from circulation.functions.rules import first_reason, row_faults
 from circulation.operators.claims import refused_claims
 from circulation.operators.numbering import assign_ids, next_id
 from circulation.operators.rows import union_all, unique_values
@@ -22,12 +22,8 @@ def screen_requests(requests: DataFrame) -> DataFrame:
     Adds `reason` ('required', 'bounds', 'email' or null) and `salt_drawn`, which is true where
     the request brought no salt and got a random one.
     """
-    fields = MEMBER_REQUESTS.fields
-    reason = first_reason(
-        {"required": lacks_required(fields), "bounds": breaks_bounds(fields), "email": bad_email()}
-    )
-    checked = with_all_columns(requests, fields).withColumns(
-        {"reason": reason, "salt_drawn": F.isnull("salt")}
+    checked = with_all_columns(requests, MEMBER_REQUESTS.fields).withColumns(
+        {"reason": first_reason(row_faults(MEMBER_REQUESTS)), "salt_drawn": F.isnull("salt")}
     )
     return hash_credentials(checked, salt=F.coalesce("salt", new_guid()))
 

@@ -33,16 +33,15 @@ def search_conversion(
     first_day, last_day = asked.agg(F.min("day"), F.max("day")).first()
     lead_up = F.sequence(F.date_sub("loan_date", days), F.col("loan_date"))
     recent = loans.where(F.col("loan_date").between(first_day, F.date_add(F.lit(last_day), days)))
-    following = skew_join(
-        recent.withColumn("day", F.explode(lead_up)), asked.select(occasion).distinct(), occasion
-    )
+    listed = recent.withColumn("day", F.explode(lead_up))
+    following = skew_join(listed, asked.select(occasion).distinct(), occasion, "left_semi")
     borrowed = (
         skew_join(following, catalogue, "item_id")
         .groupBy(*occasion, F.lower("item_title").alias("text"))
         .agg(F.min(F.struct("loan_date", "loan_id")).alias("loan"))
     )
     answers = (
-        containment_join(asked.drop("seq").distinct(), materialise(borrowed), occasion)
+        containment_join(asked.drop("seq").distinct(), borrowed, occasion)
         .groupBy(*occasion, "term")
         .agg(F.min("loan").alias("loan"))
     )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from circulation.functions.text import title_matches_sql
 from circulation.operators.joins import skew_join
 from circulation.operators.patterns import containment_join
-from circulation.sources.scratch import materialise
 from circulation.sources.tables import load_table, load_tables
 
 DEFAULT_TERM = "The"
@@ -39,7 +38,7 @@ def title_search_batch(searches: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
     terms = asked.select("term").where(F.isnotnull("term")).distinct()
     answers = (
-        containment_join(terms, materialise(titles), wildcards=True)
+        containment_join(terms, titles, wildcards=True)
         .groupBy("term")
         .agg(F.sum("copies").alias("hits"), F.min("newest")["item_id"].alias("newest_item_id"))
     )

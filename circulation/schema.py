@@ -160,7 +160,7 @@ MEMBER_PATCHES = Table(
     "member_patches",
     (
         _SEQ,
-        Field("patched_at", TIME, required=True),
+        Field("patched_at", TIME),
         Field("member_id", ID),
         *_optional(_USERNAME, _PASSWORD, *_PERSON),
     ),

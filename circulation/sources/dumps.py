@@ -2,13 +2,10 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from circulation.schema import STORED, Field
-
-# Every stored column once. Columns of the same name have the same type and bounds in each table.
-DUMP_FIELDS = tuple({f.name: f for table in STORED.values() for f in table.fields}.values())
+from circulation.schema import Field, Table
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "end_of_payload"
@@ -18,30 +15,33 @@ _BARE_NUMBER = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+-?[0-9]))*+:\s*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
 )
+# A much cheaper test, which every line with a bare fraction or exponent passes.
+_MAYBE_BARE_FRACTION = r"\A(?:[^:]*+:)+?\s*+-?[0-9]++[.eE]"
 
 
-def parse_lines(dump: DataFrame, fields: Iterable[Field] = DUMP_FIELDS) -> DataFrame:
-    """Add the text of `fields` to every line, one column each, and the flag `well_formed`.
+def parse_lines(dump: DataFrame, table: Table, fields: Iterable[Field] | None = None) -> DataFrame:
+    """The lines addressed to `table`, with the text of its columns, or of just `fields`.
 
-    A line is well formed if it names a stored table and its payload is exactly one complete JSON
-    object. All fields of any other line are null. The payload is parsed once for all tables.
+    A line is `well_formed` if its payload is exactly one complete JSON object. All columns of any
+    other line are null.
     """
-    names = [field.name for field in fields]
+    names = [field.name for field in fields or table.fields]
     schema = "array<struct<{}>>".format(", ".join(f"{name}: string" for name in [*names, _END]))
-    # Spark would pass a bare number through a double, so quote it to keep its digits.
-    payload = F.regexp_replace("payload", _BARE_NUMBER, '$1"$2"')
+    # Spark would pass a bare fraction through a double, so quote it to keep its digits.
+    payload = F.when(
+        F.col("payload").rlike(_MAYBE_BARE_FRACTION),
+        F.regexp_replace("payload", _BARE_NUMBER, '$1"$2"'),
+    ).otherwise(F.col("payload"))
     # Spark ignores whatever follows an object. Inside an array that ends in a marker it can't.
     wrapped = F.concat(F.lit("["), payload, F.lit(f', {{"{_END}": ""}}]'))
     objects = F.col("objects")
     well_formed = (
-        F.col("target_table").isin(*STORED)
-        & (F.size(objects) == 2)
-        & F.get(objects, 0).isNotNull()
-        & F.get(objects, 1)[_END].isNotNull()
+        (F.size(objects) == 2) & F.get(objects, 0).isNotNull() & F.get(objects, 1)[_END].isNotNull()
     )
     # Filters aren't pushed below an explode, where each would parse the payload again.
     return (
-        dump.withColumn("objects", F.from_json(wrapped, schema, _STRICT_JSON))
+        dump.where(F.col("target_table") == table.name)
+        .withColumn("objects", F.from_json(wrapped, schema, _STRICT_JSON))
         .withColumn("line", F.explode_outer(F.when(well_formed, F.slice(objects, 1, 1))))
         .select(
             *dump.columns,
@@ -49,15 +49,3 @@ def parse_lines(dump: DataFrame, fields: Iterable[Field] = DUMP_FIELDS) -> DataF
             *[f"line.{name}" for name in names],
         )
     )
-
-
-def belongs_to_line(column: str) -> Column:
-    """Whether the table that a line is addressed to has this column."""
-    owners = [name for name, table in STORED.items() if column in table.columns]
-    return F.col("target_table").isin(owners)
-
-
-def line_key() -> Column:
-    """The value of the key column of the table that a line is addressed to."""
-    target = F.col("target_table")
-    return F.coalesce(*[F.when(target == name, F.col(t.key)) for name, t in STORED.items()])
