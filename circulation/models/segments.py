@@ -33,8 +33,9 @@ def segment_members(
     moments = habits.agg(*[F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
     standardised = [(axis - mean) / (spread or 1) for axis, (mean, spread) in zip(axes, moments)]
     points = habits.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, predictionCol="segment", seed=1, maxIter=40, tol=0.01).fit(points)
-    return model.transform(points).drop("features")
+    # The default block solver fails if there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, predictionCol="segment", solver="row", maxIter=40, tol=0.01, seed=1)
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def run_segment_members(
