@@ -14,9 +14,15 @@ from typing import get_args, get_origin
 
 from circulation import models, plans, streaming
 from circulation.session import build_session
-from circulation.sources.scratch import discard_all
+from circulation.sources.scratch import scratch_scope
 
-_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+
+def moment(text: str) -> datetime:
+    """An ISO date or time, or `now` for the current local time."""
+    return datetime.now() if text == "now" else datetime.fromisoformat(text)
+
+
+_READERS = {date: date.fromisoformat, datetime: moment}
 
 
 def find_jobs() -> dict[str, Callable]:
@@ -71,14 +77,12 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("--every needs --out, where the job resumes, and cannot take --report")
     spark = build_session()
     while True:
-        try:
+        with scratch_scope():
             report = job(spark, **arguments)
             if destination:
                 report.write.parquet(destination)
             else:
                 report.show(truncate=40)
-        finally:
-            discard_all()
         if pause is None:
             return
         time.sleep(pause)

@@ -1,4 +1,4 @@
-"""The clock, and what it means for a loan. Expressions read the columns under their stored names."""
+"""The clock, and what it means for a loan. Columns are read under their stored names."""
 
 from datetime import date
 from decimal import Decimal

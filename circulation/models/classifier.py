@@ -1,6 +1,7 @@
 """The logistic regression that the yes-or-no predictions share."""
 
 import json
+import logging
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -14,6 +15,8 @@ from circulation.sources.scratch import materialise_and_count
 
 _FILE = "classifier.json"
 
+_log = logging.getLogger(__name__)
+
 
 def as_features(features: dict[str, Column]) -> Column:
     """The struct `features`. A null becomes 0, so every feature should make 0 a neutral value."""
@@ -34,7 +37,8 @@ class Classifier:
         names = examples.schema["features"].dataType.names
         rows, count = materialise_and_count(examples.select("features.*", label))
         if not count:
-            raise ValueError(f"there are no examples before the cutoff to learn {label} from")
+            _log.warning("there are no examples to learn %s from; every chance is even", label)
+            return cls(0.0, {})
         vectors = rows.select(
             array_to_vector(F.array(*names)).alias("features"),
             F.col(label).cast("double").alias("label"),

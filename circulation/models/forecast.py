@@ -40,7 +40,8 @@ def forecast_daily_loans(
         .groupBy("item_type", days_between(F.lit(start), "loan_date").alias("offset"))
         .agg(F.count("*").alias("actual_loans"))
     )
-    levels = daily.groupBy("item_type").agg((_loans_in(-_LEVEL_DAYS, 0) / _LEVEL_DAYS).alias("level"))
+    level = _loans_in(-_LEVEL_DAYS, 0) / _LEVEL_DAYS
+    levels = daily.groupBy("item_type").agg(level.alias("level"))
     weekday_factors, season_factor = _pooled_factors(daily.where("offset < 0"), days)
     forecast = F.zeroifnull("level") * F.lit(weekday_factors)[F.col("offset") % 7] * season_factor
     wanted = loans.sparkSession.range(days).select(

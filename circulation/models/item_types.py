@@ -1,27 +1,32 @@
 """Suggesting an item's type from the words of its title."""
 
+import logging
 from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.functions.text import folded, is_one_of
-from circulation.policy import ITEM_TYPES
+from circulation.policy import BOOK, ITEM_TYPES
 from circulation.sources.folders import Folder
 from circulation.sources.outputs import publish
 from circulation.sources.tables import load_table
 
 DEFAULT_CUTOFF = date(2020, 1, 1)
 
+_log = logging.getLogger(__name__)
+
 
 def fit_item_type_model(examples: DataFrame) -> PipelineModel:
     """Fit naive Bayes over hashed words to rows of `item_title` and `known_type`."""
     types = sorted(examples.agg(F.collect_set("known_type")).first()[0])
     if not types:
-        raise ValueError("there are no items of a known type to learn from")
+        _log.warning("there are no items of a known type to learn from; all are taken for books")
+        guess = f"SELECT *, '{BOOK.lower()}' AS predicted_type FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=guess)])
     label = F.array_position(F.lit(types), F.col("known_type")) - 1
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=2**16, binary=True)
     labelled = hashing.transform(_with_words(examples)).withColumn("label", label)
@@ -55,5 +60,6 @@ def run_classify_item_type(
         fit_item_type_model(items.where(is_example)).save((folder / "model").path)
 
     saved = publish(spark, out, "item_type_model", write, root=root, cutoff=cutoff)
-    scored = classify_item_type(PipelineModel.load((saved / "model").path), items.where(~is_example))
+    model = PipelineModel.load((saved / "model").path)
+    scored = classify_item_type(model, items.where(~is_example))
     return scored.select("item_id", "known_type", "predicted_type")

@@ -34,7 +34,7 @@ def recommend_items(
         (F.col("date_added") < cutoff) & ~is_one_of("current_status", LOST_OR_REMOVED)
     )
     charts = _charts(links, readers, in_stock.select("item_id"))
-    wanted = _ranks_to_try(readers.join(members.select("member_id"), "member_id"), count)
+    wanted = _ranks_to_try(readers.join(members.select("member_id"), "member_id"), charts, count)
     # Spark's size estimate ignores the explode, and might otherwise broadcast its output.
     suggested = skew_join(wanted, charts.hint("shuffle_hash"), [*_CHART, "rank"])
     # Ranks stay far below 2^62, so one number orders by chart and then by rank.
@@ -65,17 +65,22 @@ def _charts(links: DataFrame, readers: DataFrame, in_stock: DataFrame) -> DataFr
     return running(materialise(entries), _CHART, ["fewer_readers", "item_id"], rank=position())
 
 
-def _ranks_to_try(readers: DataFrame, count: int) -> DataFrame:
-    """Every rank of both charts that a reader may need, listed in pieces for the widest readers."""
+def _ranks_to_try(readers: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """Every rank that a reader may need, including overall ones if their own chart is too short.
+
+    The ranks are listed in pieces, so that those of the widest readers spread over many tasks.
+    """
     depth, first = F.col("degree") + count, F.col("first_rank")
-    pieces = readers.withColumn(
-        "first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW)))
-    )
+    last = F.least(first + _RANKS_PER_ROW - 1, depth)
+    lengths = charts.where("NOT is_overall").groupBy("community").count()
+    needed = F.when(F.col("count") >= depth, F.lit([False])).otherwise(F.lit([False, True]))
     return (
-        spread(pieces)
-        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))))
-        .withColumn("is_overall", F.explode(F.lit([False, True])))
+        skew_join(readers, lengths, "community", "left")
+        .withColumn("is_overall", F.explode(needed))
         .withColumn("community", F.when(F.col("is_overall"), 0).otherwise(F.col("community")))
+        .withColumn("first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
+        .transform(spread)
+        .withColumn("rank", F.explode(F.sequence(first, last)))
     )
 
 

@@ -34,7 +34,9 @@ def segment_members(
     standardised = [(axis - mean) / (spread or 1) for axis, (mean, spread) in zip(axes, moments)]
     points = habits.withColumn("features", array_to_vector(F.array(*standardised)))
     # The default block solver fails if there are fewer distinct points than segments.
-    k_means = KMeans(k=segments, predictionCol="segment", solver="row", maxIter=40, tol=0.01, seed=1)
+    k_means = KMeans(
+        k=segments, predictionCol="segment", solver="row", maxIter=40, tol=0.01, seed=1
+    )
     return k_means.fit(points).transform(points).drop("features")
 
 

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Every step is a join and an aggregate, and is written before the next."""
+"""Iterative graph algorithms. Each step is a join and an aggregate, written before the next."""
 
 import math
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circulation.operators.joins import skew_join
-from circulation.operators.rows import union_all
+from circulation.operators.rows import spread, union_all
 from circulation.sources.scratch import (
     discard,
     materialise,
@@ -14,35 +14,62 @@ from circulation.sources.scratch import (
     materialise_and_measure,
 )
 
+EDGES_PER_LANE = 50_000
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping=0.85) -> DataFrame:
+
+def page_rank(
+    nodes: DataFrame,
+    edges: DataFrame,
+    iterations: int,
+    damping: float = 0.85,
+    edges_per_lane: int = EDGES_PER_LANE,
+) -> DataFrame:
     """The PageRank `score` of each `node`, over `(source, target, weight)` edges between them.
 
     A node without outgoing edges hands its score to all nodes evenly. Since scores add up to 1,
-    that share is whatever did not flow along an edge, so it needs no pass of its own.
+    that share is whatever did not flow along an edge, so it needs no pass of its own. The edges
+    are partitioned once and stay in place while the scores come to them. Those of a hub are
+    divided into lanes, each of which gets a copy of the hub's score.
     """
-    inflows, size = materialise_and_count(nodes.select("node", F.lit(0.0).alias("inflow")))
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = skew_join(edges, totals, "source").select(
-        F.col("source").alias("node"), "target", (F.col("weight") / F.col("total")).alias("share")
+    totals = edges.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_lane).alias("lanes")
     )
-    # A weightless loop keeps a node in the aggregate even if nothing leads to it.
-    loops = inflows.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    routes = materialise(union_all([shares, loops]))
+    totals, size = materialise_and_count(nodes.join(totals, "node", "left").fillna({"lanes": 1}))
+    written_routes = materialise(_routes(edges, totals))
+    routes = spread(written_routes, "node", "lane").persist()
+    each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
 
-    score = F.lit(1 / max(size, 1))
+    state, score = totals, F.lit(1 / max(size, 1))
     for _ in range(iterations if size else 0):
+        scores = state.select("node", each_lane, score.alias("score"))
         received = (
-            routes.join(inflows.select("node", score.alias("score")), "node")
+            routes.join(scores.hint("shuffle_hash"), ["node", "lane"])
             .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
+            .agg(F.sum(F.expr("score * share")).alias("inflow"), F.max("lanes").alias("lanes"))
         )
-        earlier = inflows
-        inflows, flowed = materialise_and_measure(received, F.sum("inflow"))
+        earlier = state
+        state, flowed = materialise_and_measure(received, F.sum("inflow"))
         score = (1 - damping * flowed) / size + damping * F.col("inflow")
         discard(earlier)
-    discard(routes)
-    return inflows.select("node", score.alias("score"))
+    routes.unpersist()
+    discard(written_routes)
+    return state.select("node", score.alias("score"))
+
+
+def _routes(edges: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each edge with its lane and its share of the source's score.
+
+    A weightless loop per node carries its number of lanes from step to step, and keeps the node
+    in the aggregate even if nothing leads to it.
+    """
+    shares = skew_join(edges.withColumnRenamed("source", "node"), totals, "node").select(
+        "node",
+        F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
+        "target",
+        (F.col("weight") / F.col("total")).alias("share"),
+    )
+    loops = totals.selectExpr("node", "0L AS lane", "node AS target", "0D AS share", "lanes")
+    return union_all([shares, loops])
 
 
 def bipartite_communities(
@@ -81,19 +108,18 @@ def _seeds(links: DataFrame, left: str, right: str, size: int) -> DataFrame:
 def _best_communities(
     links: DataFrame, side: str, other: str, labels: DataFrame, size: int
 ) -> tuple[DataFrame, float]:
-    """Move every node of `side` to where its links most exceed chance; also gives the modularity."""
+    """Move every node of `side` to where its links most exceed chance, and give the modularity."""
     volumes = labels.groupBy("community").agg((F.sum("degree") / max(size, 1)).alias("volume"))
-    ties = (
-        skew_join(links, labels.select(other, "community"), other)
-        .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community")
-        .count()
-    )
+    neighbours = skew_join(labels.select(other, "community"), volumes, "community")
     gain = F.col("count") - F.col("degree") * F.col("volume")
+    # Too small to outweigh a real difference, but makes every node settle a tie the same way.
     tie_break = F.hash("community") * 1e-18
     moved, total_gain = materialise_and_measure(
-        skew_join(ties, volumes, "community")
+        skew_join(links, neighbours.hint("shuffle_hash"), other)
+        .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community", "volume")
+        .count()
         .groupBy(side, "degree")
         .agg(F.max_by("community", gain + tie_break).alias("community"), F.max(gain).alias("gain")),
         F.sum("gain"),
     )
-    return moved, total_gain / max(size, 1)
+    return moved, total_gain / size if size else 0

@@ -56,7 +56,7 @@ def _anchored_join(terms: DataFrame, texts: DataFrame, on: list[str], wildcards:
     choices, lengths = materialise_and_measure(
         _possible_anchors(terms, wildcards), F.collect_set("anchor_length")
     )
-    each_length = F.explode(F.lit(list(lengths or [])).cast("array<int>"))
+    each_length = F.explode(F.lit(list(lengths)).cast("array<int>"))
     runs = _with_runs(materialise(spread(texts)).withColumn("anchor_length", each_length), "text")
     counts = skew_join(runs, choices.select(key).distinct(), key, "left_semi").groupBy(key).count()
     anchored = materialise(

@@ -1,4 +1,4 @@
-"""Pairs of nearly equal texts, proposed by MinHash bands (Broder, 1997) and then compared exactly."""
+"""Pairs of nearly equal texts, proposed by MinHash bands (Broder, 1997) and compared exactly."""
 
 import math
 
@@ -37,7 +37,8 @@ def similar_texts(texts: DataFrame, threshold: float, miss_rate: float) -> DataF
     placed = materialise(spread(numbered).select("id", F.explode(buckets).alias("bucket")))
     shared = materialise(skew_join(placed, repeated_values(placed, ["bucket"]), "bucket"))
     left, right = (shared.select("bucket", F.col("id").alias(f"id_{side}")) for side in "ab")
-    pairs = tiled_join(left, right, ["bucket"]).where("id_a < id_b").drop("bucket").distinct()
+    proposed = tiled_join(left, right, ["bucket"]).where("id_a < id_b")
+    pairs = spread(proposed.select("id_a", "id_b").distinct())
     for side in "ab":
         pairs = skew_join(pairs, numbered.toDF(f"id_{side}", side), f"id_{side}")
     both = F.size(F.array_intersect("trigrams_a", "trigrams_b"))

@@ -13,6 +13,7 @@ pairs AS (
 )
 SELECT item_a, item_b, n + (a.by_widest AND b.by_widest)::INT AS common_readers,
        a.readers AS readers_a, b.readers AS readers_b,
-       common_readers * (SELECT count(DISTINCT member_id) FROM links) / (readers_a * readers_b) AS lift
+       common_readers * (SELECT count(DISTINCT member_id) FROM links)
+           / (readers_a * readers_b) AS lift
 FROM pairs JOIN items a ON a.item_id = item_a JOIN items b ON b.item_id = item_b
 WHERE common_readers >= 3

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(loan_date), DATE '2023-04-19', INTERVAL 1 DAY))::DATE AS on_date
+    SELECT unnest(generate_series(min(loan_date), DATE '2023-04-19', INTERVAL 1 DAY))::DATE
+               AS on_date
     FROM loans
 )
 SELECT on_date,

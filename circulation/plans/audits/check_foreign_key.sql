@@ -1,4 +1,5 @@
-SELECT 'loans' AS table_name, 'member_id' AS column_name, loan_id AS row_key, member_id AS missing_id
+SELECT 'loans' AS table_name, 'member_id' AS column_name,
+       loan_id AS row_key, member_id AS missing_id
 FROM loans ANTI JOIN members USING (member_id)
 UNION ALL
 SELECT 'loans', 'item_id', loan_id, item_id FROM loans ANTI JOIN catalogue USING (item_id)

@@ -4,7 +4,8 @@ WITH keys AS (
     WHERE kind = 'key'
 )
 SELECT seq, target_table, raw_text AS key_text,
-       CASE WHEN raw_text IS NULL THEN 'missing' WHEN n = 0 THEN 'invalid' ELSE 'repeated' END AS problem,
+       CASE WHEN raw_text IS NULL THEN 'missing' WHEN n = 0 THEN 'invalid'
+            ELSE 'repeated' END AS problem,
        nullif(n, 0) AS holders
 FROM keys
 WHERE n <> 1

@@ -1,14 +1,21 @@
-"""All declared rules over all stored tables, in one pass per table."""
+"""All declared rules over all stored tables.
+
+The rules that span rows are first reduced to the values at fault: repeated keys and names, and
+ids without a parent. Those are usually few, so one more pass over each table can test every rule
+without shuffling its rows.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.functions.rules import any_of, bad_email, bounds
 from circulation.functions.text import folded
-from circulation.operators.constraints import repeated_values
+from circulation.operators.constraints import check_foreign_key, repeated_values
 from circulation.operators.joins import flag_matches
 from circulation.operators.rows import union_all
-from circulation.schema import DIGEST, STORED, Table
+from circulation.schema import STORED, Table
 from circulation.sources.folders import Folder
 from circulation.sources.outputs import publish
 from circulation.sources.scratch import materialise
@@ -18,49 +25,14 @@ RULES = ("primary_key", "required", "unique", "foreign_key", "email", "bounds")
 ANY_RULE = "any"
 
 
-def failing_rows(tables: Tables, table: Table) -> DataFrame:
-    """One row per row of the table that breaks a rule, with an array of its `violations`."""
-    rows, tests = _with_tests(tables, table)
-    shown = {
-        f.name: (F.length(f.name) if f.type == DIGEST else F.col(f.name)).cast("string")
-        for f in table.fields
-    }
-    violations = [
-        F.when(
-            broken,
-            F.struct(
-                F.lit(rule).alias("rule_name"),
-                F.lit(column).alias("column_name"),
-                shown[column].alias("value"),
-            ),
-        )
-        for rule, column, broken in tests
-    ]
-    return rows.where(any_of(broken for _, _, broken in tests)).select(
-        F.lit(table.name).alias("table_name"),
-        F.col(table.key).alias("row_key"),
-        F.array_compact(F.array(*violations)).alias("violations"),
-    )
-
+class _SetRule(NamedTuple):
+    """A rule that a row breaks if its `value` is among the `faulty` ones."""
 
-def _with_tests(tables: Tables, table: Table) -> tuple[DataFrame, list[tuple[str, str, Column]]]:
-    """The table with what other rows say about each row, and every `(rule, column, broken)`."""
-    stored = tables[table.name]
-    rows = flag_matches(stored, repeated_values(stored, [table.key]), table.key, "key_is_shared")
-    tests = [("primary_key", table.key, F.isnull(table.key) | F.col("key_is_shared"))]
-    tests += [("required", f.name, F.isnull(f.name)) for f in table.fields if f.required]
-    for column in table.unique_columns:
-        shared = repeated_values(stored.select(folded(column).alias("value")), ["value"])
-        keyed = rows.withColumn("value", folded(column))
-        rows = flag_matches(keyed, shared, "value", f"{column}_is_shared")
-        tests.append(("unique", column, F.col(f"{column}_is_shared")))
-    for column, parent in table.parents.items():
-        keys = tables[parent].select(F.col(STORED[parent].key).alias(column))
-        rows = flag_matches(rows, keys, column, f"{column}_is_stored")
-        tests.append(("foreign_key", column, F.isnotnull(column) & ~F.col(f"{column}_is_stored")))
-    if "email" in table.columns:
-        tests.append(("email", "email", bad_email()))
-    return rows, tests + [("bounds", b.column, b.broken) for b in bounds(table.fields)]
+    name: str
+    table: str
+    column: str
+    value: Column
+    faulty: DataFrame
 
 
 def integrity_scorecard(tables: Tables) -> tuple[DataFrame, DataFrame]:
@@ -69,7 +41,10 @@ def integrity_scorecard(tables: Tables) -> tuple[DataFrame, DataFrame]:
     A row counts once per rule, however many of its columns break it. In the list, a password
     hash is shown by its length only.
     """
-    failing = materialise(union_all(failing_rows(tables, table) for table in STORED.values()))
+    set_rules = _written([rule for table in STORED.values() for rule in _set_rules(tables, table)])
+    failing = materialise(
+        union_all(_failing_rows(tables[name], table, set_rules) for name, table in STORED.items())
+    )
     broken_rules = F.array_union("violations.rule_name", F.array(F.lit(ANY_RULE)))
     failures = (
         failing.withColumn("rule_name", F.explode(broken_rules))
@@ -88,6 +63,59 @@ def integrity_scorecard(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return scorecard, failing.select("table_name", "row_key", F.inline("violations"))
 
 
+def _set_rules(tables: Tables, table: Table) -> list[_SetRule]:
+    rows, rules = tables[table.name], []
+    distinct = [("primary_key", table.key, F.col(table.key))]
+    distinct += [("unique", column, folded(column)) for column in table.unique_columns]
+    for name, column, value in distinct:
+        repeated = repeated_values(rows.select(value.alias("value")), ["value"])
+        rules.append(_SetRule(name, table.name, column, value, repeated.select("value")))
+    for column, parent in table.parents.items():
+        ids = rows.select(F.col(column).alias("value")).distinct()
+        orphaned = check_foreign_key(ids, "value", tables[parent], STORED[parent].key)
+        rules.append(_SetRule("foreign_key", table.name, column, F.col(column), orphaned))
+    return rules
+
+
+def _written(rules: list[_SetRule]) -> list[_SetRule]:
+    """Compute the faulty values of all rules in one job, as one column for each rule."""
+    names = [f"{rule.table}_{rule.column}" for rule in rules]
+    faulty = materialise(union_all(rule.faulty.toDF(name) for name, rule in zip(names, rules)))
+    return [
+        rule._replace(faulty=faulty.select(F.col(name).alias("value")))
+        for name, rule in zip(names, rules)
+    ]
+
+
+def _failing_rows(rows: DataFrame, table: Table, set_rules: list[_SetRule]) -> DataFrame:
+    """One row per row of the table that breaks a rule, with an array of its `violations`."""
+    tests = [("primary_key", table.key, F.isnull(table.key))]
+    tests += [("required", f.name, F.isnull(f.name)) for f in table.fields if f.required]
+    tests += [("bounds", bound.column, bound.broken) for bound in bounds(table.fields)]
+    if "email" in table.columns:
+        tests.append(("email", "email", bad_email()))
+    for rule in set_rules:
+        if rule.table == table.name:
+            flag = f"{rule.column}_is_faulty"
+            rows = flag_matches(rows.withColumn("value", rule.value), rule.faulty, "value", flag)
+            tests.append((rule.name, rule.column, F.col(flag)))
+
+    def violation(rule: str, column: str) -> Column:
+        shown = F.length(column) if column == "password_hash" else F.col(column)
+        return F.struct(
+            F.lit(rule).alias("rule_name"),
+            F.lit(column).alias("column_name"),
+            shown.cast("string").alias("value"),
+        )
+
+    violations = [F.when(broken, violation(rule, column)) for rule, column, broken in tests]
+    return rows.where(any_of(broken for _, _, broken in tests)).select(
+        F.lit(table.name).alias("table_name"),
+        F.col(table.key).alias("row_key"),
+        F.array_compact(F.array(*violations)).alias("violations"),
+    )
+
+
 def run_integrity_scorecard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run every declared rule over the stored tables, and report how many rows break each.
 

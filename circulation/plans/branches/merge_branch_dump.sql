@@ -26,7 +26,8 @@ highest(target_table, highest_id) AS (
     UNION ALL SELECT 'repayments', max(repayment_id) FROM repayments
 ),
 numbered AS (
-    SELECT *, coalesce(highest_id, 0) + rank() OVER (PARTITION BY target_table ORDER BY seq) AS new_id
+    SELECT *,
+           coalesce(highest_id, 0) + rank() OVER (PARTITION BY target_table ORDER BY seq) AS new_id
     FROM decided JOIN highest USING (target_table)
     WHERE reason IS NULL
 )

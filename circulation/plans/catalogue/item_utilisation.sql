@@ -7,7 +7,9 @@ WITH busy AS (
     FROM loans
     UNION SELECT item_id, unnest([-1, 365]) FROM catalogue
 ),
-gaps AS (SELECT item_id, day - lag(day) OVER (PARTITION BY item_id ORDER BY day) - 1 AS idle FROM busy),
+gaps AS (
+    SELECT item_id, day - lag(day) OVER (PARTITION BY item_id ORDER BY day) - 1 AS idle FROM busy
+),
 usage AS (SELECT item_id, count(*) - 2 AS days_out, max(idle) AS longest_idle FROM gaps GROUP BY 1)
 SELECT item_id, days_out::INT AS days_out, longest_idle::INT AS longest_idle,
        count(*) FILTER (loan_date BETWEEN DATE '2022-04-20' AND DATE '2023-04-19') AS loans_made,

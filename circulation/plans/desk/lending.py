@@ -37,7 +37,9 @@ def run_loans_falling_due(
     return load_table(spark, root, "loans").where(coming).select(*_LISTED)
 
 
-def run_overdue_notices(spark: SparkSession, root: str, as_of: datetime = CLOSING_TIME) -> DataFrame:
+def run_overdue_notices(
+    spark: SparkSession, root: str, as_of: datetime = CLOSING_TIME
+) -> DataFrame:
     """List the overdue loans with their days overdue, stamped with the time of issue."""
     day = today(as_of)
     return (

@@ -6,7 +6,8 @@ repeats AS (
 findings(fine_id, problem, member_id, amount) AS (
     SELECT fine_id, 'paid_mismatch', member_id, fines_paid - repaid FROM fines
     UNION ALL
-    SELECT fine_id, 'balance_mismatch', member_id, total_overdue_fine - fines_paid - fines_outstanding
+    SELECT fine_id, 'balance_mismatch', member_id,
+           total_overdue_fine - fines_paid - fines_outstanding
     FROM fines
     UNION ALL
     SELECT fine_id, 'overpaid', member_id, greatest(repaid - total_overdue_fine, 0) FROM fines

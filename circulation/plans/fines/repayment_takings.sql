@@ -1,6 +1,6 @@
 WITH labelled AS (
-    SELECT strftime(repayment_date, '%Y-%m') AS month, lower(rtrim(repayment_method, ' ')) AS method,
-           amount_repaid AS amount
+    SELECT strftime(repayment_date, '%Y-%m') AS month,
+           lower(rtrim(repayment_method, ' ')) AS method, amount_repaid AS amount
     FROM repayments
 )
 SELECT coalesce(month, 'ALL') AS pay_month, coalesce(method, 'ALL') AS pay_method,

@@ -17,7 +17,8 @@ addresses AS (
 ),
 versions AS (
     SELECT * FROM addresses
-    QUALIFY address IS DISTINCT FROM lag(address) OVER (PARTITION BY member_id ORDER BY seq NULLS FIRST)
+    QUALIFY address IS DISTINCT FROM
+            lag(address) OVER (PARTITION BY member_id ORDER BY seq NULLS FIRST)
 )
 SELECT member_id, row_number() OVER in_order AS version_no, address.*,
        valid_from, lead(valid_from) OVER in_order AS valid_to

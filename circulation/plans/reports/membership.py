@@ -44,7 +44,7 @@ def member_statements(
     repayments: DataFrame,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """One statement per member. Each table is summed before it is joined, so no row counts twice."""
+    """One statement per member. Tables are summed before they are joined, so nothing doubles."""
     day = today(as_of)
     borrowed = loans.groupBy("member_id").agg(
         F.count("*").alias("loan_count"),

@@ -8,9 +8,11 @@ SELECT *,
             THEN try_cast(raw_text AS BIGINT) END AS id_value,
        CASE WHEN kind = 'date' AND NOT starts_with(replace(raw_text, ' ', ''), '0000')
              AND regexp_full_match(replace(raw_text, ' ', ''), '\d{4}(-\d\d?-\d\d?)?')
-            THEN try_strptime(replace(raw_text, ' ', ''), ['%Y-%m-%d', '%Y'])::DATE END AS date_value,
+            THEN try_strptime(replace(raw_text, ' ', ''), ['%Y-%m-%d', '%Y'])::DATE
+       END AS date_value,
        CASE WHEN kind = 'time' AND NOT starts_with(trim(raw_text), '0000')
-             AND regexp_full_match(raw_text, ' *\d{4}-\d\d-\d\d( ([01]\d|2[0-3])(:[0-5]\d){1,2})? *')
+             AND regexp_full_match(raw_text,
+                                   ' *\d{4}-\d\d-\d\d( ([01]\d|2[0-3])(:[0-5]\d){1,2})? *')
             THEN try_cast(raw_text AS TIMESTAMP) END AS time_value,
        CASE WHEN kind = 'money' AND regexp_full_match(raw_text, ' *-?\d{1,14}(\.\d+)? *')
             THEN try_cast(raw_text AS DECIMAL(19, 4)) END AS money_value,

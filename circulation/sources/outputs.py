@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from circulation.sources.folders import Folder
-from circulation.sources.scratch import shared_folder
+from circulation.sources.scratch import scratch_scope, shared_folder
 
 _ARGUMENTS = "_arguments.json"
 
@@ -35,7 +35,8 @@ def publish(
         return target
     staging = parent.fresh("staging")
     try:
-        write(staging)
+        with scratch_scope():
+            write(staging)
         staging.write_text(_ARGUMENTS, wanted)
     except Exception:
         staging.remove()

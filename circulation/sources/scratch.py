@@ -1,13 +1,19 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.sources.folders import Folder, FreshFolder
 
-_made: dict[DataFrame, FreshFolder] = {}
+_folders: WeakKeyDictionary[DataFrame, FreshFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[FreshFolder]] = ContextVar("scope")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -30,15 +36,16 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     folder = shared_folder(rows.sparkSession).fresh("scratch")
     written = folder.write("rows", rows)
-    _made[written] = folder
+    _folders[written] = folder
+    _scope.get([]).append(folder)
     return written
 
 
-def materialise_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
-    """Materialise `rows` and take one aggregate of them in the same pass; 0 if it is null."""
+def materialise_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Materialise `rows` and take one aggregate of them in the same pass."""
     observation = Observation()
     written = materialise(rows.observe(observation, measure.alias("value")))
-    return written, observation.get["value"] or 0
+    return written, observation.get["value"]
 
 
 def materialise_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -48,10 +55,18 @@ def materialise_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 def discard(*tables: DataFrame) -> None:
     """Delete tables that `materialise` wrote in this run. Any other DataFrame is left alone."""
     for table in tables:
-        if table in _made:
-            _made.pop(table).remove()
-
-
-def discard_all() -> None:
-    """Delete every table that this run materialised, once no result depends on them any more."""
-    discard(*_made)
+        if table in _folders:
+            _folders.pop(table).remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete the tables materialised inside the block when it ends. After an error they stay."""
+    made: list[FreshFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+    for folder in made:
+        folder.remove()

@@ -4,7 +4,10 @@ WITH placed AS (
     FROM title_searches
 ),
 counted AS (
-    SELECT week_start, term, count(DISTINCT seq) AS searches FROM placed WHERE term <> '' GROUP BY ALL
+    SELECT week_start, term, count(DISTINCT seq) AS searches
+    FROM placed
+    WHERE term <> ''
+    GROUP BY ALL
 )
 SELECT week_start, rank() OVER (PARTITION BY week_start ORDER BY searches DESC, term)::INT AS place,
        term, searches

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from circulation.session import build_session
-from circulation.sources.scratch import discard_all
+from circulation.sources.scratch import scratch_scope
 from tests.odd_library import odd_library
 from tests.small_branch import SMALL_BRANCH
 from tests.support import write_tables
@@ -22,8 +22,8 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    discard_all()
+    with scratch_scope():
+        yield session
 
 
 @pytest.fixture

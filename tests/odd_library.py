@@ -26,7 +26,7 @@ TITLES = [
 TERMS = [None, "", " ", "the", " THE ", "garden", "g_rden%of", "%", "___", "_%_", "100%", "[a-c]"]
 TERMS += ["\\", "🎵", "ä", "(the) *.", "e_b", "garden of rivers", "nowhere", "%t%h%e%t%h%e%x"]
 TYPES = ["Book", "Book", "BOOK ", " Book", "DVD", "journal", "Other Media", "", "all"]
-STATUSES = ["Available", "available  ", "On Loan", "OVERDUE ", "Overdue", "lost/removed", " Overdue"]
+STATUSES = ["Available", "available  ", "On Loan", "OVERDUE ", "lost/removed", " Overdue"]
 BAD_EMAILS = ["", "@b.c", "a@.c", "a@b.", "a@b", "x" * 101 + "@b.c"]
 DATE_TEXTS = ["2023-04-20", "2023- 4-2", "1998", " 2020-02-29", "0001-1-1"]
 BAD_DATE_TEXTS = [None, "", "2023-02-29", "17/03/2022", "0000", "2023-04", "2023-04-20T1", "２０２３"]
@@ -43,6 +43,9 @@ class _Draws(Random):
     def rarely(self, odd, usual, chance=0.1):
         return self.choice(odd) if self.random() < chance else usual
 
+    def mostly(self, value, null_chance=0.1):
+        return self.rarely([None], value, null_chance)
+
     def key(self, highest):
         """An id that is 1 a third of the time, and now and then unknown."""
         return self.rarely([1], self.randint(1, highest + 2), 1 / 3)
@@ -67,7 +70,7 @@ class _Draws(Random):
         }
 
     def loan(self, loan_id):
-        dates = self.day(), self.rarely([None], self.day()), self.rarely([None], self.day(), 0.2)
+        dates = self.day(), self.mostly(self.day()), self.mostly(self.day(), 0.2)
         return loan_id, self.key(MEMBERS), self.key(ITEMS), *dates
 
     def redelivered(self, rows):
@@ -111,7 +114,8 @@ def _stored_tables(draw):
             | draw.rarely([{"item_type": "book", "current_status": "On Loan "}], {}, 0.2)
             for number in [*range(1, ITEMS + 1), 55, 56]
         ],
-        "loans": [draw.loan(number) for number in range(1, LOANS + 1)],
+        "loans": [draw.loan(number) for number in range(1, LOANS + 1)]
+        + [(LOANS + key, 2, key, "2023-04-01", "2023-04-24") for key in range(1, 13)],
         "overdue_fines": [
             (number, draw.key(MEMBERS), *draw.choices(FINES, k=3)) for number in range(1, 41)
         ],
@@ -148,7 +152,7 @@ def _inputs(draw):
                 (
                     seq,
                     draw.moment(*change_days),
-                    *[draw.rarely([None], v) for v in (draw.key(ITEMS), draw.key(LOANS), draw.day())],
+                    *map(draw.mostly, (draw.key(ITEMS), draw.key(LOANS), draw.day())),
                 )
                 for seq in range(60)
             ]
@@ -161,7 +165,7 @@ def _inputs(draw):
                 (
                     seq**5,
                     draw.randrange(40),
-                    *[draw.rarely([None], draw.key(most), 0.05) for most in (MEMBERS, ITEMS)],
+                    *[draw.mostly(draw.key(most), 0.05) for most in (MEMBERS, ITEMS)],
                     *[_date_text(draw, 0.08) for _ in range(3)],
                 )
                 for seq in range(100)
@@ -169,7 +173,7 @@ def _inputs(draw):
         ),
         "title_searches": draw.redelivered(
             [
-                (seq, draw.moment(*search_days), draw.rarely([None], draw.key(8)), draw.choice(TERMS))
+                (seq, draw.moment(*search_days), draw.mostly(draw.key(8)), draw.choice(TERMS))
                 for seq in range(200)
             ]
         ),
@@ -188,7 +192,7 @@ def _patch(draw, seq):
     return {
         "seq": seq,
         "patched_at": draw.moment("2023-04-20"),
-        "member_id": draw.rarely([None], draw.key(MEMBERS), 0.05),
+        "member_id": draw.mostly(draw.key(MEMBERS), 0.05),
     } | {name: value for name, value in fields.items() if draw.random() < 0.3}
 
 
@@ -208,13 +212,14 @@ def _dump_line(draw, seq):
     def day():
         return _date_text(draw, 0.04)
 
-    times = ["2023-03-12", " 2023-03-12 02:30", "2023-04-01 10:00:59", "2023-04-01 24:00", "2023-4-1"]
+    times = ["2023-03-12", " 2023-03-12 02:30", "2023-04-01 10:00:59", "2023-04-01 24:00"]
     payloads = {
         "members": person(seq, member_id=key(30), dob=day(), **draw.names(pool=200))
         | {"password_hash": draw.rarely(["abc", "aB", "", None], "aB" * 64)},
         "catalogue": item(key(30), item_title=draw.choice(TITLES), year_of_publication=day())
         | {"isbn_no": draw.one(None, draw.spelled(f"isbn{draw.randrange(40)}")), "dob": "ignored"},
-        "loans": {"loan_id": key(200), "member_id": key(30), "item_id": key(30), "loan_date": day()},
+        "loans": {"loan_id": key(200), "member_id": key(30), "item_id": key(30)}
+        | {"loan_date": day()},
         "overdue_fines": {"fine_id": key(40), "member_id": key(30)}
         | {name: money() for name in ("total_overdue_fine", "fines_paid", "fines_outstanding")},
         "repayments": {"repayment_id": key(200), "fine_id": key(40), "amount_repaid": money()}

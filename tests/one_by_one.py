@@ -77,7 +77,7 @@ def _patch_fault(patch, stored):
 
 def _edits(patch, stored):
     hashed = patch | {"password_hash": digest(patch["plain_password"], stored["salt"])}
-    return {column: value for column, value in hashed.items() if column in stored and value is not None}
+    return {column: hashed[column] for column in stored if hashed.get(column) is not None}
 
 
 def replay(members, patches):
@@ -104,9 +104,10 @@ def patch_at_once(members, patches):
         if not _patch_fault(patch, stored.get(key)):
             folded[key] = folded.get(key, {}) | _edits(patch, stored[key])
     for key, row in stored.items():
+        others = [other for other in [*members, *folded.values()] if other["member_id"] != key]
         if key not in folded:
             report.append(row | {"outcome": "untouched"})
-        elif _taken(folded[key], [r for r in [*members, *folded.values()] if r["member_id"] != key]):
+        elif _taken(folded[key], others):
             report.append(row | {"outcome": "clash"})
         else:
             report.append(row | folded[key] | {"outcome": "patched"})

@@ -2,9 +2,12 @@
 
 import hashlib
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -27,6 +30,7 @@ _FROM_TEXT = {
     "decimal(10,4)": Decimal,
     "decimal(19,4)": Decimal,
 }
+_STDOUT = Lock()
 
 SALT = "0A1B2C3D-0000-4000-8000-00000000000F"
 
@@ -140,6 +144,12 @@ def lookup(df, key, value):
     return dict(df.select(key, value).collect())
 
 
+def plan_of(df):
+    with _STDOUT, redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def assert_same_rows(actual, expected):
     """Compare two lists of dictionaries as bags, with floats to nine digits."""
 

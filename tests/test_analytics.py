@@ -34,7 +34,8 @@ def test_active_borrowers(spark, root):
 
 
 def test_frequent_searches(spark, root):
-    terms = {r["seq"]: (r["search_term"] or "").strip(" ").lower() for r in read_rows(root, "title_searches")}
+    searches = read_rows(root, "title_searches")
+    terms = {row["seq"]: (row["search_term"] or "").strip(" ").lower() for row in searches}
     counts = Counter(filter(None, terms.values()))
     report = run_approx_frequent_searches(spark, root).collect()
     assert {t for t, n in counts.items() if n >= 0.005 * counts.total()} <= {r.term for r in report}
@@ -49,7 +50,7 @@ def test_profile(spark, root):
     assert len(report) == 41
     for table, column, rows, nulls, distinct, widest in report:
         present = [row[column] for row in tables[table] if row[column] is not None]
-        widths = [len(value.encode("utf-16-le")) // 2 for value in present if isinstance(value, str)]
+        widths = [len(text.encode("utf-16-le")) // 2 for text in present if isinstance(text, str)]
         assert (rows, rows - nulls) == (len(tables[table]), len(present))
         assert (distinct, widest) == (roughly(len(set(present))), max(widths, default=None))
 

@@ -54,7 +54,7 @@ def test_each_kind_of_damage_is_told_apart(spark, settings, snapshot, tmp_path):
 
     before = {path: path.stat().st_mtime_ns for path in copy.rglob("*")}
     report = run_verify_snapshot(spark, str(copy)).collect()
-    assert {row.table_name: (row.status, row.found_rows == row.expected_rows) for row in report} == {
+    assert {name: (status, found == expected) for name, status, expected, found in report} == {
         "members": ("mismatch", True),
         "repayments": ("missing", False),
         "overdue_fines": ("unreadable", False),

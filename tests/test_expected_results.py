@@ -4,22 +4,40 @@ import pytest
 
 from circulation.cli import find_jobs
 from circulation.expected import expected_sql, sql_files
+from circulation.sources.folders import Folder
 from circulation.sources.tables import load_table
-from tests.support import assert_same_rows, dicts, duck
+from tests.support import assert_same_rows, dicts, duck, plan_of
 
 JOBS = find_jobs() | {"load_table": load_table}
 STATED = [name for name in sql_files() if name in JOBS]
 
+# Pairing all rows with each other, and running Python row by row.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-@pytest.mark.parametrize("tables", ["tiny", "odd"])
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_supplied_tables(spark, tiny, name):
+    assert_same_rows(dicts(JOBS[name](spark, tiny)), duck(tiny, expected_sql(name)))
+
+
+@pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_sql(spark, request, name, tables):
-    root = request.getfixturevalue(tables)
-    expected = duck(root, expected_sql(name))
-    assert expected or tables == "tiny", "the odd library should give every job something to do"
-    assert_same_rows(dicts(JOBS[name](spark, root)), expected)
+def test_on_odd_rows_with_the_plans_of_large_tables(spark, odd, settings, monkeypatch, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, write = [], Folder.write
+
+    def recording_write(folder, table, rows):
+        plans.append(plan_of(rows))
+        return write(folder, table, rows)
+
+    monkeypatch.setattr(Folder, "write", recording_write)
+    report, expected = JOBS[name](spark, odd), duck(odd, expected_sql(name))
+    assert expected, "the odd library should give every job something to do"
+    assert_same_rows(dicts(report), expected)
+    for plan in [*plans, plan_of(report)]:
+        assert not any(step in plan for step in UNSCALABLE_STEPS), plan
 
 
 def test_every_sql_file_is_used():
     texts = "".join(path.read_text(encoding="utf-8") for path in sql_files().values())
-    assert [name for name in sql_files() if name not in JOBS and f"{{{{{name}}}}}" not in texts] == []
+    assert all(name in JOBS or "{{" + name + "}}" in texts for name in sql_files())

@@ -60,7 +60,8 @@ def test_a_rejected_request_blocks_nobody(spark):
 
 
 def test_bulk_patches_equal_brute_force(spark, root, out):
-    expected = one_by_one.patch_at_once(read_rows(root, "members"), read_rows(root, "member_patches"))
+    members, patches = read_rows(root, "members"), read_rows(root, "member_patches")
+    expected = one_by_one.patch_at_once(members, patches)
     shown = [row | {"password_hash": row["password_hash"].hex()} for row in expected]
     assert_same_rows(dicts(run_patch_members(spark, root, out)), shown)
     stored = [{column: row[column] for column in MEMBERS.columns} for row in expected]
@@ -94,8 +95,9 @@ def test_replay_equals_one_by_one(spark, root, out):
 def test_replay_of_groups_too_large_for_one_pass(spark, odd, tmp_path):
     handed_down = [{"member_id": n, "username": f"user{n - 1}"} for n in range(500, 540)]
     crowd = [{"member_id": n, "email": "USER500@example.com"} for n in range(500, 540)]
-    restless = [{"member_id": 500, name: f"own{n}@b.c"} for n in range(20) for name in one_by_one.NAMES]
-    added = [row | {"seq": seq} for seq, row in enumerate(handed_down + crowd + restless + crowd, 500)]
+    restless = [{"member_id": 500, one_by_one.NAMES[n % 2]: f"own{n}@b.c"} for n in range(40)]
+    renames = handed_down + crowd + restless + crowd
+    added = [row | {"seq": seq} for seq, row in enumerate(renames, 500)]
     root = write_tables(
         tmp_path,
         members=read_rows(odd, "members") + [member(n) for n in range(500, 540)],
@@ -118,7 +120,8 @@ def test_hashes_equal_hashlib(spark, root):
 
 
 def test_email_digests_equal_hashlib(spark, odd):
-    hashes = {r["member_id"]: digest(one_by_one.fold(r["email"]), "") for r in read_rows(odd, "members")}
+    members = read_rows(odd, "members")
+    hashes = {row["member_id"]: digest(one_by_one.fold(row["email"]), "") for row in members}
     found = lookup(run_email_digests(spark, odd), "member_id", "email_digest")
     assert found == {key: hashed and hashed.hex() for key, hashed in hashes.items()}
 
@@ -150,7 +153,7 @@ def test_password_verdicts(spark, root):
         same = digest(patch["plain_password"], stored["salt"]) == stored["password_hash"]
         return "same" if same else "different"
 
-    patches = [row for row in read_rows(root, "member_patches") if row["plain_password"] is not None]
+    patches = [p for p in read_rows(root, "member_patches") if p["plain_password"] is not None]
     found = lookup(credentials.run_verify_passwords(spark, root), "seq", "verdict")
     assert found == {patch["seq"]: verdict(patch) for patch in patches}
 

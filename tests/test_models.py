@@ -116,7 +116,8 @@ def check_recommendations(spark, root):
         assert sorted(places) == list(range(1, min(len(eligible), 10) + 1))
         assert len(set(places.values()) & eligible) == len(places)
         hits += not later[reader].isdisjoint(places.values())
-        popular_hits += not later[reader].isdisjoint(islice((k for k in chart if k in eligible), 10))
+        most_read = islice((key for key in chart if key in eligible), 10)
+        popular_hits += not later[reader].isdisjoint(most_read)
     assert not lists
     return hits, popular_hits
 
@@ -177,7 +178,7 @@ def test_identical_borrowers_share_a_segment(spark, tmp_path):
 
 def test_item_types(spark, sample, out):
     report = run_classify_item_type(spark, sample, out).collect()
-    assert np.mean([row.predicted_type == row.known_type for row in report if row.known_type]) >= 0.8
+    assert np.mean([predicted == known for _, known, predicted in report if known]) >= 0.8
     assert {row.predicted_type for row in report} == {"book", "journal", "dvd", "other media"}
     assert any(row.known_type is None for row in report)
 
@@ -199,6 +200,16 @@ def test_planted_accounts_are_flagged_and_a_steady_heavy_reader_is_not(spark, sa
     tables["catalogue"] += [item(key, **lost) for key in keys[:5]]
     tables["overdue_fines"].append((900_000, refunded, "1", "0", "1"))
     tables["repayments"] += [(key, 900_000, "2023-04-01", "-9", "Cash") for key in keys[:6]]
-    flagged = values(run_flag_unusual_accounts(spark, write_tables(tmp_path, **tables)), "member_id", "signal")
+    report = run_flag_unusual_accounts(spark, write_tables(tmp_path, **tables))
+    flagged = values(report, "member_id", "signal")
     assert flagged[-3:] == [(sudden, "loans"), (careless, "lost_items"), (refunded, "refunds")]
     assert len(flagged) < 0.02 * len(tables["members"])
+
+
+def test_a_new_branch_with_nothing_to_learn_from_still_gets_answers(spark, tmp_path):
+    loans = [(1, 1, 1, "2022-09-30"), (2, 1, 1, "2023-01-01", "2023-01-15")]
+    catalogue = [item(1, date_added="2022-01-01")]
+    root = write_tables(tmp_path, members=[member(1)], catalogue=catalogue, loans=loans)
+    assert values(run_predict_late_returns(spark, root), "late_probability") == [0.5]
+    assert values(run_predict_member_lapse(spark, root), "lapse_probability") == [0.5]
+    assert values(run_classify_item_type(spark, root), "predicted_type") == ["book"]

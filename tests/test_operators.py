@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from circulation.operators.claims import refused_claims
 from circulation.operators.components import connected_components
 from circulation.operators.cooccurrence import frequent_pairs
+from circulation.operators.graphs import page_rank
 from circulation.operators.joins import skew_join, tiled_join
 from circulation.operators.numbering import assign_ids, next_id
 from circulation.operators.patterns import containment_join
 from circulation.operators.running import latest, position, previous, running, total
 from tests import one_by_one
-from tests.support import assert_same_rows, columns_frame, dicts, lookup, values
+from tests.support import assert_same_rows, columns_frame, dicts, lookup, plan_of, values
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -57,7 +58,7 @@ def test_ids_are_consecutive_whatever_the_layout(spark, count):
     assert next_id(numbered, "new_id") == (2**40 + count if count else 1)
 
 
-def test_a_hot_key_is_split_even_beside_an_aggregate(spark, settings, capsys):
+def test_a_hot_key_is_split_even_beside_an_aggregate(spark, settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -70,8 +71,7 @@ def test_a_hot_key_is_split_even_beside_an_aggregate(spark, settings, capsys):
     joined = skew_join(rows, rows.groupBy("key").count(), "key", "left")
     result = joined.groupBy("key").agg(F.max("id"), F.max("count"))
     result.collect()
-    result.explain()
-    assert "skew=true" in capsys.readouterr().out
+    assert "skew=true" in plan_of(result)
 
 
 def test_keys_of_different_types_are_refused(spark):
@@ -152,5 +152,19 @@ def test_containment_join_in_small_and_crowded_groups(spark):
         on=["group"],
         few_terms=20,
     )
-    expected = [(g, term, text) for g, term in terms for h, text in titles if g == h and term in text]
+    expected = [
+        (group, term, text)
+        for group, term in terms
+        for text_group, text in titles
+        if group == text_group and term in text
+    ]
     assert values(joined, "group", "term", "text") == expected
+
+
+def test_page_rank_is_the_same_when_a_hub_is_divided_into_lanes(spark):
+    nodes = spark.range(60).toDF("node")
+    edges = hot_rows(spark, 55).selectExpr("key AS source", "id AS target", "id + 1 AS weight")
+    whole, divided = (
+        lookup(page_rank(nodes, edges, 2, edges_per_lane=size), "node", "score") for size in (99, 4)
+    )
+    assert divided == pytest.approx(whole) and sum(whole.values()) == pytest.approx(1)

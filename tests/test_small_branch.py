@@ -109,13 +109,17 @@ def test_a_return_frees_a_book_but_not_a_dvd(spark, tmp_path, out, job, changed)
     returned = [row["loan_id"] for row in loans if row["loan_return_date"] == date(2023, 4, 20)]
     assert (len(loans), sorted(returned)) == (10, changed)
     before = read_rows(root, "catalogue")
-    assert [row for row in items if row not in before] == [before[0] | {"current_status": "Available"}]
+    freed = before[0] | {"current_status": "Available"}
+    assert [row for row in items if row not in before] == [freed]
 
 
 def test_closing_the_day(spark, tmp_path, out):
     root = branch_with(
         tmp_path,
-        member_requests=[application(1, date_joined="2023-04-20"), application(2, username="USER1 ")],
+        member_requests=[
+            application(1, date_joined="2023-04-20"),
+            application(2, username="USER1 "),
+        ],
         member_patches=[{"seq": 1, "member_id": 2, "address_2": "A Lane", "telephone": "0123"}],
         loan_returns=[(1, "2023-04-20 10:00", 1, None, "2023-04-20")],
     )
@@ -141,5 +145,5 @@ def test_closing_the_day(spark, tmp_path, out):
     assert changed[2] == before[1] | {"address_2": "A Lane", "telephone": "0123"}
     rejected = read_rows(f"{out}/tables", "rejected_requests")
     assert [(row["seq"], row["reason"]) for row in rejected] == [(2, "username_taken")]
-    statuses = {r["item_id"]: r["current_status"] for r in read_rows(f"{out}/snapshot", "catalogue")}
-    assert statuses[1] == "Available"
+    items = {row["item_id"]: row for row in read_rows(f"{out}/snapshot", "catalogue")}
+    assert items[1]["current_status"] == "Available"

@@ -89,10 +89,10 @@ def test_a_late_search_unites_two_sessions_and_rewrites_only_their_part(spark, t
 
 def test_an_alert_is_raised_by_time_and_withdrawn_by_a_return(spark, tmp_path, out):
     other = (1, "2023-04-10 09:00", 2, 1, 2, "2023-04-01", None, None)
-    root = write_tables(tmp_path, loans=[(1, 1, 1, "2023-04-01", "2023-04-09")], loan_changes=[other])
+    stored = (1, 1, 1, "2023-04-01", "2023-04-09")
+    root = write_tables(tmp_path, loans=[stored], loan_changes=[other])
     assert values(run_stream_overdue_alerts(spark, root, out), "loan_id") == [1]
-    returned = (2, "2023-04-05 09:00", 1, 1, 1, "2023-04-01", "2023-04-09", "2023-04-05")
-    add_file(root, "loan_changes", [returned])
+    add_file(root, "loan_changes", [(2, "2023-04-05 09:00", *stored, "2023-04-05")])
     assert run_stream_overdue_alerts(spark, root, out).count() == 0
     events = Feed(spark, out, "overdue_alerts").read("alert_events")
     assert values(events, "loan_id", "event") == [(1, "raised"), (1, "withdrawn")]

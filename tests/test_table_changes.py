@@ -101,7 +101,7 @@ def test_strict_screening_publishes_nothing(spark, odd, out):
 
 
 def test_failed_loan_batches_are_quarantined_as_given(spark, odd, out):
-    appended = {row.seq for row in run_append_loan_batches(spark, odd, out).collect() if row.appended}
+    appended = values(run_append_loan_batches(spark, odd, out).where("appended"), "seq")
     given = {row["seq"]: row for row in read_rows(odd, "loan_intake") if row["seq"] not in appended}
     reasons = {row["seq"]: row["reasons"] for row in duck(odd, expected_sql("split_valid"))}
     expected = [row | {"reasons": reasons[seq], "outcome": "invalid"} for seq, row in given.items()]
@@ -156,7 +156,8 @@ def test_a_merged_export_adds_no_orphan_and_changes_no_stored_row(spark, odd, ou
     # A stored orphan gains a parent if the id that it names happens to be issued.
     issued = {(STORED[line.target_table].key, line.new_id) for line in accepted}
     before, after = (dicts(run_check_foreign_key(spark, root)) for root in (odd, merged))
-    assert_same_rows(after, [r for r in before if (r["column_name"], r["missing_id"]) not in issued])
+    orphans = [row for row in before if (row["column_name"], row["missing_id"]) not in issued]
+    assert_same_rows(after, orphans)
     for name, table in STORED.items():
         rows = {row[table.key]: row for row in read_rows(merged, name)}
         assert [rows.pop(row[table.key]) for row in read_rows(odd, name)] == read_rows(odd, name)
