@@ -59,3 +59,11 @@ def from_text(field: Field) -> Column:
     """The value of the text column named after `field`."""
     text = F.col(field.name)
     return text if field.type == TEXT else _CONVERSIONS[field.type](text)
+
+
+def as_text(field: Field) -> Column:
+    """The column in a form that `from_text` accepts. Those forms have no fraction of a second."""
+    if field.type == DIGEST:
+        return F.hex(field.name)
+    text = F.col(field.name).cast(TEXT)
+    return F.substring_index(text, ".", 1) if field.type == TIME else text

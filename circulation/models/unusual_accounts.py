@@ -25,8 +25,9 @@ def flag_unusual_accounts(
     """One row per member and signal whose count in the last `days` days stands out twice over.
 
     `own_score` compares the `recent` count with what the member's own past makes `expected`, and
-    `peer_score` with the members of the same age group, both in standard deviations. Requiring
-    both spares the account that has always been busy, and everyone in a busy season.
+    `peer_score` with the members of the same age group, both in standard deviations. The count
+    must also be at least twice the expected one, since for a very busy account even the change
+    of season is many deviations.
     """
     counts = materialise(_counts(tables, today(as_of), days))
     peers = counts.groupBy("signal", "age_group").agg(
@@ -52,6 +53,7 @@ def flag_unusual_accounts(
             peer_score.alias("peer_score"),
         )
         .where(F.least("own_score", "peer_score") >= min_score)
+        .where("recent >= 2 * expected")
     )
 
 

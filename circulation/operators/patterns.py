@@ -20,6 +20,8 @@ ANCHOR_LENGTHS = (8, 5, 3, 2, 1, 0)
 # Trying this many terms on a text costs about as much as cutting it into anchors.
 FEW_TERMS = 500
 
+_PIECE_LENGTH = 256
+
 
 def containment_join(
     terms: DataFrame,
@@ -56,41 +58,49 @@ def _anchored_join(terms: DataFrame, texts: DataFrame, on: list[str], wildcards:
     choices, lengths = materialise_and_measure(
         _possible_anchors(terms, wildcards), F.collect_set("anchor_length")
     )
+    numbered = materialise(spread(texts).withColumn("text_id", F.monotonically_increasing_id()))
     each_length = F.explode(F.lit(list(lengths)).cast("array<int>"))
-    runs = _with_runs(materialise(spread(texts)).withColumn("anchor_length", each_length), "text")
-    counts = skew_join(runs, choices.select(key).distinct(), key, "left_semi").groupBy(key).count()
+    runs = _with_runs(_with_pieces(numbered).withColumn("anchor_length", each_length), "piece")
+    postings = materialise(
+        skew_join(runs.select(*key, "text_id"), choices.select(key).distinct(), key, "left_semi")
+    )
     anchored = materialise(
-        skew_join(choices, counts, key, "left")
+        skew_join(choices, postings.groupBy(key).count(), key, "left")
         .groupBy(terms.columns)
         .agg(F.min_by("anchor", F.zeroifnull("count")).alias("anchor"))
     )
-    holders = materialise(
-        skew_join(runs, anchored.select(key).distinct(), key, "left_semi")
-        .where(F.col("start") == F.position("anchor", "text"))
-        .select(*texts.columns, "anchor")
-    )
+    chosen = skew_join(postings, anchored.select(key).distinct(), key, "left_semi").distinct()
+    holders = materialise(chosen.join(numbered, [*on, "text_id"]).drop("text_id"))
     return tiled_join(anchored, holders, key).where(_matches(wildcards)).drop("anchor")
 
 
+def _with_pieces(texts: DataFrame) -> DataFrame:
+    """Cut each text into overlapping pieces, as taking a run costs time up to its position."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(_PIECE_LENGTH))
+    piece = F.substr("text", "piece_start", F.lit(_PIECE_LENGTH + ANCHOR_LENGTHS[0] - 1))
+    return texts.withColumn("piece_start", F.explode(starts)).withColumn("piece", piece)
+
+
 def _possible_anchors(terms: DataFrame, wildcards: bool) -> DataFrame:
     """Every literal run of each term, of the greatest anchor length that the term allows."""
     literals = F.split("term", "[%_]") if wildcards else F.array("term")
     longest = F.array_max(F.transform(literals, F.length))
     length = F.coalesce(*[F.when(F.col("longest") >= n, n) for n in ANCHOR_LENGTHS])
-    pieces = terms.withColumn("longest", longest).select(
+    stretches = terms.withColumn("longest", longest).select(
         *terms.columns, length.alias("anchor_length"), F.explode(literals).alias("literal")
     )
-    return _with_runs(pieces, "literal").drop("literal", "start")
+    return _with_runs(stretches, "literal").drop("literal")
 
 
 def _with_runs(rows: DataFrame, text: str) -> DataFrame:
-    """One row for each run of `anchor_length` characters, as `anchor`, with its `start`."""
+    """One row for each run of `anchor_length` characters, as `anchor`."""
     length = F.col("anchor_length")
     last_start = F.when(length == 0, 1).otherwise(F.length(text) - length + 1)
     return (
         rows.where(F.length(text) >= length)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
         .withColumn("anchor", F.substr(text, "start", length))
+        .drop("start")
     )
 
 

@@ -4,14 +4,17 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from circulation.functions.text import trigrams
 from circulation.operators.constraints import repeated_values
 from circulation.operators.joins import skew_join, tiled_join
 from circulation.operators.rows import spread
-from circulation.sources.scratch import materialise
+from circulation.sources.scratch import materialise, materialise_and_measure
+
+# A bucket of more texts than this is divided further before its texts are paired.
+SMALL_BUCKET = 200
 
 # The chance that one band proposes a pair that lies exactly at the threshold.
 _BAND_CHANCE = 1 / 6
@@ -19,7 +22,9 @@ _BAND_CHANCE = 1 / 6
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def similar_texts(texts: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+def similar_texts(
+    texts: DataFrame, threshold: float, miss_rate: float, small_bucket: int = SMALL_BUCKET
+) -> DataFrame:
     """Pairs of distinct `text` values whose trigram sets have a Jaccard `similarity` >= threshold.
 
     Returns the two rows as structs `a` and `b`, the lesser text first. Every pair is true. One at
@@ -35,23 +40,57 @@ def similar_texts(texts: DataFrame, threshold: float, miss_rate: float) -> DataF
     )
     buckets = _buckets(bands, rows_per_band)("row.text")
     placed = materialise(spread(numbered).select("id", F.explode(buckets).alias("bucket")))
-    shared = materialise(skew_join(placed, repeated_values(placed, ["bucket"]), "bucket"))
-    left, right = (shared.select("bucket", F.col("id").alias(f"id_{side}")) for side in "ab")
-    proposed = tiled_join(left, right, ["bucket"]).where("id_a < id_b")
-    pairs = spread(proposed.select("id_a", "id_b").distinct())
+    is_crowded = F.col("holders") > small_bucket
+    shared, any_crowded = materialise_and_measure(
+        skew_join(placed, repeated_values(placed, ["bucket"]), "bucket"), F.bool_or(is_crowded)
+    )
+    left, right = (shared.where(~is_crowded).withColumnRenamed("id", f"id_{s}") for s in "ab")
+    pairs = left.join(right, "bucket").where("id_a < id_b").select("id_a", "id_b")
+    if any_crowded:
+        pairs = pairs.union(_pairs_in_crowds(shared.where(is_crowded), numbered, threshold))
+    return _compared(spread(pairs.distinct()), numbered).where(F.col("similarity") >= threshold)
+
+
+def _pairs_in_crowds(placed: DataFrame, numbered: DataFrame, threshold: float) -> DataFrame:
+    """Pair the texts of a crowded bucket only if they also share one of their rarest trigrams.
+
+    A crowd forms around a common template, such as the volumes of a series. By prefix filtering
+    (Xiao, Wang, Lin and Yu, 2008) every true pair shares such a trigram, so none is lost.
+    """
+    held = numbered.join(placed, "id", "left_semi").withColumn("all", trigrams("row.text"))
+    held = held.select("id", F.size("all").alias("size"), F.explode("all").alias("trigram"))
+    rarer = F.row_number().over(Window.partitionBy("id").orderBy("count", "trigram")) - 1
+
+    def may_be_first_shared(least_overlap: float):
+        return F.col("size") - F.col("rarer") >= F.col("size") * least_overlap - 1e-9
+
+    prefixes = (
+        skew_join(held, held.groupBy("trigram").count(), "trigram", "left")
+        .withColumn("rarer", rarer)
+        .where(may_be_first_shared(threshold))
+    )
+    keyed = materialise(placed.join(prefixes.hint("merge"), "id"))
+    # The smaller text of a pair has more of itself in common, so it needs a shorter prefix.
+    sides = {
+        "larger": keyed,
+        "smaller": keyed.where(may_be_first_shared(2 * threshold / (1 + threshold))),
+    }
+    key = ["bucket", "trigram"]
+    named = [rows.select(*key, F.struct("size", "id").alias(side)) for side, rows in sides.items()]
+    ids = ("smaller.id", "larger.id")
+    return tiled_join(*named, key).where("smaller < larger").select(F.least(*ids), F.greatest(*ids))
+
+
+def _compared(pairs: DataFrame, numbered: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = skew_join(pairs, numbered.toDF(f"id_{side}", side), f"id_{side}")
     both = F.size(F.array_intersect("trigrams_a", "trigrams_b"))
     either = F.size("trigrams_a") + F.size("trigrams_b") - both
-    # The explode keeps the filter from being pushed down, where it would cut the trigrams anew.
-    return (
-        pairs.withColumns({f"trigrams_{side}": trigrams(f"{side}.text") for side in "ab"})
-        .select(
-            F.least("a", "b").alias("a"),
-            F.greatest("a", "b").alias("b"),
-            F.explode(F.array(both / either)).alias("similarity"),
-        )
-        .where(F.col("similarity") >= threshold)
+    # The explode keeps a filter from being pushed down, where it would cut the trigrams anew.
+    return pairs.withColumns({f"trigrams_{s}": trigrams(f"{s}.text") for s in "ab"}).select(
+        F.least("a", "b").alias("a"),
+        F.greatest("a", "b").alias("b"),
+        F.explode(F.array(both / either)).alias("similarity"),
     )
 
 

@@ -88,3 +88,17 @@ def run_differential_snapshot(
 
     written = publish(spark, out, "differential", write, root=root, base=base, table=table)
     return written.read("differences")
+
+
+def run_restore_differential(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Restore the table that the differential snapshot at `root` describes, and return it.
+
+    Publishes the table under its own name as `out/restored`.
+    """
+    differential = Folder(spark, root)
+    table = json.loads(differential.read_text(MANIFEST))["table"]["table_name"]
+
+    def write(folder: Folder) -> None:
+        folder.write(table, restore_differential(differential))
+
+    return publish(spark, out, "restored", write, root=root).read(table)

@@ -3,6 +3,7 @@
 import json
 import logging
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,7 +17,9 @@ from circulation.sources.tables import Tables, load_stored
 MANIFEST = "manifest.json"
 
 _MANIFEST_COLUMNS = "table_name string, column_names string, row_count bigint, checksum string"
-_REPORT_COLUMNS = "table_name string, status string, expected_rows bigint, found_rows bigint"
+_REPORT_COLUMNS = pa.schema(
+    {"table_name": "string", "status": "string", "expected_rows": "int64", "found_rows": "int64"}
+)
 
 # Whatever the session allows, a damaged file must fail the read and every file's schema counts.
 _STRICT_READ = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False, "mergeSchema": True}
@@ -61,12 +64,13 @@ def verify_snapshot(snapshot: Folder) -> DataFrame:
 
     Nothing is written, and one damaged table does not stop the check of the others.
     """
-    return snapshot.spark.createDataFrame(_check_tables(snapshot), _REPORT_COLUMNS)
+    report = pa.Table.from_pylist(_check_tables(snapshot), _REPORT_COLUMNS)
+    return snapshot.spark.createDataFrame(report)
 
 
 def restore_snapshot(snapshot: Folder) -> Tables:
     """The snapshot's tables, after verifying them. Raises `DamagedSnapshot` on any damage."""
-    statuses = {name: status for name, status, _, _ in _check_tables(snapshot)}
+    statuses = {row["table_name"]: row["status"] for row in _check_tables(snapshot)}
     if damaged := {name: status for name, status in statuses.items() if status != "ok"}:
         raise DamagedSnapshot(f"{snapshot.path} is damaged: {damaged}")
     return {name: snapshot.read(name) for name in statuses}
@@ -81,18 +85,20 @@ def _entry(name: str, rows: DataFrame, content: dict) -> dict:
     return {"table_name": name} | shape | content
 
 
-def _check_tables(snapshot: Folder) -> list[tuple]:
-    def check(expected: dict) -> tuple:
-        name, row_count = expected["table_name"], expected["row_count"]
+def _check_tables(snapshot: Folder) -> list[dict]:
+    def check(expected: dict) -> dict:
+        name = expected["table_name"]
+        row = {"table_name": name, "expected_rows": expected["row_count"]}
         if not snapshot.table(name).exists():
-            return name, "missing", row_count, None
+            return row | {"status": "missing"}
         try:
             rows = snapshot.spark.read.options(**_STRICT_READ).parquet(snapshot.table(name).path)
             found = describe(name, rows)
         except (PySparkException, Py4JJavaError) as error:
             _log.warning("cannot read %s in %s: %.300s", name, snapshot.path, error)
-            return name, "unreadable", row_count, None
-        return name, "ok" if found == expected else "mismatch", row_count, found["row_count"]
+            return row | {"status": "unreadable"}
+        status = "ok" if found == expected else "mismatch"
+        return row | {"status": status, "found_rows": found["row_count"]}
 
     return side_by_side(snapshot.spark, check, read_manifest(snapshot).values())
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from circulation.functions.conversions import as_text
 from circulation.schema import Field, Table
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -49,3 +50,8 @@ def parse_lines(dump: DataFrame, table: Table, fields: Iterable[Field] | None =
             *[f"line.{name}" for name in names],
         )
     )
+
+
+def payload_of(table: Table) -> Column:
+    """A stored row as the payload of a line. Null columns are left out."""
+    return F.to_json(F.struct(*[as_text(field).alias(field.name) for field in table.fields]))

@@ -95,8 +95,6 @@ class Feed:
             for part, copy in kept["parts"].items()
             if parts is None or int(part) in parts
         ]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def replace(

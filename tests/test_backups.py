@@ -7,7 +7,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from circulation.plans.backups.differential import restore_differential, run_differential_snapshot
+from circulation.plans.backups.differential import (
+    run_differential_snapshot,
+    run_restore_differential,
+)
 from circulation.plans.backups.recovery import run_restore_and_replay
 from circulation.plans.backups.snapshots import (
     DamagedSnapshot,
@@ -15,7 +18,6 @@ from circulation.plans.backups.snapshots import (
     run_verify_snapshot,
 )
 from circulation.schema import STORED
-from circulation.sources.folders import Folder
 from tests.support import add_file, assert_same_rows, dicts, read_rows, values, write_tables
 
 
@@ -95,8 +97,8 @@ def test_base_and_differences_restore_the_later_state(spark, snapshot, tmp_path,
         changed["loan_id"]: ("changed", "member_id,item_id"),
         999: ("added", None),
     }
-    differential = Folder(spark, out) / "differential"
-    assert_same_rows(dicts(restore_differential(differential)), later)
+    differential = f"{out}/differential"
+    assert_same_rows(dicts(run_restore_differential(spark, differential)), later)
     add_file(base, "loans", others[:1])
     with pytest.raises(DamagedSnapshot):
-        restore_differential(differential)
+        run_restore_differential(spark, differential)

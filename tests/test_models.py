@@ -203,6 +203,8 @@ def test_planted_accounts_are_flagged_and_a_steady_heavy_reader_is_not(spark, sa
     report = run_flag_unusual_accounts(spark, write_tables(tmp_path, **tables))
     flagged = values(report, "member_id", "signal")
     assert flagged[-3:] == [(sudden, "loans"), (careless, "lost_items"), (refunded, "refunds")]
+    (busiest, _), *_ = Counter(row["member_id"] for row in read_rows(sample, "loans")).most_common()
+    assert (busiest, "loans") not in flagged
     assert len(flagged) < 0.02 * len(tables["members"])
 
 

@@ -16,6 +16,7 @@ from circulation.operators.joins import skew_join, tiled_join
 from circulation.operators.numbering import assign_ids, next_id
 from circulation.operators.patterns import containment_join
 from circulation.operators.running import latest, position, previous, running, total
+from circulation.operators.similarity import similar_texts
 from tests import one_by_one
 from tests.support import assert_same_rows, columns_frame, dicts, lookup, plan_of, values
 
@@ -144,8 +145,9 @@ def test_containment_join_in_small_and_crowded_groups(spark):
         drawn = ["".join(random.choices("ab🎵%", k=random.randrange(longest))) for _ in range(count)]
         return sorted({(random.choice([0, 0, 0, 0, 1]), text) for text in drawn})
 
-    titles = texts(60, 25)
-    terms = sorted({*texts(50, 6), *[(group, text[2:12]) for group, text in titles[::5]]})
+    titles = [*texts(60, 25), (0, "🎵" * 255 + "straddle" + "🎵" * 5000 + "end")]
+    excerpts = [(group, text[2:12]) for group, text in titles[::5]]
+    terms = sorted({*texts(50, 6), *excerpts, (0, "straddle"), (0, "end")})
     joined = containment_join(
         columns_frame(spark, **dict(zip(("group", "term"), zip(*terms)))),
         columns_frame(spark, **dict(zip(("group", "text"), zip(*titles)))),
@@ -158,7 +160,7 @@ def test_containment_join_in_small_and_crowded_groups(spark):
         for text_group, text in titles
         if group == text_group and term in text
     ]
-    assert values(joined, "group", "term", "text") == expected
+    assert values(joined, "group", "term", "text") == sorted(expected)
 
 
 def test_page_rank_is_the_same_when_a_hub_is_divided_into_lanes(spark):
@@ -168,3 +170,13 @@ def test_page_rank_is_the_same_when_a_hub_is_divided_into_lanes(spark):
         lookup(page_rank(nodes, edges, 2, edges_per_lane=size), "node", "score") for size in (99, 4)
     )
     assert divided == pytest.approx(whole) and sum(whole.values()) == pytest.approx(1)
+
+
+def test_dividing_crowded_buckets_loses_no_similar_pair(spark):
+    series = [f"{name}, vol. {n}" for name in ("annals of weaving", "optics") for n in range(300)]
+    texts = columns_frame(spark, text=series)
+    whole, divided = (
+        values(similar_texts(texts, 0.8, 0.003, small_bucket=size), "a.text", "b.text")
+        for size in (1000, 2)
+    )
+    assert divided == whole != []

@@ -1,8 +1,12 @@
 """The everyday reports read no more than they need and shuffle no more than they must."""
 
+from itertools import pairwise
+
 import pytest
+from pyspark.sql import functions as F
 
 from circulation.cli import find_jobs
+from circulation.plans.layout import run_cluster_table
 from circulation.plans.loans.changes import merge_loan_changes
 from circulation.plans.loans.returns import record_returns
 from circulation.sources.tables import load_tables
@@ -52,3 +56,10 @@ def test_no_table_is_broadcast_whatever_its_size(job_plan, settings, name):
 def test_a_small_feed_changes_loans_without_shuffling_them(spark, tiny, change, feed):
     loans, _ = change(*load_tables(spark, tiny, "loans", feed))
     assert "Exchange hashpartitioning" not in plan_of(loans)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_clustered_files_hold_separate_stretches_of_time(spark, tiny):
+    files = run_cluster_table(spark, tiny).groupBy(F.input_file_name())
+    spans = sorted(row[1:] for row in files.agg(F.min("loan_date"), F.max("loan_date")).collect())
+    assert len(spans) > 1 and all(end <= start for (_, end), (start, _) in pairwise(spans))

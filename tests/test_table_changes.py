@@ -10,6 +10,7 @@ import pytest
 from circulation.expected import expected_sql
 from circulation.plans.audits.scorecard import run_integrity_scorecard
 from circulation.plans.audits.stored import run_check_foreign_key
+from circulation.plans.branches.exporting import run_export_branch_dump
 from circulation.plans.branches.loading import run_load_branch_dump
 from circulation.plans.branches.merging import run_append_catalogue_batches, run_merge_branch_dump
 from circulation.plans.catalogue.status import run_refresh_item_status, run_release_returned_books
@@ -150,6 +151,21 @@ def test_a_loaded_export_breaks_no_rule_and_loses_no_line(spark, odd, out):
     assert all(sizes) and sum(sizes) == len(read_rows(odd, "branch_dump"))
 
 
+def test_an_export_loads_back_to_the_same_rows(spark, root, out):
+    run_export_branch_dump(spark, root, out)
+    reasons = set(values(run_load_branch_dump(spark, f"{out}/export", out).fillna(""), "reason"))
+    assert reasons.isdisjoint({"malformed", "type", "required"})
+    lines = len(read_rows(f"{out}/branch", "quarantine"))
+    for name, table in STORED.items():
+        stored = {row[table.key]: row for row in read_rows(root, name)}
+        for row in stored.values() if name == "repayments" else []:
+            row["repayment_date"] = row["repayment_date"].replace(microsecond=0)
+        loaded = read_rows(f"{out}/branch", name)
+        assert loaded and all(row == stored[row[table.key]] for row in loaded)
+        lines += len(loaded) - len(stored)
+    assert lines == 0
+
+
 def test_a_merged_export_adds_no_orphan_and_changes_no_stored_row(spark, odd, out):
     accepted = run_merge_branch_dump(spark, odd, out).where("reason IS NULL").collect()
     merged = f"{out}/merged_branch"
