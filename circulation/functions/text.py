@@ -34,8 +34,8 @@ def trigrams(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
-def term_regex_sql(term: str) -> str:
-    """SQL for a regular expression that finds the search term `term`, itself given as SQL.
+def term_matches_sql(text: str, term: str) -> str:
+    """SQL for whether a text contains a search term, both given as SQL; null for a null term.
 
     In a term, % stands for any text, _ for one code point and all else for itself. Each stretch
     between % signs is fixed at its first occurrence, which is always the best choice. Unlike
@@ -43,9 +43,13 @@ def term_regex_sql(term: str) -> str:
     """
     escaped = rf"regexp_replace({term}, r'([\\.\[\]{{}}()*+?^$|])', r'\\$1')"
     stretches = f"regexp_replace(replace({escaped}, '_', '.'), '%+', ')(?>.*?')"
-    return f"concat('(?s)^(?>.*?', {stretches}, ')')"
+    return f"""
+        CASE WHEN contains({term}, '%') OR contains({term}, '_')
+             THEN {text} RLIKE concat('(?s)^(?>.*?', {stretches}, ')')
+             ELSE contains({text}, {term}) END
+    """
 
 
 def title_matches_sql(title: str, term: str) -> str:
-    """SQL for whether a title contains a search term, ignoring case; null for a null term."""
-    return f"lower({title}) RLIKE {term_regex_sql(f'lower({term})')}"
+    """The same as `term_matches_sql`, but ignoring case."""
+    return term_matches_sql(f"lower({title})", f"lower({term})")

@@ -12,8 +12,9 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from circulation.operators.components import connected_components
 from circulation.operators.joins import skew_join
-from circulation.operators.rows import union_all
+from circulation.operators.rows import top_per_group, union_all
 from circulation.operators.turns import (
     ROWS_PER_GROUP,
     as_one_group,
@@ -54,11 +55,11 @@ def _contested(claims: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def _winning_turns(claims: DataFrame, rows_per_group: int) -> DataFrame:
-    """Settle crowds by their leaders and chains in order, until few enough claims remain."""
+    """Settle what is certain in bulk and play tangles in order, until few claims remain."""
     pending, size = materialise_and_count(claims)
     winners = []
     while size > rows_per_group:
-        winners.append(materialise(_first_on_every_value(pending)))
+        winners.append(materialise(_certain_winners(pending, rows_per_group)))
         pending, size = materialise_and_count(_still_open(pending, winners[-1]))
         if size > rows_per_group:
             winners.append(_play(earliest_of_each_group(pending, pending, rows_per_group)))
@@ -66,10 +67,43 @@ def _winning_turns(claims: DataFrame, rows_per_group: int) -> DataFrame:
     return union_all([*winners, _play(as_one_group(pending))])
 
 
-def _first_on_every_value(claims: DataFrame) -> DataFrame:
-    firsts = claims.groupBy(VALUE).agg(F.min("turn").alias("first"))
-    turns = skew_join(claims, firsts, VALUE).groupBy("turn").agg(F.min("first").alias("first"))
-    return turns.where("first = turn").select("turn")
+def _certain_winners(claims: DataFrame, rows_per_group: int) -> DataFrame:
+    """The turns without an earlier rival, and every second turn down the chains behind them.
+
+    A turn with a single earlier rival wins exactly if that rival loses, so it shares the fate of
+    its rival's single rival. Connected components spread that along a chain of any length in a
+    logarithmic number of passes.
+    """
+    turns = materialise(_earlier_rivals(claims))
+    leaders = turns.where("is_leader").select("turn")
+    followers = turns.where(F.isnotnull("only_rival")).select("turn", "only_rival")
+    alike = skew_join(followers, followers.toDF("only_rival", "ally"), "only_rival")
+    links = alike.select(F.explode(F.array("turn", "ally")).alias("turn"), "ally")
+    fates = connected_components(links, "turn", rows_per_group)
+    return leaders.union(
+        skew_join(fates, leaders.toDF("component"), "component")
+        .where("turn != component")
+        .select("turn")
+    )
+
+
+def _earlier_rivals(claims: DataFrame) -> DataFrame:
+    """For each turn, whether it `is_leader` on all its values, or else its `only_rival` if any."""
+    fronts = (
+        top_per_group(claims, VALUE, ["turn"], 2)
+        .groupBy(VALUE)
+        .agg(F.min("turn").alias("first"), F.max("turn").alias("second"))
+    )
+    rival = F.nullif(F.col("first"), F.col("turn"))
+    has_one = (F.min(rival) == F.max(rival)) & F.bool_and(F.col("turn") <= F.col("second"))
+    return (
+        skew_join(claims, fronts, VALUE)
+        .groupBy("turn")
+        .agg(
+            (F.count(rival) == 0).alias("is_leader"),
+            F.when(has_one, F.min(rival)).alias("only_rival"),
+        )
+    )
 
 
 def _still_open(claims: DataFrame, winners: DataFrame) -> DataFrame:

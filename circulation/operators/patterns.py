@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from circulation.functions.text import term_regex_sql
+from circulation.functions.text import term_matches_sql
 from circulation.operators.joins import skew_join, tiled_join
 from circulation.operators.rows import spread
 from circulation.sources.scratch import (
@@ -105,8 +105,4 @@ def _with_runs(rows: DataFrame, text: str) -> DataFrame:
 
 
 def _matches(wildcards: bool) -> Column:
-    contained = F.contains("text", "term")
-    if not wildcards:
-        return contained
-    has_wildcard = F.col("term").contains("%") | F.col("term").contains("_")
-    return F.when(has_wildcard, F.expr(f"text RLIKE {term_regex_sql('term')}")).otherwise(contained)
+    return F.expr(term_matches_sql("text", "term")) if wildcards else F.contains("text", "term")

@@ -123,6 +123,15 @@ def test_claims_are_served_as_if_one_by_one(spark, rows_per_group):
     assert values(refused, "turn", "value") == sorted(expected)
 
 
+def test_a_long_chain_of_claims_is_settled_without_playing_it_in_order(spark, monkeypatch):
+    monkeypatch.setattr("circulation.operators.claims.earliest_of_each_group", pytest.fail)
+    chain = spark.range(2001).selectExpr(
+        "id AS turn", "'name' AS column_name", "explode(array(string(id), string(id + 1))) AS value"
+    )
+    refused = refused_claims(chain, chain.limit(0), rows_per_group=300)
+    assert values(refused, "turn") == list(range(1, 2001, 2))
+
+
 @pytest.mark.parametrize("min_common", [2, 4])
 def test_frequent_pairs_with_several_wide_readers_and_a_hot_item(spark, min_common):
     random = Random(3)
