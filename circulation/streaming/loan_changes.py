@@ -47,13 +47,12 @@ def run_stream_book_releases(
     """Emit the updated loans that free a book, and return all emitted so far.
 
     Keeps `releases` and `catalogue` under `out/book_releases`. A run judges rows against the
-    catalogue as the run before left it, and applies only its own releases to it.
+    catalogue as stored when it starts, and applies just its own releases to the kept copy.
     """
     feed = Feed(spark, out, "book_releases")
     stored = load_table(spark, root, "catalogue")
-    catalogue = feed.read("catalogue") if feed.keeps("catalogue") else stored
     changes = stream_table(spark, root, "loan_changes", files_per_batch)
-    releases = feed.receive(stream_book_releases(changes, catalogue))
+    releases = feed.receive(stream_book_releases(changes, stored))
     feed.append("releases", releases)
     feed.update(
         "catalogue",

@@ -28,6 +28,7 @@ from tests.support import (
 )
 
 STREAMED_TABLES = {
+    "stream_book_releases": ["loan_changes"],
     "stream_loan_upserts": ["loan_changes"],
     "stream_overdue_alerts": ["loan_changes"],
     "stream_daily_loan_counts": ["loan_intake"],
