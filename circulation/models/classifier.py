@@ -33,17 +33,24 @@ class Classifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str) -> Self:
-        """Fit the boolean column `label` to the struct `features`."""
+        """Fit the boolean column `label` to the struct `features`.
+
+        Examples that agree to two decimal places become one weighted example, so the solver's
+        many passes run over a summary rather than over every loan.
+        """
         names = examples.schema["features"].dataType.names
-        rows, count = materialise_and_count(examples.select("features.*", label))
+        coarse = [(F.rint(F.col(f"features.{name}") * 100) / 100).alias(name) for name in names]
+        rows, count = materialise_and_count(examples.groupBy(*coarse, label).count())
         if not count:
             _log.warning("there are no examples to learn %s from; every chance is even", label)
             return cls(0.0, {})
         vectors = rows.select(
             array_to_vector(F.array(*names)).alias("features"),
             F.col(label).cast("double").alias("label"),
+            "count",
         )
-        model = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4).fit(vectors)
+        learner = LogisticRegression(family="binomial", weightCol="count", regParam=0.001, tol=1e-4)
+        model = learner.fit(vectors)
         return cls(model.intercept, dict(zip(names, model.coefficients.toArray().tolist())))
 
     @classmethod

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circulation.operators.numbering import assign_ids
 from circulation.operators.rows import union_all
 from circulation.schema import BRANCH_DUMP, STORED
 from circulation.sources.dumps import payload_of
@@ -13,19 +12,16 @@ from circulation.sources.tables import Tables, load_stored
 
 
 def export_branch_dump(tables: Tables, lines_per_batch: int = 100) -> DataFrame:
-    """One line per stored row, numbered by table, parents first, and then by key."""
+    """One line per stored row, parents first. `seq` may have gaps, which spares a shuffle."""
     lines = union_all(
-        tables[name].select(
-            F.lit(number).alias("table_no"),
-            F.col(table.key).alias("row_key"),
-            F.lit(name).alias("target_table"),
-            payload_of(table).alias("payload"),
-        )
-        for number, (name, table) in enumerate(STORED.items())
+        tables[name].select(F.lit(name).alias("target_table"), payload_of(table).alias("payload"))
+        for name, table in STORED.items()
+    )
+    return (
+        lines.withColumn("seq", F.monotonically_increasing_id())
+        .withColumn("batch_id", F.call_function("div", F.col("seq"), F.lit(lines_per_batch)))
+        .select(BRANCH_DUMP.columns)
     )
-    numbered = assign_ids(lines, ["table_no", "row_key"], "seq")
-    batch = F.ceil(F.col("seq") / lines_per_batch)
-    return numbered.withColumn("batch_id", batch).select(BRANCH_DUMP.columns)
 
 
 def run_export_branch_dump(

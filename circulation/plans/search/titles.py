@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from circulation.functions.text import title_matches_sql
 from circulation.operators.joins import skew_join
+from circulation.operators.numbering import assign_ids
 from circulation.operators.patterns import containment_join
 from circulation.sources.tables import load_table, load_tables
 
@@ -32,21 +33,31 @@ def title_search_batch(searches: DataFrame, catalogue: DataFrame) -> DataFrame:
     a title with many copies adds work.
     """
     asked = searches.select("seq", F.lower("search_term").alias("term"))
-    newest_first = F.struct((-F.unix_date("year_of_publication")).alias("age"), "item_id")
-    titles = catalogue.groupBy(F.lower("item_title").alias("text")).agg(
-        F.count("*").alias("copies"), F.min(newest_first).alias("newest")
-    )
     terms = asked.select("term").where(F.isnotnull("term")).distinct()
+    newest = F.min_by("item_id", "seniority").alias("newest_item_id")
     answers = (
-        containment_join(terms, titles, wildcards=True)
+        containment_join(terms, _distinct_titles(catalogue), wildcards=True)
         .groupBy("term")
-        .agg(F.sum("copies").alias("hits"), F.min("newest")["item_id"].alias("newest_item_id"))
+        .agg(F.sum("copies").alias("hits"), newest)
     )
     return skew_join(asked.distinct(), answers, "term", "left").select(
         "seq", F.zeroifnull("hits").alias("hits"), "newest_item_id"
     )
 
 
+def _distinct_titles(catalogue: DataFrame) -> DataFrame:
+    """Each title as `text`, with its `copies` and the newest of them as `item_id`.
+
+    `seniority` numbers the titles from the newest on. The least of one integer is found by
+    hashing, where the least of a year and an id would make Spark sort every match.
+    """
+    newest_first = F.struct((-F.unix_date("year_of_publication")).alias("age"), "item_id")
+    titles = catalogue.groupBy(F.lower("item_title").alias("text")).agg(
+        F.count("*").alias("copies"), F.min(newest_first).alias("newest")
+    )
+    return assign_ids(titles.select("text", "copies", "newest.*"), ["age", "item_id"], "seniority")
+
+
 def run_title_search(spark: SparkSession, root: str, term: str = DEFAULT_TERM) -> DataFrame:
     """Find catalogue items by part of the title, newest publication first."""
     return title_search(load_table(spark, root, "catalogue"), term)

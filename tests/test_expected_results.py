@@ -1,41 +1,75 @@
-"""Every job whose result is stated in SQL, against DuckDB."""
+"""Every job whose result is stated in SQL, against DuckDB.
+
+On small tables a job mostly waits for Spark to plan it, so the selected jobs are run side by side
+up front and each test looks at its own outcome.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from circulation.cli import find_jobs
 from circulation.expected import expected_sql, sql_files
 from circulation.sources.folders import Folder
+from circulation.sources.scratch import scratch_scope
 from circulation.sources.tables import load_table
 from tests.support import assert_same_rows, dicts, duck, plan_of
 
 JOBS = find_jobs() | {"load_table": load_table}
 STATED = [name for name in sql_files() if name in JOBS]
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 # Pairing all rows with each other, and running Python row by row.
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_supplied_tables(spark, tiny, name):
-    assert_same_rows(dicts(JOBS[name](spark, tiny)), duck(tiny, expected_sql(name)))
+def scalable(rows):
+    plan = plan_of(rows)
+    assert not any(step in plan for step in UNSCALABLE_STEPS), plan
+    return rows
+
+
+def run_selected(request, spark, root, settings):
+    """The finished future of each selected test's job. Every table it writes must be `scalable`."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    write = Folder.write
+
+    def run(name):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        with scratch_scope():
+            return dicts(scalable(JOBS[name](session, root)))
+
+    with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(6) as pool:
+        patched.setattr(Folder, "write", lambda self, name, rows: write(self, name, scalable(rows)))
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_tiny(request, spark, tiny):
+    return run_selected(request, spark, tiny, {})
+
+
+@pytest.fixture(scope="module")
+def on_odd(request, spark, odd):
+    return run_selected(request, spark, odd, AS_IF_LARGE)
 
 
-@pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_the_plans_of_large_tables(spark, odd, settings, monkeypatch, name):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plans, write = [], Folder.write
+def test_on_the_supplied_tables(tiny, on_tiny, name):
+    assert_same_rows(on_tiny[name].result(), duck(tiny, expected_sql(name)))
 
-    def recording_write(folder, table, rows):
-        plans.append(plan_of(rows))
-        return write(folder, table, rows)
 
-    monkeypatch.setattr(Folder, "write", recording_write)
-    report, expected = JOBS[name](spark, odd), duck(odd, expected_sql(name))
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_rows_with_the_plans_of_large_tables(odd, on_odd, name):
+    expected = duck(odd, expected_sql(name))
     assert expected, "the odd library should give every job something to do"
-    assert_same_rows(dicts(report), expected)
-    for plan in [*plans, plan_of(report)]:
-        assert not any(step in plan for step in UNSCALABLE_STEPS), plan
+    assert_same_rows(on_odd[name].result(), expected)
 
 
 def test_every_sql_file_is_used():
