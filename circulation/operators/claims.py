@@ -12,9 +12,10 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from circulation.functions.rules import all_reasons
 from circulation.operators.components import connected_components
 from circulation.operators.joins import skew_join
-from circulation.operators.rows import top_per_group, union_all
+from circulation.operators.rows import VALUE, top_per_group, union_all, unique_values
 from circulation.operators.turns import (
     ROWS_PER_GROUP,
     as_one_group,
@@ -23,7 +24,16 @@ from circulation.operators.turns import (
 )
 from circulation.sources.scratch import materialise, materialise_and_count
 
-VALUE = ["column_name", "value"]
+
+def clashing_rows(rows: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """The `seq` of each row that cannot join `stored`, in `seq` order, with unique `columns`.
+
+    `clashes` lists `COLUMN_taken` for each column at fault, separated by commas.
+    """
+    claims = unique_values(rows, [F.col("seq").cast("bigint").alias("turn")], columns)
+    refused = refused_claims(claims, unique_values(stored, [], columns))
+    taken = {f"{column}_taken": F.bool_or(F.col("column_name") == column) for column in columns}
+    return refused.groupBy(F.col("turn").alias("seq")).agg(all_reasons(taken).alias("clashes"))
 
 
 def refused_claims(

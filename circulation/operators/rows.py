@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from circulation.functions.text import folded
 from circulation.session import shuffle_partitions
 
+# The columns by which `unique_values` identifies a value.
+VALUE = ["column_name", "value"]
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null."""

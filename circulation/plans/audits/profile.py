@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from circulation.functions.sketches import distinct_sketch
 from circulation.functions.text import utf16_width
 from circulation.operators.rows import union_all
-from circulation.plans.analytics.trends import SKETCH_PRECISION
 from circulation.schema import TEXT
 from circulation.sources.tables import load_stored
 
@@ -14,15 +14,13 @@ def profile_table(rows: DataFrame) -> DataFrame:
     """Per column, in one pass: its nulls, its estimated distinct values and its longest text."""
     profiles = []
     for column, kind in rows.dtypes:
-        # Sketches take few types and skip empty text, so they are given a hash of each value.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_PRECISION)
         widest = F.max(utf16_width(column)) if kind == TEXT else F.lit(None).cast("int")
         profiles.append(
             F.struct(
                 F.lit(column).alias("column_name"),
                 F.count("*").alias("row_count"),
                 F.count_if(F.isnull(column)).alias("null_count"),
-                F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+                F.hll_sketch_estimate(distinct_sketch(column)).alias("distinct_estimate"),
                 widest.alias("max_width"),
             )
         )

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from circulation.functions.conversions import from_text
 from circulation.functions.rules import any_of, first_reason, row_faults
-from circulation.operators.claims import VALUE
 from circulation.operators.constraints import repeated_values
 from circulation.operators.joins import skew_join
-from circulation.operators.rows import one_row_per_case, union_all, unique_values
+from circulation.operators.rows import VALUE, one_row_per_case, union_all, unique_values
 from circulation.schema import STORED, TEXT, Table
 from circulation.sources.dumps import parse_lines
 from circulation.sources.folders import Folder

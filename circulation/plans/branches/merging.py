@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circulation.operators.claims import VALUE
 from circulation.operators.joins import skew_join
 from circulation.operators.numbering import next_id
-from circulation.operators.rows import union_all, unique_values
+from circulation.operators.rows import VALUE, union_all, unique_values
 from circulation.operators.running import position, running
 from circulation.plans.branches.loading import (
     UNIQUE_COLUMNS,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from circulation.functions.conversions import from_text
 from circulation.functions.rules import all_reasons, bad_email, bounds
-from circulation.operators.claims import refused_claims
+from circulation.operators.claims import clashing_rows, refused_claims
 from circulation.operators.joins import flag_matches, skew_join
 from circulation.operators.numbering import assign_ids, next_id
 from circulation.operators.rows import union_all, unique_values
@@ -69,7 +69,8 @@ def split_valid(
     """
     screened = materialise(screen(tables, table, rows))
     if table.unique_columns:
-        clashes = _clashing_rows(tables, table, screened.where(F.isnull("reasons")))
+        sound = screened.where(F.isnull("reasons")).select("seq", "typed.*")
+        clashes = clashing_rows(sound, tables[table.name], table.unique_columns)
         screened = screened.join(materialise(clashes), "seq", "left")
         screened = screened.withColumn("reasons", F.coalesce("reasons", "clashes"))
     rejects = screened.where(F.isnotnull("reasons")).select(*rows.columns, "reasons")
@@ -103,8 +104,9 @@ def append_batches(tables: Tables, table: Table, rows: DataFrame) -> tuple[DataF
     invalid = screened.where(F.isnotnull("reasons")).select("batch_id").distinct()
     failed = [invalid.withColumn("outcome", F.lit("invalid"))]
     if table.unique_columns:
-        valid = skew_join(screened, invalid, "batch_id", "left_anti")
-        failed.append(_clashing_batches(tables, table, valid).withColumn("outcome", F.lit("taken")))
+        valid = skew_join(screened, invalid, "batch_id", "left_anti").select("batch_id", "typed.*")
+        clashing = _clashing_batches(valid, tables[table.name], table.unique_columns)
+        failed.append(clashing.withColumn("outcome", F.lit("taken")))
     decided = skew_join(screened, materialise(union_all(failed)), "batch_id", "left")
     accepted = decided.where(F.isnull("outcome")).select("seq", "batch_id", "typed.*")
     start = next_id(tables[table.name], table.key)
@@ -135,25 +137,10 @@ def _faults(fields: tuple[Field, ...]) -> dict[str, Column]:
     return faults | {f"{short(b.column)}_out_of_bounds": b.broken for b in bounds(fields)}
 
 
-def _claims(table: Table, screened: DataFrame, turn: str) -> DataFrame:
-    typed = screened.select(F.col(turn).cast("bigint").alias("turn"), "typed.*")
-    return unique_values(typed, ["turn"], table.unique_columns)
-
-
-def _held(tables: Tables, table: Table) -> DataFrame:
-    return unique_values(tables[table.name], [], table.unique_columns)
-
-
-def _clashing_rows(tables: Tables, table: Table, valid: DataFrame) -> DataFrame:
-    refused = refused_claims(_claims(table, valid, "seq"), _held(tables, table))
-    taken = {f"{c}_taken": F.bool_or(F.col("column_name") == c) for c in table.unique_columns}
-    return refused.groupBy(F.col("turn").alias("seq")).agg(all_reasons(taken).alias("clashes"))
-
-
-def _clashing_batches(tables: Tables, table: Table, valid: DataFrame) -> DataFrame:
-    claims = _claims(table, valid, "batch_id")
+def _clashing_batches(rows: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    claims = unique_values(rows, [F.col("batch_id").alias("turn")], columns)
     counted = materialise(claims.groupBy(claims.columns).count())
     repeating = counted.where("count > 1").select("turn").distinct()
     hopeful = skew_join(counted, repeating, "turn", "left_anti").drop("count")
-    refused = refused_claims(hopeful, _held(tables, table)).select("turn").distinct()
-    return repeating.union(refused).toDF("batch_id")
+    refused = refused_claims(hopeful, unique_values(stored, [], columns))
+    return repeating.union(refused.select("turn").distinct()).toDF("batch_id")

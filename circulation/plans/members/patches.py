@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from circulation.functions.credentials import hex_text, password_digest
 from circulation.functions.rules import first_reason, row_faults
-from circulation.operators.claims import VALUE
 from circulation.operators.joins import flag_matches, skew_join
-from circulation.operators.rows import union_all, unique_values
+from circulation.operators.rows import VALUE, union_all, unique_values
 from circulation.schema import MEMBER_PATCHES, MEMBERS
 from circulation.sources.folders import Folder
 from circulation.sources.outputs import publish
 from circulation.sources.scratch import materialise
 from circulation.sources.tables import load_tables, with_all_columns
 
+NAMES = MEMBERS.unique_columns
 EDITABLE = [column for column in MEMBERS.columns if column not in ("member_id", "salt")]
 
 
@@ -56,9 +56,7 @@ def apply_folded(members: DataFrame, folded: DataFrame) -> DataFrame:
 
 def contested_names(members: DataFrame, patches: DataFrame) -> DataFrame:
     """The usernames and emails that a patch asks for and another member holds or asks for."""
-    held, wanted = (
-        unique_values(rows, ["member_id"], MEMBERS.unique_columns) for rows in (members, patches)
-    )
+    held, wanted = (unique_values(rows, ["member_id"], NAMES) for rows in (members, patches))
     return (
         union_all([held, wanted.withColumn("wanted", F.lit(True))])
         .groupBy(VALUE)
@@ -70,7 +68,7 @@ def contested_names(members: DataFrame, patches: DataFrame) -> DataFrame:
 
 def members_naming(rows: DataFrame, names: DataFrame) -> DataFrame:
     """The distinct members of the rows whose username or email is among `names`."""
-    named = unique_values(rows, ["member_id"], MEMBERS.unique_columns)
+    named = unique_values(rows, ["member_id"], NAMES)
     return skew_join(named, names, VALUE).select("member_id").distinct()
 
 

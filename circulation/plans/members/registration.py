@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from circulation.functions.credentials import hex_text, new_guid
 from circulation.functions.rules import first_reason, row_faults
-from circulation.operators.claims import refused_claims
+from circulation.operators.claims import clashing_rows
 from circulation.operators.numbering import assign_ids, next_id
-from circulation.operators.rows import union_all, unique_values
+from circulation.operators.rows import union_all
 from circulation.plans.members.credentials import hash_credentials
 from circulation.schema import MEMBER_REQUESTS, MEMBERS
 from circulation.sources.folders import Folder
@@ -34,17 +34,11 @@ def admit_requests(members: DataFrame, screened: DataFrame) -> tuple[DataFrame,
     A username or email is taken if a member or an earlier accepted request holds it. New members
     get consecutive ids. Rejects keep their `reason` but neither hash nor salt.
     """
-    names = MEMBERS.unique_columns
-    sound = screened.where(F.isnull("reason"))
-    refused = refused_claims(
-        unique_values(sound, [F.col("seq").alias("turn")], names), unique_values(members, [], names)
-    )
-    taken = {f"{name}_taken": F.bool_or(F.col("column_name") == name) for name in names}
-    clashes = refused.groupBy(F.col("turn").alias("seq")).agg(first_reason(taken).alias("clash"))
+    clashes = clashing_rows(screened.where(F.isnull("reason")), members, MEMBERS.unique_columns)
     decided = (
         screened.join(materialise(clashes), "seq", "left")
-        .withColumn("reason", F.coalesce("reason", "clash"))
-        .drop("clash")
+        .withColumn("reason", F.coalesce("reason", F.substring_index("clashes", ",", 1)))
+        .drop("clashes")
     )
     accepted = decided.where(F.isnull("reason")).drop("reason")
     return (

@@ -1,41 +1,20 @@
-"""Partial edits of members, with exactly the result of applying them one by one.
-
-Order only matters for usernames and emails that two members hold or ask for. The renames of
-those members are played in turn; every other sound patch is known to apply.
-"""
-
-from collections import Counter
-from collections.abc import Iterable, Iterator
+"""Partial edits of members, with exactly the result of applying them one by one."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circulation.functions.rules import any_of, first_reason
-from circulation.functions.text import folded
-from circulation.operators.joins import flag_matches, skew_join
-from circulation.operators.rows import one_row_per_case, union_all
-from circulation.operators.running import latest, running, total
-from circulation.operators.turns import (
-    ROWS_PER_GROUP,
-    as_one_group,
-    earliest_of_each_group,
-    play_turns,
-)
-from circulation.plans.members.patches import (
-    apply_folded,
-    contested_names,
-    fold_patches,
-    members_naming,
-    screen_patches,
-)
-from circulation.schema import MEMBERS
+from circulation.functions.rules import any_of
+from circulation.operators.joins import skew_join
+from circulation.operators.rows import union_all
+from circulation.operators.running import latest, running
+from circulation.operators.turns import ROWS_PER_GROUP
+from circulation.plans.members.patches import NAMES, apply_folded, fold_patches, screen_patches
+from circulation.plans.members.renames import refused_renames
 from circulation.sources.folders import Folder
 from circulation.sources.outputs import publish
-from circulation.sources.scratch import materialise, materialise_and_count
+from circulation.sources.scratch import materialise
 from circulation.sources.tables import load_tables
 
-NAMES = MEMBERS.unique_columns
-
 
 def replay_member_patches(
     members: DataFrame, patches: DataFrame, rows_per_group: int = ROWS_PER_GROUP
@@ -48,7 +27,7 @@ def replay_member_patches(
     """
     screened = materialise(screen_patches(members, patches))
     renames = screened.where(F.isnull("reason") & any_of(F.isnotnull(name) for name in NAMES))
-    refused = _refused_renames(members, renames, rows_per_group).withColumnRenamed("turn", "seq")
+    refused = refused_renames(members, renames, rows_per_group)
     decided = screened.join(refused, "seq", "left").withColumn(
         "outcome", F.coalesce("reason", "refusal", F.lit("applied"))
     )
@@ -72,128 +51,6 @@ def _log(members: DataFrame, decided: DataFrame) -> DataFrame:
     return union_all([known, decided.where(~has_member).select(entry)])
 
 
-def _refused_renames(members: DataFrame, renames: DataFrame, rows_per_group: int) -> DataFrame:
-    """The `(turn, refusal)` of each rename that asks for a name another member then holds."""
-    contested = materialise(contested_names(members, renames))
-    names = [folded(name).alias(name) for name in NAMES]
-    everyone = union_all(
-        [
-            members.select("member_id", *names),
-            renames.select("member_id", *names, F.col("seq").alias("turn")),
-        ]
-    )
-    involved, size = materialise_and_count(
-        skew_join(everyone, members_naming(everyone, contested), "member_id")
-    )
-    holdings = involved.where(F.isnull("turn")).drop("turn")
-    pending = involved.where(F.isnotnull("turn"))
-
-    decided = []
-    if size > rows_per_group:
-        pending, size = materialise_and_count(_without_idle_renames(pending, contested))
-    while size > rows_per_group:
-        decided.append(materialise(_hopeless(pending, holdings)))
-        pending = pending.join(decided[-1], "turn", "left_anti")
-        turns = materialise(_with_holders(pending, holdings))
-        earliest = earliest_of_each_group(turns, _links(turns), rows_per_group)
-        decided.append(play_turns(earliest, _rename_in_turn))
-        holdings = materialise(_after(holdings, pending.join(decided[-1], "turn")))
-        rest = turns.select(pending.columns).join(decided[-1], "turn", "left_anti")
-        pending, size = materialise_and_count(rest)
-    decided.append(play_turns(as_one_group(_with_holders(pending, holdings)), _rename_in_turn))
-    return union_all(decided).where(F.isnotnull("refusal"))
-
-
-def _with_own_names(pending: DataFrame, holdings: DataFrame) -> DataFrame:
-    own = holdings.withColumnsRenamed({name: f"own_{name}" for name in NAMES})
-    return skew_join(pending, own, "member_id")
-
-
-def _with_holders(pending: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Add the state before the first pending turn: own names, and holders of the wanted ones."""
-    turns = _with_own_names(pending, holdings)
-    for name in NAMES:
-        holders = holdings.groupBy(name).agg(F.count("*").alias(f"{name}_holders"))
-        turns = skew_join(turns, holders, name, "left").fillna({f"{name}_holders": 0})
-    return turns
-
-
-def _rename_in_turn(turns: Iterable[dict]) -> Iterator[tuple[int, str | None]]:
-    own_names: dict[int, dict] = {}
-    gained = Counter()
-    for turn in turns:
-        own = own_names.setdefault(turn["member_id"], {n: turn[f"own_{n}"] for n in NAMES})
-        wanted = {name: turn[name] for name in NAMES if turn[name] is not None}
-        taken = [
-            name
-            for name, value in wanted.items()
-            if turn[f"{name}_holders"] + gained[name, value] > (1 if own[name] == value else 0)
-        ]
-        if not taken:
-            for name, value in wanted.items():
-                gained[name, own[name]] -= 1
-                gained[name, value] += 1
-                own[name] = value
-        yield turn["turn"], f"{taken[0]}_taken" if taken else None
-
-
-def _without_idle_renames(pending: DataFrame, contested: DataFrame) -> DataFrame:
-    """Thin out a member's unbroken runs of renames to uncontested names, which always apply.
-
-    Only the first of each kind in a run can still give up a contested name.
-    """
-    for name in NAMES:
-        values = contested.where(F.col("column_name") == name).select(F.col("value").alias(name))
-        pending = flag_matches(pending, values, name, f"{name}_contested")
-    contests = any_of(F.col(f"{name}_contested") for name in NAMES)
-    runs = running(pending, ["member_id"], ["turn"], run=total(contests.cast("int")))
-    kind = ["member_id", "run", contests, *[F.isnull(name) for name in NAMES]]
-    firsts = runs.groupBy(kind).agg(F.min("turn").alias("turn"))
-    return runs.join(firsts.select("turn"), "turn").drop("run")
-
-
-def _hopeless(pending: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Refuse at once the crowd that asks for a name before its holder can have given it up."""
-    turns = _with_own_names(pending, holdings)
-    locked = {}
-    for name in NAMES:
-        moves_on = F.isnotnull(name) & ~F.col(name).eqNullSafe(F.col(f"own_{name}"))
-        leaving = _with_own_names(pending, holdings).where(moves_on)
-        first_moves = leaving.groupBy("member_id").agg(F.min("turn").alias("move"))
-        locks = (
-            holdings.join(first_moves, "member_id", "left")
-            .groupBy(name)
-            .agg(
-                F.bool_or(F.isnull("move")).alias(f"{name}_kept"),
-                F.max("move").alias(f"{name}_held_until"),
-            )
-        )
-        turns = skew_join(turns, locks, name, "left")
-        still_held = F.col(f"{name}_kept") | (F.col("turn") < F.col(f"{name}_held_until"))
-        locked[name] = moves_on & still_held
-    refusal = first_reason(
-        {
-            "username_taken": locked["username"],
-            "email_taken": locked["email"] & ~F.col("username_contested"),
-        }
-    )
-    return turns.select("turn", refusal.alias("refusal")).where(F.isnotnull("refusal"))
-
-
-def _links(turns: DataFrame) -> DataFrame:
-    """Turns depend on each other through their member and the names they want or may give up."""
-    shared = [("member", F.col("member_id").cast("string"))]
-    shared += [(name, F.col(column)) for name in NAMES for column in (name, f"own_{name}")]
-    cases = [(value.isNotNull(), {"kind": kind, "value": value}) for kind, value in shared]
-    return one_row_per_case(turns, ["turn"], cases)
-
-
-def _after(holdings: DataFrame, played: DataFrame) -> DataFrame:
-    """Each member's names after the played turns that were not refused."""
-    applied = played.where(F.isnull("refusal")).withColumnRenamed("turn", "seq")
-    return apply_folded(holdings, fold_patches(applied, NAMES))
-
-
 def run_replay_member_patches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply all edits of members in order, and report the fate of each.
 
