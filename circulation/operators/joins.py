@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from circulation.session import shuffle_partitions
+from circulation.operators.rows import task_count
 
 PAIRS_PER_TILE = 1_000_000
 MAX_TILED_KEYS = 100_000
@@ -42,7 +42,7 @@ def tiled_join(
     limited to the heaviest `MAX_TILED_KEYS`; any other key is joined untiled, and has less than
     that fraction of all matches. Both sides are read twice.
     """
-    partitions = shuffle_partitions(left.sparkSession)
+    partitions = max(task_count(left), task_count(right))
     left_rows, right_rows = F.col("_left_rows").cast("double"), F.col("_right_rows")
     tiles = F.least(F.ceil(left_rows * right_rows / pairs_per_tile), F.lit(4 * partitions))
     down = F.least(F.ceil(F.sqrt(tiles * left_rows / right_rows)), tiles)

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from circulation.functions.text import folded
-from circulation.session import shuffle_partitions
 
 # The columns by which `unique_values` identifies a value.
 VALUE = ["column_name", "value"]
@@ -18,9 +17,16 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def task_count(rows: DataFrame) -> int:
+    """A task for every core and every file that the rows come from, up to a full shuffle's."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use every task for rows that are small in bytes but costly to process."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    """Repartition rows that are costly to process, where Spark would go by their few bytes."""
+    return rows.repartition(task_count(rows), *keys)
 
 
 def one_row_per_case(

@@ -30,6 +30,8 @@ def similar_texts(
     Returns the two rows as structs `a` and `b`, the lesser text first. Every pair is true. One at
     the threshold is overlooked with a chance of at most `miss_rate`, and closer ones far less.
     """
+    if not 0 < threshold < 1:
+        raise ValueError("threshold must lie strictly between 0 and 1")
     rows_per_band = min(max(round(math.log(_BAND_CHANCE, threshold)), 1), 16)
     bands = math.ceil(math.log(miss_rate, 1 - threshold**rows_per_band))
     others = [column for column in texts.columns if column != "text"]

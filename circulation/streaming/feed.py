@@ -5,7 +5,7 @@ whenever the job is stopped. The run's rows are then merged into the kept tables
 where hot keys can be split and late rows can revise any earlier result, so no watermark has to
 drop them.
 
-A kept table is divided into numbered parts, such as months, and a run writes new copies of only
+A kept table is divided into numbered parts, by date or by id, and a run writes new copies of only
 the parts that it changes. Its last act is to record where all current parts are. Until then the
 run has not happened, and a restart does it again from the journal.
 """
@@ -102,7 +102,11 @@ class Feed:
     ) -> None:
         """Let `rows` take the place of the given parts, or of the whole table."""
         copy = (self.folder / table).fresh(f"run-{self.run}")
-        rows.withColumn("part", F.lit(part)).write.partitionBy("part").parquet(copy.path)
+        labelled = rows.withColumn("part", F.lit(part))
+        if isinstance(part, Column):
+            # Otherwise every task would write a file into every part. A large part is split.
+            labelled = labelled.hint("rebalance", "part")
+        labelled.write.partitionBy("part").parquet(copy.path)
         current = {}
         if parts is not None and self.keeps(table):
             current = {p: c for p, c in self._tables[table]["parts"].items() if int(p) not in parts}
