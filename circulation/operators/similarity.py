@@ -46,53 +46,59 @@ def similar_texts(
     shared, any_crowded = materialise_and_measure(
         skew_join(placed, repeated_values(placed, ["bucket"]), "bucket"), F.bool_or(is_crowded)
     )
+    hashes = F.transform(trigrams("row.text"), lambda trigram: F.xxhash64(trigram))
+    described = materialise(
+        spread(numbered.join(shared, "id", "left_semi")).withColumn("trigrams", hashes)
+    )
     left, right = (shared.where(~is_crowded).withColumnRenamed("id", f"id_{s}") for s in "ab")
     pairs = left.join(right, "bucket").where("id_a < id_b").select("id_a", "id_b")
     if any_crowded:
-        pairs = pairs.union(_pairs_in_crowds(shared.where(is_crowded), numbered, threshold))
-    return _compared(spread(pairs.distinct()), numbered).where(F.col("similarity") >= threshold)
+        pairs = pairs.union(_pairs_in_crowds(shared.where(is_crowded), described, threshold))
+    return _compared(pairs.distinct(), described).where(F.col("similarity") >= threshold)
 
 
-def _pairs_in_crowds(placed: DataFrame, numbered: DataFrame, threshold: float) -> DataFrame:
+def _pairs_in_crowds(placed: DataFrame, described: DataFrame, threshold: float) -> DataFrame:
     """Pair the texts of a crowded bucket only if they also share one of their rarest trigrams.
 
-    A crowd forms around a common template, such as the volumes of a series. By prefix filtering
-    (Xiao, Wang, Lin and Yu, 2008) every true pair shares such a trigram, so none is lost.
+    A crowd forms around a common template, such as the volumes of a series. With each text's
+    trigrams ordered from rare to common, all that two texts share lies in what `remains` from
+    the first shared one on. So requiring enough to remain loses no pair (prefix filtering; Xiao,
+    Wang, Lin and Yu, 2008).
     """
-    held = numbered.join(placed, "id", "left_semi").withColumn("all", trigrams("row.text"))
-    held = held.select("id", F.size("all").alias("size"), F.explode("all").alias("trigram"))
-    rarer = F.row_number().over(Window.partitionBy("id").orderBy("count", "trigram")) - 1
-
-    def may_be_first_shared(least_overlap: float):
-        return F.col("size") - F.col("rarer") >= F.col("size") * least_overlap - 1e-9
-
+    held = described.join(placed, "id", "left_semi").select(
+        "id", F.size("trigrams").alias("size"), F.explode("trigrams").alias("trigram")
+    )
+    from_the_end = Window.partitionBy("id").orderBy(F.desc("count"), "trigram")
+    # The least overlap of a true pair, as a share of its two sizes added up.
+    share = threshold / (1 + threshold) - 1e-9
     prefixes = (
         skew_join(held, held.groupBy("trigram").count(), "trigram", "left")
-        .withColumn("rarer", rarer)
-        .where(may_be_first_shared(threshold))
+        .withColumn("remains", F.row_number().over(from_the_end))
+        .where(F.col("remains") >= share * (1 + threshold) * F.col("size"))
     )
     keyed = materialise(placed.join(prefixes.hint("merge"), "id"))
-    # The smaller text of a pair has more of itself in common, so it needs a shorter prefix.
-    sides = {
-        "larger": keyed,
-        "smaller": keyed.where(may_be_first_shared(2 * threshold / (1 + threshold))),
-    }
-    key = ["bucket", "trigram"]
-    named = [rows.select(*key, F.struct("size", "id").alias(side)) for side, rows in sides.items()]
-    ids = ("smaller.id", "larger.id")
-    return tiled_join(*named, key).where("smaller < larger").select(F.least(*ids), F.greatest(*ids))
-
-
-def _compared(pairs: DataFrame, numbered: DataFrame) -> DataFrame:
+    key, text = ["bucket", "trigram"], F.struct("size", "id", "remains")
+    larger = keyed.select(*key, text.alias("larger"))
+    smaller = keyed.where(F.col("remains") >= share * 2 * F.col("size"))
+    least_overlap = share * (F.col("smaller.size") + F.col("larger.size"))
+    return (
+        tiled_join(larger, smaller.select(*key, text.alias("smaller")), key)
+        .where("smaller < larger")
+        .where(F.least("smaller.remains", "larger.remains") >= least_overlap)
+        .select(F.least("smaller.id", "larger.id"), F.greatest("smaller.id", "larger.id"))
+    )
+
+
+def _compared(pairs: DataFrame, described: DataFrame) -> DataFrame:
     for side in "ab":
-        pairs = skew_join(pairs, numbered.toDF(f"id_{side}", side), f"id_{side}")
+        renamed = described.toDF(f"id_{side}", side, f"trigrams_{side}")
+        pairs = skew_join(pairs, renamed, f"id_{side}")
     both = F.size(F.array_intersect("trigrams_a", "trigrams_b"))
     either = F.size("trigrams_a") + F.size("trigrams_b") - both
-    # The explode keeps a filter from being pushed down, where it would cut the trigrams anew.
-    return pairs.withColumns({f"trigrams_{s}": trigrams(f"{s}.text") for s in "ab"}).select(
+    return pairs.select(
         F.least("a", "b").alias("a"),
         F.greatest("a", "b").alias("b"),
-        F.explode(F.array(both / either)).alias("similarity"),
+        (both / either).alias("similarity"),
     )
 
 
