@@ -23,6 +23,11 @@ def moment(text: str) -> datetime:
 
 
 _READERS = {date: date.fromisoformat, datetime: moment}
+_SHARED_HELP = {
+    "out": "the folder to publish tables in, and to resume from; default: a new one",
+    "as_of": "the clock, as an ISO time or 'now'; default: %(default)s",
+    "files_per_batch": "the most input files to take into one micro-batch; default: all",
+}
 
 
 def find_jobs() -> dict[str, Callable]:
@@ -66,7 +71,8 @@ def _option(parameter: inspect.Parameter) -> dict:
         option["nargs"] = "+"
     if parameter.default is parameter.empty:
         return option | {"required": True}
-    return option | {"default": parameter.default, "help": "default: %(default)s"}
+    explanation = _SHARED_HELP.get(parameter.name, "default: %(default)s")
+    return option | {"default": parameter.default, "help": explanation}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -82,7 +88,7 @@ def main(argv: list[str] | None = None) -> None:
             if destination:
                 report.write.parquet(destination)
             else:
-                report.show(truncate=40)
+                report.show(50, truncate=40)
         if pause is None:
             return
         time.sleep(pause)

@@ -59,21 +59,23 @@ def describe(name: str, rows: DataFrame) -> dict:
     return _entry(name, rows, rows.agg(*_content(rows)).first().asDict())
 
 
-def verify_snapshot(snapshot: Folder) -> DataFrame:
+def verify_snapshot(snapshot: Folder, strict: bool = False) -> DataFrame:
     """Read every table in full and report it as 'ok', 'mismatch', 'missing' or 'unreadable'.
 
-    Nothing is written, and one damaged table does not stop the check of the others.
+    Nothing is written, and one damaged table does not stop the check of the others. With
+    `strict`, any damage then raises `DamagedSnapshot`.
     """
-    report = pa.Table.from_pylist(_check_tables(snapshot), _REPORT_COLUMNS)
-    return snapshot.spark.createDataFrame(report)
+    report = _check_tables(snapshot)
+    damaged = {row["table_name"]: row["status"] for row in report if row["status"] != "ok"}
+    if strict and damaged:
+        raise DamagedSnapshot(f"{snapshot.path} is damaged: {damaged}")
+    return snapshot.spark.createDataFrame(pa.Table.from_pylist(report, _REPORT_COLUMNS))
 
 
 def restore_snapshot(snapshot: Folder) -> Tables:
     """The snapshot's tables, after verifying them. Raises `DamagedSnapshot` on any damage."""
-    statuses = {row["table_name"]: row["status"] for row in _check_tables(snapshot)}
-    if damaged := {name: status for name, status in statuses.items() if status != "ok"}:
-        raise DamagedSnapshot(f"{snapshot.path} is damaged: {damaged}")
-    return {name: snapshot.read(name) for name in statuses}
+    verify_snapshot(snapshot, strict=True)
+    return {name: snapshot.read(name) for name in read_manifest(snapshot)}
 
 
 def _content(rows: DataFrame) -> list[Column]:
@@ -118,6 +120,9 @@ def run_export_snapshot(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.schema(_MANIFEST_COLUMNS).json(manifest.path)
 
 
-def run_verify_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Check that the snapshot at `root` is complete, readable and unchanged."""
-    return verify_snapshot(Folder(spark, root))
+def run_verify_snapshot(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Check that the snapshot at `root` is complete, readable and unchanged.
+
+    With `strict`, damage fails the job instead of appearing in the report.
+    """
+    return verify_snapshot(Folder(spark, root), strict)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -16,7 +17,10 @@ from pyspark.sql import functions as F
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run a Spark action for each of a few items at once, so small ones don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in started]
 
 
@@ -53,7 +57,9 @@ class Folder:
     def write_all(self, **tables: DataFrame) -> None:
         side_by_side(self.spark, lambda name: self.write(name, tables[name]), tables)
 
-    def write_split(self, rows: DataFrame, test: Column, columns: list[str], yes: str, no: str):
+    def write_split(
+        self, rows: DataFrame, test: Column, columns: list[str], yes: str, no: str
+    ) -> None:
         """Write `columns` of every row to table `yes` or to table `no`, in a single pass."""
         both = self.fresh("_split")
         labelled = rows.select(*columns, F.when(test, yes).otherwise(no).alias("side"))

@@ -7,11 +7,23 @@ import pytest
 
 from circulation.plans.audits.scorecard import run_integrity_scorecard
 from circulation.plans.daily_close import run_daily_close
+from circulation.plans.inserts import append_rows
 from circulation.plans.loans.returns import run_record_returns, run_record_returns_by_loan
 from circulation.plans.reports import due, history, membership
 from circulation.plans.search.titles import run_title_search
+from circulation.schema import STORED
 from tests.small_branch import SMALL_BRANCH
-from tests.support import application, frame, lookup, read_rows, values, write_tables
+from tests.support import (
+    application,
+    assert_same_rows,
+    columns_frame,
+    dicts,
+    frame,
+    lookup,
+    read_rows,
+    values,
+    write_tables,
+)
 
 
 def branch_with(folder, **more):
@@ -19,6 +31,24 @@ def branch_with(folder, **more):
     return write_tables(folder, **SMALL_BRANCH | added)
 
 
+def test_can_be_built_from_nothing_by_inserting_text(spark, branch):
+    def as_typed_in(value):
+        if isinstance(value, bytes):
+            return value.hex()
+        return str(value).removesuffix("-01-01").replace("-08-", "- 08-")
+
+    tables = {name: frame(spark, name, []) for name in STORED}
+    for name, table in STORED.items():
+        stored = read_rows(branch, name)
+        texts = {
+            column: [None if row[column] is None else as_typed_in(row[column]) for row in stored]
+            for column in table.columns[1:]
+        }
+        rows = columns_frame(spark, seq=range(len(stored)), **texts)
+        tables[name], _ = append_rows(tables, table, rows)
+        assert_same_rows(dicts(tables[name]), stored)
+
+
 def test_breaks_no_rule(spark, branch):
     assert values(run_integrity_scorecard(spark, branch), "rows_failed") == [0] * 35
 
