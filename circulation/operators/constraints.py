@@ -11,6 +11,7 @@ from circulation.functions.text import folded
 from circulation.operators.joins import skew_join
 from circulation.operators.rows import one_row_per_case
 from circulation.schema import MONEY, TEXT, Field
+from circulation.sources.scratch import materialise
 
 
 def repeated_values(rows: DataFrame, columns: list[str], *measures: Column) -> DataFrame:
@@ -50,10 +51,19 @@ def check_unique(rows: DataFrame, column: str, key: str) -> DataFrame:
     return skew_join(keyed, shared, "_value").drop("_value")
 
 
+def orphaned_ids(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null values of `column` that are no key of the parent."""
+    ids = child.select(column).dropna().distinct()
+    return ids.join(parent.select(F.col(key).alias(column)), column, "left_anti")
+
+
 def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """Rows whose non-null `column` is no key of the parent."""
-    keys = parent.select(F.col(key).alias(column))
-    return skew_join(child.where(F.isnotnull(column)), keys, column, "left_anti")
+    """Rows whose non-null `column` is no key of the parent.
+
+    Only distinct ids meet the parent. While few are orphaned, the rows are never shuffled.
+    """
+    orphaned = materialise(orphaned_ids(child, column, parent, key))
+    return skew_join(child, orphaned, column, "left_semi")
 
 
 def check_not_null(rows: DataFrame, columns: Iterable[str], keep: list[str]) -> DataFrame:

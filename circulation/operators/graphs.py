@@ -110,6 +110,7 @@ def _best_communities(
 ) -> tuple[DataFrame, float]:
     """Move every node of `side` to where its links most exceed chance, and give the modularity."""
     volumes = labels.groupBy("community").agg((F.sum("degree") / max(size, 1)).alias("volume"))
+    # Spark overestimates the size of this join, and would sooner broadcast or sort the links.
     neighbours = skew_join(labels.select(other, "community"), volumes, "community")
     gain = F.col("count") - F.col("degree") * F.col("volume")
     # Too small to outweigh a real difference, but makes every node settle a tie the same way.

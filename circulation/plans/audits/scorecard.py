@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from circulation.functions.rules import any_of, bad_email, bounds
 from circulation.functions.text import folded
-from circulation.operators.constraints import check_foreign_key, repeated_values
+from circulation.operators.constraints import orphaned_ids, repeated_values
 from circulation.operators.joins import flag_matches
 from circulation.operators.rows import union_all
 from circulation.schema import STORED, Table
@@ -71,8 +71,7 @@ def _set_rules(tables: Tables, table: Table) -> list[_SetRule]:
         repeated = repeated_values(rows.select(value.alias("value")), ["value"])
         rules.append(_SetRule(name, table.name, column, value, repeated.select("value")))
     for column, parent in table.parents.items():
-        ids = rows.select(F.col(column).alias("value")).distinct()
-        orphaned = check_foreign_key(ids, "value", tables[parent], STORED[parent].key)
+        orphaned = orphaned_ids(rows, column, tables[parent], STORED[parent].key)
         rules.append(_SetRule("foreign_key", table.name, column, F.col(column), orphaned))
     return rules
 

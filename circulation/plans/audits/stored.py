@@ -46,13 +46,15 @@ def run_check_unique_when_present(spark: SparkSession, root: str) -> DataFrame:
 def run_check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
     """Audit loans, fines and repayments for ids that their parent table lacks."""
     tables = load_stored(spark, root)
-    return union_all(
-        check_foreign_key(tables[table.name], column, tables[parent], STORED[parent].key).select(
-            *_place(table, column), F.col(column).alias("missing_id")
-        )
-        for table in STORED.values()
-        for column, parent in table.parents.items()
-    )
+
+    def orphans(link: tuple[Table, str]) -> DataFrame:
+        table, column = link
+        parent = STORED[table.parents[column]]
+        found = check_foreign_key(tables[table.name], column, tables[parent.name], parent.key)
+        return found.select(*_place(table, column), F.col(column).alias("missing_id"))
+
+    links = [(table, column) for table in STORED.values() for column in table.parents]
+    return union_all(side_by_side(spark, orphans, links))
 
 
 def run_check_email(spark: SparkSession, root: str) -> DataFrame:
