@@ -12,6 +12,7 @@ from circulation.operators.constraints import (
 )
 from circulation.operators.rows import union_all
 from circulation.schema import STORED, TABLES, Table
+from circulation.sources.folders import side_by_side
 from circulation.sources.tables import load_stored, load_table
 
 
