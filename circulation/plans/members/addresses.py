@@ -38,10 +38,9 @@ def member_address_history(members: DataFrame, patches: DataFrame) -> DataFrame:
 
 def _moves(stored: DataFrame, patches: DataFrame) -> DataFrame:
     """The patches that change an address, each with the whole address that it leads to."""
+    is_edit = F.isnotnull("member_id") & any_of(F.isnotnull(field) for field in ADDRESS)
     edits = running(
-        patches.where(any_of(F.isnotnull(field) for field in ADDRESS)).select(
-            "member_id", "seq", "patched_at", *ADDRESS
-        ),
+        patches.where(is_edit).select("member_id", "seq", "patched_at", *ADDRESS),
         ["member_id"],
         ["seq"],
         **{f"patched_{field}": previous(field) for field in ADDRESS},

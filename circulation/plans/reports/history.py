@@ -107,11 +107,14 @@ def run_items_overdue(spark: SparkSession, root: str) -> DataFrame:
     return items_overdue(*load_tables(spark, root, *HISTORY_TABLES))
 
 
-def run_refresh_loan_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_refresh_loan_history(
+    spark: SparkSession, root: str, out: str | None = None, history: str | None = None
+) -> DataFrame:
     """Apply the feed of loan changes to the stored history, and report rows gained and lost.
 
-    The history is built under `out/history` unless it is there already. The refreshed one is
-    published as `out/refreshed_history`.
+    `history` is the folder with the stored `loan_history`; without it, one is first built as
+    `out/history`. Publishes `loan_history` and `differences` as `out/refreshed_history`, which
+    can be the next run's `history`.
     """
     loans, *others = load_tables(spark, root, *HISTORY_TABLES)
     changes = load_table(spark, root, "loan_changes")
@@ -120,10 +123,12 @@ def run_refresh_loan_history(spark: SparkSession, root: str, out: str | None = N
     def build(folder: Folder) -> None:
         folder.write("loan_history", loan_history(loans, *others))
 
-    stored = publish(spark, out, "history", build, root=root).read("loan_history")
+    history = history or publish(spark, out, "history", build, root=root).path
 
     def refresh(folder: Folder) -> None:
+        stored = Folder(spark, history).read("loan_history")
         refreshed, differences = refresh_loan_history(stored, changes, *others)
         folder.write_all(loan_history=refreshed, differences=differences)
 
-    return publish(spark, out, "refreshed_history", refresh, root=root).read("differences")
+    written = publish(spark, out, "refreshed_history", refresh, root=root, history=history)
+    return written.read("differences")

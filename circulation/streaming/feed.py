@@ -65,22 +65,27 @@ class Feed:
         self.run = last.get("run", 0) + 1
         self.notes = last.get("notes", {})
         self._tables = last.get("tables", {})
+        self._is_idle = False
 
     def receive(self, stream: DataFrame) -> DataFrame:
-        """Run the stream over all input that is available, and return this run's output."""
-        journal = (self.folder / "journal").path
+        """Run the stream over all input that is available, and return this run's output.
+
+        If there is none and the tables exist already, the rest of the run writes nothing.
+        """
+        journal = self.folder / "journal"
         numbered = stream.withColumn("run", F.lit(self.run))
         query = (
             numbered.writeStream.partitionBy("run")
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(availableNow=True)
-            .start(journal, format="parquet")
+            .start(journal.path, format="parquet")
         )
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        entries = self.spark.read.schema(numbered.schema).parquet(journal)
+        self._is_idle = self.run > 1 and not (journal / f"run={self.run}").exists()
+        entries = self.spark.read.schema(numbered.schema).parquet(journal.path)
         return entries.where(F.col("run") == self.run).drop("run")
 
     def keeps(self, table: str) -> bool:
@@ -101,6 +106,8 @@ class Feed:
         self, table: str, rows: DataFrame, part: Column | int = 0, parts: list[int] | None = None
     ) -> None:
         """Let `rows` take the place of the given parts, or of the whole table."""
+        if self._is_idle:
+            return
         copy = (self.folder / table).fresh(f"run-{self.run}")
         labelled = rows.withColumn("part", F.lit(part))
         if isinstance(part, Column):
@@ -147,5 +154,7 @@ class Feed:
 
     def commit(self) -> None:
         """Make all of this run's changes visible at once."""
+        if self._is_idle:
+            return
         record = {"run": self.run, "notes": self.notes, "tables": self._tables}
         (self.folder / "runs").write_text(f"{self.run:010d}.json", json.dumps(record, indent=1))

@@ -1,6 +1,7 @@
 """The SQL names and the command line."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,8 @@ from circulation.plans.reports.history import run_items_overdue, run_loan_histor
 from circulation.plans.reports.named import open_library, run_sql_table_function
 from circulation.policy import CLOSING_TIME
 from circulation.schema import STORED
-from tests.support import item, values, write_tables
+from circulation.streaming.feed import Feed
+from tests.support import add_file, item, values, write_tables
 
 
 def test_all_seven_names_can_be_queried(spark, branch):
@@ -63,3 +65,14 @@ def test_options_follow_the_signatures():
 def test_a_repeated_stream_needs_a_folder_to_resume_in():
     with pytest.raises(SystemExit):
         main("stream_loan_upserts here --every 60".split())
+
+
+def test_a_repeated_stream_takes_new_files_and_skips_idle_runs(spark, tmp_path, out, monkeypatch):
+    root = write_tables(tmp_path, loans=[(1, 1, 1, "2023-01-01")])
+    deliveries = iter([[], [(1, "2023-04-20 10:00", 2, 1, 1, "2023-04-20")], []])
+    pause = SimpleNamespace(sleep=lambda _: add_file(root, "loan_changes", next(deliveries)))
+    monkeypatch.setattr("circulation.cli.time", pause)
+    with pytest.raises(StopIteration):
+        main(["stream_loan_upserts", root, "--out", out, "--every", "60"])
+    upcoming = Feed(spark, out, "loan_upserts")
+    assert (upcoming.run, values(upcoming.read("loans"), "loan_id")) == (3, [1, 2])

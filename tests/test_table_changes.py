@@ -190,6 +190,7 @@ def test_a_refreshed_history_equals_a_full_rebuild(spark, odd, tmp_path, out):
     later = write_tables(tmp_path / "later", **read_tables(odd) | {"loans": merged})
     refreshed = read_rows(f"{out}/refreshed_history", "loan_history")
     assert_same_rows(refreshed, duck(later, expected_sql("loan_history")))
+    assert run_refresh_loan_history(spark, odd, history=f"{out}/refreshed_history").count() == 0
 
 
 def test_a_charge_beyond_the_money_range_changes_nothing(spark):
