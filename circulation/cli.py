@@ -6,6 +6,7 @@ Every `run_*` function is a job. Its parameters are the options and its docstrin
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import time
 from collections.abc import Callable, Sequence
@@ -81,6 +82,8 @@ def main(argv: list[str] | None = None) -> None:
     job, destination, pause = (arguments.pop(name) for name in ("job", "report", "every"))
     if pause is not None and (destination or not arguments["out"]):
         parser.error("--every needs --out, where the job resumes, and cannot take --report")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("circulation").setLevel(logging.INFO)
     spark = build_session()
     while True:
         with scratch_scope():

@@ -5,6 +5,7 @@ ids without a parent. Those are usually few, so one more pass over each table ca
 without shuffling its rows.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from circulation.operators.constraints import orphaned_ids, repeated_values
 from circulation.operators.joins import flag_matches
 from circulation.operators.rows import union_all
 from circulation.schema import STORED, Table
-from circulation.sources.folders import Folder
+from circulation.sources.folders import Folder, side_by_side
 from circulation.sources.outputs import publish
 from circulation.sources.scratch import materialise
 from circulation.sources.tables import Tables, load_stored
@@ -29,7 +30,6 @@ class _SetRule(NamedTuple):
     """A rule that a row breaks if its `value` is among the `faulty` ones."""
 
     name: str
-    table: str
     column: str
     value: Column
     faulty: DataFrame
@@ -41,10 +41,8 @@ def integrity_scorecard(tables: Tables) -> tuple[DataFrame, DataFrame]:
     A row counts once per rule, however many of its columns break it. In the list, a password
     hash is shown by its length only.
     """
-    set_rules = _written([rule for table in STORED.values() for rule in _set_rules(tables, table)])
-    failing = materialise(
-        union_all(_failing_rows(tables[name], table, set_rules) for name, table in STORED.items())
-    )
+    spark = tables["loans"].sparkSession
+    failing = union_all(side_by_side(spark, partial(_failing_rows, tables), STORED.values()))
     broken_rules = F.array_union("violations.rule_name", F.array(F.lit(ANY_RULE)))
     failures = (
         failing.withColumn("rule_name", F.explode(broken_rules))
@@ -69,35 +67,27 @@ def _set_rules(tables: Tables, table: Table) -> list[_SetRule]:
     distinct += [("unique", column, folded(column)) for column in table.unique_columns]
     for name, column, value in distinct:
         repeated = repeated_values(rows.select(value.alias("value")), ["value"])
-        rules.append(_SetRule(name, table.name, column, value, repeated.select("value")))
+        rules.append(_SetRule(name, column, value, repeated.select("value")))
     for column, parent in table.parents.items():
         orphaned = orphaned_ids(rows, column, tables[parent], STORED[parent].key)
-        rules.append(_SetRule("foreign_key", table.name, column, F.col(column), orphaned))
-    return rules
-
-
-def _written(rules: list[_SetRule]) -> list[_SetRule]:
-    """Compute the faulty values of all rules in one job, as one column for each rule."""
-    names = [f"{rule.table}_{rule.column}" for rule in rules]
-    faulty = materialise(union_all(rule.faulty.toDF(name) for name, rule in zip(names, rules)))
-    return [
-        rule._replace(faulty=faulty.select(F.col(name).alias("value")))
-        for name, rule in zip(names, rules)
-    ]
+        rules.append(_SetRule("foreign_key", column, F.col(column), orphaned))
+    # One job finds the faulty values of all rules, each under the name of its column.
+    faulty = materialise(union_all(rule.faulty.toDF(rule.column) for rule in rules))
+    return [rule._replace(faulty=faulty.select(rule.column).toDF("value")) for rule in rules]
 
 
-def _failing_rows(rows: DataFrame, table: Table, set_rules: list[_SetRule]) -> DataFrame:
+def _failing_rows(tables: Tables, table: Table) -> DataFrame:
     """One row per row of the table that breaks a rule, with an array of its `violations`."""
     tests = [("primary_key", table.key, F.isnull(table.key))]
     tests += [("required", f.name, F.isnull(f.name)) for f in table.fields if f.required]
     tests += [("bounds", bound.column, bound.broken) for bound in bounds(table.fields)]
     if "email" in table.columns:
         tests.append(("email", "email", bad_email()))
-    for rule in set_rules:
-        if rule.table == table.name:
-            flag = f"{rule.column}_is_faulty"
-            rows = flag_matches(rows.withColumn("value", rule.value), rule.faulty, "value", flag)
-            tests.append((rule.name, rule.column, F.col(flag)))
+    rows = tables[table.name]
+    for rule in _set_rules(tables, table):
+        flag = f"{rule.column}_is_faulty"
+        rows = flag_matches(rows.withColumn("value", rule.value), rule.faulty, "value", flag)
+        tests.append((rule.name, rule.column, F.col(flag)))
 
     def violation(rule: str, column: str) -> Column:
         shown = F.length(column) if column == "password_hash" else F.col(column)
@@ -108,11 +98,12 @@ def _failing_rows(rows: DataFrame, table: Table, set_rules: list[_SetRule]) -> D
         )
 
     violations = [F.when(broken, violation(rule, column)) for rule, column, broken in tests]
-    return rows.where(any_of(broken for _, _, broken in tests)).select(
+    failing = rows.where(any_of(broken for _, _, broken in tests)).select(
         F.lit(table.name).alias("table_name"),
         F.col(table.key).alias("row_key"),
         F.array_compact(F.array(*violations)).alias("violations"),
     )
+    return materialise(failing)
 
 
 def run_integrity_scorecard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

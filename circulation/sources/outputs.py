@@ -1,6 +1,7 @@
 """Publishing the tables of a job together, exactly once."""
 
 import json
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ from circulation.sources.scratch import scratch_scope, shared_folder
 
 _ARGUMENTS = "_arguments.json"
 
+_log = logging.getLogger(__name__)
+
 
 def output_folder(spark: SparkSession, out: str | None) -> Folder:
     """The folder `out`, or without it a new one inside the shared folder."""
@@ -32,6 +35,7 @@ def publish(
     if target.exists():
         if not (target / _ARGUMENTS).exists() or target.read_text(_ARGUMENTS) != wanted:
             raise FileExistsError(f"{target.path} exists and was not made with {wanted}")
+        _log.info("keeping %s, which an earlier run published", target.path)
         return target
     staging = parent.fresh("staging")
     try:
@@ -42,4 +46,5 @@ def publish(
         staging.remove()
         raise
     staging.rename(target)
+    _log.info("published %s", target.path)
     return target

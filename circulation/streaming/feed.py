@@ -11,6 +11,7 @@ run has not happened, and a restart does it again from the journal.
 """
 
 import json
+import logging
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -26,6 +27,8 @@ DAYS_PER_PART = 64
 IDS_PER_BLOCK = 2**24
 ID_PARTS = 4096
 
+_log = logging.getLogger(__name__)
+
 
 def part_by_date(day: Column | str) -> Column:
     """Parts of consecutive days. The calendar bounds their number."""
@@ -158,3 +161,4 @@ class Feed:
             return
         record = {"run": self.run, "notes": self.notes, "tables": self._tables}
         (self.folder / "runs").write_text(f"{self.run:010d}.json", json.dumps(record, indent=1))
+        _log.info("committed run %d of %s", self.run, self.folder.path)
