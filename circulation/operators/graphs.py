@@ -31,6 +31,7 @@ def page_rank(
     are partitioned once and stay in place while the scores come to them. Those of a hub are
     divided into lanes, each of which gets a copy of the hub's score.
     """
+    edges = materialise(edges)
     totals = edges.groupBy(F.col("source").alias("node")).agg(
         F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_lane).alias("lanes")
     )
@@ -52,7 +53,7 @@ def page_rank(
         score = (1 - damping * flowed) / size + damping * F.col("inflow")
         discard(earlier)
     routes.unpersist()
-    discard(written_routes)
+    discard(edges, written_routes)
     return state.select("node", score.alias("score"))
 
 
