@@ -18,12 +18,20 @@ def connected_components(
     Two nodes are linked if they have rows in `links` that agree in all other columns. Nodes that
     are linked to no other are left out. A shared value becomes a star around its lowest holder,
     never a set of pairs.
+    """
+    return label_components(_stars(links, node), node, edges_per_task)
+
+
+def label_components(
+    edges: DataFrame, node: str, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
+    """Label each `node` at an end of the edges `a` < `b` with the lowest that it is connected to.
 
-    The graph is then shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020), which
+    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020), which
     takes a logarithmic number of passes however long the chains are. Once at most
     `edges_per_task` edges remain, one task finishes them rather than many more passes.
     """
-    edges, size = materialise_and_count(_stars(links, node))
+    edges, size = materialise_and_count(edges.where("a < b"))
     contractions = []
     while size > edges_per_task:
         parents = materialise(_choose_parents(edges, seed=len(contractions)))
@@ -47,7 +55,7 @@ def _stars(links: DataFrame, node: str) -> DataFrame:
     shared = [column for column in links.columns if column != node]
     centres = links.groupBy(shared).agg(F.min(node).alias("a"), F.max(node).alias("highest"))
     spokes = skew_join(links, centres.where("a < highest"), shared)
-    return spokes.select("a", F.col(node).alias("b")).where("a < b")
+    return spokes.select("a", F.col(node).alias("b"))
 
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
