@@ -29,6 +29,7 @@ from circulation.llm.frames import or_empty
 MAX_EXAMPLES = 8192
 DIMENSIONS = 64
 NEIGHBOURS = 15
+SHARPNESS = 32
 
 _WORD_BUCKETS = 512
 _PHRASE_WORDS = 3
@@ -99,13 +100,18 @@ def fit_classifier(
 
 
 def score_quality(
-    docs: DataFrame, classifier: Classifier, text: str = "text", neighbours: int = NEIGHBOURS
+    docs: DataFrame,
+    classifier: Classifier,
+    text: str = "text",
+    neighbours: int = NEIGHBOURS,
+    sharpness: float = SHARPNESS,
 ) -> DataFrame:
     """Add `score`: the mean label of the nearest examples, weighted by their cosines.
 
-    Examples that tie with the last of the `neighbours` vote too. A text that resembles no
-    example, such as a null or empty one, gets the mean of all labels, or 0.5 if there are none.
-    Only the text is read, one row at a time.
+    All prose has high cosines, so they are raised to the power `sharpness`; otherwise a rare kind
+    of junk would be outvoted by distant prose. Examples that tie with the last of the `neighbours`
+    vote too, and none votes without a positive cosine. A text that gets no vote, such as a null or
+    empty one, has the mean of all labels, or 0.5 if there are none. Only the text is read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(classifier))
 
@@ -117,8 +123,9 @@ def score_quality(
         last = max(0, len(labels) - neighbours)
         least = np.partition(cosines, last, axis=1)[:, last, None]
         voters, chosen = np.nonzero(cosines >= np.maximum(least - _TIE, _TIE))
-        votes = cosines[voters, chosen]
-        in_favour, cast = (np.bincount(voters, v, len(texts)) for v in (votes * labels[chosen], votes))
+        votes = (cosines[voters, chosen] / cosines.max(axis=1)[voters]) ** sharpness
+        cast = np.bincount(voters, votes, len(texts))
+        in_favour = np.bincount(voters, votes * labels[chosen], len(texts))
         scores = np.where(cast > 0, in_favour / np.maximum(cast, _TIE), labels.mean())
         return pa.array(scores.round(9))
 
