@@ -56,11 +56,14 @@ WITH split AS (
            [line FOR line IN string_split(whole, chr(10))
                  IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM split
 ), windows AS (
-    SELECT doc_id,
-           unnest(generate_series(1, len(words) - 2)) AS start,
-           unnest([words[i:i + 2] FOR i IN generate_series(1, len(words) - 2)]) AS phrase
-    FROM split
+    SELECT doc_id, start,
+           word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS phrase
+    FROM placed
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY start)
+    QUALIFY phrase IS NOT NULL
 ), repeated AS (
     SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
 ), covered AS (
