@@ -57,6 +57,14 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def interleaved(is_second: pa.Array, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Put back in their order items that the flags `is_second` had divided into two arrays."""
+    divided = np.argsort(is_second.to_numpy(zero_copy_only=False), kind="stable")
+    places = np.empty_like(divided)
+    places[divided] = np.arange(len(divided))
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, by the output function of SplitMix64."""
     mixed = values.astype(np.uint64) + 0x9E3779B97F4A7C15

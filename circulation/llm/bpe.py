@@ -20,6 +20,7 @@ from circulation.llm.arrays import (
     binary_array,
     flat_bytes,
     flat_values,
+    interleaved,
     list_array,
     mix,
     offsets_of,
@@ -61,7 +62,7 @@ def encode(
     shared = spark.sparkContext.broadcast(table)
 
     def prepare() -> Encode:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = WordEncoder(*tokenizer.value)
         return lambda batch: encode_by_chunks(batch, encoder, shared.value, chunk_bytes)
 
     encoded = sliced_udf(prepare, "array<int>", size=ENCODING_SLICE)
@@ -117,7 +118,7 @@ def encode_shared_chunks(
             yield pa.record_batch({"chunk": found.cast(pa.binary())})
 
     chunks = texts.where(F.lit(len(chosen) > 0)).mapInArrow(fetch, "chunk binary").distinct()
-    encoded = sliced_udf(lambda: WordEncoder(tokenizer.value), "array<int>")
+    encoded = sliced_udf(lambda: WordEncoder(*tokenizer.value), "array<int>")
     return spread(chunks, "chunk").withColumn("ids", encoded("chunk")).toArrow().combine_chunks()
 
 
@@ -132,11 +133,9 @@ def encode_by_chunks(
     cuts = chunk_cuts(data, offsets, chunk_bytes)
     chunks = pc.dictionary_encode(binary_array(data, cuts).cast(shared["chunk"].type))
     places = pc.index_in(chunks.dictionary, shared["chunk"])
-    is_new = places.is_null()
-    reused = shared["ids"].take(places.drop_null()).cast(pa.list_(pa.int32()))
-    pool = pa.concat_arrays([*reused.chunks, encoder(chunks.dictionary.filter(is_new))])
-    in_pool = np.argsort(np.argsort(is_new.to_numpy(zero_copy_only=False), kind="stable"))
-    draft = pool.take(in_pool[chunks.indices.to_numpy()])
+    reused = shared["ids"].take(places.drop_null()).cast(pa.list_(pa.int32())).combine_chunks()
+    new = encoder(chunks.dictionary.filter(places.is_null()))
+    draft = interleaved(places.is_null(), reused, new).take(chunks.indices)
     return _repair_joins(draft, data, offsets, cuts, encoder, reach)
 
 

@@ -62,21 +62,26 @@ class OpenBins:
 def cut_pieces(encoded: DataFrame, capacity: int, end_id: int, key: str = "doc_id") -> DataFrame:
     """End each document's `ids` with `end_id`, and cut them into pieces that fit a sequence.
 
-    Returns `key`, `piece` (from 0), `start`, `length` and `ids`. All pieces of a document but its
-    first are full. A document with null or no ids is a piece of just the end id. Every row is cut
-    on its own, even if its key is null or repeated; other columns are left out.
+    The ids are an array, or the bytes of little-endian 32-bit integers, and the pieces keep that
+    form. Returns `key`, `piece` (from 0), `start`, `length` and `ids`. All pieces of a document but
+    its first are full. A document with null or no ids is a piece of just the end id. Every row is
+    cut on its own, even if its key is null or repeated; other columns are left out.
     """
-    ids = F.concat(F.coalesce("ids", F.array().cast("array<int>")), F.array(F.lit(end_id)))
-    ended = encoded.select(F.col(key).alias("key"), ids.alias("ids"))
-    last = F.floor((F.size("ids") - 1) / capacity).cast("int")
-    end = F.size("ids") - (last - F.col("piece")) * capacity
+    if _are_bytes(encoded):
+        width, size, cut, ending = 4, F.length, F.substr, F.lit(end_id.to_bytes(4, "little"))
+    else:
+        width, size, cut, ending = 1, F.size, F.slice, F.array(F.lit(end_id))
+    ended = encoded.select(F.col(key), F.nvl(F.concat("ids", ending), ending)).toDF("key", "ids")
+    count = (size("ids") / width).cast("int")
+    last = F.floor((count - 1) / capacity).cast("int")
+    end = count - (last - F.col("piece")) * capacity
     start = F.greatest(end - capacity, F.lit(0))
     return ended.withColumn("piece", F.explode(F.sequence(F.lit(0), last))).select(
         F.col("key").alias(key),
         "piece",
         start.cast("bigint").alias("start"),
         (end - start).cast("bigint").alias("length"),
-        F.slice("ids", start + 1, end - start).alias("ids"),
+        cut("ids", width * start + 1, width * (end - start)).alias("ids"),
     )
 
 
@@ -125,17 +130,23 @@ def pack(
 def assemble_sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per sequence: its `ids`, and the `keys` and `offsets` of the pieces in it."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", F.col(key).alias("key"), "ids")))
+    # As strings, binaries keep their bytes and can be joined in linear time.
+    joined = F.array_join(F.col("pieces.ids").cast("array<string>"), "").cast("binary")
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.flatten("pieces.ids").alias("ids"),
+            (joined if _are_bytes(packed) else F.flatten("pieces.ids")).alias("ids"),
             F.col("pieces.key").alias("keys"),
             F.col("pieces.offset").alias("offsets"),
         )
     )
 
 
+def _are_bytes(rows: DataFrame) -> bool:
+    return dict(rows.dtypes)["ids"] == "binary"
+
+
 def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1

@@ -1,7 +1,6 @@
 """Each corpus operator applied to its whole stored table, with production settings."""
 
 import hashlib
-import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -106,9 +105,10 @@ def run_archive_pages(spark: SparkSession, root: str, out: str | None = None) ->
 
 def run_packed_pieces(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Pack all documents into training sequences, and report where each piece lies."""
-    encoded = with_token_ids(_documents(spark, root), tokenizer or tokenizer_file(PACKING_TOKENIZER))
+    path = tokenizer or tokenizer_file(PACKING_TOKENIZER)
+    encoded = with_token_ids(_documents(spark, root), path)
     pieces = packing.cut_pieces(encoded, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    checked = pieces.withColumn("ids_crc32", _digest_of_ids(zlib.crc32, "bigint")).drop("ids")
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(checked, SEQUENCE_TOKENS)
 
 

@@ -19,12 +19,14 @@ from sentencepiece import SentencePieceProcessor
 from circulation.llm.arrays import binary_array, flat_bytes, offsets_of, owners_of, run_starts
 from circulation.llm.batches import sliced_udf
 from circulation.llm.frames import or_empty
-from circulation.llm.tokenizing import ENCODING_SLICE, WordMemo
+from circulation.llm.tokenizing import WordMemo
 
 # How unigram tokenizers write a space, and how far an unknown character scores below any piece.
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
+_SLICE_BYTES = 4 << 20
+_MEMO_BYTES = 16 << 20
 _WORDS_PER_LATTICE = 8192
 
 
@@ -58,14 +60,14 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     if not vocabulary.scores:
         raise ValueError("the vocabulary has no pieces")
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
-    count = sliced_udf(lambda: _counter(Vocabulary(*shared.value)), "bigint", size=ENCODING_SLICE)
+    count = sliced_udf(lambda: _counter(Vocabulary(*shared.value)), "bigint", size=_SLICE_BYTES)
     spaced = F.replace(or_empty(text), F.lit(SPACE_MARK), F.lit(" "))
     lead = F.when(F.left(or_empty(text), F.lit(1)).isin("", " ", SPACE_MARK), "").otherwise(" ")
     return docs.withColumn("n_tokens", count(F.concat(lead, spaced)))
 
 
 def _counter(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
-    memo = WordMemo(_Viterbi(vocabulary))
+    memo = WordMemo(_Viterbi(vocabulary), _MEMO_BYTES)
 
     def count(texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)

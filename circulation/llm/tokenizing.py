@@ -1,4 +1,4 @@
-"""Encoding batches of text with a BPE tokenizer, each distinct word only once per task."""
+"""Encoding batches of text with a BPE tokenizer, one distinct word at a time."""
 
 import os
 from collections.abc import Callable
@@ -10,17 +10,22 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from circulation.llm.arrays import binary_array, flat_bytes, flat_values, list_array
+from circulation.llm.arrays import binary_array, flat_bytes, flat_values, interleaved, list_array
 from circulation.llm.batches import sliced_udf
 from circulation.llm.frames import or_empty
+from circulation.llm.merges import PLAIN_WORD, Merges, PlainEncoder, read_merges
 
-MEMO_BYTES = 16 << 20
-ENCODING_SLICE = 4 << 20
+MEMO_BYTES = 4 << 20
+ENCODING_SLICE = 2 << 20
 
 _WORDS_PER_CALL = 1024
 # In UTF-8, the last but one byte of every whitespace character beyond ASCII is one of these.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
-_PROBE = "It's  a test.\nOf 123 456 wörds,\n\n  side by side!\t( ) \n"
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_PROBE = (
+    "It's  a test.\nOf 123 456 wörds,\n\n  side by side!\t( ) \n"
+    "The ÉTÉ of McCamelCase, e.g. Straße\nand unremarkable mississippi aaaaaaa..."
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,8 +33,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Load a `tokenizers` file and broadcast it, so that executors need no copy of the file.
+def load_tokenizer(path: str) -> tuple[Tokenizer, tuple | None]:
+    """A `tokenizers` file as the arguments of a `WordEncoder`, which is first tried on a probe.
 
     The tokenizer must never merge across the end of a word. One that does so is refused.
     """
@@ -37,24 +42,51 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    if WordEncoder(tokenizer)(pa.array([_PROBE])).to_pylist() != [whole]:
-        raise ValueError(f"{path} does not encode the words of a text independently")
-    return spark.sparkContext.broadcast(tokenizer)
+    for merges in (read_merges(tokenizer), None):
+        if WordEncoder(tokenizer, merges)(pa.array([_PROBE])).to_pylist() == [whole]:
+            return tokenizer, merges and tuple(merges)
+    raise ValueError(f"{path} does not encode the words of a text independently")
+
+
+def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+    """Broadcast what `load_tokenizer` gives, so that executors need no copy of the file."""
+    return spark.sparkContext.broadcast(load_tokenizer(path))
 
 
 def with_token_ids(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
-    """Add the text's token `ids` in a single pass, without special tokens. A null text has none."""
+    """Add the text's token `ids` in a single pass, without special tokens. A null text has none.
+
+    They come as the bytes of little-endian 32-bit integers, which is how a data loader maps them.
+    """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
-    encode = sliced_udf(lambda: WordEncoder(tokenizer.value), "array<int>", size=ENCODING_SLICE)
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        encoder = WordEncoder(*tokenizer.value)
+        return lambda texts: ids_as_bytes(encoder(texts))
+
+    encode = sliced_udf(prepare, "binary", size=ENCODING_SLICE)
     return docs.withColumn("ids", encode(or_empty(text)))
 
 
+def ids_as_bytes(lists: pa.Array) -> pa.Array:
+    ids, offsets = flat_values(lists)
+    return binary_array(ids.astype("<u4"), 4 * offsets).cast(pa.binary())
+
+
 def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts begin and end, and where a space or a line break follows a word."""
+    """The places that no token spans.
+
+    They are the ends of texts, the space or line break after a word, the letter that follows such
+    a line break, and the full stop or comma after a letter.
+    """
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
     after_wide = np.flatnonzero(cuts[1:-1] & (data[:-1] >= 0x80)) + 1
     cuts[after_wide[np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)]] = False
+    line_starts = np.flatnonzero(cuts[:-2] & (data[:-1] == 0x0A)) + 1
+    cuts[line_starts[_IS_LETTER[data[line_starts]]]] = True
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    cuts[stops[_IS_LETTER[data[stops - 1]]]] = True
     cuts[offsets] = True
     return np.flatnonzero(cuts)
 
@@ -82,11 +114,12 @@ class WordMemo:
 class WordEncoder:
     """Turns an array of texts into the token ids that the tokenizer gives for each."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, merges: tuple | None):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
-        self._memo = WordMemo(self._encode_words)
+        self._encode_plain = merges and PlainEncoder(Merges(*merges))
+        self._memo = WordMemo(self._encode_words if merges else self._ask_tokenizer)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
@@ -95,6 +128,11 @@ class WordEncoder:
         return list_array(ids, before_word[np.searchsorted(cuts, offsets)])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_odd = pc.invert(pc.match_substring_regex(words, PLAIN_WORD))
+        plain = self._encode_plain(words.filter(pc.invert(is_odd)))
+        return interleaved(is_odd, plain, self._ask_tokenizer(words.filter(is_odd)))
+
+    def _ask_tokenizer(self, words: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.list_(pa.int32()))]
         for at in range(0, len(words), _WORDS_PER_CALL):
             some = words[at : at + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
