@@ -75,7 +75,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids") -> DataFra
     A null list decodes to the empty text. Ids that are null or not in the vocabulary are skipped.
     """
     tokenizer = encoded.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path))
-    decoded = sliced_udf(lambda: _decoder(tokenizer.value), "string")
+    decoded = sliced_udf(lambda: batch_decoder(tokenizer.value), "string")
     return encoded.withColumn("decoded", decoded(ids))
 
 
@@ -193,7 +193,8 @@ def _outer_tokens(pool: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return pool[np.where(starts < ends, [starts, ends - 1], -1)]
 
 
-def _decoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+def batch_decoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """What `decode` applies to each array of id lists."""
     size = max(tokenizer.get_vocab().values()) + 1
     tokens = pa.array([tokenizer.id_to_token(number) for number in range(size)])
     exists = np.append(tokens.is_valid().to_numpy(zero_copy_only=False), False)
@@ -202,7 +203,8 @@ def _decoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
         ids = lists.flatten().fill_null(-1).to_numpy()
         known = exists[ids.clip(-1, size)]
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        ids, offsets = ids[known], offsets_of(known)[offsets_of(lengths)]
+        offsets = offsets_of(lengths)
+        ids, offsets = ids[known], offsets - np.searchsorted(np.flatnonzero(~known), offsets)
         if tokenizer.decoder is None:
             # Without a decoder, a tokenizer puts a space between the tokens.
             return pc.binary_join(list_array(tokens.take(ids), offsets), " ")

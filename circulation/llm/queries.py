@@ -3,13 +3,12 @@
 import hashlib
 from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from circulation.llm import bpe, jaccard, packing, quality_rules, warc
-from circulation.llm.arrays import flat_values
 from circulation.llm.batches import sliced_udf
 from circulation.llm.exact_dedup import duplicate_groups
 from circulation.llm.frames import or_empty
@@ -17,7 +16,7 @@ from circulation.llm.language_id import identify_language, learn_profiles
 from circulation.llm.quality_classifier import fit_classifier, score_quality
 from circulation.llm.sharding import assign_shards
 from circulation.llm.token_counts import count_tokens, read_vocabulary
-from circulation.llm.tokenizing import tokenizer_file, with_token_ids
+from circulation.llm.tokenizing import ids_as_bytes, tokenizer_file, with_token_ids
 from circulation.sources.folders import Folder
 from circulation.sources.outputs import output_folder
 from circulation.sources.scratch import materialise
@@ -38,13 +37,22 @@ def run_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def run_bpe_round_trip(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its token count and a digest of each result."""
     path = tokenizer or tokenizer_file("word_bpe_49k.json")
-    digest = _digest_of_ids(lambda packed: hashlib.sha256(packed).hexdigest(), "string")
-    return bpe.decode(bpe.encode(_documents(spark, root), path), path).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        digest.alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    shared = spark.sparkContext.broadcast(Tokenizer.from_file(path))
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        decode = bpe.batch_decoder(shared.value)
+
+        def report(ids: pa.Array) -> pa.Array:
+            counts = ids.value_lengths().cast(pa.int64())
+            found = [counts, _sha256(ids_as_bytes(ids)), _sha256(decode(ids))]
+            return pa.StructArray.from_arrays(found, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+        return report
+
+    # One function of the ids runs in the Python worker that encodes them, and needs no second.
+    report = sliced_udf(prepare, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    encoded = bpe.encode(_documents(spark, root), path)
+    return encoded.select("doc_id", report("ids").alias("report")).select("doc_id", "report.*")
 
 
 def run_similar_documents(
@@ -135,11 +143,5 @@ def _held_out() -> Column:
     return fold.eqNullSafe(0).alias("held_out")
 
 
-def _digest_of_ids(digest: Callable[[np.ndarray], object], result_type: str) -> Column:
-    """`digest` of the column `ids` as little-endian unsigned 32-bit integers."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        ids, offsets = flat_values(lists)
-        return pa.array([digest(own) for own in np.split(ids.astype("<u4"), offsets[1:-1])])
-
-    return sliced_udf(lambda: digests, result_type)("ids")
+def _sha256(values: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(value.as_buffer()).hexdigest() for value in values])
