@@ -35,12 +35,12 @@ class Classifier:
     def fit(cls, examples: DataFrame, label: str) -> Self:
         """Fit the boolean column `label` to the struct `features`.
 
-        Examples that agree to two decimal places become one weighted example, so the solver's
-        many passes run over a summary rather than over every loan.
+        Equal examples become one weighted example, which leaves the fit as it is and shortens the
+        solver's many passes.
         """
         names = examples.schema["features"].dataType.names
-        coarse = [(F.rint(F.col(f"features.{name}") * 100) / 100).alias(name) for name in names]
-        rows, count = materialise_and_count(examples.groupBy(*coarse, label).count())
+        flat = examples.select("features.*", label)
+        rows, count = materialise_and_count(flat.groupBy(flat.columns).count())
         if not count:
             _log.warning("there are no examples to learn %s from; every chance is even", label)
             return cls(0.0, {})

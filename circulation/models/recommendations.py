@@ -29,7 +29,7 @@ def recommend_items(
     chart, so the work grows with the loans and never with members times items.
     """
     links = reading_links(loans.where(F.col("loan_date") < cutoff))
-    readers, _ = bipartite_communities(links, "member_id", "item_id", max_sweeps=2)
+    readers, _ = bipartite_communities(links, "member_id", "item_id")
     in_stock = catalogue.where(
         (F.col("date_added") < cutoff) & ~is_one_of("current_status", LOST_OR_REMOVED)
     )

@@ -15,6 +15,7 @@ from circulation.sources.scratch import (
 )
 
 EDGES_PER_LANE = 50_000
+MIN_GAIN = 0.02
 
 
 def page_rank(
@@ -74,20 +75,22 @@ def _routes(edges: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def bipartite_communities(
-    links: DataFrame, left: str, right: str, min_gain: float = 0.02, max_sweeps: int = 20
+    links: DataFrame, left: str, right: str, min_gain: float = MIN_GAIN
 ) -> tuple[DataFrame, DataFrame]:
     """The `community` and `degree` of each node on the two sides of distinct `(left, right)` links.
 
     This is label propagation under bipartite modularity (Barber and Clark, 2009). A node's best
     community depends only on the other side, so a whole side can move at once and modularity
     still rises, with none of the oscillation of synchronous propagation. Sweeps over both sides
-    stop when one gains less than `min_gain`.
+    stop when one gains less than `min_gain`, which must happen because modularity cannot pass 1.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     for side in (left, right):
         degrees = links.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
         links, size = materialise_and_count(skew_join(links, degrees, side))
     left_labels, right_labels, quality = materialise(_seeds(links, left, right, size)), None, 0
-    for _ in range(max_sweeps):
+    while True:
         earlier, earlier_quality = (left_labels, right_labels), quality
         right_labels, _ = _best_communities(links, right, left, left_labels, size)
         left_labels, quality = _best_communities(links, left, right, right_labels, size)

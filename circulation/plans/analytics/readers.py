@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.operators.cooccurrence import frequent_pairs
-from circulation.operators.graphs import bipartite_communities, page_rank
+from circulation.operators.graphs import MIN_GAIN, bipartite_communities, page_rank
 from circulation.operators.joins import skew_join
 from circulation.operators.rows import union_all
 from circulation.operators.running import previous, running
@@ -48,9 +48,9 @@ def item_reading_rank(loans: DataFrame, catalogue: DataFrame, iterations: int =
     return page_rank(items.toDF("node"), steps, iterations).toDF("item_id", "score")
 
 
-def reading_communities(loans: DataFrame) -> DataFrame:
+def reading_communities(loans: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """Put each member and item into one community, so that most borrowing stays within them."""
-    members, items = bipartite_communities(reading_links(loans), "member_id", "item_id")
+    members, items = bipartite_communities(reading_links(loans), "member_id", "item_id", min_gain)
     return union_all(
         nodes.select(
             F.lit(kind).alias("node_kind"),
@@ -71,6 +71,11 @@ def run_item_reading_rank(spark: SparkSession, root: str, iterations: int = 20)
     return item_reading_rank(*load_tables(spark, root, "loans", "catalogue"), iterations)
 
 
-def run_reading_communities(spark: SparkSession, root: str) -> DataFrame:
-    """Find communities of members and the items that they share."""
-    return reading_communities(load_table(spark, root, "loans"))
+def run_reading_communities(
+    spark: SparkSession, root: str, min_gain: float = MIN_GAIN
+) -> DataFrame:
+    """Find communities of members and the items that they share.
+
+    The search ends when a sweep raises modularity by less than `min_gain`.
+    """
+    return reading_communities(load_table(spark, root, "loans"), min_gain)
