@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from circulation.functions.text import utf16_width
-from circulation.schema import DIGEST, DIGEST_BYTES, EMAIL_SHAPE, MONEY_RANGES, Field, Table
+from circulation.schema import DIGEST, DIGEST_BYTES, MONEY_RANGES, Field, Table
 
 
 class Bound(NamedTuple):
@@ -54,7 +54,8 @@ def row_faults(table: Table) -> dict[str, Column]:
 
 def bad_email(column: str = "email") -> Column:
     """Whether an address lacks an @ and a later dot with something before, between and after."""
-    return ~F.col(column).like(EMAIL_SHAPE)
+    # The first @ and the first dot that can serve are the best ones, so nothing is tried twice.
+    return ~F.col(column).rlike(r"(?s)\A.[^@]*+@.[^.]*+\..")
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

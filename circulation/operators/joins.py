@@ -7,6 +7,7 @@ from circulation.operators.rows import task_count
 
 PAIRS_PER_TILE = 1_000_000
 MAX_TILED_KEYS = 100_000
+FEW_MATCHES = 64
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str], how="inner") -> DataFrame:
@@ -25,14 +26,29 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str], how="inner
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def flag_matches(rows: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
-    """Add the boolean `flag`: whether the row's `on` occurs in `keys`, where it is unique."""
+def flag_matches(
+    rows: DataFrame, keys: DataFrame, on: str, flag: str, repeats: bool = True
+) -> DataFrame:
+    """Add the boolean `flag`: whether the row's `on` occurs in `keys`, where it is unique.
+
+    Unless `on` `repeats` in `rows`, no key can be hot, and a plain join saves a shuffle.
+    """
     marked = keys.select(on, F.lit(True).alias(flag))
-    return skew_join(rows, marked, on, "left").withColumn(flag, F.isnotnull(flag))
+    joined = skew_join(rows, marked, on, "left") if repeats else rows.join(marked, on, "left")
+    return joined.withColumn(flag, F.isnotnull(flag))
+
+
+def multiplies_rows(rows: DataFrame, key: str) -> bool:
+    """Whether a key has so many rows that a join with them far outgrows its other input."""
+    return not rows.groupBy(key).count().where(F.col("count") > FEW_MATCHES).isEmpty()
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: list[str], pairs_per_tile: int = PAIRS_PER_TILE
+    left: DataFrame,
+    right: DataFrame,
+    on: list[str],
+    pairs_per_tile: int = PAIRS_PER_TILE,
+    split_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Inner join for keys that repeat on both sides, balanced by the number of matches.
 
@@ -40,7 +56,8 @@ def tiled_join(
     matches. Here both sides are counted first. The matches of a heavy key form a grid, which is
     cut into tiles that go to different tasks. The list of heavy keys is broadcast and therefore
     limited to the heaviest `MAX_TILED_KEYS`; any other key is joined untiled, and has less than
-    that fraction of all matches. Both sides are read twice.
+    that fraction of all matches. Both sides are read twice. A row's tile depends on those of its
+    columns that are among `split_by`, or else on all of them, so that none can be pruned.
     """
     partitions = max(task_count(left), task_count(right))
     left_rows, right_rows = F.col("_left_rows").cast("double"), F.col("_right_rows")
@@ -59,9 +76,10 @@ def tiled_join(
 
     def placed(side: DataFrame, split: str, copied: str) -> DataFrame:
         one = F.lit(1).cast("bigint")
+        identity = [column for column in side.columns if column in split_by] or side.columns
         return (
             side.join(grids, on, "left")
-            .withColumn(split, F.pmod(F.xxhash64(*side.columns), F.coalesce(split, one)) + 1)
+            .withColumn(split, F.pmod(F.xxhash64(*identity), F.coalesce(split, one)) + 1)
             .withColumn(copied, F.explode(F.sequence(one, F.coalesce(copied, one))))
             .repartition(partitions, *tile)
         )

@@ -1,6 +1,6 @@
 """Small reshaping steps that many jobs share."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,10 +17,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def input_files(rows: DataFrame) -> Sequence[str]:
+    """The URIs of the files behind `rows`. Unlike `inputFiles`, it fetches only those looked at."""
+    return rows._jdf.inputFiles()
+
+
 def task_count(rows: DataFrame) -> int:
     """A task for every core and every file that the rows come from, up to a full shuffle's."""
     spark = rows.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    wanted = max(spark.sparkContext.defaultParallelism, len(input_files(rows)))
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 

@@ -49,6 +49,8 @@ def run_restore_and_replay(
     def write(folder: Folder) -> None:
         folder.write_all(**restore_and_replay(source, changes, until))
 
-    written = publish(spark, out, "recovered", write, root=root, snapshot=source.path, until=until)
+    written = publish(
+        spark, out, "recovered", write, root, ["loan_changes"], snapshot=source.path, until=until
+    )
     recovered = skew_join(written.read("loans"), written.read("catalogue"), "item_id", "left")
     return recovered.select(*LOANS.columns, "current_status")

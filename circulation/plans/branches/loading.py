@@ -121,7 +121,7 @@ def run_load_branch_dump(spark: SparkSession, root: str, out: str | None = None)
             quarantine=dump.join(rejected, "seq"),
         )
 
-    written = publish(spark, out, "branch", write, root=root)
+    written = publish(spark, out, "branch", write, root, ["branch_dump"])
     return union_all([written.read("loaded_lines"), written.read("quarantine")]).select(
         "seq", "target_table", "row_id", "reason"
     )

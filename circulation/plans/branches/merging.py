@@ -86,7 +86,7 @@ def run_merge_branch_dump(spark: SparkSession, root: str, out: str | None = None
         quarantine = dump.join(union_all([refused, unloadable]), "seq")
         folder.write_all(**enlarged, id_map=id_map, quarantine=quarantine)
 
-    written = publish(spark, out, "merged_branch", write, root=root)
+    written = publish(spark, out, "merged_branch", write, root, ["branch_dump"])
     refused = written.read("quarantine").where(F.isnotnull("old_id")).drop("batch_id", "payload")
     return union_all([written.read("id_map"), refused])
 
@@ -110,7 +110,7 @@ def run_append_catalogue_batches(
         quarantine = failed.select(*dump.columns, "well_formed", "reasons", "outcome")
         folder.write_all(catalogue=catalogue, appended=appended, quarantine=quarantine)
 
-    written = publish(spark, out, "catalogue_batches", write, root=root)
+    written = publish(spark, out, "catalogue_batches", write, root, ["branch_dump"])
     appended = written.read("appended").withColumn("outcome", F.lit("appended"))
     failed = written.read("quarantine").replace("taken", "isbn_taken", "outcome")
     return union_all([appended, failed]).select(

@@ -21,9 +21,11 @@ from circulation.plans.reports.membership import (
 from circulation.plans.search.titles import DEFAULT_TERM, title_search
 from circulation.policy import CLOSING_TIME
 from circulation.sources.folders import Folder, side_by_side
-from circulation.sources.outputs import output_folder, publish
+from circulation.sources.outputs import first_clock, output_folder, publish
 from circulation.sources.tables import Tables, load_stored, load_tables
 
+_INPUTS = ("member_requests", "member_patches", "loan_returns")
+
 
 def apply_changes(
     tables: Tables, requests: DataFrame, patches: DataFrame, returns: DataFrame, folder: Folder
@@ -59,7 +61,7 @@ def run_daily_close(
     spark: SparkSession,
     root: str,
     out: str | None = None,
-    as_of: datetime = CLOSING_TIME,
+    as_of: datetime | None = CLOSING_TIME,
     term: str = DEFAULT_TERM,
     on_date: date = DEFAULT_LOAN_DATE,
     year: int = DEFAULT_JOINING_YEAR,
@@ -67,16 +69,18 @@ def run_daily_close(
     """Close the day, and report each output's row count and whether its backup verified.
 
     Publishes `out/tables`, then `out/reports/NAME` for each report, then `out/snapshot`. A run
-    that was stopped continues with the first of these that is missing. `out/tables` can serve as
-    the next day's `root` once that day's inputs are added to it.
+    that was stopped continues with the first of these that is missing. An `as_of` of None is the
+    time of the first attempt. `out/tables` can serve as the next day's `root` once that day's
+    inputs are added to it.
     """
     target = output_folder(spark, out)
-    inputs = load_tables(spark, root, "member_requests", "member_patches", "loan_returns")
+    as_of = as_of or first_clock(spark, out, "daily_close")
+    inputs = load_tables(spark, root, *_INPUTS)
 
     def write_tables(folder: Folder) -> None:
         apply_changes(load_stored(spark, root), *inputs, folder)
 
-    closed = publish(spark, target.path, "tables", write_tables, root=root)
+    closed = publish(spark, target.path, "tables", write_tables, root, _INPUTS)
     choices = {"as_of": as_of, "term": term, "on_date": on_date, "year": year}
     reports = daily_reports(load_stored(spark, closed.path), **choices)
 

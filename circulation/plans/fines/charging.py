@@ -95,28 +95,22 @@ def post_repayments(fines: DataFrame, repayments: DataFrame) -> DataFrame:
     )
 
 
-def run_accrue_fines(
-    spark: SparkSession, root: str, out: str | None = None, as_of: datetime = CLOSING_TIME
-) -> DataFrame:
-    """Turn accrued late fees into fines, and report what each member was charged.
-
-    Publishes `overdue_fines` and `charges` as `out/accrued_fines`.
-    """
+def publish_accrued_fines(
+    spark: SparkSession, root: str, out: str | None, as_of: datetime
+) -> Folder:
+    """Publish `overdue_fines`, the `charges` and the rejected ones as `out/accrued_fines`."""
     tables = load_tables(spark, root, "loans", "members", "overdue_fines")
 
     def write(folder: Folder) -> None:
         fines, charges = accrue_fines(*tables, as_of)
-        folder.write_all(overdue_fines=fines, charges=charges)
-
-    return publish(spark, out, "accrued_fines", write, root=root, as_of=as_of).read("charges")
+        rejected = charges.where("action = 'rejected'")
+        folder.write_all(overdue_fines=fines, charges=charges, quarantine=rejected)
 
+    return publish(spark, out, "accrued_fines", write, root, as_of=as_of)
 
-def run_post_repayments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Bring every fine in line with its repayments, and report the fines afterwards.
 
-    Publishes `overdue_fines`, the `outcomes` of the fines that did not already agree, and the
-    `quarantine` of repayments of unknown fines as `out/posted_repayments`.
-    """
+def publish_posted_repayments(spark: SparkSession, root: str, out: str | None) -> Folder:
+    """Publish `overdue_fines`, their `outcomes` and a `quarantine` as `out/posted_repayments`."""
     fines, repayments = load_tables(spark, root, "overdue_fines", "repayments")
 
     def write(folder: Folder) -> None:
@@ -125,7 +119,26 @@ def run_post_repayments(spark: SparkSession, root: str, out: str | None = None)
         unknown = skew_join(repayments, fines, "fine_id", "left_anti").select(repayments.columns)
         folder.write_all(overdue_fines=upsert(fines, outcomes, "fine_id"), quarantine=unknown)
 
-    written = publish(spark, out, "posted_repayments", write, root=root)
+    return publish(spark, out, "posted_repayments", write, root)
+
+
+def run_accrue_fines(
+    spark: SparkSession, root: str, out: str | None = None, as_of: datetime = CLOSING_TIME
+) -> DataFrame:
+    """Turn accrued late fees into fines, and report what each member was charged.
+
+    Publishes `overdue_fines`, `charges` and a `quarantine` as `out/accrued_fines`.
+    """
+    return publish_accrued_fines(spark, root, out, as_of).read("charges")
+
+
+def run_post_repayments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring every fine in line with its repayments, and report the fines afterwards.
+
+    Publishes `overdue_fines`, the `outcomes` of the fines that did not already agree, and the
+    `quarantine` of repayments of unknown fines as `out/posted_repayments`.
+    """
+    written = publish_posted_repayments(spark, root, out)
     outcomes = written.read("outcomes").select("fine_id", "outcome")
     report = written.read("overdue_fines").join(outcomes, "fine_id", "left")
     return report.fillna({"outcome": "unchanged"})

@@ -86,10 +86,17 @@ def append_rows(
 
     By default the insert is one statement, which a single bad row fails with `RejectedRows`.
     """
+    added, rejects = new_rows(tables, table, rows, strict)
+    return tables[table.name].unionByName(added), rejects
+
+
+def new_rows(
+    tables: Tables, table: Table, rows: DataFrame, strict: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Just the rows that `append_rows` adds, and the rejected rows."""
     accepted, rejects = split_valid(tables, table, rows, strict)
-    stored = tables[table.name]
-    numbered = assign_ids(accepted, ["seq"], table.key, next_id(stored, table.key))
-    return stored.unionByName(numbered.select(table.columns)), rejects
+    numbered = assign_ids(accepted, ["seq"], table.key, next_id(tables[table.name], table.key))
+    return numbered.select(table.columns), rejects
 
 
 def append_batches(tables: Tables, table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.operators.rows import latest_per_key, upsert
+from circulation.plans.catalogue.status import release_returned_books
 from circulation.schema import LOANS
 from circulation.sources.folders import Folder
 from circulation.sources.outputs import publish
@@ -29,16 +30,24 @@ def merge_loan_changes(loans: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     return upsert(loans, latest, "loan_id"), actions
 
 
+def publish_merged_loans(spark: SparkSession, root: str, out: str | None) -> Folder:
+    """Publish `loans`, the released `catalogue` and `actions` together as `out/merged_loans`."""
+    loans, changes, catalogue = load_tables(spark, root, "loans", "loan_changes", "catalogue")
+
+    def write(folder: Folder) -> None:
+        merged, actions = merge_loan_changes(loans, changes)
+        released = release_returned_books(catalogue, changes).drop("released")
+        folder.write_all(loans=merged, catalogue=released, actions=actions)
+
+    return publish(spark, out, "merged_loans", write, root, ["loan_changes"])
+
+
 def run_merge_loan_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Upsert the feed of changed loans, and report every loan with what happened to it.
 
-    Publishes `loans` and `actions` as `out/merged_loans`.
+    Books that the feed shows as returned are released. Publishes `loans`, `catalogue` and
+    `actions` as `out/merged_loans`.
     """
-
-    def write(folder: Folder) -> None:
-        merged, actions = merge_loan_changes(*load_tables(spark, root, "loans", "loan_changes"))
-        folder.write_all(loans=merged, actions=actions)
-
-    written = publish(spark, out, "merged_loans", write, root=root)
+    written = publish_merged_loans(spark, root, out)
     report = written.read("loans").join(written.read("actions"), "loan_id", "left")
     return report.fillna({"action": "unchanged"})

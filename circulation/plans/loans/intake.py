@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from circulation.operators.numbering import assign_ids, next_id
 from circulation.operators.rows import union_all
-from circulation.plans.inserts import append_batches, append_rows, split_valid
+from circulation.plans.inserts import append_batches, new_rows, split_valid
 from circulation.schema import LOANS
 from circulation.sources.folders import Folder
 from circulation.sources.outputs import publish
@@ -38,40 +38,43 @@ def run_split_valid(
         accepted, rejects = split_valid(tables, LOANS, _load_intake(spark, root), strict)
         folder.write_all(accepted=accepted, quarantine=rejects)
 
-    written = publish(spark, out, "screened_intake", write, root=root, strict=strict)
+    written = publish(spark, out, "screened_intake", write, root, ["loan_intake"], strict=strict)
     both = union_all([written.read("accepted").select("seq"), written.read("quarantine")])
     return both.select("seq", F.isnull("reasons").alias("accepted"), "reasons")
 
 
-def run_append_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def run_append_rows(
+    spark: SparkSession, root: str, out: str | None = None, strict: bool = False
+) -> DataFrame:
     """Insert all sound incoming loans as one statement, and return the enlarged table.
 
-    Unlike `run_append_loan_batches`, a bad row holds back no other. Publishes `loans` and
-    `quarantine` as `out/inserted_loans`.
+    Unlike `run_append_loan_batches`, a bad row holds back no other, unless it fails the whole
+    job under `strict`. Publishes `loans` and `quarantine` as `out/inserted_loans`.
     """
     tables = load_stored(spark, root, "loans", "members", "catalogue")
 
     def write(folder: Folder) -> None:
-        loans, rejects = append_rows(tables, LOANS, _load_intake(spark, root), strict=False)
-        folder.write_all(loans=loans, quarantine=rejects)
+        added, rejects = new_rows(tables, LOANS, _load_intake(spark, root), strict)
+        folder.write_all(added_loans=added, quarantine=rejects)
 
-    return publish(spark, out, "inserted_loans", write, root=root).read("loans")
+    written = publish(spark, out, "inserted_loans", write, root, ["loan_intake"], strict=strict)
+    return written.read("loans")
 
 
 def run_append_loan_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Insert batches of new loans, each whole or not at all, and report every row's fate.
 
     Publishes the enlarged `loans`, the `appended` rows and the `quarantine` of failed batches as
-    `out/loan_batches`.
+    `out/loan_batches`. The stored loans are inherited, not written again.
     """
     tables = load_stored(spark, root, "loans", "members", "catalogue")
 
     def write(folder: Folder) -> None:
         appended, failed = append_batches(tables, LOANS, _load_intake(spark, root))
-        loans = tables["loans"].unionByName(appended.select(LOANS.columns))
-        folder.write_all(loans=loans, appended=appended, quarantine=failed)
+        added = appended.select(LOANS.columns)
+        folder.write_all(added_loans=added, appended=appended, quarantine=failed)
 
-    written = publish(spark, out, "loan_batches", write, root=root)
+    written = publish(spark, out, "loan_batches", write, root, ["loan_intake"])
     failed = written.read("quarantine").select("seq", "batch_id", "member_id", "item_id")
     return union_all([written.read("appended"), failed]).select(
         "seq", "batch_id", F.isnotnull("loan_id").alias("appended"), *LOANS.columns

@@ -43,7 +43,7 @@ def _publish_returns(spark: SparkSession, root: str, out: str | None, on: str) -
         released = release_returned_books(catalogue, folder.write("changed_loans", changed))
         folder.write_all(loans=updated, catalogue=released.drop("released"))
 
-    return publish(spark, out, "returns", write, root=root, on=on)
+    return publish(spark, out, "returns", write, root, ["loan_returns"], on=on)
 
 
 def run_record_returns(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

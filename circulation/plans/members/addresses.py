@@ -66,4 +66,4 @@ def run_member_address_history(spark: SparkSession, root: str, out: str | None =
     def write(folder: Folder) -> None:
         folder.write("address_history", member_address_history(*tables))
 
-    return publish(spark, out, "addresses", write, root=root).read("address_history")
+    return publish(spark, out, "addresses", write, root, ["member_patches"]).read("address_history")

@@ -59,7 +59,8 @@ def run_issue_salts(spark: SparkSession, root: str, out: str | None = None) -> D
         passwords = requests.where(F.isnotnull("plain_password")).select("seq", "plain_password")
         folder.write("credentials", hash_credentials(passwords))
 
-    return _shown(publish(spark, out, "issued_salts", write, root=root).read("credentials"))
+    written = publish(spark, out, "issued_salts", write, root, ["member_requests"])
+    return _shown(written.read("credentials"))
 
 
 def run_verify_passwords(spark: SparkSession, root: str) -> DataFrame:

@@ -110,7 +110,7 @@ def run_patch_members(spark: SparkSession, root: str, out: str | None = None) ->
         members, rejects, outcomes = patch_members(*tables)
         folder.write_all(members=members, rejected_patches=rejects, outcomes=outcomes)
 
-    written = publish(spark, out, "patched_members", write, root=root)
+    written = publish(spark, out, "patched_members", write, root, ["member_patches"])
     return (
         written.read("members")
         .withColumn("password_hash", hex_text("password_hash"))

@@ -62,4 +62,5 @@ def run_replay_member_patches(spark: SparkSession, root: str, out: str | None =
         members, log = replay_member_patches(*tables)
         folder.write_all(members=members, patch_log=log)
 
-    return publish(spark, out, "replayed_patches", write, root=root).read("patch_log")
+    written = publish(spark, out, "replayed_patches", write, root, ["member_patches"])
+    return written.read("patch_log")

@@ -3,8 +3,10 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-# The moment that the stored tables describe. Jobs report as of it unless given another clock.
+# The moment that the sample tables describe, and the end of the accounting period that follows.
+# Jobs that are called from Python default to these; the command line uses the current time.
 CLOSING_TIME = datetime(2023, 4, 19, 12)
+PERIOD_END = datetime(2023, 6, 19, 12)
 
 # Models learn from what was known before this day and are scored on what followed.
 TRAINING_CUTOFF = date(2022, 10, 1)

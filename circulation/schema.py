@@ -23,9 +23,6 @@ MONEY_RANGES = {
 }
 DIGEST_BYTES = 64
 
-# The LIKE pattern that an email address must match.
-EMAIL_SHAPE = "%_@_%._%"
-
 
 @dataclass(frozen=True)
 class Field:
@@ -45,10 +42,14 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A named list of fields, the first of which identifies a row."""
+    """A named list of fields, the first of which identifies a row.
+
+    The files of a `sparse` table may leave out columns that are not required.
+    """
 
     name: str
     fields: tuple[Field, ...]
+    sparse: bool = False
 
     @property
     def key(self) -> str:
@@ -153,9 +154,11 @@ REPAYMENTS = Table(
     ),
 )
 
-# Raw inputs. `seq` is the order in which their rows were issued. Returns, changes, intake and
-# searches may be delivered late or twice, and rows of equal `seq` are then identical.
-MEMBER_REQUESTS = Table("member_requests", (_SEQ, _USERNAME, _PASSWORD, _SALT, *_PERSON))
+# Raw inputs. `seq` is the order in which their rows were issued. Returns, changes, intake,
+# searches and desk entries may be delivered late or twice; rows of equal `seq` are then identical.
+MEMBER_REQUESTS = Table(
+    "member_requests", (_SEQ, _USERNAME, _PASSWORD, _SALT, *_PERSON), sparse=True
+)
 MEMBER_PATCHES = Table(
     "member_patches",
     (
@@ -164,6 +167,7 @@ MEMBER_PATCHES = Table(
         Field("member_id", ID),
         *_optional(_USERNAME, _PASSWORD, *_PERSON),
     ),
+    sparse=True,
 )
 LOAN_RETURNS = Table(
     "loan_returns",
@@ -202,6 +206,20 @@ TITLE_SEARCHES = Table(
 BRANCH_DUMP = Table(
     "branch_dump", (_SEQ, _BATCH, Field("target_table", TEXT), Field("payload", TEXT))
 )
+DESK_JOURNAL = Table(
+    "desk_journal",
+    (
+        _SEQ,
+        _BATCH,
+        Field("entered_at", TIME, required=True),
+        Field("entry_kind", TEXT),
+        Field("member_id", ID),
+        Field("item_id", ID),
+        Field("fine_id", ID),
+        Field("amount", MONEY),
+        Field("repayment_method", TEXT),
+    ),
+)
 
 # Parents come before their children.
 STORED = {table.name: table for table in (MEMBERS, CATALOGUE, LOANS, OVERDUE_FINES, REPAYMENTS)}
@@ -215,6 +233,7 @@ INPUTS = {
         LOAN_INTAKE,
         TITLE_SEARCHES,
         BRANCH_DUMP,
+        DESK_JOURNAL,
     )
 }
 TABLES = STORED | INPUTS

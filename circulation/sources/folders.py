@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -13,6 +15,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_INHERITED = "_inherited.json"
+
 
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run a Spark action for each of a few items at once, so small ones don't idle the cluster."""
@@ -26,7 +30,12 @@ def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list
 
 @dataclass(frozen=True)
 class Folder:
-    """A place that holds tables as `NAME.parquet`. Nothing in it is ever overwritten."""
+    """A place that holds tables as `NAME.parquet`. Nothing in it is ever overwritten.
+
+    A folder may inherit the tables that it lacks from another, and add rows to those as
+    `added_NAME.parquet`. The result of one job is thus a whole library for the next to read,
+    although it holds only what changed.
+    """
 
     spark: SparkSession
     path: str
@@ -38,6 +47,11 @@ class Folder:
     def name(self) -> str:
         return self._location.getName()
 
+    @property
+    def address(self) -> str:
+        """The path in full, which holds from any working directory."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def fresh(self, prefix: str) -> FreshFolder:
         """A subfolder under a name that no other run can have used."""
         return FreshFolder(self.spark, (self / f"{prefix}-{uuid4().hex}").path)
@@ -46,7 +60,24 @@ class Folder:
         return self / f"{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table(name).path)
+        return self.spark.read.parquet(*[part.path for part in self.locations(name)])
+
+    def locations(self, name: str) -> list[Folder]:
+        """The files or folders that together hold a table."""
+        own, added = self.table(name), self.table(f"added_{name}")
+        if own.exists() or not (self / _INHERITED).exists():
+            return [own]
+        inherited = json.loads(self.read_text(_INHERITED))
+        original = Folder(self.spark, inherited["base"]).table(name)
+        earlier = [Folder(self.spark, path) for path in inherited["tables"].get(name, [])]
+        return (earlier or [original]) + ([added] if added.exists() else [])
+
+    def inherit(self, source: Folder, names: Iterable[str]) -> None:
+        """Record where `source` has the named tables, so that no reader has to follow a chain."""
+        inherited = {"base": source.address, "tables": {}}
+        if (source / _INHERITED).exists():
+            inherited["tables"] = {n: [part.address for part in source.locations(n)] for n in names}
+        self.write_text(_INHERITED, json.dumps(inherited, indent=1))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a new table and return it as read back, so that it isn't computed again."""
@@ -85,6 +116,21 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def version(self) -> str | None:
+        """Changes whenever a file is added, removed or rewritten; None if nothing is here."""
+        if not self.exists():
+            return None
+        content = self._file_system.getContentSummary(self._location)
+        modified = self._file_system.getFileStatus(self._location).getModificationTime()
+        return f"{content.getFileCount()} files, {content.getLength()} bytes, at {modified}"
+
+    def parquet_columns(self) -> list[str]:
+        """The names of a Parquet file's flat columns, from its footer and without a Spark job."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self.spark._jsc.hadoopConfiguration(), self._location)
+        described = footer.getFileMetaData().getSchema().getColumns().toString()
+        return re.findall(r"\[([^\[\]]+)\] ", described)
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open((self / name)._location)
         try:

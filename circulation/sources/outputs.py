@@ -2,12 +2,15 @@
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from circulation.schema import STORED, TABLES
 from circulation.sources.folders import Folder
 from circulation.sources.scratch import scratch_scope, shared_folder
+from circulation.sources.tables import table_versions
 
 _ARGUMENTS = "_arguments.json"
 
@@ -19,18 +22,38 @@ def output_folder(spark: SparkSession, out: str | None) -> Folder:
     return Folder(spark, out) if out else shared_folder(spark).fresh("output")
 
 
+def first_clock(spark: SparkSession, out: str | None, job: str) -> datetime:
+    """The current local time, or that of the first attempt if `job` is restarted in `out`."""
+    if not out:
+        return datetime.now()
+    folder, name = Folder(spark, out), f"_clock_of_{job}"
+    if not (folder / name).exists():
+        folder.write_text(name, datetime.now().isoformat())
+    return datetime.fromisoformat(folder.read_text(name))
+
+
 def publish(
-    spark: SparkSession, out: str | None, name: str, write: Callable[[Folder], object], **arguments
+    spark: SparkSession,
+    out: str | None,
+    name: str,
+    write: Callable[[Folder], object],
+    root: str | None = None,
+    reads: Sequence[str] = (),
+    **arguments,
 ) -> Folder:
     """Fill the folder `out/name` by calling `write`, whole or not at all, and return it.
 
     `write` works in a staging folder that is renamed when it has finished, so a reader never
-    meets half a result. If the folder exists, an earlier run completed it and nothing is
-    done again, which makes every job safe to restart. `arguments` are what the result depends
-    on; a restart with different ones is refused rather than answered with the old result.
+    meets half a result. The result inherits from `root` the tables that it does not replace.
+
+    If the folder exists, an earlier run completed it and nothing is done again, which makes every
+    job safe to restart. A restart is refused, rather than answered with the old result, if it has
+    other `arguments` or if the stored tables or the inputs that the job `reads` have changed.
     """
     parent = output_folder(spark, out)
     target = parent / name
+    if root and out:
+        arguments |= {"root": root, "versions": table_versions(spark, root, *STORED, *reads)}
     wanted = json.dumps(arguments, default=str, sort_keys=True)
     if target.exists():
         if not (target / _ARGUMENTS).exists() or target.read_text(_ARGUMENTS) != wanted:
@@ -41,6 +64,8 @@ def publish(
     try:
         with scratch_scope():
             write(staging)
+        if root:
+            staging.inherit(Folder(spark, root), TABLES)
         staging.write_text(_ARGUMENTS, wanted)
     except Exception:
         staging.remove()

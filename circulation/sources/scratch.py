@@ -1,12 +1,14 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from circulation.sources.folders import Folder, FreshFolder
 
 _folders: WeakKeyDictionary[DataFrame, FreshFolder] = WeakKeyDictionary()
 _scope: ContextVar[list[FreshFolder]] = ContextVar("scope")
+_until_exit: list[FreshFolder] = []
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -32,12 +35,13 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a written table.
 
     This cuts their lineage and fixes any random values. It also tells Spark their true size, so
-    a later join broadcasts them if they are small and shuffles them if they are not.
+    a later join broadcasts them if they are small and shuffles them if they are not. The table
+    lasts until it is discarded, its `scratch_scope` ends or, failing both, the program does.
     """
     folder = shared_folder(rows.sparkSession).fresh("scratch")
     written = folder.write("rows", rows)
     _folders[written] = folder
-    _scope.get([]).append(folder)
+    _scope.get(_until_exit).append(folder)
     return written
 
 
@@ -61,12 +65,26 @@ def discard(*tables: DataFrame) -> None:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Delete the tables materialised inside the block when it ends. After an error they stay."""
+    """Delete the tables materialised inside the block when it ends.
+
+    After an error they stay until the program ends, since the error may refer to them.
+    """
     made: list[FreshFolder] = []
     token = _scope.set(made)
     try:
         yield
+    except BaseException:
+        _until_exit.extend(made)
+        raise
     finally:
         _scope.reset(token)
     for folder in made:
         folder.remove()
+
+
+@atexit.register
+def _remove_leftovers() -> None:
+    # If the JVM has gone first, there is no way left to reach the folders.
+    with suppress(Py4JError, OSError):
+        while _until_exit:
+            _until_exit.pop().remove()

@@ -1,19 +1,43 @@
 """The declared tables as DataFrames and as streams. Schemas are never inferred."""
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from circulation.operators.rows import input_files, union_all
 from circulation.schema import STORED, TABLES, Field
 from circulation.sources.folders import Folder
 
 Tables = dict[str, DataFrame]
 
 
+class MissingColumns(ValueError):
+    """A file lacks a declared column, which Spark would silently read as null."""
+
+
 def load_table(spark: SparkSession, root: str, table: str = "loans") -> DataFrame:
-    """Read `root/TABLE.parquet` with its declared columns and types."""
-    return spark.read.schema(TABLES[table].ddl).parquet(Folder(spark, root).table(table).path)
+    """Read `root/TABLE.parquet`, or the table that `root` inherits, as it is declared.
+
+    Raises `MissingColumns` if the first or the last of its files lacks a column.
+    """
+    declared = TABLES[table]
+    paths = [part.path for part in Folder(spark, root).locations(table)]
+    rows = spark.read.schema(declared.ddl).parquet(*paths)
+    needed = [field.name for field in declared.fields if field.required or not declared.sparse]
+    files = input_files(rows)
+    for file in {files[0], files[-1]} if len(files) else ():
+        present = {column.lower() for column in Folder(spark, unquote(file)).parquet_columns()}
+        if missing := [column for column in needed if column not in present]:
+            raise MissingColumns(f"{file} lacks {', '.join(missing)}")
+    return rows
+
+
+def table_versions(spark: SparkSession, root: str, *tables: str) -> dict[str, list[str | None]]:
+    """A record of the tables' files, which differs from an earlier one if they have changed."""
+    folder = Folder(spark, root)
+    return {table: [part.version() for part in folder.locations(table)] for table in tables}
 
 
 def load_tables(spark: SparkSession, root: str, *tables: str) -> list[DataFrame]:
@@ -29,14 +53,15 @@ def stream_table(
     spark: SparkSession, root: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow `root/TABLE.parquet`, which is a folder that new files arrive in or a single file."""
-    source = Folder(spark, root).table(table)
-    reader = spark.readStream.schema(TABLES[table].ddl)
+    reader = spark.readStream.schema(load_table(spark, root, table).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if source.is_file():
-        # A file source takes a folder or a pattern, so name the file by a one-choice pattern.
-        source = Folder(spark, root).table(f"{{{table}}}")
-    return reader.parquet(source.path)
+    # A file source takes a folder or a pattern, so name a file by a one-choice pattern.
+    paths = [
+        part.path.removesuffix("parquet") + "{parquet}" if part.is_file() else part.path
+        for part in Folder(spark, root).locations(table)
+    ]
+    return union_all(reader.parquet(path) for path in paths)
 
 
 def with_all_columns(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:

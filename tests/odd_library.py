@@ -178,9 +178,22 @@ def _inputs(draw):
             ]
         ),
         "branch_dump": [_dump_line(draw, seq) for seq in draw.sample(range(400), 400)],
+        "desk_journal": draw.redelivered([_desk_entry(draw, seq) for seq in range(150)]),
     }
 
 
+def _desk_entry(draw, seq):
+    return (
+        seq,
+        draw.randrange(80),
+        draw.moment("2023-04-20", "2023-06-18"),
+        draw.rarely([None, "Fine", "loss "], draw.one("loan", "loss", *["fine", "repayment"] * 3)),
+        *[draw.mostly(draw.key(highest), 0.05) for highest in (MEMBERS, ITEMS, 40)],
+        draw.rarely([None, *FINES, *PAYMENTS], draw.choice(PAYMENTS[:5]), 0.3),
+        draw.rarely([None, "", "🎵" * 5, "🎵" * 6, "Bank transfer"], "Card", 0.2),
+    )
+
+
 def _patch(draw, seq):
     fields = draw.names(pool=70) | {
         "plain_password": draw.one("secret1", "secret2", "", "x" * 51),

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from circulation.schema import TABLES
+from circulation.sources.tables import load_table
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -117,6 +118,11 @@ def read_rows(root, name):
     return pq.read_table(Path(root) / f"{name}.parquet").to_pylist()
 
 
+def load_rows(spark, root, name):
+    """The rows of a table as the next job would read them, inherited ones included."""
+    return load_table(spark, str(root), name).toArrow().to_pylist()
+
+
 def read_tables(root):
     return {name: read_rows(root, name) for name in TABLES}
 
