@@ -1,5 +1,7 @@
 """How the library compares, measures and searches text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,8 +36,16 @@ def trigrams(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
-def term_matches_sql(text: str, term: str) -> str:
-    """SQL for whether a text contains a search term, both given as SQL; null for a null term.
+def fits_pattern(text: Column | str, pattern: str) -> Column:
+    """Whether the whole text fits a pattern of % and _, ignoring case, in linear time."""
+    first, *later = (re.escape(stretch).replace("_", ".") for stretch in pattern.lower().split("%"))
+    inner = "".join(f"(?>.*?{stretch})" for stretch in later[:-1])
+    last = f".*{later[-1]}" if later else ""
+    return F.lower(text).rlike(rf"(?s)\A{first}{inner}{last}\z")
+
+
+def term_regex_sql(term: str) -> str:
+    """SQL for the regular expression that finds a search term anywhere in a text.
 
     In a term, % stands for any text, _ for one code point and all else for itself. Each stretch
     between % signs is fixed at its first occurrence, which is always the best choice. Unlike
@@ -43,9 +53,14 @@ def term_matches_sql(text: str, term: str) -> str:
     """
     escaped = rf"regexp_replace({term}, r'([\\.\[\]{{}}()*+?^$|])', r'\\$1')"
     stretches = f"regexp_replace(replace({escaped}, '_', '.'), '%+', ')(?>.*?')"
+    return f"concat('(?s)^(?>.*?', {stretches}, ')')"
+
+
+def term_matches_sql(text: str, term: str) -> str:
+    """SQL for whether a text contains a search term, both given as SQL; null for a null term."""
     return f"""
         CASE WHEN contains({term}, '%') OR contains({term}, '_')
-             THEN {text} RLIKE concat('(?s)^(?>.*?', {stretches}, ')')
+             THEN {text} RLIKE {term_regex_sql(term)}
              ELSE contains({text}, {term}) END
     """
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.functions.lending import is_book_out, is_open
-from circulation.functions.text import is_one_of
+from circulation.functions.text import fits_pattern, is_one_of
 from circulation.policy import OVERDUE
 from circulation.sources.tables import load_table, load_tables
 
@@ -24,7 +24,7 @@ def run_books_out(spark: SparkSession, root: str) -> DataFrame:
 
 def run_titles_like(spark: SparkSession, root: str, pattern: str = "the _% of %") -> DataFrame:
     """List the items whose whole title fits a pattern of % and _, ignoring case."""
-    fits = F.col("item_title").ilike(pattern.replace("\\", "\\\\"))
+    fits = fits_pattern("item_title", pattern)
     return load_table(spark, root, "catalogue").where(fits).select(*_LISTED)
 
 

@@ -1,6 +1,7 @@
 """A branch's export: one JSON object per line, addressed to one of the five stored tables."""
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +34,13 @@ def parse_lines(dump: DataFrame, table: Table, fields: Iterable[Field] | None =
         F.col("payload").rlike(_MAYBE_BARE_FRACTION),
         F.regexp_replace("payload", _BARE_NUMBER, '$1"$2"'),
     ).otherwise(F.col("payload"))
-    # Spark ignores whatever follows an object. Inside an array that ends in a marker it can't.
-    wrapped = F.concat(F.lit("["), payload, F.lit(f', {{"{_END}": ""}}]'))
+    # Spark ignores whatever follows an object. Inside an array that ends in a marker it can't,
+    # and no payload can close that array itself, since the marker is drawn afresh.
+    marker = uuid4().hex
+    wrapped = F.concat(F.lit("["), payload, F.lit(f', {{"{_END}": "{marker}"}}]'))
     objects = F.col("objects")
     well_formed = (
-        (F.size(objects) == 2) & F.get(objects, 0).isNotNull() & F.get(objects, 1)[_END].isNotNull()
+        (F.size(objects) == 2) & F.get(objects, 0).isNotNull() & (F.get(objects, 1)[_END] == marker)
     )
     # Filters aren't pushed below an explode, where each would parse the payload again.
     return (
