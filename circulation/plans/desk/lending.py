@@ -31,9 +31,9 @@ def run_open_loans(spark: SparkSession, root: str) -> DataFrame:
 def run_loans_falling_due(
     spark: SparkSession, root: str, as_of: datetime = CLOSING_TIME, days: int = 14
 ) -> DataFrame:
-    """List the loans whose due date lies in the coming `days` days, today excluded."""
+    """List the open loans whose due date lies in the coming `days` days, today excluded."""
     due, day = F.col("loan_due_date"), today(as_of)
-    coming = (due > day) & (due <= F.date_add(day, days))
+    coming = is_open() & (due > day) & (due <= F.date_add(day, days))
     return load_table(spark, root, "loans").where(coming).select(*_LISTED)
 
 
