@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.operators.rows import union_all
+from circulation.plans.inserts import RejectedRows
 from circulation.schema import BRANCH_DUMP, STORED
 from circulation.sources.dumps import payload_of
 from circulation.sources.folders import Folder
@@ -11,8 +12,22 @@ from circulation.sources.outputs import publish
 from circulation.sources.tables import Tables, load_stored
 
 
-def export_branch_dump(tables: Tables, lines_per_batch: int = 100) -> DataFrame:
-    """One line per stored row, parents first. `seq` may have gaps, which spares a shuffle."""
+def finer_than_seconds(repayments: DataFrame) -> DataFrame:
+    """The repayments whose time has a fraction of a second, which a line cannot express."""
+    return repayments.where(F.expr("extract(SECOND FROM repayment_date) % 1 != 0"))
+
+
+def export_branch_dump(
+    tables: Tables, lines_per_batch: int = 100, whole_seconds: bool = False
+) -> DataFrame:
+    """One line per stored row, parents first. `seq` may have gaps, which spares a shuffle.
+
+    Cutting fractions of a second can make two payments look like one double charge. Such times
+    therefore raise `RejectedRows`, unless `whole_seconds` allows the cut.
+    """
+    finer = finer_than_seconds(tables["repayments"])
+    if not whole_seconds and (first := finer.first()):
+        raise RejectedRows(f"repayment {first.repayment_id} has a fraction of a second", finer)
     lines = union_all(
         tables[name].select(F.lit(name).alias("target_table"), payload_of(table).alias("payload"))
         for name, table in STORED.items()
@@ -25,15 +40,23 @@ def export_branch_dump(tables: Tables, lines_per_batch: int = 100) -> DataFrame:
 
 
 def run_export_branch_dump(
-    spark: SparkSession, root: str, out: str | None = None, lines_per_batch: int = 100
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    lines_per_batch: int = 100,
+    whole_seconds: bool = False,
 ) -> DataFrame:
     """Export the five tables as lines of JSON for another branch, and return the lines.
 
-    Publishes `branch_dump` as `out/export`.
+    Publishes `branch_dump` as `out/export`. A time with a fraction of a second fails the job,
+    unless `whole_seconds` is given: it is then cut, and its row is published in `exact_times`.
     """
+    tables = load_stored(spark, root)
+    choices = {"lines_per_batch": lines_per_batch, "whole_seconds": whole_seconds}
 
     def write(folder: Folder) -> None:
-        folder.write("branch_dump", export_branch_dump(load_stored(spark, root), lines_per_batch))
+        folder.write("branch_dump", export_branch_dump(tables, **choices))
+        if whole_seconds:
+            folder.write("exact_times", finer_than_seconds(tables["repayments"]))
 
-    written = publish(spark, out, "export", write, root=root, lines_per_batch=lines_per_batch)
-    return written.read("branch_dump")
+    return publish(spark, out, "export", write, root=root, **choices).read("branch_dump")
