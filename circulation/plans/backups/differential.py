@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from circulation.functions.rules import all_reasons, first_reason
 from circulation.plans.backups.snapshots import (
-    MANIFEST,
     DamagedSnapshot,
     describe,
+    export_snapshot,
     read_manifest,
+    verify_snapshot,
 )
 from circulation.schema import STORED, Table
 from circulation.sources.folders import Folder
 from circulation.sources.outputs import publish
-from circulation.sources.tables import load_table
+from circulation.sources.tables import load_table, table_versions
+
+BASE_MANIFEST = "base_manifest.json"
 
 
 def table_differences(base: DataFrame, later: DataFrame, key: str) -> DataFrame:
@@ -46,30 +49,57 @@ def table_differences(base: DataFrame, later: DataFrame, key: str) -> DataFrame:
 
 
 def apply_differences(base: DataFrame, differences: DataFrame, key: str) -> DataFrame:
-    present = differences.where("difference != 'removed'").select(base.columns)
-    return base.join(differences.select(key), key, "left_anti").unionByName(present)
+    """The later state, with the `origin` of each row: 'base', 'added' or 'changed'."""
+    present = differences.where("difference != 'removed'")
+    untouched = base.join(differences.select(key), key, "left_anti")
+    return untouched.withColumn("origin", F.lit("base")).unionByName(
+        present.select(*base.columns, F.col("difference").alias("origin"))
+    )
 
 
 def export_differential(base: Folder, table: Table, later: DataFrame, folder: Folder) -> None:
     """Write how `later` differs from the snapshot `base`, and prove that it can be restored.
 
-    The manifest names the base and holds the checksums of both states.
+    The result is a snapshot of the table `differences`, with a second manifest that names the
+    base and holds the checksums of both states.
     """
-    base_entry = read_manifest(base)[table.name]
-    folder.write("differences", table_differences(base.read(table.name), later, table.key))
-    manifest = {"base": base.path, "base_table": base_entry, "table": describe(table.name, later)}
-    folder.write_text(MANIFEST, json.dumps(manifest))
-    restore_differential(folder)
-
-
-def restore_differential(folder: Folder) -> DataFrame:
-    """The table as base plus differences. Raises `DamagedSnapshot` unless its checksum is right."""
-    manifest = json.loads(folder.read_text(MANIFEST))
-    base, table = Folder(folder.spark, manifest["base"]), STORED[manifest["table"]["table_name"]]
-    if read_manifest(base).get(table.name) != manifest["base_table"]:
-        raise DamagedSnapshot(f"{base.path} is no longer the base of {folder.path}")
+    differences = table_differences(base.read(table.name), later, table.key)
+    link = {
+        "base": base.address,
+        "base_table": read_manifest(base)[table.name],
+        "table": describe(table.name, later),
+    }
+    folder.write_text(BASE_MANIFEST, json.dumps(link))
+    export_snapshot({"differences": differences}, folder)
+    _restored(folder, base, link["table"])
+
+
+def restore_differential(folder: Folder, base: Folder | None = None) -> DataFrame:
+    """The table as base plus differences, with each row's `origin`.
+
+    `base` is only needed if it is no longer where it was. Raises `DamagedSnapshot`, saying why,
+    if it is not the base of these differences or if either does not match its manifest.
+    """
+    link = _read_link(folder)
+    base = base or Folder(folder.spark, link["base"])
+    name = link["table"]["table_name"]
+    if read_manifest(base).get(name) != link["base_table"]:
+        raise DamagedSnapshot(f"{base.path} is not the base of {folder.path}")
+    verify_snapshot(folder, strict=True)
+    verify_snapshot(base, strict=True, tables=[name])
+    return _restored(folder, base, link["table"])
+
+
+def _read_link(folder: Folder) -> dict:
+    if not (folder / BASE_MANIFEST).exists():
+        raise DamagedSnapshot(f"{folder.path} names no base, so it is no differential snapshot")
+    return json.loads(folder.read_text(BASE_MANIFEST))
+
+
+def _restored(folder: Folder, base: Folder, expected: dict) -> DataFrame:
+    table = STORED[expected["table_name"]]
     restored = apply_differences(base.read(table.name), folder.read("differences"), table.key)
-    if describe(table.name, restored) != manifest["table"]:
+    if describe(table.name, restored.drop("origin")) != expected:
         raise DamagedSnapshot(f"{base.path} and {folder.path} do not restore {table.name}")
     return restored
 
@@ -79,26 +109,33 @@ def run_differential_snapshot(
 ) -> DataFrame:
     """Back up what differs between a table and the full snapshot at `base`, and return it.
 
-    Publishes `differences` and a manifest as `out/differential`.
+    Publishes `differences` and its manifests as `out/differential`.
     """
 
     def write(folder: Folder) -> None:
         later = load_table(spark, root, table)
         export_differential(Folder(spark, base), STORED[table], later, folder)
 
-    written = publish(spark, out, "differential", write, root=root, base=base, table=table)
-    return written.read("differences")
+    source = {"source": root, "versions": table_versions(spark, root, table)}
+    return publish(spark, out, "differential", write, base=base, **source).read("differences")
 
 
-def run_restore_differential(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Restore the table that the differential snapshot at `root` describes, and return it.
+def run_restore_differential(
+    spark: SparkSession, root: str, out: str | None = None, base: str | None = None
+) -> DataFrame:
+    """Restore the table that the differential snapshot at `root` describes, and report its rows.
 
-    Publishes the table under its own name as `out/restored`.
+    Publishes the table under its own name as `out/restored`. A damaged snapshot or a foreign
+    `base` fails the job before anything is written.
     """
     differential = Folder(spark, root)
-    table = json.loads(differential.read_text(MANIFEST))["table"]["table_name"]
+    expected = _read_link(differential)["table"]
+    table = STORED[expected["table_name"]]
 
     def write(folder: Folder) -> None:
-        folder.write(table, restore_differential(differential))
+        restored = restore_differential(differential, Folder(spark, base) if base else None)
+        folder.write(table.name, restored.drop("origin"))
 
-    return publish(spark, out, "restored", write, root=root).read(table)
+    rows = publish(spark, out, "restored", write, content=expected).read(table.name)
+    origins = differential.read("differences").selectExpr(table.key, "difference AS origin")
+    return rows.join(origins, table.key, "left").fillna({"origin": "base"})

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.functions.checksums import table_checksum
+from circulation.schema import STORED
 from circulation.sources.folders import Folder, side_by_side
 from circulation.sources.outputs import publish
-from circulation.sources.tables import Tables, load_stored
+from circulation.sources.tables import Tables, load_stored, table_versions
 
 MANIFEST = "manifest.json"
 
@@ -23,6 +24,16 @@ _REPORT_COLUMNS = pa.schema(
 
 # Whatever the session allows, a damaged file must fail the read and every file's schema counts.
 _STRICT_READ = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False, "mergeSchema": True}
+# How Hadoop and Spark report that files cannot be read as one Parquet table.
+_FILE_ERRORS = (
+    "ChecksumException",
+    "BlockMissingException",
+    "can not read class org.apache.parquet",
+    "FAILED_READ_FILE",
+    "CANNOT_READ_FILE_FOOTER",
+    "CANNOT_MERGE_SCHEMAS",
+    "UNABLE_TO_INFER_SCHEMA",
+)
 
 _log = logging.getLogger(__name__)
 
@@ -59,13 +70,17 @@ def describe(name: str, rows: DataFrame) -> dict:
     return _entry(name, rows, rows.agg(*_content(rows)).first().asDict())
 
 
-def verify_snapshot(snapshot: Folder, strict: bool = False) -> DataFrame:
-    """Read every table in full and report it as 'ok', 'mismatch', 'missing' or 'unreadable'.
+def verify_snapshot(
+    snapshot: Folder, strict: bool = False, tables: list[str] | None = None
+) -> DataFrame:
+    """Read `tables`, or all, and report each as 'ok', 'mismatch', 'missing' or 'unreadable'.
 
     Nothing is written, and one damaged table does not stop the check of the others. With
-    `strict`, any damage then raises `DamagedSnapshot`.
+    `strict`, any damage then raises `DamagedSnapshot`. A failure that says nothing about the
+    files, such as a cancelled job, is raised as it is.
     """
-    report = _check_tables(snapshot)
+    manifest = read_manifest(snapshot)
+    report = _check_tables(snapshot, [manifest[name] for name in tables or manifest])
     damaged = {row["table_name"]: row["status"] for row in report if row["status"] != "ok"}
     if strict and damaged:
         raise DamagedSnapshot(f"{snapshot.path} is damaged: {damaged}")
@@ -87,7 +102,7 @@ def _entry(name: str, rows: DataFrame, content: dict) -> dict:
     return {"table_name": name} | shape | content
 
 
-def _check_tables(snapshot: Folder) -> list[dict]:
+def _check_tables(snapshot: Folder, entries: list[dict]) -> list[dict]:
     def check(expected: dict) -> dict:
         name = expected["table_name"]
         row = {"table_name": name, "expected_rows": expected["row_count"]}
@@ -97,12 +112,14 @@ def _check_tables(snapshot: Folder) -> list[dict]:
             rows = snapshot.spark.read.options(**_STRICT_READ).parquet(snapshot.table(name).path)
             found = describe(name, rows)
         except (PySparkException, Py4JJavaError) as error:
+            if not any(condition in str(error) for condition in _FILE_ERRORS):
+                raise
             _log.warning("cannot read %s in %s: %.300s", name, snapshot.path, error)
             return row | {"status": "unreadable"}
         status = "ok" if found == expected else "mismatch"
         return row | {"status": status, "found_rows": found["row_count"]}
 
-    return side_by_side(snapshot.spark, check, read_manifest(snapshot).values())
+    return side_by_side(snapshot.spark, check, entries)
 
 
 def publish_snapshot(spark: SparkSession, root: str, out: str | None, *tables: str) -> Folder:
@@ -111,7 +128,9 @@ def publish_snapshot(spark: SparkSession, root: str, out: str | None, *tables: s
     def write(folder: Folder) -> None:
         export_snapshot(load_stored(spark, root, *tables), folder)
 
-    return publish(spark, out, "snapshot", write, root=root, tables=tables)
+    # A backup must stand alone, so unlike other results it inherits nothing from its root.
+    versions = table_versions(spark, root, *(tables or STORED))
+    return publish(spark, out, "snapshot", write, source=root, versions=versions)
 
 
 def run_export_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

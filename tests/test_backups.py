@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from circulation.plans.backups import snapshots
 from circulation.plans.backups.differential import (
     run_differential_snapshot,
     run_restore_differential,
@@ -98,7 +99,27 @@ def test_base_and_differences_restore_the_later_state(spark, snapshot, tmp_path,
         999: ("added", None),
     }
     differential = f"{out}/differential"
-    assert_same_rows(dicts(run_restore_differential(spark, differential)), later)
+    restored = run_restore_differential(spark, differential)
+    assert_same_rows(dicts(restored.drop("origin")), later)
+    assert values(restored.where("origin != 'base'"), "origin") == ["added", "changed"]
+
+    run_export_snapshot(spark, str(tmp_path), out)
+    with pytest.raises(DamagedSnapshot, match="is not the base"):
+        run_restore_differential(spark, differential, out, base=f"{out}/snapshot")
     add_file(base, "loans", others[:1])
-    with pytest.raises(DamagedSnapshot):
-        run_restore_differential(spark, differential)
+    with pytest.raises(DamagedSnapshot, match="'loans': 'mismatch'"):
+        run_restore_differential(spark, differential, out)
+    cut = next(Path(differential, "differences.parquet").glob("*.parquet"))
+    cut.write_bytes(cut.read_bytes()[:100])
+    with pytest.raises(DamagedSnapshot, match="'differences': 'unreadable'"):
+        run_restore_differential(spark, differential, out, base=str(snapshot))
+    assert not Path(out, "restored").exists()
+
+
+def test_a_failure_of_the_cluster_is_not_taken_for_damage(spark, snapshot, monkeypatch):
+    def failing(_, rows):
+        rows.selectExpr("raise_error('the job was cancelled')").collect()
+
+    monkeypatch.setattr(snapshots, "describe", failing)
+    with pytest.raises(Exception, match="the job was cancelled"):
+        run_verify_snapshot(spark, str(snapshot))

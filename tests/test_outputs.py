@@ -1,14 +1,28 @@
 """Publishing whole or not at all, and restarting after a stop."""
 
+from contextvars import Context
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from circulation.plans import daily_close
+from circulation.plans.backups.snapshots import run_export_snapshot
+from circulation.plans.loans.changes import run_merge_loan_changes
+from circulation.sources import scratch
 from circulation.sources.outputs import publish
 from circulation.sources.scratch import discard, materialise, shared_folder
-from tests.support import assert_no_passwords, assert_same_rows, dicts, read_rows
+from circulation.sources.tables import MissingColumns, load_table
+from tests.support import (
+    add_file,
+    arrow_table,
+    assert_no_passwords,
+    assert_same_rows,
+    dicts,
+    read_rows,
+    write_tables,
+)
 
 
 def test_a_failed_write_publishes_nothing_and_can_be_repeated(spark, out):
@@ -71,9 +85,39 @@ def test_the_daily_close_resumes_without_applying_a_change_twice(spark, odd, out
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(daily_close, "publish_snapshot", stop)
-        daily_close.run_daily_close(spark, odd, out)
+        daily_close.run_daily_close(spark, odd, out, as_of=None)
     members = read_rows(f"{out}/tables", "members")
-    summary = dicts(daily_close.run_daily_close(spark, odd, out))
+    summary = dicts(daily_close.run_daily_close(spark, odd, out, as_of=None))
     assert [row["verified"] for row in summary] == [True] * 5 + [None] * 8
     assert_same_rows(read_rows(f"{out}/snapshot", "members"), members)
     assert_no_passwords(out)
+
+
+@pytest.mark.parametrize(
+    "job, table", [(run_export_snapshot, "loans"), (run_merge_loan_changes, "loan_changes")]
+)
+def test_an_old_result_does_not_pass_for_that_of_new_input(spark, tmp_path, out, job, table):
+    root = write_tables(tmp_path)
+    job(spark, root, out)
+    add_file(root, table, [{"loan_id": 1}])
+    with pytest.raises(FileExistsError):
+        job(spark, root, out)
+
+
+def test_only_a_sparse_table_may_lack_a_column(spark, tmp_path):
+    root = tmp_path / "a library"
+    root.mkdir()
+    for table, column in (("loans", "loan_return_date"), ("member_patches", "city")):
+        pq.write_table(arrow_table(table, [(1,)]).drop_columns(column), root / f"{table}.parquet")
+    assert load_table(spark, str(root), "member_patches").first().city is None
+    with pytest.raises(MissingColumns, match="loan_return_date"):
+        load_table(spark, str(root), "loans")
+
+
+def test_scratch_made_outside_any_scope_is_removed_at_exit(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_until_exit", [])
+    written = Context().run(materialise, spark.range(3))
+    file = Path(written.inputFiles()[0].removeprefix("file:"))
+    assert file.exists()
+    scratch._remove_leftovers()
+    assert not file.exists()
