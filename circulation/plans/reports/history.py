@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.functions.text import is_one_of
-from circulation.operators.joins import skew_join
+from circulation.operators.joins import multiplies_rows, skew_join, tiled_join
 from circulation.operators.rows import latest_per_key, union_all
 from circulation.policy import OVERDUE
 from circulation.sources.folders import Folder
@@ -26,10 +26,14 @@ def fined_loans(
     """Every loan of a stored item, paired with every fine of its stored member.
 
     Members and fines meet first, while both are small, and the join that multiplies rows comes
-    last, so its output is never shuffled.
+    last, so its output is never shuffled. Adaptive execution splits a member with many loans, but
+    goes by input size. If any member also has many fines, that join is cut into tiles instead.
     """
     debts = skew_join(fines, members.drop("password_hash", "salt"), "member_id")
-    return skew_join(skew_join(loans, catalogue, "item_id"), debts, "member_id")
+    titled = skew_join(loans, catalogue, "item_id")
+    if multiplies_rows(fines, "member_id"):
+        return tiled_join(titled, debts, ["member_id"], split_by=("loan_id", "fine_id"))
+    return skew_join(titled, debts, "member_id")
 
 
 def loan_history(
@@ -130,5 +134,7 @@ def run_refresh_loan_history(
         refreshed, differences = refresh_loan_history(stored, changes, *others)
         folder.write_all(loan_history=refreshed, differences=differences)
 
-    written = publish(spark, out, "refreshed_history", refresh, root=root, history=history)
+    written = publish(
+        spark, out, "refreshed_history", refresh, root, ["loan_changes"], history=history
+    )
     return written.read("differences")

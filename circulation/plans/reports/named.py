@@ -16,6 +16,8 @@ from circulation.plans.reports.history import HISTORY_TABLES, items_overdue, loa
 from circulation.policy import CLOSING_TIME, DUE_SOON_DAYS, OVERDUE
 from circulation.sources.tables import Tables, load_stored
 
+_VIEWS = {"loan_history": loan_history, "items_overdue": items_overdue}
+
 _ROUTINES = (
     """
     CREATE OR REPLACE TEMPORARY FUNCTION total_loans(on_date DATE)
@@ -28,6 +30,7 @@ _ROUTINES = (
     RETURN SELECT item_title, year_of_publication
            FROM catalogue
            WHERE {title_matches_sql("item_title", "term")}
+           ORDER BY year_of_publication DESC, item_title
     """,
     f"""
     CREATE OR REPLACE TEMPORARY FUNCTION loans_due(
@@ -63,31 +66,31 @@ _LOANS_PER_DAY = """
 SAMPLE_TERMS = ("The", "g_rden%of", "[a-c]", "\\", None)
 
 
-def relations(tables: Tables, as_of: datetime | None = None) -> Tables:
-    """All that can be read by name: the five tables, loans with their fee, and the two views."""
-    joined = [tables[name] for name in HISTORY_TABLES]
-    return tables | {
-        "loans": overdue_fee(tables["loans"], as_of),
-        "loan_history": loan_history(*joined),
-        "items_overdue": items_overdue(*joined),
-    }
+def scan(tables: Tables, name: str, as_of: datetime | None = None) -> DataFrame:
+    """Every row and column of a table or view. Loans come with their fee."""
+    if name in _VIEWS:
+        return _VIEWS[name](*[tables[table] for table in HISTORY_TABLES])
+    return overdue_fee(tables[name], as_of) if name == "loans" else tables[name]
 
 
-def scan(tables: Tables, name: str, as_of: datetime | None = None) -> DataFrame:
-    """Every row and column of a table or view."""
-    return relations(tables, as_of)[name]
+def register_tables(tables: Tables, as_of: datetime | None = None) -> None:
+    """Make the tables queryable by name in this session."""
+    for name in tables:
+        scan(tables, name, as_of).createOrReplaceTempView(name)
 
 
 def register_views(tables: Tables, as_of: datetime | None = None) -> None:
-    """Make all seven `relations` queryable by name in this session."""
-    for name, rows in relations(tables, as_of).items():
-        rows.createOrReplaceTempView(name)
+    """Make the five tables and the two views queryable by name in this session."""
+    register_tables(tables, as_of)
+    for name in _VIEWS:
+        scan(tables, name).createOrReplaceTempView(name)
 
 
 def register_routines(spark: SparkSession) -> None:
     """Make `total_loans(date)`, `title_search(term)` and `loans_due(date)` callable in SQL.
 
-    They read the views of `register_views`. As with any table, order their rows in the query.
+    They read `loans` and `catalogue` as `register_tables` names them. A search gives its rows
+    newest first, for as long as the calling query neither joins nor groups them.
     """
     for statement in _ROUTINES:
         spark.sql(statement)
@@ -114,7 +117,8 @@ def run_sql_views(spark: SparkSession, root: str, as_of: datetime = CLOSING_TIME
 
 def run_sql_scalar_function(spark: SparkSession, root: str) -> DataFrame:
     """Call `total_loans` in SQL for every day from the first loan to the last."""
-    open_library(spark, root)
+    register_tables(load_stored(spark, root, "loans", "catalogue"))
+    register_routines(spark)
     return spark.sql(_LOANS_PER_DAY)
 
 
@@ -128,7 +132,8 @@ def run_sql_table_function(
 
     Arguments are bound as parameters and never become part of the SQL text.
     """
-    open_library(spark, root, as_of)
+    register_tables(load_stored(spark, root, "loans", "catalogue"), as_of)
+    register_routines(spark)
     search = """
         SELECT 'title_search' AS routine_name, CAST(:term AS STRING) AS argument,
                item_title, year_of_publication AS result_date
