@@ -44,10 +44,10 @@ def refused_claims(
     A value is taken if it is in `held` or went to an earlier turn. A turn succeeds if none of
     its claims is refused. No turn may claim the same value twice.
     """
-    contested = materialise(_contested(claims, held))
+    contested, size = materialise_and_count(_contested(claims, held))
     blocked = contested.where("is_held").select("turn").distinct()
     hopeful = skew_join(contested, blocked, "turn", "left_anti").drop("is_held")
-    winners = _winning_turns(hopeful, rows_per_group)
+    winners = _winning_turns(hopeful, size, rows_per_group)
     owners = skew_join(contested, winners, "turn").select(*VALUE, F.col("turn").alias("owner"))
     refused = skew_join(contested, owners, VALUE, "left").where("is_held OR owner < turn")
     return refused.select("turn", *VALUE)
@@ -64,9 +64,8 @@ def _contested(claims: DataFrame, held: DataFrame) -> DataFrame:
     return skew_join(claims, demand.drop("claims"), VALUE)
 
 
-def _winning_turns(claims: DataFrame, rows_per_group: int) -> DataFrame:
-    """Settle what is certain in bulk and play tangles in order, until few claims remain."""
-    pending, size = materialise_and_count(claims)
+def _winning_turns(pending: DataFrame, size: int, rows_per_group: int) -> DataFrame:
+    """Of at most `size` claims, settle the certain in bulk and play the tangles in order."""
     winners = []
     while size > rows_per_group:
         winners.append(materialise(_certain_winners(pending, rows_per_group)))

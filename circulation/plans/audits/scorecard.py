@@ -8,15 +8,15 @@ without shuffling its rows.
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.functions.rules import any_of, bad_email, bounds
 from circulation.functions.text import folded
-from circulation.operators.constraints import orphaned_ids, repeated_values
 from circulation.operators.joins import flag_matches
-from circulation.operators.rows import union_all
-from circulation.schema import STORED, Table
+from circulation.operators.rows import one_row_per_case, union_all
+from circulation.schema import ID, STORED, TEXT, Table
 from circulation.sources.folders import Folder, side_by_side
 from circulation.sources.outputs import publish
 from circulation.sources.scratch import materialise
@@ -42,17 +42,15 @@ def integrity_scorecard(tables: Tables) -> tuple[DataFrame, DataFrame]:
     hash is shown by its length only.
     """
     spark = tables["loans"].sparkSession
-    failing = union_all(side_by_side(spark, partial(_failing_rows, tables), STORED.values()))
+    found, counts = zip(*side_by_side(spark, partial(_failing_rows, tables), STORED.values()))
+    failing = union_all(found)
     broken_rules = F.array_union("violations.rule_name", F.array(F.lit(ANY_RULE)))
     failures = (
         failing.withColumn("rule_name", F.explode(broken_rules))
         .groupBy("table_name", "rule_name")
         .agg(F.count("*").alias("rows_failed"), F.min("row_key").alias("first_row_key"))
     )
-    sizes = union_all(
-        tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_checked"))
-        for name in STORED
-    )
+    sizes = spark.createDataFrame(pa.table({"table_name": list(STORED), "rows_checked": counts}))
     scorecard = (
         sizes.withColumn("rule_name", F.explode(F.lit([*RULES, ANY_RULE])))
         .join(failures, ["table_name", "rule_name"], "left")
@@ -62,22 +60,38 @@ def integrity_scorecard(tables: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def _set_rules(tables: Tables, table: Table) -> list[_SetRule]:
-    rows, rules = tables[table.name], []
-    distinct = [("primary_key", table.key, F.col(table.key))]
-    distinct += [("unique", column, folded(column)) for column in table.unique_columns]
-    for name, column, value in distinct:
-        repeated = repeated_values(rows.select(value.alias("value")), ["value"])
-        rules.append(_SetRule(name, column, value, repeated.select("value")))
-    for column, parent in table.parents.items():
-        orphaned = orphaned_ids(rows, column, tables[parent], STORED[parent].key)
-        rules.append(_SetRule("foreign_key", column, F.col(column), orphaned))
-    # One job finds the faulty values of all rules, each under the name of its column.
-    faulty = materialise(union_all(rule.faulty.toDF(rule.column) for rule in rules))
-    return [rule._replace(faulty=faulty.select(rule.column).toDF("value")) for rule in rules]
-
-
-def _failing_rows(tables: Tables, table: Table) -> DataFrame:
-    """One row per row of the table that breaks a rule, with an array of its `violations`."""
+    """The rules that span rows. One scan and one aggregate find the faulty values of them all."""
+    tested = [("primary_key", table.key, "id", F.col(table.key))]
+    tested += [("unique", column, "name", folded(column)) for column in table.unique_columns]
+    tested += [("foreign_key", column, "id", F.col(column)) for column in table.parents]
+    neither = {"id": F.lit(None).cast(ID), "name": F.lit(None).cast(TEXT)}
+    cases = [
+        (value.isNotNull(), {"column_name": column} | neither | {kind: value})
+        for _, column, kind, value in tested
+    ]
+    keys = [
+        tables[parent].select(
+            F.lit(column).alias("column_name"),
+            F.col(STORED[parent].key).alias("id"),
+            F.lit(True).alias("is_parent"),
+        )
+        for column, parent in table.parents.items()
+    ]
+    is_reference = F.col("column_name").isin(list(table.parents))
+    faulty = materialise(
+        union_all([one_row_per_case(tables[table.name], [], cases), *keys])
+        .groupBy("column_name", "id", "name")
+        .agg(F.count("*").alias("rows"), F.count("is_parent" if keys else "*").alias("parents"))
+        .where(F.when(is_reference, F.col("parents") == 0).otherwise(F.col("rows") > 1))
+    )
+    return [
+        _SetRule(name, column, value, faulty.where(F.col("column_name") == column).select(kind))
+        for name, column, kind, value in tested
+    ]
+
+
+def _failing_rows(tables: Tables, table: Table) -> tuple[DataFrame, int]:
+    """The rows that break a rule, each with its `violations`, and how many rows were checked."""
     tests = [("primary_key", table.key, F.isnull(table.key))]
     tests += [("required", f.name, F.isnull(f.name)) for f in table.fields if f.required]
     tests += [("bounds", bound.column, bound.broken) for bound in bounds(table.fields)]
@@ -86,7 +100,8 @@ def _failing_rows(tables: Tables, table: Table) -> DataFrame:
     rows = tables[table.name]
     for rule in _set_rules(tables, table):
         flag = f"{rule.column}_is_faulty"
-        rows = flag_matches(rows.withColumn("value", rule.value), rule.faulty, "value", flag)
+        faulty = rule.faulty.toDF("value")
+        rows = flag_matches(rows.withColumn("value", rule.value), faulty, "value", flag)
         tests.append((rule.name, rule.column, F.col(flag)))
 
     def violation(rule: str, column: str) -> Column:
@@ -98,12 +113,14 @@ def _failing_rows(tables: Tables, table: Table) -> DataFrame:
         )
 
     violations = [F.when(broken, violation(rule, column)) for rule, column, broken in tests]
+    checked = Observation()
+    rows = rows.observe(checked, F.count("*").alias("rows"))
     failing = rows.where(any_of(broken for _, _, broken in tests)).select(
         F.lit(table.name).alias("table_name"),
         F.col(table.key).alias("row_key"),
         F.array_compact(F.array(*violations)).alias("violations"),
     )
-    return materialise(failing)
+    return materialise(failing), checked.get["rows"]
 
 
 def run_integrity_scorecard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ def release_returned_books(catalogue: DataFrame, changed: DataFrame) -> DataFram
     """
     returned = changed.where(~is_open()).select("item_id").distinct()
     return (
-        flag_matches(catalogue, returned, "item_id", "released")
+        flag_matches(catalogue, returned, "item_id", "released", repeats=False)
         .withColumn("released", F.col("released") & is_book_out())
         .withColumn(
             "current_status",
@@ -76,9 +76,10 @@ def run_release_returned_books(spark: SparkSession, root: str, out: str | None =
         released = items.where("released").select("item_id")
         folder.write_all(catalogue=items.drop("released"), released_items=released)
 
-    written = publish(spark, out, "released_books", write, root=root)
+    written = publish(spark, out, "released_books", write, root, ["loan_changes"])
     statuses = written.read("catalogue").select("item_id", "current_status")
-    return flag_matches(statuses, written.read("released_items"), "item_id", "released")
+    released = written.read("released_items")
+    return flag_matches(statuses, released, "item_id", "released", repeats=False)
 
 
 def run_refresh_item_status(

@@ -33,9 +33,9 @@ def archive_former_members(
     leaving = materialise(gone.select("member_id").join(staying, "member_id", "left_anti"))
     closed = materialise(skew_join(fines, leaving, "member_id").select("fine_id"))
     return {
-        "members": flag_matches(members, leaving, "member_id", "archived"),
+        "members": flag_matches(members, leaving, "member_id", "archived", repeats=False),
         "loans": flag_matches(loans, leaving, "member_id", "archived"),
-        "overdue_fines": flag_matches(fines, closed, "fine_id", "archived"),
+        "overdue_fines": flag_matches(fines, closed, "fine_id", "archived", repeats=False),
         "repayments": flag_matches(repayments, closed, "fine_id", "archived"),
     }
 

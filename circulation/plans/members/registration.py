@@ -40,9 +40,10 @@ def admit_requests(members: DataFrame, screened: DataFrame) -> tuple[DataFrame,
         .withColumn("reason", F.coalesce("reason", F.substring_index("clashes", ",", 1)))
         .drop("clashes")
     )
-    accepted = decided.where(F.isnull("reason")).drop("reason")
+    accepted = decided.where(F.isnull("reason")).select("seq")
+    ids = assign_ids(accepted, ["seq"], "member_id", next_id(members, "member_id"))
     return (
-        assign_ids(accepted, ["seq"], "member_id", next_id(members, "member_id")),
+        screened.drop("reason").join(ids, "seq"),
         decided.where(F.isnotnull("reason")).drop("password_hash", "salt", "salt_drawn"),
     )
 
@@ -59,17 +60,18 @@ def with_new_members(members: DataFrame, registered: DataFrame) -> DataFrame:
 def run_register_members(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Register all applicants, and report each request's new id or why it was turned down.
 
-    Publishes `members`, `registered` and `rejected_requests` as `out/registrations`. The report
-    shows a hash only if the applicant supplied its salt and can therefore check it.
+    Publishes `members`, `registered` and `rejected_requests` as `out/registrations`, where the
+    stored members are inherited rather than written again. The report shows a hash only if the
+    applicant supplied its salt and can therefore check it.
     """
     members, requests = load_tables(spark, root, "members", "member_requests")
 
     def write(folder: Folder) -> None:
         registered, rejects = register_members(members, requests)
-        enlarged = with_new_members(members, registered)
-        folder.write_all(members=enlarged, registered=registered, rejected_requests=rejects)
+        added = registered.select(MEMBERS.columns)
+        folder.write_all(added_members=added, registered=registered, rejected_requests=rejects)
 
-    written = publish(spark, out, "registrations", write, root=root)
+    written = publish(spark, out, "registrations", write, root, ["member_requests"])
     checkable = F.when(~F.col("salt_drawn"), hex_text("password_hash"))
     return union_all([written.read("registered"), written.read("rejected_requests")]).select(
         "seq", "member_id", "username", "email", checkable.alias("password_hash"), "reason"

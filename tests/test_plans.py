@@ -9,8 +9,10 @@ from circulation.cli import find_jobs
 from circulation.plans.layout import run_cluster_table
 from circulation.plans.loans.changes import merge_loan_changes
 from circulation.plans.loans.returns import record_returns
+from circulation.plans.reports.history import loan_history
+from circulation.sources.folders import Folder
 from circulation.sources.tables import load_tables
-from tests.support import plan_of
+from tests.support import frame, item, member, plan_of
 
 
 @pytest.fixture
@@ -63,3 +65,40 @@ def test_clustered_files_hold_separate_stretches_of_time(spark, tiny):
     files = run_cluster_table(spark, tiny).groupBy(F.input_file_name())
     spans = sorted(row[1:] for row in files.agg(F.min("loan_date"), F.max("loan_date")).collect())
     assert len(spans) > 1 and all(end <= start for (_, end), (start, _) in pairwise(spans))
+
+
+def test_no_task_pairs_most_of_a_hot_members_loans_and_fines(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    owners = [key % 50 if key % 3 else 0 for key in range(12_000)]
+    history = loan_history(
+        frame(spark, "loans", [(key, owner, 1) for key, owner in enumerate(owners)]),
+        frame(spark, "members", [member(key) for key in range(50)]),
+        frame(spark, "catalogue", [item(1)]),
+        frame(spark, "overdue_fines", list(enumerate(owners[:9000]))),
+    )
+    made = [row["count"] for row in history.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == sum(owners.count(key) * owners[:9000].count(key) for key in range(50))
+    assert max(made) < sum(made) / 2
+
+
+@pytest.mark.parametrize(
+    "name, table, scans, writes",
+    [
+        ("integrity_scorecard", "loans", 2, 12),
+        ("append_loan_batches", "loans", 0, 6),
+        ("register_members", "members", 1, 8),
+    ],
+)
+def test_how_often_a_job_writes_and_scans_for_it(
+    spark, tiny, settings, monkeypatch, name, table, scans, writes
+):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    plans, write = [], Folder.write
+
+    def recording(folder, written, rows):
+        plans.append(plan_of(rows))
+        return write(folder, written, rows)
+
+    monkeypatch.setattr(Folder, "write", recording)
+    find_jobs()[name](spark, tiny)
+    assert (sum(plan.count(f"/{table}.parquet") for plan in plans), len(plans)) == (scans, writes)
