@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from circulation.functions.text import term_matches_sql
+from circulation.functions.text import term_matches_sql, term_regex_sql
 from circulation.operators.joins import skew_join, tiled_join
 from circulation.operators.rows import spread
 from circulation.sources.scratch import (
@@ -14,8 +14,10 @@ from circulation.sources.scratch import (
     materialise_and_measure,
 )
 
-# The lengths that an anchor may have, longest first. A term of only wildcards has the empty one.
-ANCHOR_LENGTHS = (8, 5, 3, 2, 1, 0)
+# An anchor is a literal stretch of a term, up to this length. It is looked up by its stem: the
+# longest of these beginnings that it has.
+ANCHOR_LENGTH = 48
+STEM_LENGTHS = (6, 3, 2, 1, 0)
 
 # Trying this many terms on a text costs about as much as cutting it into anchors.
 FEW_TERMS = 500
@@ -33,7 +35,8 @@ def containment_join(
     """Pair each row of `terms` with the rows of `texts` of equal `on` whose `text` has its `term`.
 
     With `wildcards`, % in a term stands for any text and _ for one code point. The rows of
-    `terms` must be distinct. A group of at most `few_terms` terms simply tries them all.
+    `terms` must be distinct. A group of at most `few_terms` terms simply tries them all. A term
+    without a literal character has to meet every text, so answer such terms some other way.
     """
     on = list(on)
     if not on:
@@ -50,58 +53,70 @@ def containment_join(
 
 
 def _anchored_join(terms: DataFrame, texts: DataFrame, on: list[str], wildcards: bool) -> DataFrame:
-    """Join each term only to the texts that hold its rarest run of literal characters.
+    """Join each term only to the texts that hold the whole of its rarest literal stretch.
 
-    A text can only match if it holds every such run, so nothing is lost.
+    A text can only match if it holds every such stretch, so nothing is lost. A term without
+    wildcards is its own anchor, and so meets only texts that it matches.
     """
     key = [*on, "anchor"]
-    choices, lengths = materialise_and_measure(
-        _possible_anchors(terms, wildcards), F.collect_set("anchor_length")
+    choices, stem_lengths = materialise_and_measure(
+        _possible_anchors(terms, wildcards), F.collect_set(F.length("stem"))
     )
     numbered = materialise(spread(texts).withColumn("text_id", F.monotonically_increasing_id()))
-    each_length = F.explode(F.lit(list(lengths)).cast("array<int>"))
-    runs = _with_runs(_with_pieces(numbered).withColumn("anchor_length", each_length), "piece")
-    postings = materialise(
-        skew_join(runs.select(*key, "text_id"), choices.select(key).distinct(), key, "left_semi")
-    )
+    postings = materialise(_occurrences(choices, numbered, on, list(stem_lengths)))
     anchored = materialise(
         skew_join(choices, postings.groupBy(key).count(), key, "left")
         .groupBy(terms.columns)
         .agg(F.min_by("anchor", F.zeroifnull("count")).alias("anchor"))
+        .withColumn("regex", F.expr(term_regex_sql("term")))
     )
     chosen = skew_join(postings, anchored.select(key).distinct(), key, "left_semi").distinct()
     holders = materialise(chosen.join(numbered, [*on, "text_id"]).drop("text_id"))
-    return tiled_join(anchored, holders, key).where(_matches(wildcards)).drop("anchor")
-
-
-def _with_pieces(texts: DataFrame) -> DataFrame:
-    """Cut each text into overlapping pieces, as taking a run costs time up to its position."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(_PIECE_LENGTH))
-    piece = F.substr("text", "piece_start", F.lit(_PIECE_LENGTH + ANCHOR_LENGTHS[0] - 1))
-    return texts.withColumn("piece_start", F.explode(starts)).withColumn("piece", piece)
+    # Unlike RLIKE, this compiles a term's expression once for all the texts that it meets in turn.
+    found = F.regexp_instr("text", F.col("regex")) > 0 if wildcards else F.contains("text", "term")
+    matches = (F.col("term") == F.col("anchor")) | found
+    return tiled_join(anchored, holders, key).where(matches).drop("anchor", "regex")
 
 
 def _possible_anchors(terms: DataFrame, wildcards: bool) -> DataFrame:
-    """Every literal run of each term, of the greatest anchor length that the term allows."""
+    """Each literal stretch of each term as an `anchor`, with its `stem`."""
     literals = F.split("term", "[%_]") if wildcards else F.array("term")
-    longest = F.array_max(F.transform(literals, F.length))
-    length = F.coalesce(*[F.when(F.col("longest") >= n, n) for n in ANCHOR_LENGTHS])
-    stretches = terms.withColumn("longest", longest).select(
-        *terms.columns, length.alias("anchor_length"), F.explode(literals).alias("literal")
+    anchor = F.left(F.nvl("literal", F.lit("")), F.lit(ANCHOR_LENGTH))
+    stem_length = F.coalesce(*[F.when(F.length(anchor) >= n, n) for n in STEM_LENGTHS])
+    return terms.withColumn("literal", F.explode_outer(F.array_remove(literals, ""))).select(
+        *terms.columns, anchor.alias("anchor"), F.left(anchor, stem_length).alias("stem")
+    )
+
+
+def _occurrences(
+    anchors: DataFrame, texts: DataFrame, on: list[str], stem_lengths: list[int]
+) -> DataFrame:
+    """A row of `anchor` and `text_id` for each place where a text holds one of the anchors.
+
+    Where a stem occurs, the text is cut to each length that anchors of that stem have. The work
+    for a text is thus bounded by its own length, however many terms there are.
+    """
+    lengths = anchors.select(*on, "stem", F.length("anchor").alias("anchor_length")).distinct()
+    # Texts are cut into overlapping pieces, as taking a stretch costs time up to its position.
+    last_start = F.greatest(F.length("text"), F.lit(1))
+    piece_starts = F.sequence(F.lit(1), last_start, F.lit(_PIECE_LENGTH))
+    piece = F.substr("text", "piece_start", F.lit(_PIECE_LENGTH + ANCHOR_LENGTH - 1))
+    places = F.least(F.length("piece") - F.col("stem_length") + 1, F.lit(_PIECE_LENGTH))
+    starts = F.sequence(F.lit(1), F.when(F.col("stem_length") == 0, 1).otherwise(places))
+    stems = (
+        texts.withColumn("piece_start", F.explode(piece_starts))
+        .select(*on, "text_id", piece.alias("piece"))
+        .withColumn("stem_length", F.explode(F.lit(stem_lengths).cast("array<int>")))
+        .where(places > 0)
+        .withColumn("start", F.explode(starts))
+        .withColumn("stem", F.substr("piece", "start", "stem_length"))
     )
-    return _with_runs(stretches, "literal").drop("literal")
-
-
-def _with_runs(rows: DataFrame, text: str) -> DataFrame:
-    """One row for each run of `anchor_length` characters, as `anchor`."""
-    length = F.col("anchor_length")
-    last_start = F.when(length == 0, 1).otherwise(F.length(text) - length + 1)
-    return (
-        rows.where(F.length(text) >= length)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn("anchor", F.substr(text, "start", length))
-        .drop("start")
+    # Spark's size estimate ignores the explodes, and might otherwise broadcast their output.
+    cuts = skew_join(stems, lengths.hint("shuffle_hash"), [*on, "stem"]).select(
+        *on, "text_id", F.substr("piece", "start", "anchor_length").alias("anchor")
     )
+    key = [*on, "anchor"]
+    return skew_join(cuts, anchors.select(key).distinct(), key, "left_semi")
 
 
 def _matches(wildcards: bool) -> Column:

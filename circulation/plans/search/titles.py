@@ -4,13 +4,14 @@ Case is ignored, accents and spaces are not. In a term, % stands for any text an
 point. A null term finds nothing and an empty one everything.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from circulation.functions.text import title_matches_sql
 from circulation.operators.joins import skew_join
 from circulation.operators.numbering import assign_ids
 from circulation.operators.patterns import containment_join
+from circulation.operators.rows import union_all
 from circulation.sources.tables import load_table, load_tables
 
 DEFAULT_TERM = "The"
@@ -34,17 +35,38 @@ def title_search_batch(searches: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     asked = searches.select("seq", F.lower("search_term").alias("term"))
     terms = asked.select("term").where(F.isnotnull("term")).distinct()
+    titles, has_literal = _distinct_titles(catalogue), F.col("term").rlike("[^%_]")
     newest = F.min_by("item_id", "seniority").alias("newest_item_id")
     answers = (
-        containment_join(terms, _distinct_titles(catalogue), wildcards=True)
+        containment_join(terms.where(has_literal), titles, wildcards=True)
         .groupBy("term")
         .agg(F.sum("copies").alias("hits"), newest)
+        .unionByName(_answers_by_length(terms.where(~has_literal), titles))
     )
     return skew_join(asked.distinct(), answers, "term", "left").select(
         "seq", F.zeroifnull("hits").alias("hits"), "newest_item_id"
     )
 
 
+def _answers_by_length(terms: DataFrame, titles: DataFrame) -> DataFrame:
+    """A term of only wildcards matches every title with as many characters as it has `_`.
+
+    The window runs over one row for each length that occurs, from the longest down.
+    """
+    needs = terms.withColumn("length", F.length(F.replace("term", F.lit("%"))))
+    newest = F.when(F.isnotnull("item_id"), F.struct("seniority", "item_id"))
+    no_shorter = Window.orderBy(F.desc("length"))
+    totals = (
+        union_all([titles.withColumn("length", F.length("text")), needs])
+        .groupBy("length")
+        .agg(
+            F.sum(F.sum("copies")).over(no_shorter).alias("hits"),
+            F.min(F.min(newest)).over(no_shorter)["item_id"].alias("newest_item_id"),
+        )
+    )
+    return skew_join(needs, totals, "length").drop("length")
+
+
 def _distinct_titles(catalogue: DataFrame) -> DataFrame:
     """Each title as `text`, with its `copies` and the newest of them as `item_id`.
 
