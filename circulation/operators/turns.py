@@ -35,12 +35,17 @@ def earliest_of_each_group(rows: DataFrame, links: DataFrame, rows_per_group: in
     Turns that share a value in `links` belong together. The earliest turns of a group depend on
     no later ones, so they can be played now and the rest in a later pass.
     """
+    return in_slices(rows, links, rows_per_group).where("slice = 0").drop("slice")
+
+
+def in_slices(rows: DataFrame, links: DataFrame, rows_per_group: int) -> DataFrame:
+    """Add each row's independent `component`, and its `slice` of that in turn order, from 0."""
     components = connected_components(links, "turn", rows_per_group)
     turns = rows.groupBy("turn").count().join(components, "turn", "left")
     turns = turns.withColumn("component", F.coalesce("component", "turn"))
     counted = running(turns, ["component"], ["turn"], rows_so_far=total("count"))
-    earliest = counted.where(F.col("rows_so_far") <= rows_per_group)
-    return skew_join(rows, earliest.select("turn", "component"), "turn")
+    number = F.expr(f"(rows_so_far - 1) div {rows_per_group}").alias("slice")
+    return skew_join(rows, counted.select("turn", "component", number), "turn")
 
 
 def play_turns(grouped: DataFrame, referee: Referee) -> DataFrame:

@@ -16,7 +16,7 @@ from circulation.functions.text import folded
 from circulation.operators.joins import flag_matches, skew_join
 from circulation.operators.rows import VALUE, union_all, unique_values
 from circulation.operators.running import running, total
-from circulation.operators.turns import as_one_group, earliest_of_each_group, play_turns
+from circulation.operators.turns import as_one_group, in_slices, play_turns
 from circulation.plans.members.patches import (
     NAMES,
     apply_folded,
@@ -24,14 +24,19 @@ from circulation.plans.members.patches import (
     fold_patches,
     members_naming,
 )
-from circulation.sources.scratch import materialise, materialise_and_count
+from circulation.sources.scratch import (
+    discard,
+    materialise,
+    materialise_and_count,
+    materialise_and_measure,
+)
 
 
 def refused_renames(members: DataFrame, renames: DataFrame, rows_per_group: int) -> DataFrame:
     """The `(seq, refusal)` of each rename that asks for a name which another member then holds.
 
-    While too many are pending for one task, each pass settles in bulk those whose fate is
-    certain, and then plays the earliest `rows_per_group` of every independent group.
+    If too many are pending for one task, those whose fate is certain are settled in bulk. The rest
+    are divided once into independent groups, which advance by `rows_per_group` in each pass.
     """
     contested = materialise(contested_names(members, renames))
     names = [folded(name).alias(name) for name in NAMES]
@@ -47,20 +52,47 @@ def refused_renames(members: DataFrame, renames: DataFrame, rows_per_group: int)
     holdings = involved.where(F.isnull("turn")).drop("turn")
     pending = involved.where(F.isnotnull("turn"))
 
-    decided = []
-    while size > rows_per_group:
+    if size <= rows_per_group:
+        decided = [play_turns(_with_holders(as_one_group(pending), holdings), _rename_in_turn)]
+    else:
         flagged = materialise(_flag_contested(pending, contested))
         hopeless = materialise(_hopeless(flagged, holdings))
         pending = materialise(_without_idle_renames(flagged.join(hopeless, "turn", "left_anti")))
-        earliest = earliest_of_each_group(pending, _links(pending, holdings), rows_per_group)
-        played = play_turns(_with_holders(earliest, holdings), _rename_in_turn)
-        decided += [hopeless, played]
-        holdings = materialise(_after(holdings, pending.join(played, "turn")))
-        pending, size = materialise_and_count(pending.join(played, "turn", "left_anti"))
-    decided.append(play_turns(_with_holders(as_one_group(pending), holdings), _rename_in_turn))
+        decided = [hopeless, *_play_in_slices(pending, holdings, rows_per_group)]
     return union_all(decided).where(F.isnotnull("refusal")).withColumnRenamed("turn", "seq")
 
 
+def _play_in_slices(
+    pending: DataFrame, holdings: DataFrame, rows_per_group: int
+) -> Iterator[DataFrame]:
+    """Play one slice of every group at a time.
+
+    Turns and members are stored in slice order. A pass reads only its own slice, and carries only
+    the members that a later slice can still ask about, so a chain takes linear work in all.
+    """
+    grouped = in_slices(pending, _links(pending, holdings), rows_per_group)
+    sliced, last = materialise_and_measure(grouped.orderBy("slice", "turn"), F.max("slice"))
+    waiting = materialise(_with_relevant_slices(holdings, sliced).orderBy("first", "member_id"))
+    active = waiting.limit(0)
+    for number in range(0 if last is None else last + 1):
+        turns, earlier = sliced.where(F.col("slice") == number), active
+        active = active.unionByName(waiting.where(F.col("first") == number))
+        yield (played := play_turns(_with_holders(turns, active), _rename_in_turn))
+        staying = active.where(F.col("last") > number)
+        active = materialise(_after(staying, turns.join(played, "turn")))
+        discard(earlier)
+
+
+def _with_relevant_slices(holdings: DataFrame, sliced: DataFrame) -> DataFrame:
+    """Add the `first` and `last` slice that asks for a name which the member has or asks for."""
+    reach = [F.min("first").alias("first"), F.max("last").alias("last")]
+    wanted = unique_values(sliced, ["member_id", "slice"], NAMES)
+    demand = wanted.withColumns({"first": F.col("slice"), "last": F.col("slice")})
+    names = unique_values(holdings, ["member_id"], NAMES).unionByName(wanted.drop("slice"))
+    concerned = skew_join(names, demand.groupBy(VALUE).agg(*reach), VALUE)
+    return holdings.join(concerned.groupBy("member_id").agg(*reach), "member_id")
+
+
 def _with_own_names(pending: DataFrame, holdings: DataFrame) -> DataFrame:
     own = holdings.withColumnsRenamed({name: f"own_{name}" for name in NAMES})
     return skew_join(pending, own, "member_id")
