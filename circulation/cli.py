@@ -15,18 +15,20 @@ from typing import get_args, get_origin
 
 from circulation import models, plans, streaming
 from circulation.session import build_session
+from circulation.sources.outputs import first_clock
 from circulation.sources.scratch import scratch_scope
+from circulation.streaming.feed import continuous_run
 
 
-def moment(text: str) -> datetime:
-    """An ISO date or time, or `now` for the current local time."""
-    return datetime.now() if text == "now" else datetime.fromisoformat(text)
+def moment(text: str) -> datetime | None:
+    """An ISO date or time, or None for `now`."""
+    return None if text == "now" else datetime.fromisoformat(text)
 
 
 _READERS = {date: date.fromisoformat, datetime: moment}
 _SHARED_HELP = {
     "out": "the folder to publish tables in, and to resume from; default: a new one",
-    "as_of": "the clock, as an ISO time or 'now'; default: %(default)s",
+    "as_of": "the clock, as an ISO time; default: now, or when the job first ran into --out",
     "files_per_batch": "the most input files to take into one micro-batch; default: all",
 }
 
@@ -73,7 +75,8 @@ def _option(parameter: inspect.Parameter) -> dict:
     if parameter.default is parameter.empty:
         return option | {"required": True}
     explanation = _SHARED_HELP.get(parameter.name, "default: %(default)s")
-    return option | {"default": parameter.default, "help": explanation}
+    default = None if parameter.name == "as_of" else parameter.default
+    return option | {"default": default, "help": explanation}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -85,13 +88,17 @@ def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("circulation").setLevel(logging.INFO)
     spark = build_session()
-    while True:
-        with scratch_scope():
-            report = job(spark, **arguments)
-            if destination:
-                report.write.parquet(destination)
-            else:
-                report.show(50, truncate=40)
-        if pause is None:
-            return
-        time.sleep(pause)
+    if "as_of" in arguments and arguments["as_of"] is None:
+        name = job.__name__.removeprefix("run_")
+        arguments["as_of"] = first_clock(spark, arguments.get("out"), name)
+    with continuous_run():
+        while True:
+            with scratch_scope():
+                report = job(spark, **arguments)
+                if destination:
+                    report.write.parquet(destination)
+                else:
+                    report.show(50, truncate=40)
+            if pause is None:
+                return
+            time.sleep(pause)

@@ -1,5 +1,5 @@
 """Jobs that follow a growing input and keep written tables current.
 
-Each call of a `run_*` function takes in whatever has arrived since the last call with the same
-`out`, updates the tables and stops. Schedule it, or let the command line repeat it.
+Each call of a `run_*` function is one cycle: it takes in whatever has arrived since the last call
+with the same `out`, updates the tables and stops. Schedule it, or let the command line repeat it.
 """

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from circulation.operators.asof import next_event_join
 from circulation.sources.tables import stream_table
-from circulation.streaming.feed import Feed, Span, part_by_date
+from circulation.streaming.feed import Feed
+from circulation.streaming.parts import Spans, part_by_date
 
 BOOKING_TIME = timedelta(minutes=30)
 
@@ -40,20 +41,21 @@ def run_stream_return_confirmations(
     changes = stream_table(spark, root, "loan_changes", files_per_batch)
     scanned = returns.where(F.isnotnull("item_id"))
     booked = changes.where(F.isnotnull("loan_return_date"))
-    arrived = feed.receive(
-        scanned.selectExpr("true AS is_scan", "seq", "item_id", "scanned_at AS at")
-        .union(booked.selectExpr("false", "seq", "item_id", "changed_at"))
-        .dropDuplicates(["is_scan", "seq"])
+    delivered = feed.receive(
+        scanned.selectExpr("true AS is_scan", "seq", "item_id", "scanned_at AS at").union(
+            booked.selectExpr("false", "seq", "item_id", "changed_at")
+        )
     )
+    arrived = feed.unseen("seen", delivered, "is_scan", "seq")
     feed.append("bookings", arrived.where("NOT is_scan").drop("is_scan"))
     new_scans = arrived.where("is_scan").drop("is_scan")
     part = part_by_date("scanned_at")
 
     if feed.keeps("scans"):
         # Only scans near a new row can change, and only bookings near those scans matter.
-        span = Span(arrived, "at")
-        affected = span.is_within(BOOKING_TIME, "scanned_at")
-        bookings = feed.read("bookings").where(span.is_within(2 * BOOKING_TIME, "at"))
+        spans = Spans(arrived, "at")
+        affected = spans.are_within(BOOKING_TIME, "scanned_at")
+        bookings = feed.read("bookings").where(spans.are_within(2 * BOOKING_TIME, "at"))
         again = feed.read("scans").where(affected).select("seq", "item_id", "scanned_at")
         feed.revise("scans", affected, confirm_scans(new_scans.union(again), bookings), part)
     else:

@@ -1,84 +1,90 @@
-"""One run of a streaming job: take in the new rows, then update the tables that they touch.
+"""One cycle of a streaming job: take in the new rows, then update the tables that they touch.
 
 The stream writes to a journal through Spark's file sink, which holds every row exactly once
-whenever the job is stopped. The run's rows are then merged into the kept tables by batch jobs,
-where hot keys can be split and late rows can revise any earlier result, so no watermark has to
-drop them.
+whenever the job is stopped. The cycle's rows are then merged into the kept tables by batch jobs,
+where hot keys can be split and late rows can revise any earlier result. So no watermark has to
+drop them, and the stream itself has no state.
 
-A kept table is divided into numbered parts, by date or by id, and a run writes new copies of only
-the parts that it changes. Its last act is to record where all current parts are. Until then the
-run has not happened, and a restart does it again from the journal.
+A kept table is divided into numbered parts, and a cycle writes new copies of only the parts that
+it changes. Its last act is to record where all current parts are. Until then the cycle has not
+happened, and a restart does it again from the journal.
 """
 
 import json
 import logging
-from collections.abc import Callable
-from datetime import timedelta
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from circulation.schema import TIME
+from circulation.sources.folders import Folder, FreshFolder
 from circulation.sources.outputs import output_folder
 from circulation.sources.scratch import materialise
+from circulation.sources.tables import table_versions
+from circulation.streaming.parts import part_by_id
 
-DAYS_PER_PART = 64
-IDS_PER_BLOCK = 2**24
-ID_PARTS = 4096
+_RECORDS_PER_FOLDER = 1000
 
 _log = logging.getLogger(__name__)
+# For each job's folder, what the current continuous run has made there and not yet removed.
+_made_in_run: ContextVar[dict[str, list[FreshFolder]]] = ContextVar("made_in_run")
 
 
-def part_by_date(day: Column | str) -> Column:
-    """Parts of consecutive days. The calendar bounds their number."""
-    return F.floor(F.unix_date(F.to_date(day)) / DAYS_PER_PART)
+@contextmanager
+def continuous_run() -> Iterator[None]:
+    """Treat all cycles inside the block as one run, which clears up after itself as it goes.
 
-
-def part_by_id(key: str) -> Column:
-    """At most `ID_PARTS` parts made of blocks of ids, so that recent rows share a few parts."""
-    return F.pmod(F.floor(F.col(key) / IDS_PER_BLOCK), F.lit(ID_PARTS))
-
-
-class Span:
-    """The stretch of time that a run's new rows cover, which limits what they can change."""
-
-    def __init__(self, rows: DataFrame, time: str):
-        ends = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-        self._first, self._last = (F.lit(end).cast(TIME) for end in ends)
-
-    def is_within(self, margin: timedelta, start: str, end: str | None = None) -> Column:
-        """Whether the time `start`, or the period up to `end`, comes within `margin` of it."""
-        earliest, latest = self._first - F.lit(margin), self._last + F.lit(margin)
-        return (F.col(end or start) >= earliest) & (F.col(start) <= latest)
+    It removes the copies and records that it made itself, once the last two cycles no longer need
+    them. Whatever another run made is left alone, so a lone cycle removes only its journal.
+    """
+    token = _made_in_run.set({})
+    try:
+        yield
+    finally:
+        _made_in_run.reset(token)
 
 
 class Feed:
-    """The next run of the streaming job that keeps its journal and tables under `out/name`.
+    """The next cycle of the streaming job that keeps its journal and tables under `out/name`.
 
-    `notes` is a small dictionary that is committed with the tables and handed to the next run.
+    `notes` is a small dictionary that is committed with the tables and handed to the next cycle.
     """
 
     def __init__(self, spark: SparkSession, out: str | None, name: str):
         self.spark = spark
         self.folder = output_folder(spark, out) / name
-        runs = self.folder / "runs"
-        records = [record for record in runs.names() if record.endswith(".json")]
-        last = json.loads(runs.read_text(records[-1])) if records else {}
-        self.run = last.get("run", 0) + 1
+        last = self._last_record()
+        self.cycle = last.get("cycle", 0) + 1
         self.notes = last.get("notes", {})
         self._tables = last.get("tables", {})
-        self._is_idle = False
+        self._needed_before = self._needed(self.cycle - 1)
+        self._made = _made_in_run.get({}).setdefault(self.folder.path, [])
+        self._has_news = self.cycle == 1
+
+    def stored_changed(self, root: str, *tables: str) -> bool:
+        """Whether stored tables differ from those of the last cycle. Ask before reading them."""
+        versions = table_versions(self.spark, root, *tables)
+        seen = self.notes.setdefault("stored", {})
+        changed = any(seen.get(table) != version for table, version in versions.items())
+        seen.update(versions)
+        self._has_news |= changed
+        return changed
 
     def receive(self, stream: DataFrame) -> DataFrame:
-        """Run the stream over all input that is available, and return this run's output.
+        """Run the stream over all input that is available, and return this cycle's output.
 
-        If there is none and the tables exist already, the rest of the run writes nothing.
+        If there is none and no stored table has changed, the rest of the cycle writes nothing.
         """
         journal = self.folder / "journal"
-        numbered = stream.withColumn("run", F.lit(self.run))
+        own = journal / f"cycle={self.cycle}"
+        is_restart = own.exists()
+        numbered = stream.withColumn("cycle", F.lit(self.cycle))
         query = (
-            numbered.writeStream.partitionBy("run")
+            numbered.writeStream.partitionBy("cycle")
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(availableNow=True)
             .start(journal.path, format="parquet")
@@ -87,31 +93,50 @@ class Feed:
             query.awaitTermination()
         finally:
             query.stop()
-        self._is_idle = self.run > 1 and not (journal / f"run={self.run}").exists()
+        if own.exists():
+            self._has_news = True
+            if not is_restart:
+                self._made.append(FreshFolder(self.spark, own.path))
         entries = self.spark.read.schema(numbered.schema).parquet(journal.path)
-        return entries.where(F.col("run") == self.run).drop("run")
+        return entries.where(F.col("cycle") == self.cycle).drop("cycle")
+
+    def unseen(self, table: str, rows: DataFrame, *key: str) -> DataFrame:
+        """Those of the rows whose `key`, which ends in `seq`, no cycle has had; each once.
+
+        The keys are kept as `table`, of which only the parts that the rows fall in are read.
+        """
+        part, new = part_by_id("seq"), rows.distinct()
+        if self.keeps(table):
+            new = new.join(self.read(table, self.parts_of(rows, part)), list(key), "left_anti")
+        new = materialise(new.select(rows.columns))
+        keys = new.select(*key)
+        self.update(table, keys.unionByName, part, touching=keys, initial=keys.limit(0))
+        return new
 
     def keeps(self, table: str) -> bool:
         return table in self._tables
 
+    @staticmethod
+    def parts_of(rows: DataFrame, part: Column) -> list[int]:
+        return rows.agg(F.collect_set(part)).first()[0]
+
     def read(self, table: str, parts: list[int] | None = None) -> DataFrame:
         """A kept table as it now stands, or only some of its parts."""
         kept = self._tables[table]
-        schema = StructType.fromJson(kept["schema"])
         paths = [
             (self.folder / table / copy / f"part={part}").path
             for part, copy in kept["parts"].items()
             if parts is None or int(part) in parts
         ]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(StructType.fromJson(kept["schema"])).parquet(*paths)
 
     def replace(
         self, table: str, rows: DataFrame, part: Column | int = 0, parts: list[int] | None = None
     ) -> None:
         """Let `rows` take the place of the given parts, or of the whole table."""
-        if self._is_idle:
+        if not self._has_news:
             return
-        copy = (self.folder / table).fresh(f"run-{self.run}")
+        copy = (self.folder / table).fresh(f"cycle-{self.cycle}")
         labelled = rows.withColumn("part", F.lit(part))
         if isinstance(part, Column):
             # Otherwise every task would write a file into every part. A large part is split.
@@ -120,13 +145,23 @@ class Feed:
         current = {}
         if parts is not None and self.keeps(table):
             current = {p: c for p, c in self._tables[table]["parts"].items() if int(p) not in parts}
-        for name in copy.names():
-            if name.startswith("part="):
-                current[name.removeprefix("part=")] = copy.name
+        written = [name for name in copy.names() if name.startswith("part=")]
+        current |= {name.removeprefix("part="): copy.name for name in written}
         self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": current}
+        self._made += [*(FreshFolder(self.spark, (copy / name).path) for name in written), copy]
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self.replace(table, rows, self.run, [self.run])
+        """Add rows to a table whose parts merge as the digits of a binary counter carry.
+
+        After n cycles it has at most log n parts, and no row has been rewritten more often.
+        """
+        filled = self._tables[table]["parts"] if self.keeps(table) else {}
+        part = next(number for number in count() if str(number) not in filled)
+        if filled and rows.isEmpty():
+            return
+        lower = list(range(part))
+        merged = rows.unionByName(self.read(table, lower)) if lower else rows
+        self.replace(table, merged, part, lower)
 
     def update(
         self,
@@ -135,14 +170,15 @@ class Feed:
         part: Column,
         touching: DataFrame,
         initial: DataFrame | None = None,
+        afresh: bool = False,
     ) -> None:
         """Apply `change` to the parts in which a row of `touching` falls.
 
-        In the first run it is applied to `initial`, the table before the stream began.
+        In the first cycle, or to start `afresh`, it is applied to `initial` instead.
         """
-        if not self.keeps(table):
+        if afresh or not self.keeps(table):
             self.replace(table, change(initial), part)
-        elif parts := touching.agg(F.collect_set(part)).first()[0]:
+        elif parts := self.parts_of(touching, part):
             self.replace(table, change(self.read(table, parts)), part, parts)
 
     def revise(self, table: str, stale: Column, rows: DataFrame, part: Column) -> None:
@@ -156,9 +192,37 @@ class Feed:
         )
 
     def commit(self) -> None:
-        """Make all of this run's changes visible at once."""
-        if self._is_idle:
+        """Make all of this cycle's changes visible at once."""
+        if not self._has_news:
             return
-        record = {"run": self.run, "notes": self.notes, "tables": self._tables}
-        (self.folder / "runs").write_text(f"{self.run:010d}.json", json.dumps(record, indent=1))
-        _log.info("committed run %d of %s", self.run, self.folder.path)
+        folder, name = self._record_of(self.cycle)
+        record = {"cycle": self.cycle, "notes": self.notes, "tables": self._tables}
+        folder.write_text(name, json.dumps(record, indent=1))
+        _log.info("committed cycle %d of %s", self.cycle, self.folder.path)
+
+        self._made.append(FreshFolder(self.spark, (folder / name).path))
+        needed = self._needed_before | self._needed(self.cycle)
+        for made in self._made:
+            if made.path not in needed:
+                made.remove()
+        self._made[:] = [made for made in self._made if made.path in needed]
+
+    def _needed(self, cycle: int) -> set[str]:
+        """The paths of a cycle's record, and of the parts that the tables now consist of."""
+        folder, name = self._record_of(cycle)
+        paths = {(folder / name).path}
+        for table, kept in self._tables.items():
+            for part, copy in kept["parts"].items():
+                holder = self.folder / table / copy
+                paths |= {holder.path, (holder / f"part={part}").path}
+        return paths
+
+    def _record_of(self, cycle: int) -> tuple[Folder, str]:
+        return self.folder / "records" / f"{cycle // _RECORDS_PER_FOLDER:07d}", f"{cycle:010d}.json"
+
+    def _last_record(self) -> dict:
+        records = self.folder / "records"
+        for group in reversed(records.names()):
+            if names := [name for name in (records / group).names() if name.endswith(".json")]:
+                return json.loads((records / group).read_text(names[-1]))
+        return {}

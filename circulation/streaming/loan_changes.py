@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from circulation.functions.lending import days_overdue, fee_for, is_book_out, is_open, is_overdue
 from circulation.operators.joins import skew_join
-from circulation.operators.rows import latest_per_key, union_all
+from circulation.operators.rows import latest_per_key, union_all, upsert
 from circulation.plans.catalogue.status import release_returned_books
 from circulation.schema import LOANS
 from circulation.sources.scratch import materialise
 from circulation.sources.tables import load_table, stream_table
-from circulation.streaming.feed import Feed, part_by_id
+from circulation.streaming.feed import Feed
+from circulation.streaming.parts import part_by_id
 
 
 def stream_book_releases(changes: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -31,13 +32,20 @@ def apply_newer_changes(loans: DataFrame, changes: DataFrame) -> DataFrame:
     return loans.join(arrived, "loan_id", "left_anti").unionByName(newest)
 
 
-def _keep_loans_current(feed: Feed, table: str, stored: DataFrame, changes: DataFrame) -> None:
+def _keep_loans_current(
+    feed: Feed, table: str, stored: DataFrame, changes: DataFrame, afresh: bool
+) -> None:
+    """Keep the stored loans with the stream's latest version of each laid over them."""
+    initial = stored.withColumn("last_seq", F.lit(None).cast("bigint"))
+    if afresh and feed.keeps(table):
+        initial = upsert(initial, feed.read(table).where(F.isnotnull("last_seq")), "loan_id")
     feed.update(
         table,
         lambda loans: apply_newer_changes(loans, changes),
         part_by_id("loan_id"),
         touching=changes,
-        initial=stored.withColumn("last_seq", F.lit(None).cast("bigint")),
+        initial=initial,
+        afresh=afresh,
     )
 
 
@@ -46,10 +54,12 @@ def run_stream_book_releases(
 ) -> DataFrame:
     """Emit the updated loans that free a book, and return all emitted so far.
 
-    Keeps `releases` and `catalogue` under `out/book_releases`. A run judges rows against the
-    catalogue as stored when it starts, and applies just its own releases to the kept copy.
+    Keeps `releases` and `catalogue` under `out/book_releases`. A cycle judges rows against the
+    catalogue as stored when it starts, and applies just its own releases to the kept copy. If the
+    stored catalogue has changed, the copy starts again from it, so a book lent anew stays out.
     """
     feed = Feed(spark, out, "book_releases")
+    afresh = feed.stored_changed(root, "catalogue")
     stored = load_table(spark, root, "catalogue")
     changes = stream_table(spark, root, "loan_changes", files_per_batch)
     releases = feed.receive(stream_book_releases(changes, stored))
@@ -60,6 +70,7 @@ def run_stream_book_releases(
         part_by_id("item_id"),
         touching=releases,
         initial=stored,
+        afresh=afresh,
     )
     feed.commit()
     return feed.read("releases")
@@ -70,11 +81,12 @@ def run_stream_loan_upserts(
 ) -> DataFrame:
     """Keep the loans table current despite late and repeated deliveries, and return it.
 
-    Keeps `loans` under `out/loan_upserts`.
+    Keeps `loans` under `out/loan_upserts`. Loans without a change follow the stored ones.
     """
     feed = Feed(spark, out, "loan_upserts")
+    afresh = feed.stored_changed(root, "loans")
     changes = feed.receive(stream_table(spark, root, "loan_changes", files_per_batch))
-    _keep_loans_current(feed, "loans", load_table(spark, root, "loans"), changes)
+    _keep_loans_current(feed, "loans", load_table(spark, root, "loans"), changes, afresh)
     feed.commit()
     return feed.read("loans")
 
@@ -89,18 +101,23 @@ def run_stream_overdue_alerts(
     or that the stream mentions are `watched`, since no other can ever become overdue.
     """
     feed = Feed(spark, out, "overdue_alerts")
+    afresh, last_day = feed.stored_changed(root, "loans"), feed.notes.get("today")
     changes = feed.receive(stream_table(spark, root, "loan_changes", files_per_batch))
-    _keep_loans_current(feed, "watched", load_table(spark, root, "loans").where(is_open()), changes)
-    day = F.lit(_advance_today(feed, changes)).cast("date")
+    open_loans = load_table(spark, root, "loans").where(is_open())
+    _keep_loans_current(feed, "watched", open_loans, changes, afresh)
+    today, part = _advance_today(feed, changes), part_by_id("loan_id")
+    # A new day changes every fee. Within a day, only the alerts beside a changed loan can differ.
+    parts = None if afresh or today != last_day else feed.parts_of(changes, part)
+    day = F.lit(today).cast("date")
     standing = (
-        feed.read("watched")
+        feed.read("watched", parts)
         .where(is_overdue(day))
         .withColumn("overdue_fee", fee_for(days_overdue(day)))
         .select("loan_id", "member_id", "item_id", "loan_due_date", "overdue_fee")
     )
-    before = feed.read("alerts") if feed.keeps("alerts") else standing.limit(0)
-    feed.replace("alerts", standing)
-    events = _alert_events(before, feed.read("alerts"))
+    before = feed.read("alerts", parts) if feed.keeps("alerts") else standing.limit(0)
+    feed.replace("alerts", standing, part, parts)
+    events = _alert_events(before, feed.read("alerts", parts))
     feed.append("alert_events", events.withColumn("on_date", day))
     feed.commit()
     return feed.read("alerts")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from circulation.functions.text import search_key
 from circulation.operators.rows import top_per_group
 from circulation.sources.tables import stream_table
-from circulation.streaming.feed import Feed, Span, part_by_date
+from circulation.streaming.feed import Feed
+from circulation.streaming.parts import Spans, part_by_date
 
 SESSION_GAP = timedelta(minutes=30)
 DAYS_PER_PERIOD = 7
@@ -63,22 +64,19 @@ def run_stream_search_sessions(
     """
     feed = Feed(spark, out, "search_sessions")
     searches = stream_table(spark, root, "title_searches", files_per_batch)
-    arrived = feed.receive(
-        searches.where(F.isnotnull("member_id"))
-        .dropDuplicates(["seq"])
-        .selectExpr(
-            "member_id",
-            "searched_at AS session_start",
-            "1L AS searches",
-            "searched_at AS session_end",
-            "seq AS last_seq",
-            "search_term AS last_term",
-        )
+    delivered = feed.receive(searches.where(F.isnotnull("member_id")))
+    arrived = feed.unseen("seen", delivered, "seq").selectExpr(
+        "member_id",
+        "searched_at AS session_start",
+        "1L AS searches",
+        "searched_at AS session_end",
+        "seq AS last_seq",
+        "search_term AS last_term",
     )
     part = part_by_date("session_start")
     if feed.keeps("sessions"):
-        span = Span(arrived, "session_start")
-        affected = span.is_within(SESSION_GAP, "session_start", "session_end")
+        spans = Spans(arrived, "session_start")
+        affected = spans.are_within(SESSION_GAP, "session_start", "session_end")
         reopened = feed.read("sessions").where(affected)
         feed.revise("sessions", affected, join_sessions(reopened.unionByName(arrived)), part)
     else:
@@ -97,13 +95,13 @@ def run_stream_popular_searches(
     Keeps `daily_counts` and `rankings` under `out/popular_searches`.
     """
     feed = Feed(spark, out, "popular_searches")
-    arrived = feed.receive(
+    delivered = feed.receive(
         stream_table(spark, root, "title_searches", files_per_batch)
         .withColumns({"day": F.to_date("searched_at"), "term": search_key("search_term")})
         .where(F.isnotnull("term"))
-        .dropDuplicates(["seq"])
-        .selectExpr("day", "term", "1L AS searches")
+        .select("seq", "day", "term")
     )
+    arrived = feed.unseen("seen", delivered, "seq").selectExpr("day", "term", "1L AS searches")
 
     def add_arrived(counts: DataFrame) -> DataFrame:
         both = counts.unionByName(arrived)
@@ -112,9 +110,9 @@ def run_stream_popular_searches(
     feed.update("daily_counts", add_arrived, part_by_date("day"), arrived, arrived.limit(0))
     part = part_by_date("week_start")
     if feed.keeps("rankings"):
-        span, period = Span(arrived, "day"), timedelta(days=DAYS_PER_PERIOD)
-        affected = span.is_within(period, "week_start")
-        counts = feed.read("daily_counts").where(span.is_within(2 * period, "day"))
+        spans, period = Spans(arrived, "day"), timedelta(days=DAYS_PER_PERIOD)
+        affected = spans.are_within(period, "week_start")
+        counts = feed.read("daily_counts").where(spans.are_within(2 * period, "day"))
         feed.revise("rankings", affected, rank_terms(counts).where(affected), part)
     else:
         feed.replace("rankings", rank_terms(feed.read("daily_counts")), part)

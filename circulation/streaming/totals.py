@@ -8,8 +8,10 @@ from circulation.operators.joins import skew_join
 from circulation.operators.rows import union_all
 from circulation.plans.inserts import split_valid
 from circulation.schema import LOANS
+from circulation.sources.scratch import materialise
 from circulation.sources.tables import load_stored, load_table, stream_table
-from circulation.streaming.feed import Feed, part_by_id
+from circulation.streaming.feed import Feed
+from circulation.streaming.parts import part_by_id
 
 
 def add_loan_counts(counts: DataFrame, new_loans: DataFrame) -> DataFrame:
@@ -46,17 +48,29 @@ def run_stream_daily_loan_counts(
 ) -> DataFrame:
     """Keep the number of loans per date current as new loans arrive, and return it.
 
-    The stream remembers each `seq`, so a redelivered row counts once however late it comes.
-    Keeps `counts` and a `quarantine` of invalid rows under `out/daily_loan_counts`.
+    A redelivered row counts once however late it comes. Keeps `counts`, the `intake` so far and a
+    `quarantine` of its invalid rows under `out/daily_loan_counts`. If the stored loans change they
+    are counted anew, and if members or items do, the whole intake is judged anew.
     """
     feed = Feed(spark, out, "daily_loan_counts")
+    recount = feed.stored_changed(root, "loans")
+    rejudge = feed.stored_changed(root, "members", "catalogue")
     tables = load_stored(spark, root, "loans", "members", "catalogue")
-    intake = stream_table(spark, root, "loan_intake", files_per_batch).dropDuplicates(["seq"])
-    accepted, rejects = split_valid(tables, LOANS, feed.receive(intake))
-    stored = tables["loans"].selectExpr("loan_date", "0 AS new_loans", "1 AS no_of_loans")
-    counts = feed.read("counts") if feed.keeps("counts") else stored
+    arrived = feed.receive(stream_table(spark, root, "loan_intake", files_per_batch))
+    intake = feed.unseen("seen", arrived, "seq")
+    feed.append("intake", intake)
+
+    counts = tables["loans"].selectExpr("loan_date", "0L AS new_loans", "1L AS no_of_loans")
+    if rejudge:
+        intake = feed.read("intake")
+    elif recount:
+        earlier = feed.read("counts").where("new_loans > 0")
+        counts = counts.union(earlier.select("loan_date", "new_loans", "new_loans"))
+    else:
+        counts = feed.read("counts")
+    accepted, rejects = split_valid(tables, LOANS, intake)
     feed.replace("counts", add_loan_counts(counts, accepted))
-    feed.append("quarantine", rejects)
+    (feed.replace if rejudge else feed.append)("quarantine", rejects)
     feed.commit()
     return feed.read("counts")
 
@@ -66,21 +80,27 @@ def run_stream_fine_balances(
 ) -> DataFrame:
     """Keep each fined member's balance current as repayments arrive, and return the balances.
 
-    Keeps `balances` and a `quarantine` of repayments of unknown fines under `out/fine_balances`.
+    Keeps `balances`, the `repayments` so far and a `quarantine` of those of unknown fines under
+    `out/fine_balances`. If the stored fines change, both results are derived anew.
     """
     feed = Feed(spark, out, "fine_balances")
+    afresh = feed.stored_changed(root, "overdue_fines")
     fines = load_table(spark, root, "overdue_fines")
-    repayments = stream_table(spark, root, "repayments", files_per_batch)
-    owners = fines.select("fine_id", "member_id")
-    arrived = feed.receive(skew_join(repayments, owners, "fine_id", "left"))
-    payments = arrived.where(F.isnotnull("member_id"))
+    arrived = feed.receive(stream_table(spark, root, "repayments", files_per_batch))
+    feed.append("repayments", arrived)
+    uncounted = feed.read("repayments") if afresh else arrived
+    owned = skew_join(uncounted, fines.select("fine_id", "member_id"), "fine_id", "left")
+    owned = materialise(owned)
+    payments = owned.where(F.isnotnull("member_id"))
     feed.update(
         "balances",
         lambda balances: add_payments(balances, payments),
         part_by_id("member_id"),
         touching=payments,
         initial=fines.select("member_id", F.col("total_overdue_fine").alias("fined")),
+        afresh=afresh,
     )
-    feed.append("quarantine", arrived.where(F.isnull("member_id")).select(repayments.columns))
+    unknown = owned.where(F.isnull("member_id")).select(arrived.columns)
+    (feed.replace if afresh else feed.append)("quarantine", unknown)
     feed.commit()
     return feed.read("balances")

@@ -13,7 +13,7 @@ from circulation.plans.reports.named import open_library, run_sql_table_function
 from circulation.policy import CLOSING_TIME
 from circulation.schema import STORED
 from circulation.streaming.feed import Feed
-from tests.support import add_file, item, values, write_tables
+from tests.support import add_file, item, read_rows, values, write_tables
 
 
 def test_all_seven_names_can_be_queried(spark, branch):
@@ -75,4 +75,18 @@ def test_a_repeated_stream_takes_new_files_and_skips_idle_runs(spark, tmp_path,
     with pytest.raises(StopIteration):
         main(["stream_loan_upserts", root, "--out", out, "--every", "60"])
     upcoming = Feed(spark, out, "loan_upserts")
-    assert (upcoming.run, values(upcoming.read("loans"), "loan_id")) == (3, [1, 2])
+    assert (upcoming.cycle, values(upcoming.read("loans"), "loan_id")) == (3, [1, 2])
+
+
+def test_the_command_line_uses_the_live_clock_and_keeps_it_on_a_restart(spark, tmp_path, out):
+    loans = [(1, 1, 1, "2024-01-01", "2024-02-01")]
+    root = write_tables(tmp_path, catalogue=[item(1)], loans=loans)
+    for _ in range(2):
+        main(["refresh_item_status", root, "--out", out])
+    assert read_rows(f"{out}/item_status", "catalogue")[0]["current_status"] == "Overdue"
+
+
+def test_the_search_routine_lists_the_newest_first(spark, branch):
+    open_library(spark, branch)
+    years = [row[1] for row in spark.sql("SELECT * FROM title_search('')").collect()]
+    assert len(years) > 5 and years == sorted(years, reverse=True)

@@ -1,25 +1,29 @@
 """Streams fed in instalments, and stopped at the worst moment, must end like a single run."""
 
 from operator import itemgetter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from circulation.cli import find_jobs
 from circulation.expected import expected_sql
-from circulation.streaming import feed
+from circulation.streaming import parts
 from circulation.streaming.applications import run_stream_register_members
-from circulation.streaming.feed import Feed
+from circulation.streaming.feed import Feed, continuous_run
 from circulation.streaming.loan_changes import run_stream_book_releases, run_stream_overdue_alerts
 from circulation.streaming.searches import run_stream_search_sessions
 from tests import one_by_one
 from tests.small_branch import SMALL_BRANCH
 from tests.support import (
     add_file,
+    arrow_table,
     assert_no_passwords,
     assert_same_rows,
     dicts,
     digest,
     duck,
+    item,
     lookup,
     read_rows,
     read_tables,
@@ -41,7 +45,7 @@ STREAMED_TABLES = {
 
 @pytest.fixture(autouse=True)
 def small_parts(monkeypatch):
-    monkeypatch.setattr(feed, "IDS_PER_BLOCK", 25)
+    monkeypatch.setattr(parts, "IDS_PER_BLOCK", 25)
 
 
 @pytest.fixture
@@ -85,7 +89,7 @@ def test_a_late_search_unites_two_sessions_and_rewrites_only_their_part(spark, t
     add_file(root, "title_searches", [(3, "2023-03-01 10:30", 1, "b"), early[1]])
     sessions = run_stream_search_sessions(spark, root, out)
     assert lookup(sessions, "searches", "last_term") == {1: "old", 3: None}
-    assert sorted("/run-1-" in path for path in sessions.inputFiles()) == [False, True]
+    assert sorted("/cycle-1-" in path for path in sessions.inputFiles()) == [False, True]
 
 
 def test_an_alert_is_raised_by_time_and_withdrawn_by_a_return(spark, tmp_path, out):
@@ -133,3 +137,71 @@ def test_streamed_registration_keeps_issued_ids_and_salts(spark, odd, tmp_path,
     passwords = {row["seq"]: row["plain_password"] for row in requests}
     assert all(row["password_hash"] == digest(passwords[row["seq"]], row["salt"]) for row in final)
     assert_no_passwords(out)
+
+
+def rewrite(root, name, rows):
+    pq.write_table(arrow_table(name, rows), Path(root) / f"{name}.parquet" / "000.parquet")
+
+
+@pytest.mark.parametrize(
+    "name, edits",
+    [
+        ("stream_fine_balances", {"overdue_fines": {"member_id": 1234}}),
+        ("stream_daily_loan_counts", {"catalogue": {}, "loans": {"loan_date": "1999-09-09"}}),
+        ("stream_overdue_alerts", {"loans": {"loan_return_date": None}}),
+    ],
+)
+def test_a_resumed_stream_follows_its_stored_tables(spark, odd, tmp_path, out, name, edits):
+    job, tables, (streamed,) = find_jobs()[name], read_tables(odd), STREAMED_TABLES[name]
+    earlier = {table: [row | edit for row in tables[table][::2]] for table, edit in edits.items()}
+    root = write_tables(tmp_path, **tables | earlier | {streamed: tables[streamed][:80]})
+    job(spark, root, out)
+    for table in edits:
+        rewrite(root, table, tables[table])
+        assert_same_rows(dicts(job(spark, root, out)), duck(root, expected_sql(name)))
+    add_file(root, streamed, tables[streamed][80:])
+    assert_same_rows(dicts(job(spark, root, out)), duck(odd, expected_sql(name)))
+
+
+def test_a_new_book_is_released_and_one_lent_again_stays_out(spark, tmp_path, out):
+    def returned(key):
+        return key, "2023-04-20 10:00", key, 1, key, "2023-01-05", None, "2023-04-20"
+
+    lent = [item(key, current_status="On Loan") for key in (1, 2)]
+    root = write_tables(tmp_path, catalogue=lent[:1], loan_changes=[returned(1)])
+    run_stream_book_releases(spark, root, out)
+    rewrite(root, "catalogue", lent)
+    add_file(root, "loan_changes", [returned(2)])
+    run_stream_book_releases(spark, root, out)
+    catalogue = Feed(spark, out, "book_releases").read("catalogue")
+    assert lookup(catalogue, "item_id", "current_status") == {1: "On Loan", 2: "Available"}
+
+
+def test_a_very_late_search_leaves_the_time_in_between_alone(spark, tmp_path, out):
+    years = [(year, f"{year}-01-01 10:00", 1, "a") for year in (2020, 2021, 2022)]
+    root = write_tables(tmp_path, title_searches=years)
+    run_stream_search_sessions(spark, root, out)
+    add_file(root, "title_searches", [(1, "2020-01-01 10:05", 1), (2, "2022-01-01 10:05", 1)])
+    sessions = run_stream_search_sessions(spark, root, out)
+    assert sorted("/cycle-1-" in path for path in sessions.inputFiles()) == [False, False, True]
+    assert not list(Path(out).rglob("state"))
+
+
+def test_a_continuous_run_stays_bounded_and_removes_only_its_own_files(spark, tmp_path, out):
+    root = write_tables(tmp_path, catalogue=[item(1, current_status="On Loan")])
+
+    def cycle(seq):
+        change = seq, "2023-04-20 10:00", seq, 1, 1, "2023-01-05", None, "2023-04-20"
+        add_file(root, "loan_changes", [change])
+        return run_stream_book_releases(spark, root, out)
+
+    cycle(0)
+    job = Path(out) / "book_releases"
+    of_another_run = [*job.rglob("*.parquet"), *job.rglob("*.json")]
+    with continuous_run():
+        for seq in range(1, 12):
+            releases = cycle(seq)
+    assert values(releases, "loan_id") == list(range(12))
+    assert all(path.exists() for path in of_another_run)
+    left = ["journal/cycle=*", "records/*/*.json", "catalogue/cycle-*", "releases/cycle-*"]
+    assert [len(list(job.glob(pattern))) for pattern in left] == [0, 3, 3, 5]
