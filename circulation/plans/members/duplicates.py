@@ -15,7 +15,7 @@ def duplicate_member_clusters(members: DataFrame) -> DataFrame:
 
     `cluster_id` is the lowest member id of the group. An unlinked member is a group of one.
     """
-    linked = connected_components(_identifying_details(members), "member_id")
+    linked = linked_accounts(members)
     sizes = linked.groupBy("component").count()
     return members.join(skew_join(linked, sizes, "component"), "member_id", "left").select(
         "member_id",
@@ -24,6 +24,11 @@ def duplicate_member_clusters(members: DataFrame) -> DataFrame:
     )
 
 
+def linked_accounts(members: DataFrame) -> DataFrame:
+    """Each `member_id` that is linked to another, with the lowest of its group as `component`."""
+    return connected_components(_identifying_details(members), "member_id")
+
+
 def _identifying_details(members: DataFrame) -> DataFrame:
     """The email, the birth date with the telephone, and the birth date with name and postcode."""
 

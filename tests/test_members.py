@@ -2,13 +2,17 @@
 
 import re
 from collections import Counter
+from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
+from circulation.operators import turns
 from circulation.plans.desk.people import run_card_numbers, run_email_digests
 from circulation.plans.members import credentials
 from circulation.plans.members.archive import ARCHIVED_TABLES, run_archive_former_members
 from circulation.plans.members.duplicates import run_duplicate_member_clusters
+from circulation.plans.members.merging import run_merge_duplicate_members
 from circulation.plans.members.patches import patch_members, run_patch_members
 from circulation.plans.members.registration import register_members, run_register_members
 from circulation.plans.members.replay import replay_member_patches, run_replay_member_patches
@@ -23,6 +27,7 @@ from tests.support import (
     dicts,
     digest,
     frame,
+    load_rows,
     lookup,
     member,
     read_rows,
@@ -38,7 +43,7 @@ def test_registration_equals_one_by_one(spark, root, out):
     expected = one_by_one.register(stored, requests)
     assert_same_rows(dicts(run_register_members(spark, root, out)), expected)
 
-    members = {row["member_id"]: row for row in read_rows(f"{out}/registrations", "members")}
+    members = {row["member_id"]: row for row in load_rows(spark, f"{out}/registrations", "members")}
     assert [members.pop(row["member_id"]) for row in stored] == stored
     passwords = {row["seq"]: row["plain_password"] for row in requests}
     accepted = {row["member_id"]: row["seq"] for row in expected if not row["reason"]}
@@ -92,7 +97,9 @@ def test_replay_equals_one_by_one(spark, root, out):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_replay_of_groups_too_large_for_one_pass(spark, odd, tmp_path):
+def test_replay_of_groups_too_large_for_one_pass(spark, odd, tmp_path, monkeypatch):
+    grouping = Mock(wraps=turns.connected_components)
+    monkeypatch.setattr(turns, "connected_components", grouping)
     handed_down = [{"member_id": n, "username": f"user{n - 1}"} for n in range(500, 540)]
     crowd = [{"member_id": n, "email": "USER500@example.com"} for n in range(500, 540)]
     restless = [{"member_id": 500, one_by_one.NAMES[n % 2]: f"own{n}@b.c"} for n in range(40)]
@@ -107,6 +114,7 @@ def test_replay_of_groups_too_large_for_one_pass(spark, odd, tmp_path):
     tables = load_tables(spark, root, "members", "member_patches")
     for found, wanted in zip(replay_member_patches(*tables, rows_per_group=30), expected):
         assert_same_rows(dicts(found), wanted)
+    assert grouping.call_count == 1
 
 
 def test_hashes_equal_hashlib(spark, root):
@@ -182,3 +190,30 @@ def test_archiving_loses_and_repeats_no_row(spark, odd, out, months):
     for name in ARCHIVED_TABLES:
         kept, gone = (read_rows(f"{out}/archive", table) for table in (name, f"archived_{name}"))
         assert_same_rows(kept + gone, read_rows(odd, name))
+
+
+def test_merged_accounts_pass_all_that_they_have_to_the_lowest_id(spark, tmp_path, out):
+    household = {"last_name": "Same", "email": None}
+    earliest = {"date_joined": "2019-01-01", "date_left": "2020-01-01"}
+    root = write_tables(
+        tmp_path,
+        members=[
+            member(1, **household, date_left="2021-01-01"),
+            member(2, **household | {"email": "x@b.c"}, telephone="5", date_left="2022-01-01"),
+            member(3, email="X@B.C ", telephone="", **earliest),
+            member(4, telephone="01 23", date_left="2021-01-01"),
+            member(5, telephone="0123"),
+            member(6, email=None),
+        ],
+        loans=[(key, owner, 1, "2023-01-01") for key, owner in enumerate([1, 2, 3, 3, 5, 99])],
+        overdue_fines=[(1, 3, "2", "0", "2"), (2, 1, "1", "0.5", "0.5"), (3, 99, "1", "0", "1")],
+    )
+    joined = date(2020, 1, 1)
+    assert sorted(run_merge_duplicate_members(spark, root, out).collect()) == [
+        (1, "X@B.C ", "", date(2019, 1, 1), date(2022, 1, 1), 3, 4, 2, 2.5),
+        (4, "user4@example.com", "01 23", joined, None, 2, 1, 0, 0),
+        (6, None, None, joined, None, 1, 0, 0, 0),
+    ]
+    loans, removed = (read_rows(f"{out}/merged_members", n) for n in ("loans", "removed_accounts"))
+    assert sorted(row["member_id"] for row in loans) == [1, 1, 1, 1, 4, 99]
+    assert {row["member_id"]: row["survivor_id"] for row in removed} == {2: 1, 3: 1, 5: 4}

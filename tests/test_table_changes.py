@@ -1,9 +1,12 @@
 """Inserts under the declared rules, and the tables that the changing jobs publish."""
 
+from collections import defaultdict
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import count, groupby
 from operator import itemgetter
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -13,10 +16,13 @@ from circulation.plans.audits.stored import run_check_foreign_key
 from circulation.plans.branches.exporting import run_export_branch_dump
 from circulation.plans.branches.loading import run_load_branch_dump
 from circulation.plans.branches.merging import run_append_catalogue_batches, run_merge_branch_dump
+from circulation.plans.catalogue.losses import run_record_losses
 from circulation.plans.catalogue.status import run_refresh_item_status, run_release_returned_books
 from circulation.plans.fines.charging import accrue_fines, run_accrue_fines, run_post_repayments
+from circulation.plans.fines.entries import run_append_fines_and_repayments
 from circulation.plans.inserts import RejectedRows, append_rows, split_valid
 from circulation.plans.loans.changes import run_merge_loan_changes
+from circulation.plans.loans.checkout import run_check_out_items
 from circulation.plans.loans.intake import run_append_loan_batches, run_split_valid
 from circulation.plans.loans.returns import run_record_returns
 from circulation.plans.reports.history import run_refresh_loan_history
@@ -30,6 +36,8 @@ from tests.support import (
     dicts,
     duck,
     frame,
+    item,
+    load_rows,
     lookup,
     member,
     read_rows,
@@ -43,7 +51,8 @@ from tests.support import (
     "job, folder, tables",
     [
         (run_record_returns, "returns", ["loans", "catalogue"]),
-        (run_merge_loan_changes, "merged_loans", ["loans"]),
+        (run_merge_loan_changes, "merged_loans", ["loans", "catalogue"]),
+        (run_record_losses, "recorded_losses", ["catalogue"]),
         (run_release_returned_books, "released_books", ["catalogue"]),
         (run_refresh_item_status, "item_status", ["catalogue"]),
         (run_accrue_fines, "accrued_fines", ["overdue_fines"]),
@@ -95,9 +104,10 @@ def test_one_bad_row_fails_a_strict_insert(spark, branch):
         append_rows(load_stored(spark, branch), MEMBERS, rows)
 
 
-def test_strict_screening_publishes_nothing(spark, odd, out):
+@pytest.mark.parametrize("job", [run_split_valid, run_append_fines_and_repayments])
+def test_strict_screening_publishes_nothing(spark, odd, out, job):
     with pytest.raises(RejectedRows):
-        run_split_valid(spark, odd, out, strict=True)
+        job(spark, odd, out, strict=True)
     assert not list(Path(out).rglob("*"))
 
 
@@ -107,7 +117,7 @@ def test_failed_loan_batches_are_quarantined_as_given(spark, odd, out):
     reasons = {row["seq"]: row["reasons"] for row in duck(odd, expected_sql("split_valid"))}
     expected = [row | {"reasons": reasons[seq], "outcome": "invalid"} for seq, row in given.items()]
     assert_same_rows(read_rows(f"{out}/loan_batches", "quarantine"), expected)
-    grown = len(read_rows(f"{out}/loan_batches", "loans")) - len(read_rows(odd, "loans"))
+    grown = len(load_rows(spark, f"{out}/loan_batches", "loans")) - len(read_rows(odd, "loans"))
     assert grown == len(appended) > 0
 
 
@@ -152,7 +162,7 @@ def test_a_loaded_export_breaks_no_rule_and_loses_no_line(spark, odd, out):
 
 
 def test_an_export_loads_back_to_the_same_rows(spark, root, out):
-    run_export_branch_dump(spark, root, out)
+    run_export_branch_dump(spark, root, out, whole_seconds=True)
     reasons = set(values(run_load_branch_dump(spark, f"{out}/export", out).fillna(""), "reason"))
     assert reasons.isdisjoint({"malformed", "type", "required"})
     lines = len(read_rows(f"{out}/branch", "quarantine"))
@@ -201,3 +211,45 @@ def test_a_charge_beyond_the_money_range_changes_nothing(spark):
     fines, charges = accrue_fines(loans, members, stored, CLOSING_TIME)
     assert lookup(charges, "member_id", "action") == {1: "rejected", 2: "rejected"}
     assert_same_rows(dicts(fines), dicts(stored))
+
+
+def test_an_export_never_cuts_a_time_silently(spark, tmp_path, out):
+    times = ["2023-04-01 10:00:00.250", "2023-04-01 10:00:00.750", "2023-04-01 10:00:01"]
+    payments = [(key, 1, time, "1", "Card") for key, time in enumerate(times)]
+    root = write_tables(tmp_path, repayments=payments)
+    with pytest.raises(RejectedRows, match="fraction of a second"):
+        run_export_branch_dump(spark, root, out)
+    run_export_branch_dump(spark, root, out, whole_seconds=True)
+    assert_same_rows(read_rows(f"{out}/export", "exact_times"), read_rows(root, "repayments")[:2])
+
+
+def test_checkouts_equal_one_by_one(spark, tmp_path, out):
+    draw = Random(1)
+
+    def loan():
+        start = date(2023, 1, 1) + timedelta(draw.randrange(60))
+        end = start + timedelta(draw.randint(-1, 6)) if draw.random() < 0.97 else None
+        return draw.choice([1, 1, 1, *range(1, 8)]), str(start), None, end and str(end)
+
+    stored = [(key, 1, *loan()) for key in range(1, 31)]
+    intake = [(seq, 0, 1, *loan()) for seq in range(400)]
+    items = [item(6, current_status="LOST/removed "), *map(item, range(1, 6))]
+    tables = {"members": [member(1)], "catalogue": items, "loans": stored}
+    root = write_tables(tmp_path, **tables, loan_intake=intake[::-1] + intake[::7])
+
+    def days(start, _, end):
+        first, after = (date.fromisoformat(day).toordinal() for day in (start, end or "2024-01-01"))
+        return set(range(first, after))
+
+    out_on, ids, expected, statuses = defaultdict(set), count(31), [], {6: "LOST/removed ", 7: None}
+    for _, _, key, *dates in stored:
+        out_on[key] |= days(*dates)
+    for seq, _, _, key, *dates in intake:
+        refusal = {6: "withdrawn", 7: "invalid"}.get(key, out_on[key] & days(*dates) and "item_out")
+        expected.append((seq, key, refusal, None) if refusal else (seq, key, "granted", next(ids)))
+        if not refusal:
+            out_on[key] |= days(*dates)
+            statuses |= {} if dates[-1] else {key: "On Loan"}
+    found = sorted(run_check_out_items(spark, root, out).collect())
+    assert found == [(*row, statuses.get(row[1], "Available")) for row in expected]
+    assert len(load_rows(spark, f"{out}/checkouts", "loans")) == next(ids) - 1
