@@ -11,6 +11,7 @@ import pkgutil
 import time
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 from typing import get_args, get_origin
 
 from circulation import models, plans, streaming
@@ -34,12 +35,17 @@ _SHARED_HELP = {
 
 
 def find_jobs() -> dict[str, Callable]:
-    """Every job by its name, which is that of its function without `run_`."""
+    """Every job of the lending library by its name."""
     modules = [
         importlib.import_module(found.name)
         for package in (plans, streaming, models)
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     ]
+    return jobs_of(*modules)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable]:
+    """The modules' jobs, each under the name of its function without `run_`."""
     return {
         name.removeprefix("run_"): function
         for module in modules
@@ -48,10 +54,10 @@ def find_jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, Callable] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="circulation", description="Run a job of the library.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted((jobs or find_jobs()).items()):
         manual = inspect.getdoc(job)
         summary = manual.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=manual)
@@ -79,8 +85,8 @@ def _option(parameter: inspect.Parameter) -> dict:
     return option | {"default": default, "help": explanation}
 
 
-def main(argv: list[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: list[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
+    parser = build_parser(jobs)
     arguments = vars(parser.parse_args(argv))
     job, destination, pause = (arguments.pop(name) for name in ("job", "report", "every"))
     if pause is not None and (destination or not arguments["out"]):
