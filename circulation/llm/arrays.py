@@ -3,6 +3,7 @@
 Throughout, item `i` of a ragged array is `values[offsets[i]:offsets[i + 1]]`.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -94,7 +95,9 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
-def window_hashes(hashes: np.ndarray, offsets: np.ndarray, size: int):
+def window_hashes(
+    hashes: np.ndarray, offsets: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Hash every run of `size` values of each item; a shorter item is one run, an empty one none.
 
     Returns the hashes, sorted within each item, and their offsets.
@@ -108,11 +111,15 @@ def window_hashes(hashes: np.ndarray, offsets: np.ndarray, size: int):
         longer = runs * 0x9E3779B97F4A7C15 + hashes.take(at + step, mode="clip")
         runs = np.where(step < length, longer, runs)
     runs, bounds = mix(runs), offsets_of(counts)
-    for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
-        runs[start:end].sort()
+    sort_within(runs, bounds)
     return runs, bounds
 
 
+def sort_within(values: np.ndarray, offsets: np.ndarray) -> None:
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+
+
 def run_starts(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The positions at which an item begins or its value changes."""
     begins = np.ones(len(values) + 1, bool)

@@ -27,7 +27,9 @@ def sha256(content: Column) -> Column:
     return F.unhex(F.sha2(content, 256))
 
 
-def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", **options):
+def duplicate_groups(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", **options
+) -> DataFrame:
     """For every row: `key`, `keep_id`, `group_size`, `kept` and the `digest` of its content.
 
     Rows are in one group if their texts are equal after `normalise` (by default `single_spaced`),
@@ -45,7 +47,9 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", *
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options):
+def drop_exact_duplicates(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", **options
+) -> DataFrame:
     """Exactly one row of each of the `duplicate_groups`, with all its columns unchanged."""
     winners = _grouped(docs, key, text, **options).where("row = winner").select("row")
     return keep_once(docs, winners, key, text)

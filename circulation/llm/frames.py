@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +36,7 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return once.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def where_record(rows: DataFrame, record: Column, test) -> DataFrame:
+def where_record(rows: DataFrame, record: Column, test: Callable[[Column], Column]) -> DataFrame:
     """The rows, unchanged, for which `test(record)` holds. `record` is computed once per row."""
     name = spare_name(rows)
     return rows.withColumn(name, F.explode(F.array(record))).where(test(F.col(name))).drop(name)

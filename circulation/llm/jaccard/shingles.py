@@ -13,7 +13,9 @@ from circulation.llm.arrays import (
     binary_array,
     list_array,
     offsets_of,
+    ranges,
     run_starts,
+    sort_within,
     span_hashes,
     split_words,
     window_hashes,
@@ -91,7 +93,8 @@ def with_summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
             lengths = np.minimum(sizes, sizes * (100 - similarity.percent) // 100 + 1)
             rank = rarity.value[_bucket(hashes)].astype(np.uint64)
             tokens = rank << (64 - _RANK_BITS) | hashes >> _RANK_BITS
-            prefixes = [np.sort(own)[:n] for own, n in zip(np.split(tokens, offsets[1:-1]), lengths)]
+            sort_within(tokens, offsets)
+            prefixes = tokens[ranges(offsets[:-1], offsets[:-1] + lengths)].view(np.int64)
             digests = [xxhash.xxh3_128_digest(own) for own in np.split(hashes, offsets[1:-1])]
             yield pa.record_batch(
                 {
@@ -99,7 +102,7 @@ def with_summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "size": sizes,
                     "digest": digests,
                     "signature": signatures(hashes, offsets, similarity),
-                    "prefix": list_array(np.concatenate(prefixes).view(np.int64), offsets_of(lengths)),
+                    "prefix": list_array(prefixes, offsets_of(lengths)),
                 }
             )
 

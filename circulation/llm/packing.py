@@ -115,8 +115,8 @@ def pack(
                     current, bins = lane, OpenBins(capacity, open_bins)
                 number, offset = bins.place(length)
                 places.append((number * lanes + lane, offset))
-            sequences, offsets = np.array(places, np.int64).reshape(-1, 2).T
-            yield pa.record_batch({"row": batch["row"], "sequence_id": sequences, "offset": offsets})
+            columns = np.array(places, np.int64).reshape(-1, 2).T
+            yield pa.record_batch([batch["row"], *columns], ["row", "sequence_id", "offset"])
 
     deal = F.pmod(F.xxhash64("identity"), F.lit(lanes * waves))
     queued = stored.withColumn("lane", deal % lanes).repartition(lanes, "lane")

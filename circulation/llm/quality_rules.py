@@ -100,12 +100,8 @@ def estimate_rules(
 
     def trials(measures: Measures) -> Column:
         clock = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime"))
-        return F.array(
-            *[
-                F.struct(clock.alias("began"), rule.rejects(measures).alias("hit"), clock.alias("end"))
-                for rule in rules
-            ]
-        )
+        hits = [rule.rejects(measures).alias("hit") for rule in rules]
+        return F.array(*[F.struct(clock.alias("began"), hit, clock.alias("end")) for hit in hits])
 
     if not rules:
         return []

@@ -65,9 +65,9 @@ def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose `key`, by which they sort, is also that of another."""
 
     def beside_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
-        )
+        def has_twin(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return bound(F.sort_array(items), beside_equal)

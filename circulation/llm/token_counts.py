@@ -107,7 +107,7 @@ class _Viterbi:
         offsets = offsets_of(np.fromiter(map(len, words), np.int64))
         depth = np.arange(len(joined)) - offsets[owners_of(offsets)]
         last, piece = self._edges(joined, depth)
-        length, score, is_unknown = self._lengths[piece], self._scores[piece], piece == self._unknown
+        length, score = self._lengths[piece], self._scores[piece]
         # State `i` is the best path through character `i`. State -1 is the start of every word.
         origin = np.where(length > depth[last], -1, last - length)
         best, pieces = np.zeros(len(joined) + 1), np.zeros(len(joined) + 1, np.int64)
@@ -119,7 +119,7 @@ class _Viterbi:
         for low, high in zip(steps, steps[1:]):
             totals = best[origin[low:high]] + score[low:high]
             won = low + _winners(last[low:high], totals, length[low:high])
-            state, before, unknown = last[won], origin[won], is_unknown[won]
+            state, before, unknown = last[won], origin[won], piece[won] == self._unknown
             added = utf8_bytes[state] if self._byte_fallback else ~ends_unknown[before]
             best[state] = totals[won - low]
             pieces[state] = pieces[before] + np.where(unknown, added, 1)

@@ -120,7 +120,7 @@ def _decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             file, fields, problems, blocks = batch[part].columns
             known = [pc.map_lookup(fields, name, "first").fill_null("") for name in names]
             records = zip(*[column.to_pylist() for column in (problems, blocks, *known)])
-            rows = [{"problem": problem} if problem else _decode(*rest) for problem, *rest in records]
+            rows = [{"problem": found} if found else _decode(*rest) for found, *rest in records]
             decoded = pa.RecordBatch.from_pylist(rows, _DECODED)
             yield pa.record_batch([file, fields, *decoded.columns], _RECORD.names)
 

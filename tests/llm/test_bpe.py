@@ -23,6 +23,7 @@ from tests.support import lookup, read_rows
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 NOTHING_SHARED = pa.schema({"chunk": pa.binary(), "ids": pa.list_(pa.int32())}).empty_table()
 FRAGMENTS = [*"aZ9.,'éÉß× \n\t ́ 漢🎵", "  ", "'ll", "the ", "ing", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=80).map("".join)
 
 
 @pytest.fixture(scope="module", params=FILES)
@@ -52,7 +53,8 @@ def test_digests_equal_those_of_the_library(spark, tiny):
     for row in read_rows(tiny, "documents"):
         ids = ids_of(tokenizer, row["text"])
         results = struct.pack(f"<{len(ids)}I", *ids), tokenizer.decode(ids, False).encode()
-        expected.append((row["doc_id"], len(ids), *[hashlib.sha256(r).hexdigest() for r in results]))
+        digests = [hashlib.sha256(result).hexdigest() for result in results]
+        expected.append((row["doc_id"], len(ids), *digests))
     assert sorted(run_bpe_round_trip(spark, tiny).collect()) == sorted(expected)
 
 
@@ -68,11 +70,7 @@ def test_odd_and_shared_texts_encode_and_decode_like_the_library(spark, path, to
 
 
 @settings(deadline=None, max_examples=200)
-@given(
-    st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=80).map("".join), min_size=1, max_size=4),
-    st.sampled_from([2, 8, 64]),
-    st.integers(0, 1),
-)
+@given(st.lists(TEXTS, min_size=1, max_size=4), st.sampled_from([2, 8, 64]), st.integers(0, 1))
 def test_joins_are_repaired_wherever_the_cuts_fall(tokenizer, encoder, texts, chunk_bytes, reach):
     texts = [text * 3 for text in texts]
     found = bpe.encode_by_chunks(pa.array(texts), encoder, NOTHING_SHARED, chunk_bytes, reach)

@@ -33,7 +33,8 @@ def test_colliding_digests_unite_no_different_texts(spark, tmp_path, salted_dige
 
 
 def test_one_row_stays_even_if_ids_are_null_or_repeated(spark):
-    rows = [(2, "a"), (2, "a"), (None, "a"), (None, "b"), (None, "b"), (2, "c"), (1, "c"), (5, None)]
+    rows = [(2, "a"), (2, "a"), (None, "a"), (None, "b"), (None, "b")]
+    rows += [(2, "c"), (1, "c"), (5, None)]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns and values(kept, "digest") == ["mine"] * 4

@@ -68,8 +68,8 @@ def test_scores_equal_a_brute_force_vote(spark, classifier):
 def test_tied_neighbours_all_vote(spark):
     docs = documents(spark, [prose(1)] * 4 + [TEXTS[0]])
     marks = spark.createDataFrame(labels_table(enumerate([1, 1, 1, 0, 0])))
-    scores = lookup(score_quality(docs, fit_classifier(docs, marks), neighbours=1), "doc_id", "score")
-    assert scores == {0: 0.75, 1: 0.75, 2: 0.75, 3: 0.75, 4: 0}
+    scored = score_quality(docs, fit_classifier(docs, marks), neighbours=1)
+    assert lookup(scored, "doc_id", "score") == {0: 0.75, 1: 0.75, 2: 0.75, 3: 0.75, 4: 0}
 
 
 @pytest.mark.parametrize(

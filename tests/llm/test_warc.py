@@ -63,8 +63,8 @@ def test_every_page_is_reported_as_it_reads_back(spark, tiny, tmp_path):
 
 def test_segments_across_files_give_back_each_payload(spark, out):
     lookalike = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n0\r\n\r\n" + prose(1, 300, "east")
-    rows = [(1, "http://example.com/a b\r\nc", lookalike), (None, "http://example.com/é", lookalike)]
-    rows += [(3, "http://example.com/3", "tiny"), (4, "http://example.com/4", "tiny")]
+    rows = [(1, "http://example.com/a b\r\nc", lookalike), (3, "http://example.com/3", "tiny")]
+    rows += [(None, "http://example.com/é", lookalike), (4, "http://example.com/4", "tiny")]
     pages = with_clashing_columns(spark.createDataFrame(pages_table(rows)))
     sizes = {"segment_bytes": 101, "chunk_bytes": 37, "records_per_file": 7}
     write_archives(pages, out, min_revisit_bytes=5, **sizes)
@@ -74,7 +74,8 @@ def test_segments_across_files_give_back_each_payload(spark, out):
         first_member = zlib.decompressobj(wbits=31).decompress(file.read_bytes())
         assert first_member.startswith(b"WARC/1.1\r\n") and first_member.count(b"WARC-Type") == 1
     records = resolve_revisits(read_archives(spark, out), "payload").collect()
-    assert {r.target_uri: (r.record_type, (r.original or r).payload, r.problem) for r in records} == {
+    found = {r.target_uri: (r.record_type, (r.original or r).payload, r.problem) for r in records}
+    assert found == {
         "http://example.com/a%20b%0D%0Ac": ("response", lookalike.encode(), None),
         "http://example.com/%C3%A9": ("revisit", lookalike.encode(), None),
         "http://example.com/3": ("response", b"tiny", None),
