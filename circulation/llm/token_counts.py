@@ -54,8 +54,9 @@ def read_vocabulary(path: str) -> Vocabulary:
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add `n_tokens`: the number of pieces in the best segmentation of the whole text.
 
-    A text is given a leading space if it has none, and a word begins at every space. A null or
-    empty text has no tokens. Every row gets its own count, whatever its other columns hold.
+    A text is given a leading space if it has none, and a word begins at every space. It is not
+    otherwise normalised, so do that first for a model that expects it. A null or empty text has no
+    tokens. Every row gets its own count, whatever its other columns hold.
     """
     if not vocabulary.scores:
         raise ValueError("the vocabulary has no pieces")
