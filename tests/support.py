@@ -127,10 +127,10 @@ def read_tables(root):
     return {name: read_rows(root, name) for name in TABLES}
 
 
-def duck(root, sql):
+def duck(root, sql, tables=TABLES):
     """The rows of a DuckDB query over the tables under `root`, as dictionaries."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             connection.register(name, pq.read_table(Path(root) / f"{name}.parquet"))
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
