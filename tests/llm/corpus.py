@@ -4,11 +4,12 @@ import re
 from pathlib import Path
 from random import Random
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tests.support import duck
+
 DOCUMENTS = pa.schema(
     {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
 )
@@ -78,7 +79,4 @@ def write_corpus(root, rows, **others):
 
 
 def duck_documents(root, sql):
-    with duckdb.connect() as connection:
-        connection.register("documents", pq.read_table(Path(root) / "documents.parquet"))
-        result = connection.sql(sql)
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+    return duck(root, sql, ["documents"])

@@ -58,7 +58,8 @@ def test_scores_equal_a_brute_force_vote(spark, classifier):
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     for row in score_quality(docs, classifier, neighbours=20, sharpness=2).collect():
         vector = latent_vectors(term_counts(pa.array([row.text or ""])), weights, basis)[0]
-        nearest = sorted(zip(examples @ vector, labels), reverse=True)[:20]
+        ranked = sorted(zip(examples @ vector, labels), reverse=True)
+        nearest = ranked[:20] + [tie for tie in ranked[20:] if ranked[19][0] - tie[0] < 1e-9]
         votes = [(cosine**2, label) for cosine, label in nearest if cosine > 0]
         total = sum(weight for weight, _ in votes)
         vote = sum(weight * label for weight, label in votes) / total if votes else labels.mean()
