@@ -5,8 +5,9 @@ for each position, only the best score and the number of pieces on that path, so
 back. As in SentencePiece and `tokenizers`, the path whose last piece is longest wins a tie.
 """
 
+from collections import deque
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, compress
 from typing import NamedTuple
 
 import ahocorasick
@@ -28,6 +29,7 @@ UNKNOWN_PENALTY = 10.0
 _SLICE_BYTES = 4 << 20
 _MEMO_BYTES = 16 << 20
 _WORDS_PER_LATTICE = 8192
+_LONGEST_IN_LATTICE = 256
 
 
 class Vocabulary(NamedTuple):
@@ -81,7 +83,10 @@ def _counter(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
 
 
 class _Viterbi:
-    """Counts the pieces of many words at once, advancing through all of them in step."""
+    """Counts the pieces of many words at once, advancing through all of them in step.
+
+    A very long word would take most of its steps alone, so it is walked by a plain loop instead.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self._automaton = ahocorasick.Automaton()
@@ -98,12 +103,31 @@ class _Viterbi:
     def __call__(self, words: pa.Array) -> pa.Array:
         texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         counts = np.zeros(len(texts), np.int64)
-        for at in range(0, len(texts), _WORDS_PER_LATTICE):
+        is_long = np.fromiter(map(len, texts), np.int64) > _LONGEST_IN_LATTICE
+        counts[is_long] = [self._count_alone(word) for word in compress(texts, is_long)]
+        places, short = np.flatnonzero(~is_long), list(compress(texts, ~is_long))
+        for at in range(0, len(short), _WORDS_PER_LATTICE):
             some = slice(at, at + _WORDS_PER_LATTICE)
-            counts[some] = self._count(texts[some])
+            counts[places[some]] = self._count_together(short[some])
         return pa.array(counts)
 
-    def _count(self, words: list[str]) -> np.ndarray:
+    def _count_alone(self, word: str) -> int:
+        matches = self._automaton.iter(word)
+        match = next(matches, None)
+        # The latest best paths: their score, their pieces, and whether they end in an unknown.
+        paths = deque([(0.0, 0, False)], maxlen=int(self._lengths.max()))
+        for last, character in enumerate(word):
+            pieces = {1: self._unknown}
+            while match and match[0] == last:
+                pieces[self._lengths.item(match[1])] = match[1]
+                match = next(matches, None)
+            score, length = max((paths[-n][0] + self._scores.item(p), n) for n, p in pieces.items())
+            (_, count, after_unknown), unknown = paths[-length], pieces[length] == self._unknown
+            added = len(character.encode()) if self._byte_fallback else not after_unknown
+            paths.append((score, count + (added if unknown else 1), unknown))
+        return paths[-1][1]
+
+    def _count_together(self, words: list[str]) -> np.ndarray:
         joined = "".join(words)
         offsets = offsets_of(np.fromiter(map(len, words), np.int64))
         depth = np.arange(len(joined)) - offsets[owners_of(offsets)]

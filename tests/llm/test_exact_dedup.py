@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from circulation.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
 from circulation.llm.expected import EXACT_DUPLICATES_SQL
 from circulation.llm.queries import run_exact_duplicates
+from circulation.sources.folders import Folder
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -12,7 +13,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import assert_same_rows, dicts, values
+from tests.support import assert_same_rows, dicts, plan_of, values
 
 TEXTS = [*ODD_TEXTS, "two words ", "Two  words", *["hot"] * 40, *ODD_TEXTS[4:9], "own", "one"]
 
@@ -41,5 +42,17 @@ def test_one_row_stays_even_if_ids_are_null_or_repeated(spark):
     assert {row[:2] for row in kept.collect()} == {(2, "a"), (None, "b"), (1, "c"), (5, None)}
 
 
+def test_no_step_runs_python_or_a_window(spark, tiny, monkeypatch):
+    plans, write = [], Folder.write
+
+    def recording(folder, name, rows):
+        plans.append(plan_of(rows))
+        return write(folder, name, rows)
+
+    monkeypatch.setattr(Folder, "write", recording)
+    plans.append(plan_of(run_exact_duplicates(spark, tiny)))
+    assert not any(step in plan for plan in plans for step in ("Python", "Arrow", "Window"))
+
+
 def test_an_empty_table_has_no_groups(spark, tmp_path):
     assert run_exact_duplicates(spark, write_corpus(tmp_path, [])).count() == 0

@@ -53,6 +53,7 @@ def test_ties_and_unknown_characters(spark, byte_fallback):
     scores = {p: -float(len(p) + (draw.random() < 0.2)) for p in sorted(pieces | {*"ab▁", "▁a"})}
     vocabulary = Vocabulary(scores, byte_fallback)
     texts = ["".join(draw.choices("aaabbbcc é🎵", k=draw.randrange(40))) for _ in range(600)]
+    texts += ["".join(draw.choices("aaaabbbbcccé🎵", k=length)) for length in range(250, 300)]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     tokenizer = unigram_tokenizer(vocabulary)
     found = count_tokens(docs, vocabulary).select("text", "n_tokens").collect()
