@@ -28,6 +28,8 @@ from circulation.sources.tables import table_versions
 from circulation.streaming.parts import part_by_id
 
 _RECORDS_PER_FOLDER = 1000
+# How long the sink remembers a journal file. No cycle may take longer.
+_SINK_MEMORY = "30d"
 
 _log = logging.getLogger(__name__)
 # For each job's folder, what the current continuous run has made there and not yet removed.
@@ -83,8 +85,11 @@ class Feed:
         own = journal / f"cycle={self.cycle}"
         is_restart = own.exists()
         numbered = stream.withColumn("cycle", F.lit(self.cycle))
+        # A restart still needs the files of the stopped attempt, however old they are.
+        forgetting = {} if is_restart else {"retention": _SINK_MEMORY}
         query = (
             numbered.writeStream.partitionBy("cycle")
+            .options(**forgetting)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(availableNow=True)
             .start(journal.path, format="parquet")
