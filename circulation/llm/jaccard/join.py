@@ -1,10 +1,10 @@
 """Bringing together the documents that may be similar, without losing a link or pairing a crowd.
 
 1. Documents with the same shingle set are represented by the smallest of their ids.
-2. Similar sets share a prefix shingle. All holders of one follow the smallest of them, their
-   leader, and its followers are divided into size bands. Every link lies within such a cell.
-3. Bitmaps clear the cells of members that can have no partner there.
-4. Only the rest fetch their full sets, and are compared in tiles of bounded size.
+2. Similar sets share a size band and a prefix shingle. All who do so follow the smallest of them,
+   their leader. A cell is a leader's followers in one band, and every link lies within a cell.
+3. Bitmaps divide each cell into the groups that may hold a link, and these become the cells.
+4. Only their members fetch their full sets, and are compared in tiles of bounded size.
 """
 
 from dataclasses import dataclass
@@ -134,8 +134,12 @@ def _candidates(
     distinct = materialise(linkable.groupBy("digest").agg(F.min("id").alias("id"), *alike))
     discard(summaries)
 
-    cells = _screened(_cells(distinct, similarity), similarity, block_documents)
-    discard(distinct)
+    followers = materialise(_followers(distinct, similarity))
+    screened = materialise(
+        _screened(_with_counts(followers, similarity, block_documents), distinct, similarity)
+    )
+    cells = materialise(_with_counts(screened, similarity, block_documents))
+    discard(distinct, followers, screened)
     wanted = texts.join(cells, "id", "left_semi").distinct()
     return _Candidates(members, cells, materialise(with_sets(wanted, similarity)), similarity)
 
@@ -145,32 +149,53 @@ def _band_ratio(similarity: Similarity) -> float:
     return max(1.1, (100 / similarity.percent) ** 2)
 
 
-def _cells(distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set under each of its leaders, in the bands that a partner no smaller can be in."""
-    postings = distinct.select("id", F.explode("prefix").alias("token"))
+def _followers(distinct: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's `id` in each of its cells.
+
+    A pair meets in the band of its larger set. A set therefore also visits the next band if a
+    partner can lie there, but as the smaller one it needs only about half its prefix for that.
+    """
+    percent = similarity.percent
+    home = _band(F.col("size"), similarity)
+    bands = F.sequence(home, _band(F.expr(f"100 * size div {percent}"), similarity))
+    shorter = F.slice("prefix", 1, F.expr(f"int(size * {100 - percent} div {100 + percent} + 1)"))
+    tokens = F.when(F.col("band") == home, F.col("prefix")).otherwise(shorter)
+    postings = (
+        distinct.withColumn("band", F.explode(bands))
+        .select("id", "band", F.explode(tokens).alias("token"))
+        .select("id", "band", F.xxhash64("band", "token").alias("token"))
+    )
     leaders = postings.groupBy("token").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-    followers = skew_join(postings, leaders.where("n > 1"), "token").select("leader", "id")
+    return skew_join(postings, leaders.where("n > 1"), "token").select(*_CELL, "id").distinct()
 
-    def band(size: Column) -> Column:
-        return F.floor(F.log(_band_ratio(similarity), size))
 
-    bands = F.sequence(band(F.col("size")), band(F.expr(f"100 * size div {similarity.percent}")))
-    sized = followers.repartition("id").distinct().join(distinct.drop("prefix", "digest"), "id")
-    return materialise(sized.withColumn("band", F.explode(bands)))
+def _band(size: Column, similarity: Similarity) -> Column:
+    return F.floor(F.log(_band_ratio(similarity), size))
 
 
-def _screened(cells: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
-    """The members that may have a partner in their cell. Crowded cells keep all of theirs."""
+def _with_counts(members: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
+    """Add the `count` of members of each one's cell, and the `block_size` for its band."""
     fitting = F.ceil(BLOCK_SHINGLES / F.pow(_band_ratio(similarity), F.col("band") + 1))
-    sizes = cells.groupBy(_CELL).count().where("count > 1")
-    sizes = materialise(sizes.withColumn("block_size", F.least(fitting, F.lit(block_documents))))
-    whole = {"row_block": F.lit(0), "column_block": F.lit(0), "side": F.lit(tiles.BOTH_SIDES)}
-    small = skew_join(cells, sizes.where(~_is_crowded()).select(_CELL), _CELL).withColumns(whole)
-    survivors = tiles.screen(small, similarity).join(sizes, _CELL)
-    crowds = skew_join(cells.select(*_CELL, "id"), sizes.where(_is_crowded()), _CELL)
-    screened = materialise(survivors.unionByName(crowds))
-    discard(cells, sizes)
-    return screened
+    counted = skew_join(members, members.groupBy(_CELL).count(), _CELL)
+    return counted.withColumn("block_size", F.least(fitting, F.lit(block_documents)))
+
+
+def _screened(cells: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
+    """The cells that remain once bitmaps have divided all but the crowded ones.
+
+    Near copies may have followed many strangers who happen to share a shingle with them. Under a
+    leader of their own those cells become one, so their sets travel once and not once for each.
+    """
+    is_at_home = F.col("band") == _band(F.col("size"), similarity)
+    side = F.when(is_at_home, tiles.BOTH_SIDES).otherwise(tiles.ROWS)
+    small = (
+        cells.where(~_is_crowded())
+        .join(distinct, "id")
+        .withColumns({"row_block": F.lit(0), "column_block": F.lit(0), "side": side})
+        .select(*tiles.TILE, "side", "id", "size", "signature")
+    )
+    crowds = cells.where(_is_crowded()).select(*_CELL, "id")
+    return tiles.screen(small, similarity).unionByName(crowds).distinct()
 
 
 def _is_crowded() -> Column:
@@ -189,8 +214,8 @@ def _ring(cells: DataFrame) -> DataFrame:
     """Tiles that each hold one block of a cell and the next. A small cell is a single tile."""
     blocks = _blocks(F.col("count"))
     own = _block_among(blocks)
-    placed = cells.withColumn("row_block", F.explode(F.array_distinct(F.array(own, (own + 1) % blocks))))
-    return placed.withColumns(
+    own_and_next = F.array_distinct(F.array(own, (own + 1) % blocks))
+    return cells.withColumn("row_block", F.explode(own_and_next)).withColumns(
         {"column_block": F.col("row_block"), "side": F.lit(tiles.BOTH_SIDES), "label": F.col("id")}
     )
 

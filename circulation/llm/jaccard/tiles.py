@@ -24,15 +24,20 @@ Members = list[dict]
 
 
 def screen(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `leader`, `band` and `id` of each member whose bitmap allows it a partner."""
+    """Each `id` that bitmaps allow a partner, with its `band` and a new `leader`.
 
-    def survivors(members: Members) -> Iterable[tuple]:
-        survives = np.zeros(len(members), bool)
-        for later, earlier in _plausible(members, similarity):
-            survives[later] = survives[earlier] = True
-        return [itemgetter("leader", "band", "id")(members[at]) for at in np.flatnonzero(survives)]
+    That is the smallest id that such possible partners connect it to within the tile.
+    """
+
+    def regroup(members: Members) -> Iterator[tuple]:
+        first = np.arange(len(members))
+        for one, others in _plausible(members, similarity):
+            joined = np.append(first[others], one)
+            first[np.isin(first, joined)] = joined.min()
+        for at in np.flatnonzero(np.bincount(first)[first] > 1):
+            yield members[first[at]]["id"], members[at]["band"], members[at]["id"]
 
-    return _map_tiles(placed, survivors, ["leader", "band", "id"])
+    return _map_tiles(placed, regroup, ["leader", "band", "id"])
 
 
 def links(placed: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:

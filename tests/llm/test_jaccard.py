@@ -9,7 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from circulation.llm.expected import SIMILAR_DOCUMENTS_SQL
-from circulation.llm.jaccard import Similarity, drop_near_duplicates, similar_groups, similar_pairs
+from circulation.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    similar_groups,
+    similar_pairs,
+    tiles,
+)
 from circulation.llm.jaccard.shingles import shingle_sets, signatures
 from circulation.llm.queries import run_similar_documents
 from tests.llm.corpus import (
@@ -22,7 +28,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import assert_same_rows, dicts, lookup
+from tests.support import assert_same_rows, dicts, lookup, values
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -88,6 +94,21 @@ def test_pairs_and_membership_hold_every_link(spark):
     ]
 
 
+def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
+    placements, links = [], tiles.links
+
+    def counting(placed, *arguments):
+        placements.append(placed.groupBy(tiles.TILE).count().toArrow()["count"].to_numpy())
+        return links(placed, *arguments)
+
+    monkeypatch.setattr(tiles, "links", counting)
+    crowd = [f"{prose(1)} own{number}" for number in range(2000)]
+    found = similar_groups(documents(spark, crowd), block_documents=10)
+    assert values(found, "component_id") == [0] * 2000
+    sizes = np.concatenate(placements)
+    assert sizes.sum() <= 4 * 2000 and sizes.max() < 50
+
+
 def test_one_document_of_each_group_stays(spark):
     long, text = prose(1, 50_000), prose(2)
     rows = [(7, long), (3, edited(long, 1, 200)), (4, long[:20_000]), (5, None), (6, None)]
