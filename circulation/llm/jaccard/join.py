@@ -41,9 +41,14 @@ class _Candidates:
     similarity: Similarity
 
     def links(self, placed: DataFrame, spanning: bool) -> DataFrame:
-        filled = placed.select(*tiles.TILE, "side", "label", "id").join(self.sets, "id")
+        filled = placed.select(tiles.PLACE).join(self.sets, "id")
         return tiles.links(filled, self.similarity, spanning)
 
+    def promising(self, placed: DataFrame) -> DataFrame:
+        """The places in tiles that are worth sending a full set to, judged by bitmaps alone."""
+        signed = placed.select(tiles.PLACE).join(self.sets.drop("shingles"), "id")
+        return tiles.with_partner(signed, self.similarity)
+
 
 def similar_groups(
     docs: DataFrame,
@@ -59,7 +64,8 @@ def similar_groups(
     that share an id are one document with the links of all their texts. Other columns are not read.
 
     A crowded cell is first connected by a ring of tiles, which takes linear work. Only members
-    that this leaves outside its largest component are then tried against all the others.
+    that this leaves outside its largest component are then tried against all the others, at first
+    by their bitmaps alone.
     """
     with freeing_shuffles(docs.sparkSession):
         found = _candidates(docs, similarity, key, text, block_documents)
@@ -69,8 +75,8 @@ def similar_groups(
 
         unsettled, count = materialise_and_count(_unsettled(found.cells, components))
         if count:
-            missed = found.links(_grid(unsettled), spanning=True).select("a", "b")
-            missed, count = materialise_and_count(missed)
+            missed = found.links(found.promising(_grid(unsettled)), spanning=True)
+            missed, count = materialise_and_count(missed.select("a", "b"))
         if count:
             edges = missed.union(components.select("component", "id"))
             components = label_components(edges, "id", _EDGES_PER_TASK)
@@ -135,11 +141,10 @@ def _candidates(
     discard(summaries)
 
     followers = materialise(_followers(distinct, similarity))
-    screened = materialise(
-        _screened(_with_counts(followers, similarity, block_documents), distinct, similarity)
-    )
+    counted = materialise(_with_counts(followers, similarity, block_documents))
+    screened = materialise(_screened(counted, distinct, similarity))
     cells = materialise(_with_counts(screened, similarity, block_documents))
-    discard(distinct, followers, screened)
+    discard(distinct, followers, counted, screened)
     wanted = texts.join(cells, "id", "left_semi").distinct()
     return _Candidates(members, cells, materialise(with_sets(wanted, similarity)), similarity)
 

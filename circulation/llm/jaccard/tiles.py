@@ -5,7 +5,7 @@ sides, and the pairs of the tile are those of a row with a column.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import compress, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -16,6 +16,7 @@ from circulation.llm.jaccard.shingles import Similarity
 
 ROWS, COLUMNS, BOTH_SIDES = 1, 2, 3
 TILE = ["leader", "band", "row_block", "column_block"]
+PLACE = [*TILE, "side", "label", "id"]
 
 _RESULTS_PER_BATCH = 10_000
 _ROWS_PER_READ = 256
@@ -40,6 +41,20 @@ def screen(placed: DataFrame, similarity: Similarity) -> DataFrame:
     return _map_tiles(placed, regroup, ["leader", "band", "id"])
 
 
+def with_partner(placed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `PLACE` of each member that bitmaps allow a partner with another `label`."""
+
+    def sift(members: Members) -> Iterable[tuple]:
+        labels = np.array([member["label"] for member in members])
+        stays = np.zeros(len(members), bool)
+        for one, others in _plausible(members, similarity):
+            if len(others := others[labels[others] != labels[one]]):
+                stays[one] = stays[others] = True
+        return map(itemgetter(*PLACE), compress(members, stays))
+
+    return _map_tiles(placed, sift, PLACE)
+
+
 def links(placed: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """The similar pairs of each tile as `a` < `b`, with the sizes of their `overlap` and `union`.
 
