@@ -5,14 +5,39 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_SIZE = 1 << 20
 SLICE_ROWS = 4096
+BATCH_BYTES = 4 << 20
 _VECTOR_PART = 4096
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have this session send text to Python in small batches.
+
+    Spark's own limit suits short rows. With documents, each task would hold several copies of a
+    very large batch, all outside the heap that Spark manages.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def releasing(batches: Iterator) -> Iterator:
+    """The same batches. Before and after them, the worker hands free memory back to the system.
+
+    A Python worker outlives its task, and would otherwise keep the peak of every earlier step.
+    """
+
+    def release() -> None:
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    release()
+    yield from batches
+    release()
+
+
 def slices(items: pa.Array, size: int = SLICE_SIZE, rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Cut texts or lists into runs of about `size` bytes or values. No item is ever split."""
     is_list = pa.types.is_nested(items.type)
@@ -32,6 +57,9 @@ def sliced_udf(
     """An Arrow UDF of one column. Each task calls `prepare` once, and its result on each slice."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return releasing(results(batches))
+
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
         for batch in batches:
             compute = compute or prepare()
@@ -43,7 +71,7 @@ def sliced_udf(
 
 def sliced_batches(batches: Iterator[pa.RecordBatch], **limits: int) -> Iterator[pa.RecordBatch]:
     """The same rows in slices, by the size of their column `text`."""
-    for batch in batches:
+    for batch in releasing(batches):
         for part in slices(batch["text"], **limits):
             yield batch[part]
 

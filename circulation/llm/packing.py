@@ -94,15 +94,14 @@ def pack(
 ) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there, which runs from 0 without gaps.
 
-    `pieces` needs `key`, `piece` and `length`; other columns are carried along. A lane meets its
+    `pieces` needs `key`, `piece` and `length`; other columns rejoin them later. A lane meets its
     pieces in waves of about `open_bins`, longest first, so a bin that a long piece opens is still
     open when the short ones come. Ties go by key and piece, which makes the result independent of
     partitioning and of retries. Repeated rows are each given a place.
     """
     identity = F.struct(F.col(key).alias("key"), "piece")
-    stored, count = materialise_and_count(
-        pieces.select(F.struct("*"), identity, "length").toDF("row", "identity", "length")
-    )
+    numbered = pieces.select(F.struct("*"), identity, "length", F.monotonically_increasing_id())
+    stored, count = materialise_and_count(numbered.toDF("row", "identity", "length", "number"))
     lanes = max(1, math.ceil(count / (open_bins * waves_per_lane)))
     waves = max(1, math.ceil(count / (open_bins * lanes)))
 
@@ -116,13 +115,14 @@ def pack(
                 number, offset = bins.place(length)
                 places.append((number * lanes + lane, offset))
             columns = np.array(places, np.int64).reshape(-1, 2).T
-            yield pa.record_batch([batch["row"], *columns], ["row", "sequence_id", "offset"])
+            yield pa.record_batch([batch["number"], *columns], ["number", "sequence_id", "offset"])
 
     deal = F.pmod(F.xxhash64("identity"), F.lit(lanes * waves))
     queued = stored.withColumn("lane", deal % lanes).repartition(lanes, "lane")
     queued = queued.sortWithinPartitions("lane", deal, F.desc("length"), "identity")
-    schema = stored.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    placed = queued.select("row", "lane", "length").mapInArrow(fill, schema)
+    schema = "number bigint, sequence_id bigint, offset bigint"
+    places = queued.select("number", "lane", "length").mapInArrow(fill, schema)
+    placed = stored.join(places, "number")
     row = F.col("row").withField("sequence_id", F.col("sequence_id"))
     return placed.select(row.withField("offset", F.col("offset")).alias("row")).select("row.*")
 

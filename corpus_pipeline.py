@@ -7,6 +7,7 @@ columns as they are. Null and empty texts go in the first, and repeated rows in
 from pyspark.sql import DataFrame, SparkSession
 
 from circulation.llm import exact_dedup, jaccard, language_id, packing, quality_rules
+from circulation.llm.batches import limit_arrow_batches
 from circulation.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, SEQUENCE_TOKENS
 from circulation.llm.tokenizing import tokenizer_file, with_token_ids
 from circulation.sources.folders import Folder
@@ -23,6 +24,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A document's own label, null or not, has no say. If no language can be learned, all stay.
     """
+    limit_arrow_batches(spark)
     profiles = language_id.learn_profiles(docs)
     return language_id.keep_languages(docs, profiles) if profiles.languages else docs
 
@@ -34,11 +36,13 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% of their five-word shingles."""
+    limit_arrow_batches(spark)
     return jaccard.drop_near_duplicates(docs, jaccard.Similarity(words=5, percent=80))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
+    limit_arrow_batches(spark)
     encoded = with_token_ids(docs, tokenizer_file(PACKING_TOKENIZER))
     pieces = packing.cut_pieces(encoded, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return packing.pack(pieces, SEQUENCE_TOKENS)
