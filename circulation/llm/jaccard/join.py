@@ -1,8 +1,9 @@
 """Bringing together the documents that may be similar, without losing a link or pairing a crowd.
 
 1. Documents with the same shingle set are represented by the smallest of their ids.
-2. Similar sets share a size band and a prefix shingle. All who do so follow the smallest of them,
-   their leader. A cell is a leader's followers in one band, and every link lies within a cell.
+2. Similar sets share a size band, and a shingle early enough in both prefixes. All who do so
+   follow the smallest id with that shingle, their leader. A cell is a leader's followers in one
+   band, and every link lies within a cell.
 3. Bitmaps divide each cell into the groups that may hold a link, and these become the cells.
 4. Only their members fetch their full sets, and are compared in tiles of bounded size.
 """
@@ -17,6 +18,7 @@ from circulation.llm.jaccard import tiles
 from circulation.llm.jaccard.shingles import Similarity, with_sets, with_summaries
 from circulation.operators.components import label_components
 from circulation.operators.joins import skew_join
+from circulation.operators.rows import union_all
 from circulation.sources.scratch import discard, materialise, materialise_and_count
 
 BLOCK_DOCUMENTS = 256
@@ -31,8 +33,8 @@ class _Candidates:
     """What is known before any two sets are intersected.
 
     `members` has the `id`, `size` and `representative` of each document. `cells` has a row for
-    each representative in each of its cells, with the cell's `count` of members and the
-    `block_size` that suits its band. `sets` has the shingles of those representatives.
+    each representative in each of its cells, with its `slack` there, the cell's `count` of members
+    and the `block_size` that suits its band. `sets` has the shingles of those representatives.
     """
 
     members: DataFrame
@@ -41,7 +43,7 @@ class _Candidates:
     similarity: Similarity
 
     def links(self, placed: DataFrame, spanning: bool) -> DataFrame:
-        filled = placed.select(tiles.PLACE).join(self.sets, "id")
+        filled = skew_join(placed.select(tiles.PLACE), self.sets, "id")
         return tiles.links(filled, self.similarity, spanning)
 
     def promising(self, placed: DataFrame) -> DataFrame:
@@ -63,9 +65,9 @@ def similar_groups(
     wordless text is alone. A row with a null id links to nothing and has a null component. Rows
     that share an id are one document with the links of all their texts. Other columns are not read.
 
-    A crowded cell is first connected by a ring of tiles, which takes linear work. Only members
-    that this leaves outside its largest component are then tried against all the others, at first
-    by their bitmaps alone.
+    A crowded cell is first connected by a ring of tiles around a hub, which takes linear work.
+    Only members that this leaves outside its largest component are then tried against all the
+    others, at first by their bitmaps alone.
     """
     with freeing_shuffles(docs.sparkSession):
         found = _candidates(docs, similarity, key, text, block_documents)
@@ -155,23 +157,37 @@ def _band_ratio(similarity: Similarity) -> float:
 
 
 def _followers(distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's `id` in each of its cells.
+    """Each set's `id` in each of its cells, and its `slack`: how much larger a partner may be.
 
-    A pair meets in the band of its larger set. A set therefore also visits the next band if a
-    partner can lie there, but as the smaller one it needs only about half its prefix for that.
+    Two sets share nothing before their first common shingle, so its place in a prefix limits the
+    size of the partner (Xiao, Wang, Lin and Yu, 2008). A set follows a shingle's leader only if
+    that `reach` suffices both ways for some holder of the shingle. Pages that share a template
+    but have too much of their own to be similar thus never meet.
+
+    A pair meets in the band of its larger set, so a set also visits a band that it reaches.
     """
-    percent = similarity.percent
-    home = _band(F.col("size"), similarity)
-    bands = F.sequence(home, _band(F.expr(f"100 * size div {percent}"), similarity))
-    shorter = F.slice("prefix", 1, F.expr(f"int(size * {100 - percent} div {100 + percent} + 1)"))
-    tokens = F.when(F.col("band") == home, F.col("prefix")).otherwise(shorter)
+    size, reach, percent = F.col("size"), F.col("reach"), similarity.percent
+    bands = F.sequence(_band(size, similarity), _band(F.greatest(size, reach), similarity))
     postings = (
-        distinct.withColumn("band", F.explode(bands))
-        .select("id", "band", F.explode(tokens).alias("token"))
-        .select("id", "band", F.xxhash64("band", "token").alias("token"))
+        distinct.select("id", "size", F.posexplode("prefix").alias("place", "token"))
+        .withColumn("reach", F.expr(f"{100 + percent} * (size - place) div {percent} - size"))
+        .withColumn("band", F.explode(bands))
+        .select("id", "size", "reach", "band", F.xxhash64("band", "token").alias("token"))
+    )
+    holders = postings.groupBy("token").agg(
+        F.min("id").alias("leader"),
+        F.count("*").alias("holders"),
+        F.min(size).alias("smallest"),
+        F.max(size).alias("largest"),
+        F.max(reach).alias("farthest"),
+    )
+    has_host = _band(F.col("largest"), similarity) == F.col("band")
+    return (
+        skew_join(postings, holders.where("holders > 1"), "token")
+        .where(has_host & (reach >= F.col("smallest")) & (size <= F.col("farthest")))
+        .groupBy(*_CELL, "id")
+        .agg(F.max(reach - size).alias("slack"))
     )
-    leaders = postings.groupBy("token").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-    return skew_join(postings, leaders.where("n > 1"), "token").select(*_CELL, "id").distinct()
 
 
 def _band(size: Column, similarity: Similarity) -> Column:
@@ -199,8 +215,9 @@ def _screened(cells: DataFrame, distinct: DataFrame, similarity: Similarity) ->
         .withColumns({"row_block": F.lit(0), "column_block": F.lit(0), "side": side})
         .select(*tiles.TILE, "side", "id", "size", "signature")
     )
-    crowds = cells.where(_is_crowded()).select(*_CELL, "id")
-    return tiles.screen(small, similarity).unionByName(crowds).distinct()
+    crowds = cells.where(_is_crowded()).select(*_CELL, "id", "slack")
+    remaining = union_all([crowds, tiles.screen(small, similarity)])
+    return remaining.groupBy(*_CELL, "id").agg(F.max("slack").alias("slack"))
 
 
 def _is_crowded() -> Column:
@@ -216,13 +233,25 @@ def _block_among(blocks: Column) -> Column:
 
 
 def _ring(cells: DataFrame) -> DataFrame:
-    """Tiles that each hold one block of a cell and the next. A small cell is a single tile."""
+    """Tiles that each hold one block of a cell and the next. A small cell is a single tile.
+
+    The member with most slack has the least of its own, like an original among its edited copies.
+    Those may all be similar to it and not to each other, so it is the hub of every tile of a crowd.
+    """
     blocks = _blocks(F.col("count"))
     own = _block_among(blocks)
     own_and_next = F.array_distinct(F.array(own, (own + 1) % blocks))
-    return cells.withColumn("row_block", F.explode(own_and_next)).withColumns(
-        {"column_block": F.col("row_block"), "side": F.lit(tiles.BOTH_SIDES), "label": F.col("id")}
+    rim = cells.withColumn("row_block", F.explode(own_and_next))
+    central = F.max(F.struct("slack", "id"))["id"].alias("id")
+    hubs = skew_join(
+        rim.where(_is_crowded()).select(*_CELL, "row_block").distinct(),
+        cells.where(_is_crowded()).groupBy(_CELL).agg(central),
+        _CELL,
+    )
+    placed = union_all(
+        [rim.withColumn("side", F.lit(tiles.BOTH_SIDES)), hubs.withColumn("side", F.lit(tiles.HUB))]
     )
+    return placed.withColumns({"column_block": F.col("row_block"), "label": F.col("id")})
 
 
 def _unsettled(cells: DataFrame, components: DataFrame) -> DataFrame:

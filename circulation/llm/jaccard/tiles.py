@@ -1,7 +1,8 @@
 """Comparing the documents of a tile: first by their bitmaps, and only then by their sets.
 
 A tile is a bounded group of documents of about one size. Each is on its rows, its columns or both
-sides, and the pairs of the tile are those of a row with a column.
+sides, and the pairs of the tile are those of a row with a column. A hub is on both sides and comes
+first, so that those whom it connects need not be compared with each other.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -11,10 +12,11 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from circulation.llm.jaccard.shingles import Similarity
 
-ROWS, COLUMNS, BOTH_SIDES = 1, 2, 3
+ROWS, COLUMNS, BOTH_SIDES, HUB = 0b001, 0b010, 0b011, 0b111
 TILE = ["leader", "band", "row_block", "column_block"]
 PLACE = [*TILE, "side", "label", "id"]
 
@@ -89,7 +91,7 @@ def _plausible(members: Members, similarity: Similarity) -> Iterator[tuple[int,
         differing = np.bitwise_count(folded[:at] ^ folded[at]).sum(axis=1, dtype=np.int64)
         both = sizes[:at] + sizes[at]
         most_overlap = np.minimum((both - differing) // 2, np.minimum(sizes[:at], sizes[at]))
-        meets = (sides[:at] | sides[at]) == BOTH_SIDES
+        meets = (sides[:at] | sides[at]) >= BOTH_SIDES
         (earlier,) = np.nonzero(meets & similarity.holds(most_overlap, both))
         if len(earlier):
             yield at, earlier[np.argsort(differing[earlier], kind="stable")]
@@ -124,5 +126,6 @@ def _map_tiles(
 
     # The count is given because a tile costs far more than its bytes suggest.
     tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = placed.repartition(tasks, *TILE).sortWithinPartitions(*TILE, "id")
+    order = [*TILE, F.col("side") != HUB, "id"]
+    ordered = placed.repartition(tasks, *TILE).sortWithinPartitions(order)
     return ordered.mapInArrow(run, ", ".join(f"`{name}` bigint" for name in names))

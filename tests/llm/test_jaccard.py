@@ -109,6 +109,53 @@ def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert sizes.sum() <= 4 * 2000 and sizes.max() < 50
 
 
+@pytest.fixture
+def places(monkeypatch):
+    """How many places in tiles each comparison of sets or of bitmaps was given."""
+    counts = []
+
+    def counting(compare):
+        def counted(placed, *arguments):
+            counts.append(placed.count())
+            return compare(placed, *arguments)
+
+        return counted
+
+    for name in ("links", "with_partner"):
+        monkeypatch.setattr(tiles, name, counting(getattr(tiles, name)))
+    return counts
+
+
+def filled_template(number, own_words, template_words=200):
+    template = [f"common{at}" for at in range(template_words)]
+    return " ".join([*template, *[f"own{number}/{at}" for at in range(own_words)]])
+
+
+def test_pages_that_share_only_a_template_are_not_paired(spark, places):
+    pages = [filled_template(number, 16) for number in range(1000)]
+    found = similar_groups(documents(spark, pages), Similarity(3, 90), block_documents=10)
+    assert values(found, "component_id") == list(range(1000))
+    assert sum(places) == 0
+
+
+def test_copies_that_resemble_only_their_original_take_linear_work(spark, places):
+    original = filled_template(0, 0)
+    texts = [*[edited(original, seed, 3) for seed in range(999)], original]
+    found = similar_groups(documents(spark, texts), Similarity(3, 90), block_documents=10)
+    assert values(found, "component_id") == [0] * 1000
+    assert sum(places) <= 5 * 1000
+
+
+@pytest.mark.parametrize("percent", [50, 90])
+def test_pairs_exactly_on_the_threshold_are_found(spark, percent):
+    shapes = [(own, common) for common in (1, 2, 9, 18, 45, 90) for own in (0, 1, 1, 2, 5, 6, 10)]
+    texts = [filled_template(number, *shape) for number, shape in enumerate(shapes)]
+    links, _ = similar_pairs(documents(spark, texts), Similarity(1, percent), block_documents=4)
+    expected = all_links(texts, Similarity(1, percent))
+    assert percent / 100 in expected.values()
+    assert {(a, b): jaccard for a, b, jaccard in links.collect()} == expected
+
+
 def test_one_document_of_each_group_stays(spark):
     long, text = prose(1, 50_000), prose(2)
     rows = [(7, long), (3, edited(long, 1, 200)), (4, long[:20_000]), (5, None), (6, None)]
