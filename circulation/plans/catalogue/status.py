@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.functions.lending import is_book_out, is_open, is_overdue, today
@@ -14,6 +14,11 @@ from circulation.sources.outputs import publish
 from circulation.sources.tables import load_tables
 
 
+def status_after(returned: Column) -> Column:
+    """An item's status once it has been `returned` or not: only a book that is out is freed."""
+    return F.when(returned & is_book_out(), AVAILABLE).otherwise(F.col("current_status"))
+
+
 def release_returned_books(catalogue: DataFrame, changed: DataFrame) -> DataFrame:
     """Make a book that is out available if any of its `changed` loans has a return date.
 
@@ -24,10 +29,7 @@ def release_returned_books(catalogue: DataFrame, changed: DataFrame) -> DataFram
     return (
         flag_matches(catalogue, returned, "item_id", "released", repeats=False)
         .withColumn("released", F.col("released") & is_book_out())
-        .withColumn(
-            "current_status",
-            F.when(F.col("released"), AVAILABLE).otherwise(F.col("current_status")),
-        )
+        .withColumn("current_status", status_after(F.col("released")))
     )
 
 

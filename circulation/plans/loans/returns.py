@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from circulation.functions.lending import is_open
 from circulation.operators.joins import skew_join
 from circulation.operators.rows import latest_per_key
-from circulation.plans.catalogue.status import release_returned_books
+from circulation.plans.catalogue.status import release_returned_books, status_after
 from circulation.schema import LOANS
 from circulation.sources.folders import Folder
 from circulation.sources.outputs import publish
@@ -21,46 +22,53 @@ def record_returns(
     By `item_id` this rewrites every loan that the item ever had; by `loan_id` just one. Returns
     the updated loans, and the matched ones with `previous_return_date` and `return_seq`.
     """
-    scans = returns.where(F.isnotnull(on)).select(
-        on, F.col("seq").alias("return_seq"), "loan_return_date"
-    )
-    last_scans = materialise(latest_per_key(scans, on, "return_seq"))
-    before = loans.withColumnRenamed("loan_return_date", "previous_return_date")
-    matched = F.isnotnull("return_seq")
-    after = skew_join(before, last_scans, on, "left").withColumn(
-        "loan_return_date",
-        F.when(matched, F.col("loan_return_date")).otherwise(F.col("previous_return_date")),
-    )
-    changed = after.where(matched).select(*LOANS.columns, "previous_return_date", "return_seq")
-    return after.select(LOANS.columns), changed
+    after = _with_scans(loans, materialise(_last_scans(returns, on)), on)
+    return after.select(LOANS.columns), _changed(after)
 
 
-def _publish_returns(spark: SparkSession, root: str, out: str | None, on: str) -> Folder:
-    loans, returns, catalogue = load_tables(spark, root, "loans", "loan_returns", "catalogue")
+def _last_scans(returns: DataFrame, on: str) -> DataFrame:
+    scans = returns.select(on, F.col("seq").alias("return_seq"), "loan_return_date")
+    return latest_per_key(scans.where(F.isnotnull(on)), on, "return_seq")
+
+
+def _with_scans(loans: DataFrame, scans: DataFrame, on: str) -> DataFrame:
+    """Every loan as its scan leaves it. Without a scan, its `return_seq` is null."""
+    before = loans.withColumnRenamed("loan_return_date", "previous_return_date")
+    returned_on = F.nvl2("return_seq", "loan_return_date", "previous_return_date")
+    return skew_join(before, scans, on, "left").withColumn("loan_return_date", returned_on)
 
-    def write(folder: Folder) -> None:
-        updated, changed = record_returns(loans, returns, on)
-        released = release_returned_books(catalogue, folder.write("changed_loans", changed))
-        folder.write_all(loans=updated, catalogue=released.drop("released"))
 
-    return publish(spark, out, "returns", write, root, ["loan_returns"], on=on)
+def _changed(after: DataFrame) -> DataFrame:
+    matched = after.where(F.isnotnull("return_seq"))
+    return matched.select(*LOANS.columns, "previous_return_date", "return_seq")
 
 
 def run_record_returns(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Record returns by item and release the returned books; report every loan afterwards.
 
-    Publishes `loans`, `catalogue` and `changed_loans` together as `out/returns`.
+    A scan reaches all loans of its item, so the item's new status is known beforehand and the
+    loans are joined only once. That gives `outcomes`, which is published as `out/returns` together
+    with the `loans`, `changed_loans` and `catalogue` that follow from it.
     """
-    written = _publish_returns(spark, root, out, "item_id")
-    returned_items = written.read("changed_loans").select("item_id").distinct()
-    items = written.read("catalogue").join(
-        returned_items.withColumn("changed", F.lit(True)), "item_id", "full"
-    )
-    return skew_join(written.read("loans"), items, "item_id", "left").select(
+    loans, returns, catalogue = load_tables(spark, root, "loans", "loan_returns", "catalogue")
+
+    def write(folder: Folder) -> None:
+        scans = _last_scans(returns, "item_id")
+        status = status_after(returned=~is_open()).alias("current_status")
+        items = materialise(catalogue.join(scans, "item_id", "full").select(*scans.columns, status))
+        after = folder.write("outcomes", _with_scans(loans, items, "item_id"))
+        folder.write_all(
+            loans=after.select(LOANS.columns),
+            changed_loans=_changed(after),
+            catalogue=release_returned_books(catalogue, _changed(after)).drop("released"),
+        )
+
+    written = publish(spark, out, "returns", write, root, ["loan_returns"], on="item_id")
+    return written.read("outcomes").select(
         "loan_id",
         "item_id",
         "loan_return_date",
-        F.isnotnull("changed").alias("changed"),
+        F.isnotnull("return_seq").alias("changed"),
         "current_status",
     )
 
@@ -70,4 +78,12 @@ def run_record_returns_by_loan(spark: SparkSession, root: str, out: str | None =
 
     Publishes `loans`, `catalogue` and `changed_loans` together as `out/returns`.
     """
-    return _publish_returns(spark, root, out, "loan_id").read("changed_loans")
+    loans, returns, catalogue = load_tables(spark, root, "loans", "loan_returns", "catalogue")
+
+    def write(folder: Folder) -> None:
+        updated, changed = record_returns(loans, returns, "loan_id")
+        released = release_returned_books(catalogue, folder.write("changed_loans", changed))
+        folder.write_all(loans=updated, catalogue=released.drop("released"))
+
+    written = publish(spark, out, "returns", write, root, ["loan_returns"], on="loan_id")
+    return written.read("changed_loans")

@@ -84,7 +84,7 @@ def patch_members(members: DataFrame, patches: DataFrame) -> tuple[DataFrame, Da
     sound = screened.where(F.isnull("reason"))
     folded = materialise(fold_patches(sound))
     clashing = materialise(members_naming(folded, contested_names(members, folded)))
-    decided = flag_matches(folded, clashing, "member_id", "clashes")
+    decided = flag_matches(folded, clashing, "member_id", "clashes", repeats=False)
     rejects = union_all(
         [
             screened.where("reason != 'no_member'"),

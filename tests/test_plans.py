@@ -9,6 +9,7 @@ from circulation.cli import find_jobs
 from circulation.plans.layout import run_cluster_table
 from circulation.plans.loans.changes import merge_loan_changes
 from circulation.plans.loans.returns import record_returns
+from circulation.plans.members.patches import patch_members
 from circulation.plans.reports.history import loan_history
 from circulation.sources.folders import Folder
 from circulation.sources.tables import load_tables
@@ -41,7 +42,9 @@ def test_credentials_are_not_read(job_plan, name):
     assert "password_hash" not in plan and "salt" not in plan
 
 
-@pytest.mark.parametrize("name, shuffles", [("overdue_fee", 0), ("title_search", 1)])
+@pytest.mark.parametrize(
+    "name, shuffles", [("overdue_fee", 0), ("title_search", 1), ("record_returns", 0)]
+)
 def test_number_of_shuffles(job_plan, name, shuffles):
     assert job_plan(name).count("Exchange") == shuffles
 
@@ -60,6 +63,12 @@ def test_a_small_feed_changes_loans_without_shuffling_them(spark, tiny, change,
     assert "Exchange hashpartitioning" not in plan_of(loans)
 
 
+def test_folded_patches_are_shuffled_once_to_be_checked_and_applied(spark, tiny, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    members, _, _ = patch_members(*load_tables(spark, tiny, "members", "member_patches"))
+    assert plan_of(members).count("Exchange") == len(["members", "patches", "clashes"])
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_clustered_files_hold_separate_stretches_of_time(spark, tiny):
     files = run_cluster_table(spark, tiny).groupBy(F.input_file_name())
@@ -87,6 +96,7 @@ def test_no_task_pairs_most_of_a_hot_members_loans_and_fines(spark, settings):
         ("integrity_scorecard", "loans", 2, 12),
         ("append_loan_batches", "loans", 0, 6),
         ("register_members", "members", 1, 8),
+        ("record_returns", "loans", 1, 5),
     ],
 )
 def test_how_often_a_job_writes_and_scans_for_it(
