@@ -1,28 +1,40 @@
 """Matching many search terms against many texts without trying every term on every text."""
 
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
+import ahocorasick
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from circulation.functions.text import term_matches_sql, term_regex_sql
-from circulation.operators.joins import skew_join, tiled_join
-from circulation.operators.rows import spread
+from circulation.functions.text import term_matches_sql
+from circulation.operators.joins import skew_join
+from circulation.operators.rows import task_count, union_all
 from circulation.sources.scratch import (
     materialise,
     materialise_and_count,
     materialise_and_measure,
 )
 
-# An anchor is a literal stretch of a term, up to this length. It is looked up by its stem: the
-# longest of these beginnings that it has.
+# An anchor is a literal stretch of a term, up to this length.
 ANCHOR_LENGTH = 48
+# A term is filed under a stem: a run of its literal characters, of the first of these lengths
+# that it has.
 STEM_LENGTHS = (6, 3, 2, 1, 0)
 
-# Trying this many terms on a text costs about as much as cutting it into anchors.
+# Up to this many terms are simply tried on each text of their group.
 FEW_TERMS = 500
 
-_PIECE_LENGTH = 256
+# A tile holds about this many characters of terms, and as many of texts.
+TILE_SIZE = 8_000_000
+
+# Among so few shelves a text has a stem on nearly each, so it goes to all without looking.
+_FEW_SHELVES = 16
+_TERMS_PER_SCAN = 200_000
+_CHARACTERS_PER_BATCH = 1_000_000
 
 
 def containment_join(
@@ -31,6 +43,7 @@ def containment_join(
     on: Sequence[str] = (),
     wildcards: bool = False,
     few_terms: int = FEW_TERMS,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Pair each row of `terms` with the rows of `texts` of equal `on` whose `text` has its `term`.
 
@@ -40,7 +53,7 @@ def containment_join(
     """
     on = list(on)
     if not on:
-        return _anchored_join(terms, texts, on, wildcards)
+        return _anchored_join(terms, texts, on, wildcards, tile_size)
     crowded, count = materialise_and_count(
         terms.groupBy(on).count().where(F.col("count") > few_terms).select(on)
     )
@@ -49,74 +62,142 @@ def containment_join(
     texts = materialise(texts)
     tried = skew_join(texts, skew_join(terms, crowded, on, "left_anti"), on)
     many = [skew_join(rows, crowded, on, "left_semi") for rows in (terms, texts)]
-    return tried.where(_matches(wildcards)).unionByName(_anchored_join(*many, on, wildcards))
+    anchored = _anchored_join(*many, on, wildcards, tile_size)
+    return tried.where(_matches(wildcards)).unionByName(anchored)
 
 
-def _anchored_join(terms: DataFrame, texts: DataFrame, on: list[str], wildcards: bool) -> DataFrame:
-    """Join each term only to the texts that hold the whole of its rarest literal stretch.
+def _anchored_join(
+    terms: DataFrame, texts: DataFrame, on: list[str], wildcards: bool, tile_size: int
+) -> DataFrame:
+    """Bring terms and whole texts together in tiles, and look for the anchors only there.
 
-    A text can only match if it holds every such stretch, so nothing is lost. A term without
-    wildcards is its own anchor, and so meets only texts that it matches.
+    The terms of a group are filed on shelves and its texts dealt into piles, and a tile is one
+    shelf with one pile. Neither the stretches of a text nor its candidate terms are shuffled.
     """
-    key = [*on, "anchor"]
-    choices, stem_lengths = materialise_and_measure(
-        _possible_anchors(terms, wildcards), F.collect_set(F.length("stem"))
-    )
-    numbered = materialise(spread(texts).withColumn("text_id", F.monotonically_increasing_id()))
-    postings = materialise(_occurrences(choices, numbered, on, list(stem_lengths)))
-    anchored = materialise(
-        skew_join(choices, postings.groupBy(key).count(), key, "left")
-        .groupBy(terms.columns)
-        .agg(F.min_by("anchor", F.zeroifnull("count")).alias("anchor"))
-        .withColumn("regex", F.expr(term_regex_sql("term")))
+
+    def packed(side: DataFrame, name: str) -> DataFrame:
+        row = F.struct(*side.drop(*on).columns)
+        return side.select(*on, row.alias(name), (F.length(name) + 1).alias(f"{name}_size"))
+
+    def parts(size: str, least: int = 1) -> Column:
+        return F.greatest(F.ceil(F.sum(size) / tile_size), F.lit(least)).cast("int")
+
+    sides = [packed(terms, "term").dropna(), packed(texts, "text").dropna()]
+    rows = materialise(union_all(sides))
+    tasks = task_count(rows)
+    grids, tiles = materialise_and_measure(
+        rows.groupBy(on).agg(
+            parts("term_size").alias("shelves"),
+            parts("text_size", 1 if on else tasks).alias("piles"),
+        ),
+        F.sum(F.col("shelves").cast("bigint") * F.col("piles")),
     )
-    chosen = skew_join(postings, anchored.select(key).distinct(), key, "left_semi").distinct()
-    holders = materialise(chosen.join(numbered, [*on, "text_id"]).drop("text_id"))
-    # Unlike RLIKE, this compiles a term's expression once for all the texts that it meets in turn.
-    found = F.regexp_instr("text", F.col("regex")) > 0 if wildcards else F.contains("text", "term")
-    matches = (F.col("term") == F.col("anchor")) | found
-    return tiled_join(anchored, holders, key).where(matches).drop("anchor", "regex")
-
-
-def _possible_anchors(terms: DataFrame, wildcards: bool) -> DataFrame:
-    """Each literal stretch of each term as an `anchor`, with its `stem`."""
-    literals = F.split("term", "[%_]") if wildcards else F.array("term")
-    anchor = F.left(F.nvl("literal", F.lit("")), F.lit(ANCHOR_LENGTH))
-    stem_length = F.coalesce(*[F.when(F.length(anchor) >= n, n) for n in STEM_LENGTHS])
-    return terms.withColumn("literal", F.explode_outer(F.array_remove(literals, ""))).select(
-        *terms.columns, anchor.alias("anchor"), F.left(anchor, stem_length).alias("stem")
+    if on:
+        sized = skew_join(rows, grids, on)
+    else:
+        sized = rows.withColumns({name: F.lit(n) for name, n in grids.first().asDict().items()})
+    tile = [*on, "shelf", "pile"]
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _match_tile(pa.Table.from_batches(batches), on, wildcards)
+
+    return (
+        _tiled(sized, wildcards)
+        .select(*tile, "term", "text")
+        .repartition(min(4 * (tiles or 1), 16 * tasks), *tile)
+        .groupBy(tile)
+        .applyInArrow(match, rows.select(*on, "term", "text").schema)
+        .select(*on, "term.*", "text.*")
     )
 
 
-def _occurrences(
-    anchors: DataFrame, texts: DataFrame, on: list[str], stem_lengths: list[int]
-) -> DataFrame:
-    """A row of `anchor` and `text_id` for each place where a text holds one of the anchors.
+def _tiled(rows: DataFrame, wildcards: bool) -> DataFrame:
+    """Each term on its `shelf` for every `pile`, and each text in its pile for its shelves.
 
-    Where a stem occurs, the text is cut to each length that anchors of that stem have. The work
-    for a text is thus bounded by its own length, however many terms there are.
+    A text can only match terms whose stem it holds, so its number of copies is bounded by its
+    own length, however many terms there are.
     """
-    lengths = anchors.select(*on, "stem", F.length("anchor").alias("anchor_length")).distinct()
-    # Texts are cut into overlapping pieces, as taking a stretch costs time up to its position.
-    last_start = F.greatest(F.length("text"), F.lit(1))
-    piece_starts = F.sequence(F.lit(1), last_start, F.lit(_PIECE_LENGTH))
-    piece = F.substr("text", "piece_start", F.lit(_PIECE_LENGTH + ANCHOR_LENGTH - 1))
-    places = F.least(F.length("piece") - F.col("stem_length") + 1, F.lit(_PIECE_LENGTH))
-    starts = F.sequence(F.lit(1), F.when(F.col("stem_length") == 0, 1).otherwise(places))
-    stems = (
-        texts.withColumn("piece_start", F.explode(piece_starts))
-        .select(*on, "text_id", piece.alias("piece"))
-        .withColumn("stem_length", F.explode(F.lit(stem_lengths).cast("array<int>")))
-        .where(places > 0)
-        .withColumn("start", F.explode(starts))
-        .withColumn("stem", F.substr("piece", "start", "stem_length"))
-    )
-    # Spark's size estimate ignores the explodes, and might otherwise broadcast their output.
-    cuts = skew_join(stems, lengths.hint("shuffle_hash"), [*on, "stem"]).select(
-        *on, "text_id", F.substr("piece", "start", "anchor_length").alias("anchor")
-    )
-    key = [*on, "anchor"]
-    return skew_join(cuts, anchors.select(key).distinct(), key, "left_semi")
+
+    def stems(text: str, character: str) -> list[Column]:
+        patterns = [F.lit(f"(?s)(?=({character}{{{length}}})).?") for length in STEM_LENGTHS]
+        runs = [F.regexp_extract_all(text, pattern, 1) for pattern in patterns]
+        return [F.transform(run, lambda stem: F.hash(stem)) for run in runs]
+
+    def every(count: str) -> Column:
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
+    is_term, are_few = F.isnotnull("term"), F.col("shelves") <= _FEW_SHELVES
+    filed_under = F.coalesce(*map(F.array_min, stems("term.term", "[^%_]" if wildcards else ".")))
+    held = F.transform(F.concat(*stems("text.text", ".")), lambda stem: F.pmod(stem, "shelves"))
+    own_shelf = F.pmod(F.when(are_few, F.hash("term.term")).otherwise(filed_under), "shelves")
+    shelves = F.when(is_term, F.array(own_shelf)).when(are_few, every("shelves")).otherwise(held)
+    piles = F.when(is_term, every("piles")).otherwise(F.array(F.pmod(F.hash("text"), "piles")))
+    shelved = rows.withColumn("shelf", F.explode(F.array_distinct(shelves)))
+    return shelved.withColumn("pile", F.explode(piles))
+
+
+def _match_tile(tile: pa.Table, on: list[str], wildcards: bool) -> Iterator[pa.RecordBatch]:
+    """The matching rows of one tile, in batches that stay small however many there are."""
+    terms, texts = (tile[side].drop_null().combine_chunks() for side in ("term", "text"))
+    strings = texts.field("text").to_pylist()
+    sizes = np.array([len(text) + 1 for text in strings])
+
+    def batch(matches: dict[int, np.ndarray]) -> pa.RecordBatch:
+        of_term = np.repeat(list(matches), [len(found) for found in matches.values()])
+        of_text = np.concatenate(list(matches.values()))
+        group = {key: pa.repeat(tile[key][0], len(of_term)) for key in on}
+        return pa.record_batch(group | {"term": terms.take(of_term), "text": texts.take(of_text)})
+
+    matches, characters = {}, 0
+    for first in range(0, len(terms), _TERMS_PER_SCAN):
+        wanted = terms.field("term").slice(first, _TERMS_PER_SCAN).to_pylist()
+        for number, found in _matching_texts(wanted, strings, wildcards):
+            matches[first + number] = found
+            characters += sizes[found].sum()
+            if characters >= _CHARACTERS_PER_BATCH:
+                yield batch(matches)
+                matches, characters = {}, 0
+    if characters:
+        yield batch(matches)
+
+
+def _matching_texts(
+    terms: list[str], texts: list[str], wildcards: bool
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Terms and their texts by number. A term is only tried on texts with all of its anchors."""
+    literals = (re.split("[%_]", term) if wildcards else [term] for term in terms)
+    anchors = [[part[:ANCHOR_LENGTH] for part in parts if part] or [""] for parts in literals]
+    holders = _holders({anchor for own in anchors for anchor in own if anchor}, texts)
+    for number, (term, own) in enumerate(zip(terms, anchors)):
+        if not all(anchor in holders for anchor in own):
+            continue
+        found, *others = sorted((holders[anchor] for anchor in own), key=len)
+        for other in others:
+            found = found[other.take(np.searchsorted(other, found), mode="clip") == found]
+        if own != [term] and len(found):
+            fits = _term_regex(term, wildcards).match
+            found = found[[bool(fits(texts[place])) for place in found.tolist()]]
+        yield number, found
+
+
+def _holders(anchors: set[str], texts: list[str]) -> dict[str, np.ndarray]:
+    """The texts that hold each anchor, in order, from one scan (Aho and Corasick, 1975)."""
+    automaton, holders = ahocorasick.Automaton(), defaultdict(list)
+    for anchor in anchors:
+        automaton.add_word(anchor, anchor)
+    automaton.make_automaton()
+    for number, text in enumerate(texts if anchors else ()):
+        for anchor in {anchor for _, anchor in automaton.iter(text)}:
+            holders[anchor].append(number)
+    return {"": np.arange(len(texts))} | {key: np.array(held) for key, held in holders.items()}
+
+
+def _term_regex(term: str, wildcards: bool) -> re.Pattern:
+    """Like `term_regex_sql`, this fixes each stretch at its first occurrence."""
+    stretches = [re.escape(term)]
+    if wildcards:
+        stretches = [re.escape(stretch).replace("_", ".") for stretch in term.split("%")]
+    return re.compile("".join(f"(?>.*?{stretch})" for stretch in stretches if stretch), re.DOTALL)
 
 
 def _matches(wildcards: bool) -> Column:
