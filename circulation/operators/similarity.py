@@ -1,6 +1,8 @@
 """Pairs of nearly equal texts, proposed by MinHash bands (Broder, 1997) and compared exactly."""
 
 import math
+from collections.abc import Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +11,21 @@ from pyspark.sql import functions as F
 
 from circulation.functions.text import trigrams
 from circulation.operators.constraints import repeated_values
-from circulation.operators.joins import skew_join, tiled_join
-from circulation.operators.rows import spread
-from circulation.sources.scratch import materialise, materialise_and_measure
-
-# A bucket of more texts than this is divided further before its texts are paired.
-SMALL_BUCKET = 200
-
+from circulation.operators.joins import MAX_TILED_KEYS, skew_join, tiled_join
+from circulation.operators.rows import spread, task_count
+from circulation.sources.scratch import (
+    materialise,
+    materialise_and_count,
+    materialise_and_measure,
+)
+
+# A bucket of more texts than this is divided further before its texts are paired. Up to here,
+# comparing the bitmaps of all its pairs in one task is cheaper than shuffling its texts again.
+SMALL_BUCKET = 5_000
+
+_CHARACTERS_PER_TASK = 32_000_000
+_TEXTS_PER_BATCH = 5_000
+_WORDS = [f"word_{number}" for number in range(4)]
 # The chance that one band proposes a pair that lies exactly at the threshold.
 _BAND_CHANCE = 1 / 6
 # 2^64 divided by the golden ratio, the usual multiplier for scattering integers.
@@ -29,32 +39,124 @@ def similar_texts(
 
     Returns the two rows as structs `a` and `b`, the lesser text first. Every pair is true. One at
     the threshold is overlooked with a chance of at most `miss_rate`, and closer ones far less.
+    Texts are compared where their bucket lies, as the pairs proposed far outnumber the texts.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie strictly between 0 and 1")
     rows_per_band = min(max(round(math.log(_BAND_CHANCE, threshold)), 1), 16)
     bands = math.ceil(math.log(miss_rate, 1 - threshold**rows_per_band))
     others = [column for column in texts.columns if column != "text"]
-    numbered = materialise(
+    columns = ["text", *others]
+    numbered, characters = materialise_and_measure(
         texts.where(F.length("text") >= 3).select(
-            F.monotonically_increasing_id().alias("id"), F.struct("text", *others).alias("row")
-        )
+            F.monotonically_increasing_id().alias("id"), F.struct(*columns).alias("row")
+        ),
+        F.zeroifnull(F.sum(F.length("row.text"))),
     )
-    buckets = _buckets(bands, rows_per_band)("row.text")
-    placed = materialise(spread(numbered).select("id", F.explode(buckets).alias("bucket")))
-    is_crowded = F.col("holders") > small_bucket
-    shared, any_crowded = materialise_and_measure(
-        skew_join(placed, repeated_values(placed, ["bucket"]), "bucket"), F.bool_or(is_crowded)
+    bucket = F.explode(_buckets(bands, rows_per_band)("row.text"))
+    # Neighbours that begin alike compress well in the shuffle.
+    placed = spread(numbered).sortWithinPartitions("row.text").withColumn("bucket", bucket)
+    # The list is broadcast and therefore limited. Any other bucket has a tiny share of the texts.
+    crowds, crowd_count = materialise_and_count(
+        repeated_values(placed, ["bucket"])
+        .where(F.col("holders") > small_bucket)
+        .orderBy(F.desc("holders"), "bucket")
+        .limit(MAX_TILED_KEYS)
     )
-    hashes = F.transform(trigrams("row.text"), lambda trigram: F.xxhash64(trigram))
-    described = materialise(
-        spread(numbered.join(shared, "id", "left_semi")).withColumn("trigrams", hashes)
+    tasks = max(task_count(numbered), math.ceil(characters * bands / _CHARACTERS_PER_TASK))
+    schema = numbered.selectExpr("row AS a", "row AS b", "0D AS similarity").schema
+    pairs = (
+        placed.join(F.broadcast(crowds), "bucket", "left_anti")
+        .select("bucket", "row.*")
+        .repartition(tasks, "bucket")
+        .mapInArrow(partial(_similar_in_buckets, threshold=threshold), schema)
     )
-    left, right = (shared.where(~is_crowded).withColumnRenamed("id", f"id_{s}") for s in "ab")
-    pairs = left.join(right, "bucket").where("id_a < id_b").select("id_a", "id_b")
-    if any_crowded:
-        pairs = pairs.union(_pairs_in_crowds(shared.where(is_crowded), described, threshold))
-    return _compared(pairs.distinct(), described).where(F.col("similarity") >= threshold)
+    if crowd_count:
+        in_crowds = placed.join(F.broadcast(crowds), "bucket", "left_semi")
+        crowded = materialise(in_crowds.select("id", "bucket"))
+        described = materialise(_described(spread(numbered.join(crowded, "id", "left_semi"))))
+        compared = _compared(_pairs_in_crowds(crowded, described, threshold).distinct(), described)
+        pairs = pairs.union(compared.where(F.col("similarity") >= threshold))
+    in_order = {"a": F.least("a", "b"), "b": F.greatest("a", "b")}
+    return pairs.withColumns(in_order).distinct()
+
+
+def _similar_in_buckets(
+    batches: Iterator[pa.RecordBatch], threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """The rows `a` and `b` and the `similarity` of each true pair within a task's buckets."""
+    if not (batches := list(batches)):
+        return
+    placed = pa.Table.from_batches(batches)
+    _, buckets, counts = np.unique(placed["bucket"], return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(counts[buckets] > 1)
+    if not len(shared):
+        return
+    order = shared[np.lexsort((buckets[shared], -counts[buckets[shared]]))]
+    rows = placed.drop_columns("bucket").take(order).to_struct_array().combine_chunks()
+    texts, buckets = rows.field("text").to_pylist(), buckets[order]
+
+    @lru_cache(SMALL_BUCKET)
+    def runs(number: int) -> set[str]:
+        text = texts[number]
+        return {text[start : start + 3] for start in range(len(text) - 2)}
+
+    def jaccard(a: set[str], b: set[str]) -> float:
+        both = len(a & b)
+        return both / (len(a) + len(b) - both)
+
+    for pairs in _close_pairs(texts, buckets, counts[buckets], threshold):
+        similarity = np.array([jaccard(runs(a), runs(b)) for a, b in pairs.T.tolist()])
+        if (is_true := similarity >= threshold).any():
+            a, b = (rows.take(side) for side in pairs[:, is_true])
+            yield pa.record_batch({"a": a, "b": b, "similarity": similarity[is_true]})
+
+
+def _close_pairs(
+    texts: list[str], buckets: np.ndarray, holders: np.ndarray, threshold: float
+) -> Iterator[np.ndarray]:
+    """The numbers of the texts that share a bucket and whose bitmaps allow a true pair.
+
+    The texts lie bucket by bucket, the largest first, and each is compared with the one that is
+    `gap` places further on.
+    """
+    words = np.ascontiguousarray(_bitmaps(texts).T)
+    allowed = np.array([len(text) - 2 for text in texts]) * _unshared(threshold)
+    gaps = np.arange(1, holders[0])
+    for gap, end in zip(gaps, np.searchsorted(-holders, -gaps)):
+        a, b = slice(end - gap), slice(gap, end)
+        differing = np.bitwise_count(words[:, a] ^ words[:, b]).sum(axis=0, dtype=np.uint16)
+        close = np.flatnonzero((differing <= allowed[a] + allowed[b]) & (buckets[a] == buckets[b]))
+        yield np.stack([close, close + gap])
+
+
+def _unshared(threshold: float) -> float:
+    """The most trigrams that only one text of a true pair has, as a share of both sizes."""
+    return (1 - threshold) / (1 + threshold) + 1e-9
+
+
+def _bitmaps(texts: list[str]) -> np.ndarray:
+    """Per text, words with a bit for each trigram. Texts differ in no fewer trigrams than bits."""
+    parts = []
+    for first in range(0, len(texts), _TEXTS_PER_BATCH):
+        hashes, starts = _trigram_hashes(texts[first : first + _TEXTS_PER_BATCH])
+        owner = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(hashes)))
+        bits = np.zeros((len(starts), 64 * len(_WORDS)), bool)
+        bits[owner, hashes % bits.shape[1]] = True
+        parts.append(np.packbits(bits, axis=1).view(np.uint64))
+    return np.concatenate(parts)
+
+
+def _described(numbered: DataFrame) -> DataFrame:
+    """Add the hashes of each text's `trigrams`, and the words of its bitmap."""
+
+    def bitmaps(texts: pa.Array) -> pa.Array:
+        return pa.array(list(_bitmaps(texts.to_pylist()).view(np.int64)))
+
+    hashes = F.transform(trigrams("row.text"), lambda trigram: F.xxhash64(trigram))
+    words = [F.col("bitmap")[number].alias(word) for number, word in enumerate(_WORDS)]
+    mapped = numbered.withColumn("bitmap", F.arrow_udf(bitmaps, "array<bigint>")("row.text"))
+    return mapped.select("id", "row", hashes.alias("trigrams"), *words)
 
 
 def _pairs_in_crowds(placed: DataFrame, described: DataFrame, threshold: float) -> DataFrame:
@@ -63,10 +165,10 @@ def _pairs_in_crowds(placed: DataFrame, described: DataFrame, threshold: float)
     A crowd forms around a common template, such as the volumes of a series. With each text's
     trigrams ordered from rare to common, all that two texts share lies in what `remains` from
     the first shared one on. So requiring enough to remain loses no pair (prefix filtering; Xiao,
-    Wang, Lin and Yu, 2008).
+    Wang, Lin and Yu, 2008). The bitmaps keep most false pairs from leaving the join.
     """
     held = described.join(placed, "id", "left_semi").select(
-        "id", F.size("trigrams").alias("size"), F.explode("trigrams").alias("trigram")
+        "id", *_WORDS, F.size("trigrams").alias("size"), F.explode("trigrams").alias("trigram")
     )
     from_the_end = Window.partitionBy("id").orderBy(F.desc("count"), "trigram")
     # The least overlap of a true pair, as a share of its two sizes added up.
@@ -77,29 +179,29 @@ def _pairs_in_crowds(placed: DataFrame, described: DataFrame, threshold: float)
         .where(F.col("remains") >= share * (1 + threshold) * F.col("size"))
     )
     keyed = materialise(placed.join(prefixes.hint("merge"), "id"))
-    key, text = ["bucket", "trigram"], F.struct("size", "id", "remains")
+    key, text = ["bucket", "trigram"], F.struct("size", "id", "remains", *_WORDS)
     larger = keyed.select(*key, text.alias("larger"))
     smaller = keyed.where(F.col("remains") >= share * 2 * F.col("size"))
     least_overlap = share * (F.col("smaller.size") + F.col("larger.size"))
+    differing = sum(F.bit_count(F.expr(f"smaller.{word} ^ larger.{word}")) for word in _WORDS)
     return (
         tiled_join(larger, smaller.select(*key, text.alias("smaller")), key)
         .where("smaller < larger")
         .where(F.least("smaller.remains", "larger.remains") >= least_overlap)
+        .where(differing <= _unshared(threshold) * F.expr("smaller.size + larger.size"))
         .select(F.least("smaller.id", "larger.id"), F.greatest("smaller.id", "larger.id"))
+        .toDF("id_a", "id_b")
     )
 
 
 def _compared(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    described = described.drop(*_WORDS)
     for side in "ab":
         renamed = described.toDF(f"id_{side}", side, f"trigrams_{side}")
         pairs = skew_join(pairs, renamed, f"id_{side}")
     both = F.size(F.array_intersect("trigrams_a", "trigrams_b"))
     either = F.size("trigrams_a") + F.size("trigrams_b") - both
-    return pairs.select(
-        F.least("a", "b").alias("a"),
-        F.greatest("a", "b").alias("b"),
-        (both / either).alias("similarity"),
-    )
+    return pairs.select("a", "b", (both / either).alias("similarity"))
 
 
 def _buckets(bands: int, rows_per_band: int):
