@@ -10,12 +10,11 @@ the join, so that few false pairs ever leave it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from circulation.operators.joins import skew_join, tiled_join
-from circulation.operators.rows import top_per_group
+from circulation.operators.joins import PAIRS_PER_TILE, skew_join, tiled_join
+from circulation.operators.rows import spread, top_per_group, union_all
 from circulation.sources.scratch import materialise
 
 _WORDS = [f"word_{number}" for number in range(8)]
-_PAIR = ["item_a", "item_b"]
 
 
 def frequent_pairs(links: DataFrame, min_common: int) -> DataFrame:
@@ -23,24 +22,53 @@ def frequent_pairs(links: DataFrame, min_common: int) -> DataFrame:
 
     Adds `common_readers`, and each item's own readers as `readers_a` and `readers_b`. The links
     are read several times, so they should be materialised.
+
+    A common reader either proposes the pair or was set aside by both items. The latter are
+    counted from the two short lists inside the join, so a pair is shuffled only once.
     """
     if min_common < 2:
         raise ValueError("min_common must be at least 2")
     breadths = links.groupBy("reader").agg(F.count("*").alias("breadth"))
     ranked = materialise(skew_join(links, breadths, "reader"))
     items = materialise(_item_profiles(ranked, min_common))
-    proposing = materialise(
-        skew_join(ranked, items, "item")
-        .where(F.struct("breadth", "reader") < F.col("boundary"))
-        .select("reader", "item", "collisions", *_WORDS)
-    )
-    candidates = (
-        tiled_join(_side(proposing, "a"), _side(proposing, "b"), ["reader"])
-        .where((F.col("item_a") < F.col("item_b")) & (_most_in_common() >= min_common))
-        .groupBy(_PAIR)
-        .agg(F.count("*").alias("proposers"))
+    proposes = ~F.array_contains("set_aside", F.col("reader"))
+    profiled = materialise(skew_join(ranked, items, "item").withColumn("proposes", proposes))
+    return (
+        union_all(_proposals(pairs) for pairs in _read_together(profiled, min_common))
+        .groupBy("item_a", "item_b", "readers_a", "readers_b", "set_aside")
+        .agg((F.count("*") + F.col("set_aside")).alias("common_readers"))
+        .where(F.col("common_readers") >= min_common)
+        .drop("set_aside")
     )
-    return _count_in_full(candidates, items, links).where(F.col("common_readers") >= min_common)
+
+
+def _read_together(profiled: DataFrame, min_common: int) -> list[DataFrame]:
+    """Each likely pair once for every reader who proposes it, for narrow and for wide readers.
+
+    The pairs of a narrow reader fit into one tile, so both sides of that join share a shuffle.
+    """
+    is_wide = F.col("breadth") > PAIRS_PER_TILE**0.5
+    narrow = spread(profiled.where(~is_wide).drop("breadth"), "reader")
+    wide = profiled.where(is_wide).drop("breadth")
+    in_order, is_likely = F.col("item_a") < F.col("item_b"), _most_in_common() >= min_common
+    of_narrow = _side(narrow, "a").join(_side(narrow, "b").hint("merge"), "reader")
+    of_wide = tiled_join(_side(wide.where("proposes"), "a"), _side(wide, "b"), ["reader"])
+    return [
+        of_narrow.where(in_order & (F.col("proposes_a") | F.col("proposes_b")) & is_likely),
+        of_wide.where((in_order | ~F.col("proposes_b")) & is_likely),
+    ]
+
+
+def _proposals(pairs: DataFrame) -> DataFrame:
+    """The pairs with the lower item first, and the number of readers that both `set_aside`."""
+    in_order = F.col("item_a") < F.col("item_b")
+    ordered = [
+        F.when(in_order, F.col(f"{name}_{a}")).otherwise(F.col(f"{name}_{b}")).alias(f"{name}_{a}")
+        for name in ("item", "readers")
+        for a, b in ("ab", "ba")
+    ]
+    by_both = F.size(F.array_intersect("set_aside_a", "set_aside_b"))
+    return pairs.select(*ordered, by_both.alias("set_aside"))
 
 
 def _side(rows: DataFrame, suffix: str) -> DataFrame:
@@ -48,7 +76,7 @@ def _side(rows: DataFrame, suffix: str) -> DataFrame:
 
 
 def _item_profiles(ranked: DataFrame, min_common: int) -> DataFrame:
-    """Per item: its readers' number and bitmap, those `set_aside`, and the narrowest of these."""
+    """Per item: its readers' number and bitmap, and those of them who are `set_aside`."""
     bit = F.pmod(F.hash("reader"), F.lit(64 * len(_WORDS)))
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     bitmap = [
@@ -56,10 +84,7 @@ def _item_profiles(ranked: DataFrame, min_common: int) -> DataFrame:
         for number, word in enumerate(_WORDS)
     ]
     widest = top_per_group(ranked, ["item"], [F.desc("breadth"), F.desc("reader")], min_common - 1)
-    set_aside = widest.groupBy("item").agg(
-        F.collect_list("reader").alias("set_aside"),
-        F.min(F.struct("breadth", "reader")).alias("boundary"),
-    )
+    set_aside = widest.groupBy("item").agg(F.collect_list("reader").alias("set_aside"))
     return (
         ranked.groupBy("item")
         .agg(F.count("*").alias("readers"), *bitmap)
@@ -73,27 +98,3 @@ def _most_in_common() -> Column:
     """An upper bound on common readers: the shared bits, plus readers who share a bit."""
     shared = sum(F.bit_count(F.col(f"{w}_a").bitwiseAND(F.col(f"{w}_b"))) for w in _WORDS)
     return shared + F.least("collisions_a", "collisions_b")
-
-
-def _count_in_full(candidates: DataFrame, items: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the common readers that were set aside.
-
-    All of them were set aside by the item with the lower boundary, so only those are looked up.
-    """
-    profiles = items.select("item", "readers", "set_aside", "boundary")
-    for side in "ab":
-        candidates = skew_join(candidates, _side(profiles, side), f"item_{side}")
-    a_is_lower = F.col("boundary_a") <= F.col("boundary_b")
-    lookups = candidates.withColumns(
-        {
-            "item": F.when(a_is_lower, F.col("item_b")).otherwise(F.col("item_a")),
-            "reader": F.explode(
-                F.when(a_is_lower, F.col("set_aside_a")).otherwise(F.col("set_aside_b"))
-            ),
-        }
-    )
-    return (
-        skew_join(lookups, links.withColumn("found", F.lit(True)), ["reader", "item"], "left")
-        .groupBy(*_PAIR, "readers_a", "readers_b")
-        .agg((F.max("proposers") + F.count("found")).alias("common_readers"))
-    )
