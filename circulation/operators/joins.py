@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circulation.operators.rows import task_count
+from circulation.sources.scratch import materialise
 
 PAIRS_PER_TILE = 1_000_000
 MAX_TILED_KEYS = 100_000
 FEW_MATCHES = 64
+FILTER_WORDS = 2**19
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str], how="inner") -> DataFrame:
@@ -38,6 +40,28 @@ def flag_matches(
     return joined.withColumn(flag, F.isnotnull(flag))
 
 
+def split_by_filter(
+    rows: DataFrame, keys: DataFrame, on: str, words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `on` may occur in `keys`, and those whose `on` surely does not.
+
+    Only the former need a join, and `rows` is not shuffled to find them. The keys are broadcast
+    as a Bloom filter of at most `words` rows. More keys than that suits only let more rows by.
+    """
+    key_hash = F.xxhash64(F.col(on).cast(keys.schema[on].dataType))
+    word = F.pmod(F.shiftright(key_hash, 12), F.lit(words))
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), bits.bitwiseAND(63).cast("int"))
+        for bits in (key_hash, F.shiftright(key_hash, 6))
+    )
+    mask = first.bitwiseOR(second)
+    bloom = materialise(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word", "left")
+    may_occur = F.zeroifnull("_bits").bitwiseAND(mask) == mask
+    possible, absent = (probed.where(test).select(rows.columns) for test in (may_occur, ~may_occur))
+    return possible, absent
+
+
 def multiplies_rows(rows: DataFrame, key: str) -> bool:
     """Whether a key has so many rows that a join with them far outgrows its other input."""
     return not rows.groupBy(key).count().where(F.col("count") > FEW_MATCHES).isEmpty()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.functions.text import is_one_of
-from circulation.operators.joins import multiplies_rows, skew_join, tiled_join
+from circulation.operators.joins import multiplies_rows, skew_join, split_by_filter, tiled_join
 from circulation.operators.rows import latest_per_key, union_all
 from circulation.policy import OVERDUE
 from circulation.sources.folders import Folder
@@ -79,13 +79,15 @@ def refresh_loan_history(
     """Bring a stored history up to date, joining only the loans that changed.
 
     Returns the new history, which equals a full rebuild, and the rows whose number of copies
-    differs, with that difference as `copies_change`.
+    differs, with that difference as `copies_change`. Stored rows that a filter shows to be
+    untouched are copied without a shuffle.
     """
     changed = materialise(latest_per_key(changes, "loan_id"))
     rebuilt = materialise(loan_history(changed, members, catalogue, fines))
     changed_ids = changed.select("loan_id")
-    stale = skew_join(history, changed_ids, "loan_id", "left_semi")
-    kept = skew_join(history, changed_ids, "loan_id", "left_anti")
+    suspect, untouched = split_by_filter(history, changed_ids, "loan_id")
+    stale = skew_join(suspect, changed_ids, "loan_id", "left_semi")
+    kept = skew_join(suspect, changed_ids, "loan_id", "left_anti").unionByName(untouched)
     differences = (
         union_all([rebuilt.withColumn("sign", F.lit(1)), stale.withColumn("sign", F.lit(-1))])
         .groupBy(history.columns)
