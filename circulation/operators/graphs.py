@@ -1,8 +1,9 @@
 """Iterative graph algorithms. Each step is a join and an aggregate, written before the next."""
 
 import math
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from circulation.operators.joins import skew_join
@@ -17,6 +18,9 @@ from circulation.sources.scratch import (
 EDGES_PER_LANE = 50_000
 MIN_GAIN = 0.02
 
+# A block holds about this many nodes and edges.
+_BLOCK_SIZE = 2_000_000
+
 
 def page_rank(
     nodes: DataFrame,
@@ -74,8 +78,25 @@ def _routes(edges: DataFrame, totals: DataFrame) -> DataFrame:
     return union_all([shares, loops])
 
 
+def _partitions(rows: DataFrame, size: int) -> int:
+    """One for every core, or as many as keep a graph of this size in blocks."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _BLOCK_SIZE))
+
+
+class _Side(NamedTuple):
+    """The column of one side's nodes, its few hubs, and the links partitioned by its nodes."""
+
+    node: str
+    hubs: DataFrame
+    links: DataFrame
+
+
 def bipartite_communities(
-    links: DataFrame, left: str, right: str, min_gain: float = MIN_GAIN
+    links: DataFrame,
+    left: str,
+    right: str,
+    min_gain: float = MIN_GAIN,
+    edges_per_lane: int = EDGES_PER_LANE,
 ) -> tuple[DataFrame, DataFrame]:
     """The `community` and `degree` of each node on the two sides of distinct `(left, right)` links.
 
@@ -83,47 +104,82 @@ def bipartite_communities(
     community depends only on the other side, so a whole side can move at once and modularity
     still rises, with none of the oscillation of synchronous propagation. Sweeps over both sides
     stop when one gains less than `min_gain`, which must happen because modularity cannot pass 1.
+
+    The links are partitioned once by each side and stay in place while the labels come to them.
+    Those of a hub are divided into lanes, and so are the votes that it gets.
     """
     if min_gain <= 0:
         raise ValueError("min_gain must be positive")
-    for side in (left, right):
-        degrees = links.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-        links, size = materialise_and_count(skew_join(links, degrees, side))
-    left_labels, right_labels, quality = materialise(_seeds(links, left, right, size)), None, 0
+    links = links.select(left, right).dropna()
+    size = links.count()
+    lefts = _placed(links, left, right, size, edges_per_lane)
+    rights = _placed(links, right, left, size, edges_per_lane)
+    left_labels, right_labels, quality = materialise(_seeds(left, rights, size)), None, 0
     while True:
         earlier, earlier_quality = (left_labels, right_labels), quality
-        right_labels, _ = _best_communities(links, right, left, left_labels, size)
-        left_labels, quality = _best_communities(links, left, right, right_labels, size)
+        right_labels, _ = _best_communities(rights, lefts, left_labels, size)
+        left_labels, quality = _best_communities(lefts, rights, right_labels, size)
         discard(*earlier)
         if quality - earlier_quality < min_gain:
             break
+    lefts.links.unpersist()
+    rights.links.unpersist()
+    discard(lefts.hubs, rights.hubs)
     return left_labels.drop("gain"), right_labels.drop("gain")
 
 
-def _seeds(links: DataFrame, left: str, right: str, size: int) -> DataFrame:
+def _placed(links: DataFrame, node: str, other: str, size: int, edges_per_lane: int) -> _Side:
+    """Partition the links by `node`. There is at most one hub for every `edges_per_lane` links."""
+    degrees = links.groupBy(node).agg(F.count("*").alias("hub_degree"))
+    lanes = F.ceil(F.col("hub_degree") / edges_per_lane)
+    hubs = materialise(degrees.withColumn("lanes", lanes).where("lanes > 1"))
+    laid = _in_lanes(links, node, hubs, other).repartition(_partitions(links, size), node, "lane")
+    return _Side(node, hubs, laid.persist())
+
+
+def _in_lanes(rows: DataFrame, node: str, hubs: DataFrame, divide_by: str) -> DataFrame:
+    """Add the `lane` of each row, which is 0 unless its node is a hub."""
+    lane = F.zeroifnull(F.pmod(F.xxhash64(divide_by), "lanes"))
+    return rows.join(F.broadcast(hubs), node, "left").select(*rows.columns, lane.alias("lane"))
+
+
+def _along_links(values: DataFrame, side: _Side) -> DataFrame:
+    """Each link with the values of its node on `side`."""
+    lane = F.explode(F.sequence(F.lit(0), F.nvl("lanes", F.lit(1)) - 1)).alias("lane")
+    copies = values.join(F.broadcast(side.hubs), side.node, "left").select(*values.columns, lane)
+    return side.links.join(copies.hint("shuffle_hash"), [side.node, "lane"])
+
+
+def _seeds(left: str, rights: _Side, size: int) -> DataFrame:
     """Start each left node at its best-linked neighbour, except for hubs, which would join all."""
-    degree = F.col(f"{right}_degree")
+    right, degree = rights.node, F.col("count")
     appeal = F.when(degree <= math.sqrt(size), degree).otherwise(-degree)
+    links = _along_links(rights.links.groupBy(right).count(), rights)
     return links.groupBy(left).agg(
         F.max_by(right, F.struct(appeal, right)).alias("community"), F.count("*").alias("degree")
     )
 
 
 def _best_communities(
-    links: DataFrame, side: str, other: str, labels: DataFrame, size: int
+    side: _Side, other: _Side, labels: DataFrame, size: int
 ) -> tuple[DataFrame, float]:
     """Move every node of `side` to where its links most exceed chance, and give the modularity."""
-    volumes = labels.groupBy("community").agg((F.sum("degree") / max(size, 1)).alias("volume"))
-    # Spark overestimates the size of this join, and would sooner broadcast or sort the links.
-    neighbours = skew_join(labels.select(other, "community"), volumes, "community")
-    gain = F.col("count") - F.col("degree") * F.col("volume")
+    volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+    neighbours = skew_join(labels.select(other.node, "community"), volumes, "community")
+    votes = _along_links(neighbours, other).select(side.node, "community", "volume")
+    # All votes for a node lie in one lane unless it is a hub, so they add up to its degree.
+    degree = F.coalesce("hub_degree", F.sum("count").over(Window.partitionBy(side.node, "lane")))
+    gain = F.col("count") - F.col("degree") * (F.col("volume") / max(size, 1))
     # Too small to outweigh a real difference, but makes every node settle a tie the same way.
     tie_break = F.hash("community") * 1e-18
     moved, total_gain = materialise_and_measure(
-        skew_join(links, neighbours.hint("shuffle_hash"), other)
-        .groupBy(side, F.col(f"{side}_degree").alias("degree"), "community", "volume")
+        _in_lanes(votes, side.node, side.hubs, "community")
+        .repartition(_partitions(labels, size), side.node, "lane")
+        .groupBy(side.node, "lane", "community", "volume")
         .count()
-        .groupBy(side, "degree")
+        .join(F.broadcast(side.hubs), side.node, "left")
+        .withColumn("degree", degree)
+        .groupBy(side.node, "degree")
         .agg(F.max_by("community", gain + tie_break).alias("community"), F.max(gain).alias("gain")),
         F.sum("gain"),
     )
