@@ -1,13 +1,16 @@
-"""Iterative graph algorithms. Each step is a join and an aggregate, written before the next."""
+"""Iterative graph algorithms. The edges stay in place, and each step is written before the next."""
 
 import math
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from circulation.operators.joins import skew_join
-from circulation.operators.rows import spread, union_all
 from circulation.sources.scratch import (
     discard,
     materialise,
@@ -20,6 +23,8 @@ MIN_GAIN = 0.02
 
 # A block holds about this many nodes and edges.
 _BLOCK_SIZE = 2_000_000
+_FLOWS = "lane int, block int, flows array<double>"
+_STATE = "block int, flowed double, inflows array<double>"
 
 
 def page_rank(
@@ -32,50 +37,69 @@ def page_rank(
     """The PageRank `score` of each `node`, over `(source, target, weight)` edges between them.
 
     A node without outgoing edges hands its score to all nodes evenly. Since scores add up to 1,
-    that share is whatever did not flow along an edge, so it needs no pass of its own. The edges
-    are partitioned once and stay in place while the scores come to them. Those of a hub are
-    divided into lanes, each of which gets a copy of the hub's score.
+    that share is whatever did not flow along an edge, so it needs no pass of its own.
+
+    The nodes are hashed into blocks, and the edges stay with the block of their source. What one
+    block sends to another is a bare array with a sum for each target, since both know the order
+    of these targets beforehand. The edges of a block with a hub are divided into lanes, each of
+    which gets a copy of the block's scores.
     """
-    edges = materialise(edges)
+    edges, edge_count = materialise_and_count(edges)
     totals = edges.groupBy(F.col("source").alias("node")).agg(
         F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_lane).alias("lanes")
     )
     totals, size = materialise_and_count(nodes.join(totals, "node", "left").fillna({"lanes": 1}))
-    written_routes = materialise(_routes(edges, totals))
-    routes = spread(written_routes, "node", "lane").persist()
-    each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-
-    state, score = totals, F.lit(1 / max(size, 1))
-    for _ in range(iterations if size else 0):
-        scores = state.select("node", each_lane, score.alias("score"))
-        received = (
-            routes.join(scores.hint("shuffle_hash"), ["node", "lane"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.expr("score * share")).alias("inflow"), F.max("lanes").alias("lanes"))
-        )
-        earlier = state
-        state, flowed = materialise_and_measure(received, F.sum("inflow"))
-        score = (1 - damping * flowed) / size + damping * F.col("inflow")
-        discard(earlier)
-    routes.unpersist()
-    discard(edges, written_routes)
-    return state.select("node", score.alias("score"))
+    if not size or iterations < 1:
+        return totals.select("node", F.lit(1 / max(size, 1)).alias("score"))
+    blocks = _partitions(nodes, size + edge_count)
+    totals = totals.withColumn("block", _block("node", blocks))
+    most_lanes = F.least(F.max("lanes"), F.lit(blocks)).cast("int")
+    lanes = F.broadcast(materialise(totals.groupBy("block").agg(most_lanes.alias("lanes"))))
 
+    def in_each_lane(rows: DataFrame) -> DataFrame:
+        # Numbered in steps of `blocks + 1`, the lanes of a block fall into different partitions.
+        own = F.sequence("block", F.col("lanes") * (blocks + 1) - 1, F.lit(blocks + 1))
+        return rows.join(lanes, "block").withColumn("lane", F.explode(own))
 
-def _routes(edges: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each edge with its lane and its share of the source's score.
+    def by(key: str, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(blocks, key)
 
-    A weightless loop per node carries its number of lanes from step to step, and keeps the node
-    in the aggregate even if nothing leads to it.
-    """
-    shares = skew_join(edges.withColumnRenamed("source", "node"), totals, "node").select(
-        "node",
-        F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
-        "target",
-        (F.col("weight") / F.col("total")).alias("share"),
+    def paired(key: str, left: DataFrame, right: DataFrame, step, schema: str) -> DataFrame:
+        return left.groupBy(key).cogroup(by(key, right).groupBy(key)).applyInArrow(step, schema)
+
+    node_type, members = totals.schema["node"].dataType.simpleString(), totals.drop("lanes")
+    laid = (
+        edges.withColumns({end: F.col(end).cast(node_type) for end in ("source", "target")})
+        .withColumns({"block": _block("source", blocks), "to": _block("target", blocks)})
+        .join(lanes.select(F.col("block").alias("to")), "to")
+        .join(lanes, "block")
+        .withColumn("lane", F.col("block") + F.pmod("to", "lanes") * (blocks + 1))
+        .select("lane", "to", "source", "target", "weight")
     )
-    loops = totals.selectExpr("node", "0L AS lane", "node AS target", "0D AS share", "lanes")
-    return union_all([shares, loops])
+    route = "lane int, block int, sources array<int>, shares array<double>, slots array<int>"
+    route += f", targets array<{node_type}>"
+    written = materialise(paired("lane", by("lane", laid), in_each_lane(members), _routes, route))
+    addressed = by("block", written.select("block", "lane", "targets"))
+    inbox = "block int, size int, places array<int>"
+    written_inboxes = materialise(paired("block", addressed, members, _inbox, inbox))
+    routes = by("lane", written.drop("targets")).persist()
+    inboxes = by("block", written_inboxes).persist()
+
+    state = written_inboxes.select("block", F.array_repeat(F.lit(0.0), "size").alias("inflows"))
+    base = 1 / size
+    for _ in range(iterations):
+        send = partial(_send, base, damping)
+        sent = paired("lane", routes, in_each_lane(state), send, _FLOWS)
+        received = paired("block", inboxes, sent, _receive, _STATE)
+        earlier = state
+        state, flowed = materialise_and_measure(received, F.sum("flowed"))
+        base = (1 - damping * flowed) / size
+        discard(earlier)
+    routes.unpersist()
+    inboxes.unpersist()
+    discard(edges, written, written_inboxes)
+    named = paired("block", by("block", state), members, _named, f"node {node_type}, inflow double")
+    return named.select("node", (base + damping * F.col("inflow")).alias("score"))
 
 
 def _partitions(rows: DataFrame, size: int) -> int:
@@ -83,6 +107,79 @@ def _partitions(rows: DataFrame, size: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _BLOCK_SIZE))
 
 
+def _block(node: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(blocks)).cast("int")
+
+
+def _in_order(members: pa.Table) -> pa.Array:
+    """The nodes of a block, in the order that all its arrays follow."""
+    return members["node"].combine_chunks().sort()
+
+
+def _joined(rows: pa.Table, column: str) -> pa.Array:
+    """The arrays of all rows end to end."""
+    return rows[column].combine_chunks().flatten()
+
+
+def _routes(edges: pa.Table, members: pa.Table) -> pa.Table:
+    """A lane's edges, in one row for each block that they lead to.
+
+    An edge is the place of its source, its share of that score, and the slot of its target among
+    the row's distinct `targets`.
+    """
+    places = pc.index_in(edges["source"], _in_order(members))
+    totals = members.sort_by("node")["total"].take(places).cast("double", safe=False)
+    shares = pc.divide(edges["weight"].cast("double", safe=False), totals)
+    edges = edges.append_column("place", places).append_column("share", shares).drop_null()
+    edges, rows = edges.sort_by([("to", "ascending"), ("place", "ascending")]), []
+    for block, first, count in zip(*np.unique(edges["to"], return_index=True, return_counts=True)):
+        part = edges.slice(first, count)
+        targets = part["target"].combine_chunks().dictionary_encode()
+        lists = {
+            "sources": part["place"].combine_chunks(),
+            "shares": part["share"].combine_chunks(),
+            "slots": targets.indices,
+            "targets": targets.dictionary,
+        }
+        rows.append(_row({"lane": part["lane"][:1], "block": [block]}, lists))
+    return pa.concat_tables(rows) if rows else pa.table({})
+
+
+def _inbox(routes: pa.Table, members: pa.Table) -> pa.Table:
+    """The place of the node that each sum sent to a block is for, lane after lane."""
+    size = np.int32(len(members))
+    places = pc.index_in(_joined(routes.sort_by("lane"), "targets"), _in_order(members))
+    return _row({"block": members["block"][:1], "size": [size]}, {"places": places.fill_null(size)})
+
+
+def _send(base: float, damping: float, routes: pa.Table, state: pa.Table) -> pa.Table:
+    """For each route of a lane, what flows to each of its targets."""
+    scores = base + damping * _joined(state, "inflows").to_numpy()
+    flows = [
+        np.bincount(slots.values, scores[sources.values.to_numpy()] * shares.values.to_numpy())
+        for sources, shares, slots in zip(routes["sources"], routes["shares"], routes["slots"])
+    ]
+    addressed = routes.select(["lane", "block"])
+    return addressed.append_column("flows", [pa.array(flows, pa.list_(pa.float64()))])
+
+
+def _receive(inbox: pa.Table, sent: pa.Table) -> pa.Table:
+    """What has flowed to each node of a block, and to all of them."""
+    size, flows = inbox["size"][0].as_py(), _joined(sent.sort_by("lane"), "flows")
+    inflows = np.bincount(_joined(inbox, "places"), flows, size)[:size].astype(float)
+    return _row({"block": inbox["block"], "flowed": [inflows.sum()]}, {"inflows": inflows})
+
+
+def _named(state: pa.Table, members: pa.Table) -> pa.Table:
+    return pa.table({"node": _in_order(members), "inflow": _joined(state, "inflows")})
+
+
+def _row(single: dict, lists: dict) -> pa.Table:
+    """One row, from columns of one value and from arrays that each become one list."""
+    packed = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()}
+    return pa.table(single | packed)
+
+
 class _Side(NamedTuple):
     """The column of one side's nodes, its few hubs, and the links partitioned by its nodes."""
 
