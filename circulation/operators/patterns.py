@@ -3,10 +3,12 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +30,13 @@ STEM_LENGTHS = (6, 3, 2, 1, 0)
 # Up to this many terms are simply tried on each text of their group.
 FEW_TERMS = 500
 
-# A tile holds about this many characters of terms, and as many of texts.
+# Terms are shelved, and texts are scanned, about this many characters at a time.
 TILE_SIZE = 8_000_000
 
-# Among so few shelves a text has a stem on nearly each, so it goes to all without looking.
+# Among so few shelves a text has a stem on nearly each, so they stay one and it is sent once.
 _FEW_SHELVES = 16
+# A full pile has about this many times the characters of its shelf.
+_PILE_TO_SHELF = 4
 _TERMS_PER_SCAN = 200_000
 _CHARACTERS_PER_BATCH = 1_000_000
 
@@ -71,7 +75,7 @@ def _anchored_join(
 ) -> DataFrame:
     """Bring terms and whole texts together in tiles, and look for the anchors only there.
 
-    The terms of a group are filed on shelves and its texts dealt into piles, and a tile is one
+    The terms of a group are filed on shelves and each shelf's texts dealt into piles. A tile is one
     shelf with one pile. Neither the stretches of a text nor its candidate terms are shuffled.
     """
 
@@ -79,40 +83,38 @@ def _anchored_join(
         row = F.struct(*side.drop(*on).columns)
         return side.select(*on, row.alias(name), (F.length(name) + 1).alias(f"{name}_size"))
 
-    def parts(size: str, least: int = 1) -> Column:
-        return F.greatest(F.ceil(F.sum(size) / tile_size), F.lit(least)).cast("int")
-
     sides = [packed(terms, "term").dropna(), packed(texts, "text").dropna()]
     rows = materialise(union_all(sides))
-    tasks = task_count(rows)
-    grids, tiles = materialise_and_measure(
-        rows.groupBy(on).agg(
-            parts("term_size").alias("shelves"),
-            parts("text_size", 1 if on else tasks).alias("piles"),
-        ),
-        F.sum(F.col("shelves").cast("bigint") * F.col("piles")),
-    )
+    needed = F.ceil(F.sum("term_size") / tile_size).cast("int")
+    shelves = F.when(needed > _FEW_SHELVES, needed).otherwise(1)
+    counts = rows.groupBy(on).agg(shelves.alias("shelves"))
     if on:
-        sized = skew_join(rows, grids, on)
+        sized = skew_join(rows, materialise(counts), on)
     else:
-        sized = rows.withColumns({name: F.lit(n) for name, n in grids.first().asDict().items()})
-    tile = [*on, "shelf", "pile"]
+        sized = rows.withColumn("shelves", F.lit(counts.first().shelves))
+    tiled, tiles = _piled(_shelved(sized, wildcards), on, tile_size)
+
+    # The piles of a shelf go to consecutive tasks, where a hash would give some task two of them.
+    tasks = min(4 * tiles, 16 * task_count(rows))
+    task = F.pmod(F.pmod(F.hash(*on, "shelf"), F.lit(tasks)) + F.col("pile"), F.lit(tasks))
+    tile = ["task", *on, "shelf", "pile"]
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _match_tile(pa.Table.from_batches(batches), on, wildcards)
+        yield from _match_tile(batches, on, wildcards, tile_size)
 
     return (
-        _tiled(sized, wildcards)
+        tiled.withColumn("task", task)
         .select(*tile, "term", "text")
-        .repartition(min(4 * (tiles or 1), 16 * tasks), *tile)
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions(*tile, F.asc_nulls_last("term.term"))
         .groupBy(tile)
         .applyInArrow(match, rows.select(*on, "term", "text").schema)
         .select(*on, "term.*", "text.*")
     )
 
 
-def _tiled(rows: DataFrame, wildcards: bool) -> DataFrame:
-    """Each term on its `shelf` for every `pile`, and each text in its pile for its shelves.
+def _shelved(rows: DataFrame, wildcards: bool) -> DataFrame:
+    """Each term on its `shelf`, and each text on those that may have a term for it.
 
     A text can only match terms whose stem it holds, so its number of copies is bounded by its
     own length, however many terms there are.
@@ -123,30 +125,76 @@ def _tiled(rows: DataFrame, wildcards: bool) -> DataFrame:
         runs = [F.regexp_extract_all(text, pattern, 1) for pattern in patterns]
         return [F.transform(run, lambda stem: F.hash(stem)) for run in runs]
 
-    def every(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
-
-    is_term, are_few = F.isnotnull("term"), F.col("shelves") <= _FEW_SHELVES
     filed_under = F.coalesce(*map(F.array_min, stems("term.term", "[^%_]" if wildcards else ".")))
     held = F.transform(F.concat(*stems("text.text", ".")), lambda stem: F.pmod(stem, "shelves"))
-    own_shelf = F.pmod(F.when(are_few, F.hash("term.term")).otherwise(filed_under), "shelves")
-    shelves = F.when(is_term, F.array(own_shelf)).when(are_few, every("shelves")).otherwise(held)
-    piles = F.when(is_term, every("piles")).otherwise(F.array(F.pmod(F.hash("text"), "piles")))
-    shelved = rows.withColumn("shelf", F.explode(F.array_distinct(shelves)))
-    return shelved.withColumn("pile", F.explode(piles))
+    shelves = (
+        F.when(F.col("shelves") == 1, F.array(F.lit(0)))
+        .when(F.isnotnull("term"), F.array(F.pmod(filed_under, "shelves")))
+        .otherwise(held)
+    )
+    return rows.withColumn("shelf", F.explode(F.array_distinct(shelves)))
+
+
+def _piled(rows: DataFrame, on: list[str], tile_size: int) -> tuple[DataFrame, int]:
+    """Each text in one `pile` of its shelf and each term in all of them, and the number of tiles.
+
+    Every pile costs a copy of its shelf, so a shelf only gets as many as its own texts outweigh,
+    or as keep the cores busy. The copies then grow with the texts, not with texts times terms.
+    """
+    shelf, cores = [*on, "shelf"], rows.sparkSession.sparkContext.defaultParallelism
+    terms, texts = F.sum("term_size"), F.sum("text_size")
+    for_size = texts / F.greatest(_PILE_TO_SHELF * terms, F.lit(tile_size))
+    for_cores = F.ceil(cores / F.max("shelves"))
+    if on:
+        # Small groups keep the cores busy between them.
+        for_cores = F.least(for_cores, F.ceil(terms / tile_size) * F.ceil(texts / tile_size))
+    # Piles come in whole waves, since one more than the cores would run alone after the others.
+    waves = F.greatest(F.round(for_size / for_cores), F.lit(1))
+    wanted = F.when((terms > 0) & (texts > 0), waves * for_cores).cast("int")
+    counts, tiles = materialise_and_measure(
+        rows.groupBy(shelf).agg(wanted.alias("piles")).dropna(subset="piles"), F.sum("piles")
+    )
+    sized = skew_join(rows, counts, shelf) if on else rows.join(F.broadcast(counts), shelf)
+    every, own = F.sequence(F.lit(0), F.col("piles") - 1), F.array(F.pmod(F.hash("text"), "piles"))
+    piles = F.when(F.isnotnull("term"), every).otherwise(own)
+    return sized.withColumn("pile", F.explode(piles)), tiles or 1
+
+
+def _match_tile(
+    batches: Iterator[pa.RecordBatch], on: list[str], wildcards: bool, tile_size: int
+) -> Iterator[pa.RecordBatch]:
+    """The matching rows of one tile. Its terms come first, and are held while its texts pass by."""
+    terms = []
+    for batch in batches:
+        terms.append(batch["term"].drop_null())
+        if batch["term"].null_count:
+            break
+    terms, group = pa.concat_arrays(terms), {key: batch[key][0] for key in on}
+    texts, characters = [], 0
+    for later in chain([batch], batches):
+        if later is not batch and later["text"].null_count:
+            raise RuntimeError("the terms of a tile must come before its texts")
+        texts.append(later["text"].drop_null())
+        characters += (pc.utf8_length(texts[-1].field("text")).to_numpy() + 1).sum()
+        if characters >= tile_size:
+            yield from _matching_rows(terms, pa.concat_arrays(texts), group, wildcards)
+            texts, characters = [], 0
+    if characters:
+        yield from _matching_rows(terms, pa.concat_arrays(texts), group, wildcards)
 
 
-def _match_tile(tile: pa.Table, on: list[str], wildcards: bool) -> Iterator[pa.RecordBatch]:
-    """The matching rows of one tile, in batches that stay small however many there are."""
-    terms, texts = (tile[side].drop_null().combine_chunks() for side in ("term", "text"))
+def _matching_rows(
+    terms: pa.StructArray, texts: pa.StructArray, group: dict[str, pa.Scalar], wildcards: bool
+) -> Iterator[pa.RecordBatch]:
+    """The rows that match, in batches that stay small however many there are."""
     strings = texts.field("text").to_pylist()
     sizes = np.array([len(text) + 1 for text in strings])
 
     def batch(matches: dict[int, np.ndarray]) -> pa.RecordBatch:
         of_term = np.repeat(list(matches), [len(found) for found in matches.values()])
         of_text = np.concatenate(list(matches.values()))
-        group = {key: pa.repeat(tile[key][0], len(of_term)) for key in on}
-        return pa.record_batch(group | {"term": terms.take(of_term), "text": texts.take(of_text)})
+        keys = {key: pa.repeat(value, len(of_term)) for key, value in group.items()}
+        return pa.record_batch(keys | {"term": terms.take(of_term), "text": texts.take(of_text)})
 
     matches, characters = {}, 0
     for first in range(0, len(terms), _TERMS_PER_SCAN):

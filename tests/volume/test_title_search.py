@@ -1,11 +1,16 @@
 """Answering many searches at once. The titles and terms are made up."""
 
 import re
+from functools import partial
+from itertools import product
 from random import Random
 from string import ascii_lowercase
 
+import pytest
+
+from circulation.operators.patterns import containment_join
 from circulation.plans.search.titles import title_search_batch
-from tests.support import frame, item
+from tests.support import columns_frame, frame, item, values
 
 
 def test_neither_the_stretches_of_a_title_nor_its_matches_are_shuffled(spark, shuffled):
@@ -21,3 +26,46 @@ def test_neither_the_stretches_of_a_title_nor_its_matches_are_shuffled(spark, sh
     hits = [[n for n, title in enumerate(titles) if p.search(title)] for p in patterns]
     assert found == [(seq, len(keys), min(keys, default=None)) for seq, keys in enumerate(hits)]
     assert size < 10 * sum(map(len, titles))
+
+
+@pytest.mark.parametrize("tile_size", [1000, 200], ids=["few shelves", "many shelves"])
+def test_the_shuffle_grows_with_terms_plus_titles_not_their_product(spark, shuffled, tile_size):
+    random, sizes = Random(3), []
+    words = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)]
+    for count in (1000, 4000):
+        terms, titles = random.sample(words, count), random.sample(words, count)
+        found, size = shuffled(
+            partial(containment_join, wildcards=True, tile_size=tile_size),
+            columns_frame(spark, term=terms),
+            columns_frame(spark, text=titles),
+        )
+        assert found == [(word, word) for word in sorted(set(terms) & set(titles))]
+        sizes.append(size)
+    assert sizes[1] < 5 * sizes[0]
+
+
+@pytest.mark.parametrize("rows_per_batch", [1, 7])
+def test_titles_that_arrive_in_portions_meet_all_terms_once(spark, settings, rows_per_batch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_per_batch)})
+    random = Random(4)
+
+    def drawn(longest, **counts):
+        groups = [group for group, count in counts.items() for _ in range(count)]
+        texts = ["".join(random.choices("aab🎵%_", k=random.randrange(longest))) for _ in groups]
+        return sorted(set(zip(groups, texts)))
+
+    terms = drawn(7, busy=200, quiet=30, one_title=60, no_titles=10)
+    titles = drawn(15, busy=20, quiet=150, one_title=1, no_terms=10)
+    joined = containment_join(
+        columns_frame(spark, **dict(zip(("group", "term"), zip(*terms)))),
+        columns_frame(spark, **dict(zip(("group", "text"), zip(*titles)))),
+        on=["group"],
+        wildcards=True,
+        few_terms=0,
+        tile_size=30,
+    )
+    assert values(joined, "group", "term", "text") == [
+        (group, term, title)
+        for (group, term), (title_group, title) in product(terms, titles)
+        if group == title_group and re.search(term.replace("_", ".").replace("%", ".*"), title)
+    ]
