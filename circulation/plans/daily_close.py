@@ -2,9 +2,12 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from circulation.functions.text import is_one_of
+from circulation.operators.joins import skew_join
 from circulation.operators.rows import union_all
 from circulation.plans.backups.snapshots import publish_snapshot, verify_snapshot
 from circulation.plans.catalogue.status import release_returned_books
@@ -19,9 +22,10 @@ from circulation.plans.reports.membership import (
     members_without_loans,
 )
 from circulation.plans.search.titles import DEFAULT_TERM, title_search
-from circulation.policy import CLOSING_TIME
+from circulation.policy import CLOSING_TIME, OVERDUE
 from circulation.sources.folders import Folder, side_by_side
 from circulation.sources.outputs import first_clock, output_folder, publish
+from circulation.sources.scratch import materialise, scratch_scope
 from circulation.sources.tables import Tables, load_stored, load_tables
 
 _INPUTS = ("member_requests", "member_patches", "loan_returns")
@@ -32,7 +36,8 @@ def apply_changes(
 ) -> None:
     """Register, edit and record returns, each on the result of the step before; write it all."""
     registered, rejected_requests = register_members(tables["members"], requests)
-    enlarged = with_new_members(tables["members"], registered)
+    # Patching reads the members three times, and would join the new ones to their ids each time.
+    enlarged = with_new_members(tables["members"], materialise(registered))
     members, rejected_patches, _ = patch_members(enlarged, patches)
     loans, changed = record_returns(tables["loans"], returns)
     catalogue = release_returned_books(tables["catalogue"], folder.write("changed_loans", changed))
@@ -43,13 +48,22 @@ def apply_changes(
     )
 
 
+def _overdue_part(loans: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The loans of items marked overdue, and those items, found once for the reports on them."""
+    marked = catalogue.where(is_one_of("current_status", OVERDUE))
+    items = materialise(marked.select("item_id", "item_title", "current_status"))
+    lent = skew_join(loans, items.select("item_id"), "item_id", "left_semi")
+    return materialise(lent.select("loan_id", "member_id", "item_id", "loan_due_date")), items
+
+
 def daily_reports(tables: Tables, as_of: datetime, term: str, on_date: date, year: int) -> Tables:
     loans, members, catalogue, fines = (tables[name] for name in HISTORY_TABLES)
+    overdue_loans, overdue_items = _overdue_part(loans, catalogue)
     return {
         "title_search": title_search(catalogue, term),
-        "loans_due": loans_due(loans, catalogue, as_of),
+        "loans_due": loans_due(overdue_loans, overdue_items, as_of),
         "loan_history": loan_history(loans, members, catalogue, fines),
-        "items_overdue": items_overdue(loans, members, catalogue, fines),
+        "items_overdue": items_overdue(overdue_loans, members, overdue_items, fines),
         "total_loans": total_loans(loans, on_date),
         "members_joined_by": members_joined_by(members, year),
         "members_without_loans": members_without_loans(members, loans),
@@ -57,6 +71,20 @@ def daily_reports(tables: Tables, as_of: datetime, term: str, on_date: date, yea
     }
 
 
+def _publish_report(folder: Folder, name: str, rows: DataFrame, choices: dict) -> dict:
+    """Publish a report and count it as it is written. Only an earlier run's is read back."""
+    counted = {}
+
+    def write(staging: Folder) -> None:
+        observation = Observation()
+        staging.write(name, rows.observe(observation, F.count("*").alias("row_count")))
+        counted.update(observation.get)
+
+    published = publish(folder.spark, folder.path, name, write, **choices)
+    row_count = counted["row_count"] if counted else published.read(name).count()
+    return {"output_name": name, "row_count": row_count}
+
+
 def run_daily_close(
     spark: SparkSession,
     root: str,
@@ -82,19 +110,16 @@ def run_daily_close(
 
     closed = publish(spark, target.path, "tables", write_tables, root, _INPUTS)
     choices = {"as_of": as_of, "term": term, "on_date": on_date, "year": year}
-    reports = daily_reports(load_stored(spark, closed.path), **choices)
-
-    def publish_report(name: str) -> DataFrame:
-        def write(folder: Folder) -> None:
-            folder.write(name, reports[name])
+    with scratch_scope():
+        reports = daily_reports(load_stored(spark, closed.path), **choices)
 
-        rows = publish(spark, (target / "reports").path, name, write, **choices).read(name)
-        return rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
+        def publish_report(name: str) -> dict:
+            return _publish_report(target / "reports", name, reports[name], choices)
 
-    report_sizes = side_by_side(spark, publish_report, reports)
+        report_sizes = side_by_side(spark, publish_report, reports)
     backed_up = verify_snapshot(publish_snapshot(spark, closed.path, target.path)).select(
         F.col("table_name").alias("output_name"),
         F.col("expected_rows").alias("row_count"),
         (F.col("status") == "ok").alias("verified"),
     )
-    return union_all([backed_up, *report_sizes])
+    return union_all([backed_up, spark.createDataFrame(pa.Table.from_pylist(report_sizes))])

@@ -1,10 +1,29 @@
 """The daily close on odd rows, against the independent statement of each of its stages."""
 
+from datetime import date
+
 from circulation.expected import expected_sql
-from circulation.plans.daily_close import run_daily_close
+from circulation.plans.daily_close import daily_reports, run_daily_close
+from circulation.plans.reports.due import loans_due
+from circulation.plans.reports.history import HISTORY_TABLES, items_overdue
+from circulation.policy import CLOSING_TIME
 from circulation.schema import MEMBERS, STORED
+from circulation.sources.folders import Folder
+from circulation.sources.tables import load_stored
 from tests import one_by_one
-from tests.support import SALT, assert_same_rows, digest, duck, read_rows, read_tables, write_tables
+from tests.support import (
+    SALT,
+    assert_same_rows,
+    dicts,
+    digest,
+    duck,
+    item,
+    member,
+    plan_of,
+    read_rows,
+    read_tables,
+    write_tables,
+)
 
 
 def expected_members(members, requests, patches):
@@ -44,3 +63,47 @@ def test_each_stage_works_on_what_the_one_before_left(spark, odd, tmp_path, out)
             written = read_rows(f"{out}/reports/{name}", name)
             assert row_count == len(written)
             assert_same_rows(written, duck(final, expected_sql(name)))
+
+
+def test_the_close_reads_no_report_back_and_repeats_no_join(
+    spark, settings, monkeypatch, tmp_path, out
+):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    plans, write = [], Folder.write
+
+    def recording(folder, name, rows):
+        plans.append((name, plan_of(rows)))
+        return write(folder, name, rows)
+
+    monkeypatch.setattr(Folder, "write", recording)
+    root = write_tables(tmp_path / "empty")
+    summary = run_daily_close(spark, root, out)
+    assert "/reports/" not in plan_of(summary)
+    assert not [name for name, plan in plans if name == "members" and "Join [seq" in plan]
+    assert not {"loans_due", "items_overdue"} & {n for n, p in plans if "/loans.parquet" in p}
+    rows = dicts(summary)
+    assert len(rows) == 13
+    assert all(row["row_count"] == (row["output_name"] == "total_loans") for row in rows)
+    assert dicts(run_daily_close(spark, root, out)) == rows
+
+
+def test_the_reports_on_overdue_items_keep_repeated_and_missing_ids(spark, tmp_path):
+    statuses = [(1, "Overdue"), (1, "overdue "), (2, "Overdue"), (2, "On Loan"), (3, None)]
+    loans = [(key, 1, key % 5 or None, "2023-01-01", "2023-02-01") for key in range(10)]
+    root = write_tables(
+        tmp_path,
+        members=[member(1), member(1), member(2)],
+        catalogue=[item(key, current_status=text) for key, text in [*statuses, (None, "Overdue")]],
+        loans=[*loans, *loans[:3], (None, None, 1, None, "2023-02-01"), (20, 2, 2, None, None)],
+        overdue_fines=[(1, 1, "1"), (2, 1, "2"), (3, 2, "3"), (4, None, "4")],
+    )
+    tables = load_stored(spark, root)
+    reports = daily_reports(tables, CLOSING_TIME, "Title", date(2023, 1, 1), 2020)
+    from_whole_tables = {
+        "loans_due": loans_due(tables["loans"], tables["catalogue"], CLOSING_TIME),
+        "items_overdue": items_overdue(*[tables[name] for name in HISTORY_TABLES]),
+    }
+    for name, report in from_whole_tables.items():
+        expected = dicts(report)
+        assert expected
+        assert_same_rows(dicts(reports[name]), expected)
