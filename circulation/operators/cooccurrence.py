Give each pairing task of borrowed_together a bounded share

Symptom: borrowed_together spilled on large tables in the step that pairs up each reader's items. A task there holds two sorts and a count for every pair, but the number of tasks followed the number of files.
Evidence: With 2.5 million loans that step ran in 12 tasks of up to 184 MB, while no other step held more than 82 MB. What a task holds grows with the square of its readers' items.
Fix: The links and the possible pairs are counted while the profiles are written, and the step gets a task for every 200,000 links or million pairs, whichever needs more.
Effect: at 1 GB of input CPU 1335 -> 1254 s, shuffle 4.67 -> 5.12 GB, spill 1.13 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 35 -> 10 s, peak JVM execution memory of a task 1510 -> 302 MB; at 6 GB of input CPU 6061 -> 5312 s, shuffle 30.34 -> 31.55 GB, spill 19.36 -> 8.58 GB, read 12.28 -> 12.28 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 1980 -> 1208 MB; with hot keys, at 1 GB of input CPU 1197 -> 1183 s, shuffle 3.62 -> 3.84 GB, spill 0.55 -> 0.00 GB, read 1.61 -> 1.62 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 1275 -> 302 MB.

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from circulation.operators.joins import PAIRS_PER_TILE, skew_join, tiled_join
 from circulation.operators.rows import spread, top_per_group, union_all
-from circulation.sources.scratch import materialise
+from circulation.sources.scratch import materialise, materialise_and_measure
+
+LINKS_PER_TASK = 200_000
 
 _WORDS = [f"word_{number}" for number in range(8)]
 
@@ -32,9 +34,11 @@ def frequent_pairs(links: DataFrame, min_common: int) -> DataFrame:
     ranked = materialise(skew_join(links, breadths, "reader"))
     items = materialise(_item_profiles(ranked, min_common))
     proposes = ~F.array_contains("set_aside", F.col("reader"))
-    profiled = materialise(skew_join(ranked, items, "item").withColumn("proposes", proposes))
+    profiled, tasks = materialise_and_measure(
+        skew_join(ranked, items, "item").withColumn("proposes", proposes), _pairing_tasks()
+    )
     return (
-        union_all(_proposals(pairs) for pairs in _read_together(profiled, min_common))
+        union_all(_proposals(pairs) for pairs in _read_together(profiled, min_common, tasks))
         .groupBy("item_a", "item_b", "readers_a", "readers_b", "set_aside")
         .agg((F.count("*") + F.col("set_aside")).alias("common_readers"))
         .where(F.col("common_readers") >= min_common)
@@ -42,14 +46,28 @@ def frequent_pairs(links: DataFrame, min_common: int) -> DataFrame:
     )
 
 
-def _read_together(profiled: DataFrame, min_common: int) -> list[DataFrame]:
+def _is_wide() -> Column:
+    return F.col("breadth") > PAIRS_PER_TILE**0.5
+
+
+def _pairing_tasks() -> Column:
+    """Aggregate: the tasks that narrow readers need, so that none holds many links or pairs.
+
+    A task sorts its links for both sides of the join and keeps a count for every pair that it
+    finds. The pairs grow with the square of a reader's breadth, which file sizes do not show.
+    """
+    partners = F.when(~_is_wide(), F.col("breadth") - 1)
+    links, pairs = F.count(partners), F.sum(partners) / 2
+    return F.ceil(F.greatest(links / LINKS_PER_TASK, pairs / PAIRS_PER_TILE))
+
+
+def _read_together(profiled: DataFrame, min_common: int, tasks: int) -> list[DataFrame]:
     """Each likely pair once for every reader who proposes it, for narrow and for wide readers.
 
     The pairs of a narrow reader fit into one tile, so both sides of that join share a shuffle.
     """
-    is_wide = F.col("breadth") > PAIRS_PER_TILE**0.5
-    narrow = spread(profiled.where(~is_wide).drop("breadth"), "reader")
-    wide = profiled.where(is_wide).drop("breadth")
+    narrow = spread(profiled.where(~_is_wide()).drop("breadth"), "reader", min_tasks=tasks)
+    wide = profiled.where(_is_wide()).drop("breadth")
     in_order, is_likely = F.col("item_a") < F.col("item_b"), _most_in_common() >= min_common
     of_narrow = _side(narrow, "a").join(_side(narrow, "b").hint("merge"), "reader")
     of_wide = tiled_join(_side(wide.where("proposes"), "a"), _side(wide, "b"), ["reader"])

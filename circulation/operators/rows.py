@@ -29,9 +29,9 @@ def task_count(rows: DataFrame) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, min_tasks: int = 1) -> DataFrame:
     """Repartition rows that are costly to process, where Spark would go by their few bytes."""
-    return rows.repartition(task_count(rows), *keys)
+    return rows.repartition(max(task_count(rows), min_tasks), *keys)
 
 
 def one_row_per_case(

@@ -1,11 +1,15 @@
 """Counting the common readers of items."""
 
+import re
 from collections import Counter
 from itertools import combinations
 from random import Random
 
+import pytest
+
 from circulation.operators.cooccurrence import frequent_pairs
-from tests.support import columns_frame
+from circulation.plans.analytics.readers import borrowed_together
+from tests.support import columns_frame, frame, plan_of
 
 
 def links_and_pairs(spark, lists):
@@ -30,3 +34,25 @@ def test_tiled_and_untiled_readers_add_up(spark, shuffled):
     narrow = [random.sample(range(100), 8) for _ in range(60)]
     links, expected = links_and_pairs(spark, wide + narrow)
     assert shuffled(frequent_pairs, links, 3)[0] == expected
+
+
+@pytest.mark.parametrize(
+    "readers, breadth, tasks", [(30, 1000, 15), (90, 1000, 45), (1_000_000, 2, 10)]
+)
+def test_pairing_tasks_grow_with_the_pairs_and_with_the_links(
+    spark, settings, readers, breadth, tasks
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    links = spark.range(readers * breadth).selectExpr(
+        f"id div {breadth} AS reader", "id % 1000 AS item"
+    )
+    plan = plan_of(frequent_pairs(links, 3))
+    assert set(re.findall(r"hashpartitioning\(reader#\w+, (\d+)\), REPART", plan)) == {str(tasks)}
+
+
+def test_repeated_loans_and_missing_ids_change_no_pair(spark):
+    links = [(reader, key) for reader in (1, 2, 3, None) for key in (1, 2, None)] * 2 + [(4, 1)]
+    loans = frame(spark, "loans", [(None, *link) for link in links])
+    assert [tuple(row) for row in borrowed_together(loans).collect()] == [(1, 2, 3, 4, 3, 1.0)]
+    assert borrowed_together(loans.where("member_id = 4")).collect() == []
+    assert borrowed_together(frame(spark, "loans", [])).collect() == []
