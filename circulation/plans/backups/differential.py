@@ -1,7 +1,10 @@
 """Differential snapshots: only the rows by which a table differs from a full snapshot."""
 
 import json
+from collections.abc import Callable
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,9 @@ from circulation.functions.rules import all_reasons, first_reason
 from circulation.plans.backups.snapshots import (
     DamagedSnapshot,
     describe,
+    describe_in_passing,
     export_snapshot,
+    export_table,
     read_manifest,
     verify_snapshot,
 )
@@ -63,22 +68,26 @@ def export_differential(base: Folder, table: Table, later: DataFrame, folder: Fo
     The result is a snapshot of the table `differences`, with a second manifest that names the
     base and holds the checksums of both states.
     """
-    differences = table_differences(base.read(table.name), later, table.key)
-    link = {
-        "base": base.address,
-        "base_table": read_manifest(base)[table.name],
-        "table": describe(table.name, later),
-    }
-    folder.write_text(BASE_MANIFEST, json.dumps(link))
+    observed, entry = describe_in_passing(table.name, later)
+    differences = table_differences(base.read(table.name), observed, table.key)
+    link = {"base": base.address, "base_table": read_manifest(base)[table.name]}
     export_snapshot({"differences": differences}, folder)
-    _restored(folder, base, link["table"])
+    found = describe(table.name, _restored(folder, base, table).drop("origin"))
+    if not _describes(found, later, entry):
+        raise _does_not_restore(folder, base, table)
+    folder.write_text(BASE_MANIFEST, json.dumps(link | {"table": found}))
 
 
-def restore_differential(folder: Folder, base: Folder | None = None) -> DataFrame:
+def restore_differential(
+    folder: Folder, base: Folder | None = None, staging: Folder | None = None
+) -> DataFrame:
     """The table as base plus differences, with each row's `origin`.
 
     `base` is only needed if it is no longer where it was. Raises `DamagedSnapshot`, saying why,
     if it is not the base of these differences or if either does not match its manifest.
+
+    Once both are verified, the restored rows are held against the checksum of the later state.
+    With `staging`, that same pass writes the table there, to be published unless this raises.
     """
     link = _read_link(folder)
     base = base or Folder(folder.spark, link["base"])
@@ -87,7 +96,12 @@ def restore_differential(folder: Folder, base: Folder | None = None) -> DataFram
         raise DamagedSnapshot(f"{base.path} is not the base of {folder.path}")
     verify_snapshot(folder, strict=True)
     verify_snapshot(base, strict=True, tables=[name])
-    return _restored(folder, base, link["table"])
+    restored = _restored(folder, base, STORED[name])
+    rows = restored.drop("origin")
+    found = export_table(name, rows, staging) if staging else describe(name, rows)
+    if found != link["table"]:
+        raise _does_not_restore(folder, base, STORED[name])
+    return restored
 
 
 def _read_link(folder: Folder) -> dict:
@@ -96,12 +110,24 @@ def _read_link(folder: Folder) -> dict:
     return json.loads(folder.read_text(BASE_MANIFEST))
 
 
-def _restored(folder: Folder, base: Folder, expected: dict) -> DataFrame:
-    table = STORED[expected["table_name"]]
-    restored = apply_differences(base.read(table.name), folder.read("differences"), table.key)
-    if describe(table.name, restored.drop("origin")) != expected:
-        raise DamagedSnapshot(f"{base.path} and {folder.path} do not restore {table.name}")
-    return restored
+def _restored(folder: Folder, base: Folder, table: Table) -> DataFrame:
+    return apply_differences(base.read(table.name), folder.read("differences"), table.key)
+
+
+def _describes(found: dict, rows: DataFrame, in_passing: Callable[[], dict]) -> bool:
+    """Whether `found` is the manifest entry of `rows`. They are only read again if in doubt.
+
+    An entry taken ahead of a shuffle counts a repeated stage twice, and fails if Spark has
+    dropped the rows from its plan for being empty. So it can confirm a match, but not refute one.
+    """
+    with suppress(Py4JJavaError):
+        if found == in_passing():
+            return True
+    return found == describe(found["table_name"], rows)
+
+
+def _does_not_restore(folder: Folder, base: Folder, table: Table) -> DamagedSnapshot:
+    return DamagedSnapshot(f"{base.path} and {folder.path} do not restore {table.name}")
 
 
 def run_differential_snapshot(
@@ -133,8 +159,7 @@ def run_restore_differential(
     table = STORED[expected["table_name"]]
 
     def write(folder: Folder) -> None:
-        restored = restore_differential(differential, Folder(spark, base) if base else None)
-        folder.write(table.name, restored.drop("origin"))
+        restore_differential(differential, Folder(spark, base) if base else None, staging=folder)
 
     rows = publish(spark, out, "restored", write, content=expected).read(table.name)
     origins = differential.read("differences").selectExpr(table.key, "difference AS origin")

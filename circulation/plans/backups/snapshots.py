@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Callable
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -47,14 +48,15 @@ def export_snapshot(tables: Tables, folder: Folder) -> None:
 
     Row counts and checksums are taken from the rows on their way out, so each table is read once.
     """
+    entries = side_by_side(folder.spark, lambda n: export_table(n, tables[n], folder), tables)
+    folder.write_text(MANIFEST, "".join(json.dumps(entry) + "\n" for entry in entries))
 
-    def export(name: str) -> dict:
-        rows, observation = tables[name], Observation()
-        folder.write(name, rows.observe(observation, *_content(rows)))
-        return _entry(name, rows, observation.get)
 
-    entries = side_by_side(folder.spark, export, tables)
-    folder.write_text(MANIFEST, "".join(json.dumps(entry) + "\n" for entry in entries))
+def export_table(name: str, rows: DataFrame, folder: Folder) -> dict:
+    """Write one table, and return its manifest entry."""
+    observed, entry = describe_in_passing(name, rows)
+    folder.write(name, observed)
+    return entry()
 
 
 def read_manifest(snapshot: Folder) -> dict[str, dict]:
@@ -70,6 +72,15 @@ def describe(name: str, rows: DataFrame) -> dict:
     return _entry(name, rows, rows.agg(*_content(rows)).first().asDict())
 
 
+def describe_in_passing(name: str, rows: DataFrame) -> tuple[DataFrame, Callable[[], dict]]:
+    """The rows, and a function that gives their manifest entry once a job has read them.
+
+    The entry is only certain if no shuffle follows: a stage before one may be repeated or dropped.
+    """
+    observation = Observation()
+    return rows.observe(observation, *_content(rows)), lambda: _entry(name, rows, observation.get)
+
+
 def verify_snapshot(
     snapshot: Folder, strict: bool = False, tables: list[str] | None = None
 ) -> DataFrame:
